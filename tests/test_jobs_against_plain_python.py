@@ -1,0 +1,16 @@
+"""Each page, archive and export job returns what its single-machine version returns."""
+
+import pytest
+
+from tests.helpers import JOBS
+from tests.plain import PlainJobs, assert_matches_plain
+
+
+@pytest.fixture(scope="module")
+def plain(data_dir):
+    return PlainJobs(data_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if hasattr(PlainJobs, name)])
+def test_job_equals_its_plain_version(spark, plain, name):
+    assert_matches_plain(spark, name, plain)

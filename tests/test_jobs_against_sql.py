@@ -1,0 +1,10 @@
+"""Each job that has a SQL statement returns what that statement returns."""
+
+import pytest
+
+from tests.helpers import STATEMENTS, assert_matches_statement
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_equals_its_statement(spark, data_dir, name):
+    assert_matches_statement(spark, name, data_dir)
