@@ -1,222 +1,209 @@
 """Lift parts of untidy HTML into one Spark column.
 
-Spark's XPath functions reject unclosed tags, so finding elements is done in Python, on Arrow
-batches. It only cuts out raw texts and attributes; what they mean is decided by Spark expressions.
+Spark's XPath functions reject unclosed tags, so elements are found in an Arrow UDF. It only cuts out
+raw texts and attributes; what they mean is decided by Spark expressions.
 
-A selector is ``tag``, ``.class``, ``#id``, ``tag.class``, ``tag#id`` or ``[attribute]``, or several
-of those joined by commas. Tag and attribute names may have any case in the page. Comments, scripts
-and styles hold neither elements nor text, and an unclosed element ends with its parent. All values
-come back with entities decoded and white space stripped.
+A selector is ``tag``, ``.class``, ``#id`` or ``[attribute]``, the last three optionally after a tag,
+or several of those joined by commas. Tag and attribute names may have any case in the page.
+Comments, scripts and styles hold neither elements nor text, and an unclosed element ends with its
+parent. All values come back with entities decoded and white space stripped.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
+from clinicatlas.functions.page_batch import PageBatch
 from clinicatlas.functions.text import WHITE_SPACE
 
-# The elements that HTML defines as always empty.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-
-_MARKUP = re.compile(
-    r"""(<(?:
-          /[^>]*+>?
-        | (?i:script[\s>].*?(?:</script\s*>|\Z) | style[\s>].*?(?:</style\s*>|\Z))
-        | [a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?
-        | !--.*?(?:-->|\Z)
-        | [!?][^>]*+>?
-    ))""",
-    re.DOTALL | re.VERBOSE,
-)
-_TAG_NAME = re.compile(r"<(/?)([^\s/>]*)")
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-
-_OPENS, _CLOSES, _EMPTY = range(3)
-_DOCUMENT = -1
-
-
-class _Tags(dict):
-    """Tag text -> (kind, name, attributes, selectors matched). Pages repeat most of their tags."""
-
-    def __init__(self, selectors: Collection[str]):
-        self.choices = {}
-        for selector in selectors:
-            for choice in selector.split(","):
-                self.choices.setdefault(choice.strip(), []).append(selector)
-
-    def __missing__(self, markup: str) -> tuple:
-        head = _TAG_NAME.match(markup)
-        name = head[2].lower()
-        if head[1]:
-            tag = (_CLOSES, name, {}, ())
-        elif name in ("script", "style") or name[0] in "!?":
-            return (_EMPTY, "", {}, ())
-        else:
-            found = _ATTRIBUTE.findall(markup, head.end())
-            attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in found}
-            self_closed = markup.endswith("/>") and not (found and found[-1][3].endswith("/"))
-            matched = {selector for form in _forms(name, attributes) for selector in self.choices.get(form, ())}
-            tag = (_EMPTY if self_closed or name in _VOID_TAGS else _OPENS, name, attributes, tuple(matched))
-        self[markup] = tag
-        return tag
-
-
-def _forms(name: str, attributes: dict[str, str]) -> list[str]:
-    """Every selector that matches an element."""
-    marks = ["." + word for word in attributes["class"].split()] if "class" in attributes else []
-    if "id" in attributes:
-        marks.append("#" + attributes["id"])
-    return [name, *marks, *[name + mark for mark in marks], *[f"[{key}]" for key in attributes]]
-
-
-class Page:
-    """A page cut at its tags. An element is the index of its start tag; text i precedes tag i."""
-
-    def __init__(self, html: str, tags: _Tags):
-        pieces = _MARKUP.split(html)
-        self.texts = pieces[0::2]
-        self.tags = list(map(tags.__getitem__, pieces[1::2]))
-        self.ends = ends = [len(self.tags)] * (len(self.tags) + 1)
-        self.matches = matches = {}
-        open_names, open_elements = [], []
-        for index, (kind, name, _, selectors) in enumerate(self.tags):
-            if kind == _OPENS:
-                open_names.append(name)
-                open_elements.append(index)
-            elif kind == _EMPTY:
-                ends[index] = index
-            elif open_names and (open_names[-1] == name or name in open_names):
-                ends[open_elements.pop()] = index
-                while open_names.pop() != name:
-                    ends[open_elements.pop()] = index
-            for selector in selectors:
-                matches.setdefault(selector, []).append(index)
-
-    def inside(self, element: int, selector: str) -> list[int]:
-        found = self.matches.get(selector, ())
-        return found[bisect_right(found, element) : bisect_left(found, self.ends[element])]
-
-    def text(self, element: int) -> str:
-        pieces = self.texts[element + 1 : self.ends[element] + 1]
-        text = "".join(pieces)
-        return ("".join(map(unescape, pieces)) if "&" in text else text).strip(WHITE_SPACE)
-
-    def sole_text(self, element: int) -> str | None:
-        """The text, provided that it has no sibling at any depth: all inner tags enclose all of it."""
-        end = self.ends[element]
-        filled = [index for index in range(element + 1, end + 1) if self.texts[index]]
-        alone = filled and all(
-            self.tags[inner][0] == _CLOSES or (inner < filled[0] and self.ends[inner] >= filled[-1])
-            for inner in range(element + 1, end)
-        )
-        return self.text(element) if alone else None
+_SELECTOR = re.compile(r"\s*([\w-]*)(?:\.(\S+)|#(\S+)|\[(\S+)\])?\s*")
+# Bounds the memory that a task needs for the positions of tags.
+_PAGES_AT_A_TIME = 2500
 
 
 class Part(NamedTuple):
-    """Something to read from an element: its Spark type, how to read it, and the selectors it uses."""
+    """Something to read from elements: its type, and a function that gives one value per element."""
 
-    data_type: DataType
-    read: Callable[[Page, int], object]
-    selectors: frozenset[str] = frozenset()
+    type: pa.DataType
+    read: Callable[[PageBatch, np.ndarray], pa.Array]
 
 
-TEXT = Part(StringType(), Page.text)
-SOLE_TEXT = Part(StringType(), Page.sole_text)
-TAG = Part(StringType(), lambda page, element: page.tags[element][1])
-PRESENT = Part(BooleanType(), lambda page, element: True)
+def lift(html: Column | str, part: Part) -> Column:
+    """Read ``part`` from each page in one pass. Null html gives null."""
+
+    @F.arrow_udf(from_arrow_type(part.type))
+    def lift_parts(pages: pa.Array) -> pa.Array:
+        starts = range(0, len(pages) or 1, _PAGES_AT_A_TIME)
+        return pa.concat_arrays([read_pages(pages.slice(start, _PAGES_AT_A_TIME), part) for start in starts])
+
+    # The mark keeps the optimizer from copying the call into filters and parsing pages twice.
+    return lift_parts.asNondeterministic()(F.make_valid_utf8(html))
+
+
+def read_pages(html: pa.Array, part: Part) -> pa.Array:
+    """What ``lift`` does with one batch."""
+    if html.null_count == len(html):
+        return pa.nulls(len(html), part.type)
+    pages = PageBatch(html.drop_null().cast(pa.string()))
+    return _spread(part.read(pages, pages.roots), np.asarray(html.is_valid()))
+
+
+def _spread(values: pa.Array, present: np.ndarray, default: object = None) -> pa.Array:
+    """The ``values`` in the places that are ``present``, and ``default`` in the others."""
+    choices = pa.concat_arrays([pa.array([default], values.type), values])
+    return choices.take(np.cumsum(present) * present)
+
+
+def _expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges, each with the index of its range."""
+    lengths = np.maximum(stops - starts, 0)
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(owners)) + (starts + lengths - np.cumsum(lengths))[owners], owners
+
+
+def _lists(values: pa.Array, owners: np.ndarray, count: int) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=count)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def _finder(selector: str) -> Callable[[PageBatch], np.ndarray]:
+    """A function that gives a batch's matching elements in ascending order."""
+    choices = [_SELECTOR.fullmatch(choice) for choice in selector.split(",")]
+    if not all(choice and any(choice.groups()) for choice in choices):
+        raise ValueError(f"{selector!r} is no supported selector.")
+    choices = [choice.groups() for choice in choices]
+
+    def find(pages: PageBatch) -> np.ndarray:
+        matching = np.zeros(len(pages.names), bool)
+        for tag, word, wanted_id, present in choices:
+            codes = slice(None)
+            if word:
+                codes = [code for code, words in pages.attribute("class").items() if word in words.split()]
+            elif wanted_id:
+                codes = [code for code, value in pages.attribute("id").items() if value == wanted_id]
+            elif present:
+                codes = list(pages.attribute(present))
+            matching[codes] |= pages.names[codes] == tag.lower() if tag else pages.names[codes] != ""
+        return np.flatnonzero(matching.take(pages.codes))
+
+    return find
+
+
+def _inside(pages: PageBatch, elements: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element, the range of ``found`` that lies inside it."""
+    return np.searchsorted(found, elements, "right"), np.searchsorted(found, pages.ends[elements])
+
+
+def _text(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+    positions, owners = _expand(elements, pages.ends[elements])
+    pieces = pages.texts.take(positions)
+    encoded = pc.match_substring(pieces, "&")
+    decoded = pa.array(map(unescape, pieces.filter(encoded).to_pylist()), pa.string())
+    joined = pc.binary_join(_lists(pc.replace_with_mask(pieces, encoded, decoded), owners, len(elements)), "")
+    return pc.utf8_trim(joined, WHITE_SPACE)
+
+
+def _sole_text(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+    """The text, provided that it has no sibling at any depth: every inner tag encloses all of it."""
+    text_before = np.frombuffer(pages.texts.buffers()[1], np.int32, len(pages.texts) + 1)
+
+    def length(of: np.ndarray) -> np.ndarray:
+        return text_before[pages.ends[of]] - text_before[of]
+
+    inner, owners = _expand(elements + 1, pages.ends[elements])
+    alone = length(elements) > 0
+    alone[owners[~pages.closing[inner] & (length(inner) < length(elements)[owners])]] = False
+    return _spread(_text(pages, elements[alone]), alone)
+
+
+TEXT = Part(pa.string(), _text)
+SOLE_TEXT = Part(pa.string(), _sole_text)
+PRESENT = Part(pa.bool_(), lambda pages, elements: pa.repeat(True, len(elements)))
 
 
 def attribute(name: str) -> Part:
     """An attribute of the element; null if it has none."""
 
-    def read(page: Page, element: int) -> str | None:
-        value = page.tags[element][2].get(name)
-        return value and value.strip(WHITE_SPACE)
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        values = map(pages.attribute(name).get, pages.codes[elements].tolist())
+        return pc.utf8_trim(pa.array(values, pa.string()), WHITE_SPACE)
 
-    return Part(StringType(), read)
+    return Part(pa.string(), read)
 
 
-def _one(position: int, selector: str, part: Part, default: object) -> Part:
-    def read(page: Page, element: int) -> object:
-        found = page.inside(element, selector)
-        return part.read(page, found[position]) if found else default
+def _one(selector: str, part: Part, default: object, *, from_end: bool = False, beyond: bool = False) -> Part:
+    find = _finder(selector)
 
-    return Part(part.data_type, read, part.selectors | {selector})
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        found = find(pages)
+        starts, stops = _inside(pages, elements, found)
+        if beyond:
+            _, stops = _inside(pages, pages.roots[np.searchsorted(pages.roots, elements, "right") - 1], found)
+        present = starts < stops
+        chosen = (stops - 1 if from_end else starts)[present]
+        return _spread(part.read(pages, found[chosen]), present, default)
+
+    return Part(part.type, read)
 
 
 def first(selector: str, part: Part, default: object = None) -> Part:
     """``part`` of the first matching descendant."""
-    return _one(0, selector, part, default)
+    return _one(selector, part, default)
 
 
 def last(selector: str, part: Part, default: object = None) -> Part:
     """``part`` of the last matching descendant."""
-    return _one(-1, selector, part, default)
+    return _one(selector, part, default, from_end=True)
 
 
 def following(selector: str, part: Part, default: object = None) -> Part:
-    """``part`` of the next match after the element's start tag, even beyond the element."""
-
-    def read(page: Page, element: int) -> object:
-        found = page.matches.get(selector, ())
-        position = bisect_right(found, element)
-        return part.read(page, found[position]) if position < len(found) else default
-
-    return Part(part.data_type, read, part.selectors | {selector})
+    """``part`` of the page's next match after the element's start tag, even beyond the element."""
+    return _one(selector, part, default, beyond=True)
 
 
 def every(selector: str, part: Part, within: str | None = None) -> Part:
-    """``part`` of all matching descendants in page order, or of those inside any match of ``within``."""
-    read_one = part.read
+    """``part`` of all matching descendants in page order, or of those inside a descendant matching ``within``."""
+    find, find_boxes = _finder(selector), within and _finder(within)
 
-    def read(page: Page, element: int) -> list:
-        if within:
-            found = sorted({one for box in page.inside(element, within) for one in page.inside(box, selector)})
-        else:
-            found = page.inside(element, selector)
-        return [read_one(page, one) for one in found]
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        found = find(pages)
+        numbers, owners = _expand(*_inside(pages, elements, found))
+        chosen = found[numbers]
+        if find_boxes:
+            boxes, both = find_boxes(pages), np.stack([chosen, elements[owners]])
+            open_boxes = np.searchsorted(boxes, both, "right") - np.searchsorted(np.sort(pages.ends[boxes]), both)
+            boxed = open_boxes[0] > open_boxes[1]
+            chosen, owners = chosen[boxed], owners[boxed]
+        return _lists(part.read(pages, chosen), owners, len(elements))
 
-    return Part(ArrayType(part.data_type), read, part.selectors | {selector, within or selector})
+    return Part(pa.list_(part.type), read)
 
 
 def record(**parts: Part) -> Part:
     """Several parts of one element, as a struct."""
-    readers = [part.read for part in parts.values()]
-    return Part(
-        StructType([StructField(name, part.data_type) for name, part in parts.items()]),
-        lambda page, element: tuple([read(page, element) for read in readers]),
-        frozenset().union(*(part.selectors for part in parts.values())),
-    )
-
 
-def titled(title: Part, **parts: tuple[Collection[str], Part]) -> Part:
-    """A struct of the element's ``title`` and further parts, each read only under its own titles."""
-    readers = [(titles, part.read) for titles, part in parts.values()]
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([part.read(pages, elements) for part in parts.values()], list(parts))
 
-    def read(page: Page, element: int) -> tuple:
-        found = title.read(page, element)
-        return (found, *[read(page, element) if found in titles else None for titles, read in readers])
+    return Part(pa.struct({name: part.type for name, part in parts.items()}), read)
 
-    return record(title=title, **{name: part for name, (_, part) in parts.items()})._replace(read=read)
 
+def titled(title: Part, **parts: tuple[Sequence[str], Part]) -> Part:
+    """A struct of the element's ``title`` and further parts, each read only under its own titles."""
 
-def lift(html: Column | str, part: Part) -> Column:
-    """Read ``part`` from each page in one pass. Null html gives null."""
-    arrow_type = to_arrow_type(part.data_type)
-
-    @F.arrow_udf(part.data_type)
-    def lift_parts(pages: pa.Array) -> pa.Array:
-        tags = _Tags(part.selectors)
-        parts = [None if page is None else part.read(Page(page, tags), _DOCUMENT) for page in pages.to_pylist()]
-        return pa.array(parts, arrow_type)
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        fields = [title.read(pages, elements)]
+        for titles, part in parts.values():
+            wanted = np.asarray(pc.is_in(fields[0], pa.array(titles, pa.string())))
+            fields.append(_spread(part.read(pages, elements[wanted]), wanted))
+        return pa.StructArray.from_arrays(fields, ["title", *parts])
 
-    # The mark keeps the optimizer from copying the call into filters and parsing pages twice.
-    return lift_parts.asNondeterministic()(html)
+    return Part(pa.struct({"title": title.type} | {name: part.type for name, (_, part) in parts.items()}), read)

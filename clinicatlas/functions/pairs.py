@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # Control, format, unassigned and separator characters, except the blank, are written as escapes.
 _UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
 _PRINTABLE = r"[\p{L}\p{M}\p{N}\p{P}\p{S} ]"
+# Text that is written as it is: printable ASCII without single quotes and backslashes.
+_PLAIN = r"^[ -~&&[^'\\]]*+\z"
 
 # The short escapes of Python string literals: those that are written, and all that are read.
 _WRITTEN_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
@@ -48,12 +50,16 @@ def one_per_label(pairs: Column) -> Column:
     return F.when(F.size(labels) == F.size(pairs), pairs).otherwise(F.transform(labels, last_with))
 
 
-def pairs_to_text(pairs: Column | str) -> Column:
+def pairs_to_text(pairs: Column) -> Column:
     """Write pairs as a cell, skipping those with a null side. Null pairs give null."""
     sides = F.transform(pairs, lambda item: F.array(item["label"], item["value"]))
     whole = F.filter(sides, lambda both: both[0].isNotNull() & both[1].isNotNull())
     written = F.transform(whole, lambda both: F.array_join(F.transform(both, _quote), ": "))
-    return F.concat(F.lit("{"), F.array_join(written, ", "), F.lit("}"))
+    # Nearly all cells need no escape, which one look at all their text can tell.
+    all_plain = F.concat_ws("", pairs["label"], pairs["value"]).rlike(_PLAIN)
+    quote = F.lit("'")
+    plain = F.transform(pairs, lambda item: F.concat(quote, item["label"], F.lit("': '"), item["value"], quote))
+    return F.concat(F.lit("{"), F.array_join(F.when(all_plain, plain).otherwise(written), ", "), F.lit("}"))
 
 
 def text_to_pairs(cell: Column) -> Column:
@@ -76,7 +82,7 @@ def _quote(text: Column) -> Column:
     pieces = F.regexp_extract_all(escaped, F.lit(f"(?s){_PRINTABLE}+|."), 0)
     careful = F.concat(mark, F.array_join(F.transform(pieces, _escape), ""), mark)
     plain = F.concat(F.lit("'"), text, F.lit("'"))
-    return F.when(text.rlike(rf"['\\{_UNPRINTABLE}]"), careful).otherwise(plain)
+    return F.when(text.rlike(_PLAIN), plain).otherwise(careful)
 
 
 def _escape(piece: Column) -> Column:
@@ -100,5 +106,6 @@ def _unescape(piece: Column) -> Column:
     digits = F.when(piece.rlike(_HEX_ESCAPE), F.substring(piece, 3, 8)).when(
         piece.rlike(_OCTAL_ESCAPE), F.conv(F.substring(piece, 2, 3), 8, 16)
     )
-    character = F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+    # The decoder takes a leading U+FEFF for a byte order mark, so it is given one to take.
+    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(digits, 8, "0"))), "UTF-32")
     return F.coalesce(_replacement(_READ_ESCAPES, piece), character, piece)

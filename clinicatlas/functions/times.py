@@ -25,6 +25,8 @@ def utc_stamp(moment: Column | str) -> Column:
     return F.concat_ws("_", day, F.lpad(clock.cast("string"), 6, "0"))
 
 
-def parse_utc(text: Column) -> Column:
-    """Read ``YYYY-MM-DD HH:MM:SS[.fff]`` as UTC; null unless it is a real date and time."""
-    return F.when(~text.startswith("0000"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+def parse_utc(text: Column, millis: Column | int = 0) -> Column:
+    """Read ``YYYY-MM-DD HH:MM:SS`` as UTC and add ``millis``; null unless it is a real date and time."""
+    # Going by way of a zoneless time is several times faster than having a zone parsed with each text.
+    seconds = F.unix_timestamp(text.try_cast("timestamp_ntz"))
+    return F.when(~text.startswith("0000"), F.timestamp_millis(seconds * 1000 + millis))

@@ -48,7 +48,7 @@ def flatten(records: DataFrame) -> DataFrame:
     """Title-case the city and turn the detail fields into text, with defaults for those never set."""
     cells = {field: or_not_given(field) for field in TEXT_FIELDS}
     cells |= {field: F.concat_ws(LIST_SEPARATOR, field) for field in LIST_FIELDS}
-    cells |= {field: F.coalesce(pairs_to_text(field), F.lit(unset)) for field, unset in _UNSET_PAIRS.items()}
+    cells |= {field: F.coalesce(pairs_to_text(F.col(field)), F.lit(unset)) for field, unset in _UNSET_PAIRS.items()}
     return _with_detail_fields(records).withColumns({"city": title_case("city"), **cells})
 
 

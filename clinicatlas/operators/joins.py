@@ -50,6 +50,14 @@ class KeySet:
         return read(self.pick(pages)) if self.small else self.pick(read(pages))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by ``keys`` ahead of a join that multiplies them.
+
+    The number of partitions is fixed, because adaptive execution would merge them by their small input.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys that have many rows on both sides.
 
@@ -68,16 +76,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
 
     crowded = stage(crowded)
     tile = [*keys, "_left_pile", "_right_pile"]
-    # A fixed number, because adaptive execution would merge tiles by the size of their input.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_pile = F.pmod(F.hash(*rows.columns), F.expr(f"coalesce(_{own}_piles, 1)"))
         other_piles = F.expr(f"explode(sequence(0, coalesce(_{other}_piles, 1) - 1))")
-        return (
-            rows.join(crowded, list(keys), "left")
-            .select(*rows.columns, own_pile.alias(f"_{own}_pile"), other_piles.alias(f"_{other}_pile"))
-            .repartition(partitions, *tile)
+        piled = rows.join(crowded, list(keys), "left").select(
+            *rows.columns, own_pile.alias(f"_{own}_pile"), other_piles.alias(f"_{other}_pile")
         )
+        return spread(piled, *tile)
 
     return deal(left, "left", "right").join(deal(right, "right", "left"), tile).drop("_left_pile", "_right_pile")

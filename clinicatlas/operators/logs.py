@@ -30,7 +30,7 @@ _LINES_PER_BLOCK = 4096
 def parse_lines(log_lines: DataFrame) -> DataFrame:
     """Split each line into ``logged_at``, ``level`` and ``text``; a continuation line has only text."""
     starts = F.col("level") != ""
-    moment = parse_utc(F.translate(F.substring("line", 1, _TIME_LENGTH), ",", "."))
+    moment = parse_utc(F.substring_index("line", ",", 1), F.substring("line", _TIME_LENGTH - 2, 3).try_cast("int"))
     message = F.substr("line", F.length("level") + (_TIME_LENGTH + 2 * len(" - ") + 1))
     return log_lines.withColumn("level", F.regexp_extract("line", EVENT_HEAD, 1)).select(
         *LINE,
@@ -46,40 +46,44 @@ def _event_starts(log_lines: DataFrame) -> DataFrame:
 
 
 def _under_heads(lines: DataFrame, is_head: Column) -> DataFrame:
-    """Add ``head_no``: the number of the run's last line up to this one that ``is_head``, or null."""
-    marked = lines.dropDuplicates(LINE).withColumn("own_no", F.when(is_head, F.col("line_no")))
+    """Add ``own_no`` to lines that are heads, and to all ``head_no``: their run's last head so far, or null."""
+    marked = lines.distinct().withColumn("own_no", F.when(is_head, F.col("line_no")))
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
     carried = look_back(marked, ["run_id"], ["line_no"], block, latest={"head_no": F.col("own_no")})
     return carried.withColumn("head_no", F.coalesce("own_no", "head_no"))
 
 
-def _of_head(column: str) -> Column:
-    return F.max_by(column, "own_no")
+def continuation_lines(log_lines: DataFrame) -> DataFrame:
+    """The distinct lines that start no event, with the ``head_no`` of the event that they continue, or null."""
+    starts = F.isnotnull("level")
+    # Of the lines that start events, only the numbers are shuffled here.
+    content = [F.when(~starts, F.col(column)).alias(column) for column in ("collector", "text")]
+    lines = _under_heads(parse_lines(log_lines).select(*LINE, *content), F.isnull("text"))
+    return lines.where("own_no IS NULL").drop("own_no")
 
 
-def lines_by_event(log_lines: DataFrame) -> DataFrame:
-    """Each distinct line with the ``head_no`` of its event."""
-    return _under_heads(parse_lines(log_lines), F.isnotnull("level"))
+def stray_lines(continuations: DataFrame) -> DataFrame:
+    """The ``continuation_lines`` that come before their run's first event."""
+    return continuations.where("head_no IS NULL").selectExpr(*LINE, "collector", "text AS line")
 
 
-def stray_lines(lines: DataFrame) -> DataFrame:
-    """The ``lines_by_event`` that come before their run's first event."""
-    return lines.where("head_no IS NULL").selectExpr(*LINE, "collector", "text AS line")
+def events(log_lines: DataFrame, continuations: DataFrame) -> DataFrame:
+    """One row per event, with its ``continuation_lines`` appended to its message."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    rests = continuations.where("head_no IS NOT NULL").groupBy("run_id", "head_no").agg(in_order.alias("rest"))
+    heads = _event_starts(log_lines).dropDuplicates(LINE)
+    return heads.join(rests.withColumnRenamed("head_no", "line_no"), LINE, "left").select(
+        *LINE,
+        "collector",
+        "logged_at",
+        "level",
+        F.concat_ws("\n", "text", "rest").alias("message"),
+        F.expr("1 + nvl(array_size(rest), 0) AS line_count"),
+    )
 
 
-def events(lines: DataFrame) -> DataFrame:
-    """Join ``lines_by_event`` into one row per event."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    return (
-        lines.where("head_no IS NOT NULL")
-        .groupBy("run_id", "head_no")
-        .agg(
-            *(_of_head(column).alias(column) for column in ("collector", "logged_at", "level")),
-            F.array_join(in_order["text"], "\n").alias("message"),
-            F.count("*").cast("int").alias("line_count"),
-        )
-        .withColumnRenamed("head_no", "line_no")
-    )
+def _of_head(column: str) -> Column:
+    return F.max_by(column, "own_no")
 
 
 def turns(log_lines: DataFrame) -> DataFrame:

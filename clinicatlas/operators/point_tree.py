@@ -3,29 +3,30 @@
 Crowded grid cells are summed up, level by level, into rows with a bounding box and totals. A query
 joins its probes down these levels. A cell that lies wholly inside or outside a probe's reach is
 settled by that one row, and only the cells on the rim are opened. A city with a third of all
-points thus costs a probe a few rows per level.
+points thus costs a distant probe a few rows per level.
 """
 
 import math
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicatlas.functions.geo import AXES, chord, chord_to_miles
 from clinicatlas.operators.grid import Grid
+from clinicatlas.operators.joins import spread
 from clinicatlas.sources.scratch import stage
 
 # A cell with more points than this is crowded.
-CROWD = 8
+CROWD = 24
 
-_BOX = [f"{axis}_{end}" for axis in AXES for end in ("low", "high")]
-# The squared distances from a probe to the nearest and to the farthest corner of a box.
+_ENDS = {"low": "min", "high": "max"}
+_BOX = [f"{axis}_{end}" for axis in AXES for end in _ENDS]
+# The squared distances from a probe to the nearest and to the farthest point of a box.
 _NEAR = " + ".join(f"pow(greatest({axis}_low - {axis}, {axis} - {axis}_high, 0D), 2)" for axis in AXES)
 _FAR = " + ".join(f"pow(greatest({axis} - {axis}_low, {axis}_high - {axis}), 2)" for axis in AXES)
-# Candidates this much farther than the last one needed are kept too, so that ties survive.
-_TIE_SLACK = 1e-13
+# A little room, so that no point at the same distance as the last one needed is lost to rounding.
+_IN_REACH = f"{_NEAR} <= reach * (1 + 1e-7) + 1e-24"
 
 
 class PointTree:
@@ -37,86 +38,92 @@ class PointTree:
     def __init__(
         self, points: DataFrame, grid: Grid, totals: Mapping[str, Callable[[str], Column]], crowd: int = CROWD
     ):
-        self._points, self._grid, self._totals = points.select(*AXES, *totals), grid, list(totals)
-        cells = self._steps(grid.deepest_level).groupBy("level", "parent", "cell")
+        self._points, self._grid, self._totals, self._crowd = points.select(*AXES, *totals), grid, list(totals), crowd
+        cells = self._paths(grid.deepest_level).groupBy("level", "parent", "cell")
         summed = cells.agg(
             F.count("*").alias("points"),
-            *(F.expr(f"{end}({axis}) AS {axis}_{name}") for axis in AXES for end, name in (("min", "low"), ("max", "high"))),
+            *(F.expr(f"{extreme}({axis}) AS {axis}_{end}") for axis in AXES for end, extreme in _ENDS.items()),
             *(total(name).alias(name) for name, total in totals.items()),
         )
-        self._crowded = stage(summed.where(f"points > {crowd}").drop("points"))
-        last_level = self._crowded.agg(F.max("level")).first()[0]
-        self._levels = 1 if last_level is None else last_level + 2
+        self._crowded = stage(summed.where(f"points > {crowd}"))
+        self._depth = self._crowded.selectExpr("nvl(max(level) + 1, 0)").first()[0]
+        self._children = self._crowded.unionByName(self._loose_points())
 
-    def _steps(self, levels: int) -> DataFrame:
+    def _paths(self, levels: int) -> DataFrame:
         """Each point once per level, with its cell there (``parent``) and its ``cell`` one level down."""
         path = [self._grid.cell(level) for level in range(min(levels, self._grid.deepest_level) + 1)]
         # Below the deepest level there is no cell; the complement of an id is never an id.
         path.append(F.bitwise_not(self._grid.cell(1)))
+        steps = ", ".join(f"{level}, path[{level}], path[{level + 1}]" for level in range(levels))
         return self._points.withColumn("path", F.array(*path)).selectExpr(
-            *self._points.columns,
-            f"stack({levels}, {', '.join(f'{level}, path[{level}], path[{level + 1}]' for level in range(levels))})"
-            " AS (level, parent, cell)",
+            *self._points.columns, f"stack({levels}, {steps}) AS (level, parent, cell)"
         )
 
-    def _children(self) -> DataFrame:
-        """The crowded cells under their parents, and each point under its deepest crowded cell."""
-        crowded = self._crowded.select("cell")
-        loose = (
-            self._steps(self._levels)
-            .join(crowded, "cell", "left_anti")
-            .join(crowded.selectExpr("cell AS parent", "true AS in_crowd"), "parent", "left")
-            .where("level = 0 OR in_crowd")
-        )
-        boxes = [f"{name[0]} AS {name}" for name in _BOX]
-        return self._crowded.unionByName(loose.selectExpr("level", "parent", "cell", *boxes, *self._totals))
+    def _loose_points(self) -> DataFrame:
+        """Each point as a box of its own, under the deepest cell around it that is crowded or of level 0."""
+        loose = self._paths(self._depth + 1)
+        if self._depth:
+            crowded = self._crowded.selectExpr("cell", "true AS is_crowded")
+            loose = (
+                loose.join(crowded, "cell", "left_anti")
+                .join(crowded.withColumnRenamed("cell", "parent"), "parent", "left")
+                .where("level = 0 OR is_crowded")
+            )
+        box = [f"{name[0]} AS {name}" for name in _BOX]
+        return loose.selectExpr("level", "parent", "cell", "1L AS points", *box, *self._totals)
+
+    def _opened(self, probes: DataFrame, miles: float, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each probe with the cells that it opens, as ``parent``.
+
+        Those are the cells of level 0 within ``miles``, and the crowded cells in opened ones that
+        ``choose`` lets through. It must also let rows without a box through: those are opened already.
+        """
+        top = probes.withColumn("parent", F.explode(self._grid.cells_near(miles)))
+        if not self._depth:
+            return top
+        inner = self._crowded.select("parent", "cell", *_BOX)
+        # A newly opened cell leads to the crowded cells in it, and to itself so that it is kept.
+        steps = inner.unionByName(inner.selectExpr("cell AS parent", "cell"), allowMissingColumns=True)
+        steps = steps.withColumnRenamed("parent", "origin")
+        met = top.join(inner, "parent")
+        for _ in range(self._depth):
+            below = choose(met).selectExpr(*probes.columns, "nvl(cell, parent) AS parent", "x_low IS NOT NULL AS is_new")
+            met = below.join(steps, F.expr("is_new AND parent = origin"), "left")
+        return top.unionByName(below.drop("is_new"))
 
     def within(self, probes: DataFrame, miles: float) -> DataFrame:
         """Each probe with the totals of groups of points that together are exactly those within ``miles``."""
         limit = f"{chord(miles) ** 2!r}D"
-        opened = [probes.withColumn("parent", F.explode(self._grid.cells_near(miles)))]
-        for level in range(self._levels - 1):
-            met = opened[-1].join(self._crowded.where(f"level = {level}"), "parent")
-            on_rim = met.where(f"{_NEAR} <= {limit} AND {_FAR} > {limit}")
-            opened.append(on_rim.selectExpr(*probes.columns, "cell AS parent"))
-        met = reduce(DataFrame.union, opened).join(self._children(), "parent")
+        on_rim = f"x_low IS NULL OR ({_NEAR} <= {limit} AND {_FAR} > {limit})"
+        met = self._opened(probes, miles, lambda cells: cells.where(on_rim)).join(self._children, "parent")
         return met.where(f"{_FAR} <= {limit}").select(*probes.columns, *self._totals)
 
-    def nearest(self, probes: DataFrame, key: str, count: int, weight: str, miles: float = math.inf) -> DataFrame:
-        """Each probe's nearest points within ``miles`` until their ``weight`` reaches ``count``, and ties.
+    def nearest(self, probes: DataFrame, key: str, count: int, miles: float = math.inf) -> DataFrame:
+        """For each probe, a few points within ``miles`` among which are its ``count`` nearest and their ties.
 
-        ``key`` identifies a probe; the result has the points' totals and their distance in ``miles``.
-        On each level a probe keeps what could still be nearer than the distance within which it is
-        sure to find enough.
+        ``key`` identifies a probe. The result has the points' totals and their distance in ``miles``.
         """
-        children = stage(self._children())
-        by_distance = Window.partitionBy(key).orderBy("far")
-        gathered = F.sum(weight).over(by_distance.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        whole_probe = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        enough = F.min(F.expr(f"if(gathered >= {count}, far, NULL)")).over(whole_probe)
-        in_reach = f"sqrt(near) <= sqrt(reach) + {_TIE_SLACK}"
-        kept = probes.select(
-            "*",
-            F.explode(self._grid.cells_near(miles)).alias("parent"),
-            F.lit(chord(miles) ** 2).alias("reach"),
-            *(F.lit(None).alias(name) for name in ("near", "far", "totals")),
-        )
-        for level in range(self._levels):
-            # A point has no children, so it passes through the join as it is.
-            met = kept.join(children.where(f"level = {level}"), "parent", "left").selectExpr(
-                *probes.columns,
-                "coalesce(cell, parent) AS parent",
-                "reach",
-                f"if(cell IS NULL, near, {_NEAR}) AS near",
-                f"if(cell IS NULL, far, {_FAR}) AS far",
-                f"if(cell IS NULL, totals, struct({', '.join(self._totals)})) AS totals",
-            )
-            kept = (
-                met.where(in_reach)
-                .withColumn(weight, F.col("totals")[weight])
-                .withColumn("gathered", gathered)
-                .withColumn("reach", F.least("reach", enough))
-                .where(in_reach)
-                .drop(weight, "gathered")
-            )
-        return kept.select(*probes.columns, "totals.*", chord_to_miles(F.sqrt("far")).alias("miles"))
+        if not 0 < count <= self._crowd + 1:
+            raise ValueError(f"This tree can find from 1 to {self._crowd + 1} nearest points, not {count}.")
+        # A crowded cell holds enough points, so nothing beyond the far end of any of them matters.
+        tighter = F.least("reach", F.min(F.expr(_FAR)).over(Window.partitionBy(key)))
+
+        def choose(cells: DataFrame) -> DataFrame:
+            return cells.where(_IN_REACH).withColumn("reach", tighter).where(_IN_REACH)
+
+        reaching = spread(stage(self._with_first_reach(spread(probes, key), count, miles)), key)
+        met = self._opened(reaching, miles, choose).join(self._children.where("points = 1"), "parent")
+        distance = chord_to_miles(F.sqrt(F.expr(_FAR))).alias("miles")
+        return met.where(_IN_REACH).select(*probes.columns, *self._totals, distance)
+
+    def _with_first_reach(self, probes: DataFrame, count: int, miles: float) -> DataFrame:
+        """Add a squared distance that surely holds ``count`` points, judged by the probe's own cells.
+
+        Points are dealt into ``count`` suits, and the nearest of each suit are that many different ones.
+        """
+        own_cells = F.array(*(self._grid.cell(level) for level in range(self._depth + 1)))
+        met = probes.withColumn("parent", F.explode(own_cells)).join(self._children, "parent", "left")
+        met = met.selectExpr("*", f"{_FAR} AS far", f"pmod(hash(x_low, y_low, {', '.join(self._totals)}), {count}) AS suit")
+        limit = f"{chord(miles) ** 2!r}D"
+        per_suit = [f"least(min(if(points > 1 OR suit = {suit}, far, NULL)), {limit})" for suit in range(count)]
+        return met.groupBy(*probes.columns).agg(F.expr(f"greatest({', '.join(per_suit)}, 0D) AS reach"))

@@ -11,7 +11,7 @@ from clinicatlas.operators.components import connected_components, with_componen
 from clinicatlas.operators.facilities import current_records, distinct_records
 from clinicatlas.operators.grid import Grid, pairs_within
 from clinicatlas.operators.joins import lookup
-from clinicatlas.operators.point_tree import PointTree
+from clinicatlas.operators.point_tree import CROWD, PointTree
 from clinicatlas.operators.sequences import first_rows, number_rows
 from clinicatlas.schemas import NOT_GIVEN, PLACE
 from clinicatlas.sources.scratch import stage
@@ -76,12 +76,12 @@ def nearest_to_centres(centres: DataFrame, records: DataFrame, count: int = 3) -
     # Of the facilities at one point, only the first few can ever be among the nearest.
     eligible = first_rows(mapped_facilities(records, "name"), ["lat", "lng"], ["record_id"], count, "_rank")
     facilities = stage(eligible.drop("_rank"))
-    points = facilities.withColumns({**unit_vector(), "members": F.lit(1)})
-    tree = PointTree(points, Grid.whole_earth(), {"members": F.sum, "record_id": F.min})
+    points = facilities.withColumns(unit_vector())
+    tree = PointTree(points, Grid.whole_earth(), {"record_id": F.min}, crowd=max(CROWD, count))
     probes = mapped_centres(centres).withColumns(unit_vector())
     probes = probes.selectExpr("centre_id", "lat AS centre_lat", "lng AS centre_lng", *AXES)
     candidates = (
-        tree.nearest(probes, "centre_id", count, weight="members")
+        tree.nearest(probes, "centre_id", count)
         .join(facilities, "record_id")
         .withColumn("miles", miles_between("centre_lat", "centre_lng", "lat", "lng"))
     )
@@ -140,7 +140,7 @@ def doubtful_rows(
     probes = located.select("centre_id", "lat", "lng").distinct().withColumns(unit_vector())
     tree = PointTree(stage(_spots(mapped_facilities(records))), Grid.for_radius(miles), {"members": F.sum})
     near = tree.within(probes, miles).groupBy("centre_id").agg(F.sum("members").alias("facilities"))
-    nearest = tree.nearest(probes, "centre_id", 1, weight="members", miles=miles)
+    nearest = tree.nearest(probes, "centre_id", 1, miles)
     least = nearest.groupBy("centre_id").agg(F.min("miles").alias("nearest_miles"))
     return lookup(located, near.join(least, "centre_id"), ["centre_id"], "inner").drop("lat", "lng")
 

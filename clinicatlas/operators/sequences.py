@@ -45,12 +45,10 @@ def look_back(
     counts, latest = counts or {}, latest or {}
     blocked = rows.withColumn("_stretch", F.struct(*keys, block.alias("_block")))
 
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = blocked.groupBy("_stretch").agg(
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-        *(
-            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
-            for name, value in latest.items()
-        ),
+        *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in latest.items()),
     )
     earlier = _preceding([f"_stretch.{key}" for key in keys], ["_stretch._block"])
     carried = summaries.select(

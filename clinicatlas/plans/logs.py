@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicatlas.concurrency import together
 from clinicatlas.operators import logs
-from clinicatlas.sources.scratch import cached, output_folder
+from clinicatlas.sources.scratch import output_folder, stage
 from clinicatlas.sources.stored import publish
 from clinicatlas.sources.tables import read_table
 
@@ -12,12 +12,13 @@ from clinicatlas.sources.tables import read_table
 def log_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join log lines into the table ``log_events``; lines that belong to no event go to ``stray_lines``."""
     folder = output_folder(spark, output_dir)
-    with cached(logs.lines_by_event(read_table(spark, data_dir, "log_lines"))) as lines:
-        events, _ = together(
-            spark,
-            lambda: publish(logs.events(lines), f"{folder}/log_events"),
-            lambda: publish(logs.stray_lines(lines), f"{folder}/stray_lines"),
-        )
+    log_lines = read_table(spark, data_dir, "log_lines")
+    continuations = stage(logs.continuation_lines(log_lines))
+    events, _ = together(
+        spark,
+        lambda: publish(logs.events(log_lines, continuations), f"{folder}/log_events"),
+        lambda: publish(logs.stray_lines(continuations), f"{folder}/stray_lines"),
+    )
     return events
 
 
