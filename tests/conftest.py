@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from clinicatlas.session import build_session
+from clinicatlas.sources.stored import VersionedTable
+from tests.helpers import write_unless_stopped
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +25,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "write", write_unless_stopped(VersionedTable.write))
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -37,16 +47,21 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 def pytest_addoption(parser):
-    parser.addoption("--tables", action="append", help="a folder of tables to compare on, instead of sf0.01")
+    parser.addoption("--tables", action="append", help="compare whole jobs on this folder of TEST_DATA_DIR")
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables") or ["sf0.01"], indirect=True)
+        metafunc.parametrize("data_dir", metafunc.config.getoption("tables") or ["sf0.01", "made-up"], indirect=True)
 
 
 @pytest.fixture(scope="session")
 def data_dir(request, data_root) -> str:
-    """The tables on which whole jobs are compared with their plain versions."""
-    return str(data_root / request.param)
+    """The tables on which whole jobs are compared with their independent versions."""
+    return request.getfixturevalue("odd_dir") if request.param == "made-up" else str(data_root / request.param)

@@ -3,7 +3,8 @@
 import math
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -155,3 +157,44 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def in_parallel(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` on the ``name`` of each selected test that uses this fixture, several at a time.
+
+    On small tables a job spends most of its time planning, which takes only one core.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in dict.fromkeys(item.callspec.params["name"] for item in tests)}
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and give the physical plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+_stops: list[tuple[str, str]] = []
+
+
+def write_unless_stopped(write: Callable) -> Callable:
+    """Wrap the tables' ``write`` so that ``stop_at`` takes effect."""
+
+    def guarded(self, *arguments):
+        if any(self.path.startswith(below) and self.path.endswith(f"/{name}") for name, below in list(_stops)):
+            raise OSError("stopped for the test")
+        return write(self, *arguments)
+
+    return guarded
+
+
+@contextmanager
+def stop_at(name: str, below: Path | str = "") -> Iterator[None]:
+    """Expect the enclosed job to write the table ``name``, and make it stop just before."""
+    _stops.append((name, str(below)))
+    try:
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+    finally:
+        _stops.remove((name, str(below)))

@@ -1,10 +1,29 @@
-"""Each job that has a SQL statement returns what that statement returns."""
+"""Each job with an exact result returns what an independent version of it returns.
+
+That version is the job's SQL statement where SQL can state it, and plain Python otherwise.
+"""
 
 import pytest
 
-from tests.helpers import STATEMENTS, assert_matches_statement
+from tests.helpers import JOBS, STATEMENTS, assert_matches_statement, in_parallel
+from tests.plain import PlainJobs, assert_matches_plain
+
+EXACT_JOBS = [name for name in JOBS if name in STATEMENTS or hasattr(PlainJobs, name)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    plain = PlainJobs(data_dir)
+
+    def compare(name: str) -> None:
+        if name in STATEMENTS:
+            assert_matches_statement(spark, name, data_dir)
+        else:
+            assert_matches_plain(spark, name, plain)
+
+    return in_parallel(request, compare)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, data_dir, name):
-    assert_matches_statement(spark, name, data_dir)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_equals_its_independent_version(comparisons, name):
+    comparisons[name].result()
