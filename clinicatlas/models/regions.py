@@ -51,7 +51,7 @@ def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     return chosen.select(
         *points.columns,
         *(
-            F.lit([row[field.name] for row in rows])[F.col("_index")].cast(field.dataType).alias(field.name)
+            F.get(F.lit([row[field.name] for row in rows]), "_index").cast(field.dataType).alias(field.name)
             for field in centres.schema
         ),
     )

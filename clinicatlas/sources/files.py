@@ -1,6 +1,7 @@
 """Look at paths through Hadoop's file systems, so that every storage that Spark reads works."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,10 +22,16 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, without scheme and host."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+def percent_decoded(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
+def path_below(spark: SparkSession, root: str) -> Column:
+    """For rows scanned from the files below ``root``: the path of their file, relative to it."""
+    system, location = _locate(spark, root)
+    absolute_root = system.makeQualified(location).toUri().getPath().rstrip("/")
+    absolute = percent_decoded(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""))
+    return F.substr(absolute, F.lit(len(absolute_root) + 2))
 
 
 def touch(spark: SparkSession, path: str) -> None:

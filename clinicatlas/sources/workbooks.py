@@ -7,7 +7,7 @@ it. Characters that a file name cannot hold, or that would hide it from Spark (a
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicatlas.operators.work_list import COLUMNS, WORKBOOK_ENDING, without_nulls
@@ -45,22 +45,14 @@ def _sheet_lines(spark: SparkSession, root: str, columns: dict[str, str], **opti
         escape='"',
         **options,
     )
-    path = _decoded(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""))
-    relative = F.substr(path, F.lit(len(files.qualified(spark, root).rstrip("/")) + 2))
+    relative = files.percent_decoded(files.path_below(spark, root))
     sheet = rf"(?s)^(.*{re.escape(WORKBOOK_ENDING)})/([^/]*){re.escape(_SHEET_ENDING)}\z"
     # The condition is on file names alone, so Spark does not even open the other files.
     return lines.where(relative.rlike(sheet)).withColumns(
-        {
-            "source_file": _decoded(F.regexp_extract(relative, sheet, 1)),
-            "country": _decoded(F.regexp_extract(relative, sheet, 2)),
-        }
+        {"source_file": F.regexp_extract(relative, sheet, 1), "country": F.regexp_extract(relative, sheet, 2)}
     )
 
 
-def _decoded(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-
 def _check_headers(lines: DataFrame, root: str) -> None:
     is_header = " AND ".join(f"{name} <=> '{name}'" for name in SHEET_COLUMNS)
     sheets = lines.groupBy("source_file", "country").agg(F.expr(f"bool_or({is_header}) AS headed"))

@@ -18,10 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import clinicatlas
-from clinicatlas import plans, streaming
+from clinicatlas.__main__ import JOBS
 from clinicatlas.schemas import TABLES
 
-JOBS = {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
 STATEMENTS = {path.stem: path for path in sorted(Path(clinicatlas.__file__).parent.rglob("*.sql"))}
 
 NOON = datetime(2026, 3, 10, 12, tzinfo=UTC)
@@ -149,14 +148,17 @@ def files_in(folder: Path) -> dict[str, int]:
 
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     try:
         for key, value in changes.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def in_parallel(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
