@@ -7,7 +7,7 @@ from other values.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinicatlas.functions.text import strip
+from clinicatlas.functions.text import WHITE_SPACE
 from clinicatlas.schemas import NOT_GIVEN
 
 # The keys of an entry, and the record field that each one fills.
@@ -36,40 +36,35 @@ def _strict_array(text: Column, element_type: str) -> Column:
     ``[<text>,null]`` instead shows whether anything did.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    # Going through a one-element array binds the result to a name, so that it is parsed only once.
     parsed = F.array(F.from_json(wrapped, f"array<array<{element_type}>>", _STRICT))
     return F.transform(parsed, lambda both: F.when((F.size(both) == 2) & both[1].isNull(), both[0]))[0]
 
 
-def parse_entries(text: Column) -> Column:
-    """The entries of a location array; null if it is no strict JSON array of objects and nulls."""
+def parse_entries(text: str) -> Column:
+    """The entries of the array in the column ``text``; null unless it is strict JSON of objects and nulls."""
     # Numbers are put in quotes first, so that 3.20 stays 3.20 and does not become 3.2.
     return _strict_array(F.regexp_replace(text, _NUMBER_VALUE, '$1"$2"'), _ENTRY_TYPE)
 
 
-def entry_count(text: Column, entries: Column) -> Column:
-    """The length of the array, whatever its entries are; null if it is no strict JSON."""
-    return F.coalesce(F.array_size(entries), F.array_size(_strict_array(text, "string")))
+def entry_count(text: str, entries: str) -> Column:
+    """The length of the array, whatever its entries are; null if it is no strict JSON.
 
+    The text is parsed a second time only where the column ``entries`` is null.
+    """
+    return F.coalesce(F.array_size(entries), F.array_size(_strict_array(F.col(text), "string")))
 
-def entries_usable(entries: Column) -> Column:
-    """Whether all entries are objects whose name, where they have one, is a string."""
-
-    def usable(entry: Column) -> Column:
-        name = entry["name"]
-        return entry.isNotNull() & (name.isNull() | (F.schema_of_variant(name) == "STRING"))
 
-    return F.coalesce(F.forall(entries, usable), F.lit(False))
+def entries_usable(entries: str) -> Column:
+    """Whether all entries are objects whose name, where they have one, is a string."""
+    usable = "entry IS NOT NULL AND (entry.name IS NULL OR schema_of_variant(entry.name) = 'STRING')"
+    return F.expr(f"nvl(forall({entries}, entry -> {usable}), false)")
 
 
-def entries_to_records(entries: Column) -> Column:
+def entries_to_records(entries: str) -> Column:
     """The hospitals among usable entries, in order. An absent key gives ``N/A``, a JSON null stays null."""
-
-    def to_record(entry: Column) -> Column:
-        fields = {}
-        for key, field in ENTRY_KEYS.items():
-            value = entry[key]
-            fields[field] = F.when(value.isNull(), NOT_GIVEN).otherwise(value.cast("string"))
-        fields["name"] = strip(fields["name"])
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
-
-    return F.filter(F.transform(entries, to_record), lambda record: ~record["name"].contains(OWN_PIN))
+    values = {key: f"if(entry.{key} IS NULL, '{NOT_GIVEN}', string(entry.{key}))" for key in ENTRY_KEYS}
+    values["name"] = f"btrim({values['name']}, '{WHITE_SPACE}')"
+    record = ", ".join(f"{values[key]} AS {field}" for key, field in ENTRY_KEYS.items())
+    records = f"transform({entries}, entry -> struct({record}))"
+    return F.expr(f"filter({records}, record -> NOT contains(record.name, '{OWN_PIN}'))")

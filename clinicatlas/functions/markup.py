@@ -45,18 +45,27 @@ def lift(html: Column | str, part: Part) -> Column:
         return pa.concat_arrays([read_pages(pages.slice(start, _PAGES_AT_A_TIME), part) for start in starts])
 
     # The mark keeps the optimizer from copying the call into filters and parsing pages twice.
-    return lift_parts.asNondeterministic()(F.make_valid_utf8(html))
+    return lift_parts.asNondeterministic()(html)
 
 
 def read_pages(html: pa.Array, part: Part) -> pa.Array:
     """What ``lift`` does with one batch."""
     if html.null_count == len(html):
         return pa.nulls(len(html), part.type)
-    pages = PageBatch(html.drop_null().cast(pa.string()))
-    return _spread(part.read(pages, pages.roots), np.asarray(html.is_valid()))
+    pages = PageBatch(_valid_text(html.drop_null().cast(pa.string())))
+    return _scatter(part.read(pages, pages.roots), np.asarray(html.is_valid()))
 
 
-def _spread(values: pa.Array, present: np.ndarray, default: object = None) -> pa.Array:
+def _valid_text(html: pa.Array) -> pa.Array:
+    """Spark's strings may hold bytes that are no UTF-8; those become replacement characters."""
+    try:
+        html.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([page.decode(errors="replace") for page in html.view(pa.binary()).to_pylist()])
+    return html
+
+
+def _scatter(values: pa.Array, present: np.ndarray, default: object = None) -> pa.Array:
     """The ``values`` in the places that are ``present``, and ``default`` in the others."""
     choices = pa.concat_arrays([pa.array([default], values.type), values])
     return choices.take(np.cumsum(present) * present)
@@ -121,7 +130,7 @@ def _sole_text(pages: PageBatch, elements: np.ndarray) -> pa.Array:
     inner, owners = _expand(elements + 1, pages.ends[elements])
     alone = length(elements) > 0
     alone[owners[~pages.closing[inner] & (length(inner) < length(elements)[owners])]] = False
-    return _spread(_text(pages, elements[alone]), alone)
+    return _scatter(_text(pages, elements[alone]), alone)
 
 
 TEXT = Part(pa.string(), _text)
@@ -149,7 +158,7 @@ def _one(selector: str, part: Part, default: object, *, from_end: bool = False,
             _, stops = _inside(pages, pages.roots[np.searchsorted(pages.roots, elements, "right") - 1], found)
         present = starts < stops
         chosen = (stops - 1 if from_end else starts)[present]
-        return _spread(part.read(pages, found[chosen]), present, default)
+        return _scatter(part.read(pages, found[chosen]), present, default)
 
     return Part(part.type, read)
 
@@ -203,7 +212,7 @@ def titled(title: Part, **parts: tuple[Sequence[str], Part]) -> Part:
         fields = [title.read(pages, elements)]
         for titles, part in parts.values():
             wanted = np.asarray(pc.is_in(fields[0], pa.array(titles, pa.string())))
-            fields.append(_spread(part.read(pages, elements[wanted]), wanted))
+            fields.append(_scatter(part.read(pages, elements[wanted]), wanted))
         return pa.StructArray.from_arrays(fields, ["title", *parts])
 
     return Part(pa.struct({"title": title.type} | {name: part.type for name, (_, part) in parts.items()}), read)

@@ -32,6 +32,7 @@ class DetailLayout:
     """A hospital's own page: a contact card above the map and titled cards below it."""
 
     above_map: str = "div#hospitalLocatorDetailsAboveMap"
+    hospital_name: str = "h2"
     contact_card: str = "div.card-body"
     social_list: str = "ul.socials1-items"
     phone_label: str = "Phone"

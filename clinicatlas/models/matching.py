@@ -4,14 +4,13 @@ All evidence compares the two records symmetrically, so their order makes no dif
 that either record lacks is evidence for neither answer.
 """
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicatlas.functions.contacts import mail_address, phone_digits, web_host
 from clinicatlas.functions.geo import miles_between, on_map, plain_number
 from clinicatlas.functions.text import first_match, letters_and_digits, words
-from clinicatlas.models.training import fit_chance, split_by_id, with_chance
+from clinicatlas.models.training import ChanceModel, fit_chance, split_by_id, with_chance
 from clinicatlas.operators.facilities import distinct_records
 from clinicatlas.operators.joins import lookup
 from clinicatlas.schemas import NOT_GIVEN
@@ -86,11 +85,11 @@ def pair_examples(pairs: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def fit(examples: DataFrame) -> LogisticRegressionModel:
+def fit(examples: DataFrame) -> ChanceModel:
     return fit_chance(examples, "same_facility", len(_evidence()))
 
 
-def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+def score(model: ChanceModel, examples: DataFrame) -> DataFrame:
     """Add the ``score`` that both records are one hospital, and the ``predicted`` answer."""
     return with_chance(model, examples).withColumn("predicted", F.col("score") >= 0.5)
 

@@ -67,13 +67,18 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _grid_sums(vectors: DataFrame) -> np.ndarray:
-    """The sum of the vectors in each occupied cell of the grid, in the order of the cells."""
-    box = vectors.selectExpr(*(f"min({axis}) AS {axis}" for axis in AXES), *(f"max({axis}) - min({axis})" for axis in AXES)).first()
-    if box.x is None:
+    """The sum of the vectors in each occupied cell. The grid's fixed size bounds what is collected."""
+    extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in AXES))
+    box = vectors.agg(*(F.min(axis).alias(axis) for axis in AXES), extent.alias("extent")).first()
+    if box.extent is None:
         return np.empty((0, 3))
-    edge = max(*box[3:], _SAME_POINT) / _GRID_STEPS
-    cell = [F.floor((F.col(axis) - box[axis]) / edge) for axis in AXES]
-    return np.array(sorted(vectors.groupBy(*cell).agg(*map(F.sum, AXES)).collect()))[:, 3:]
+    edge = (box.extent or 1) / _GRID_STEPS
+    cells = vectors.groupBy(*(F.floor((F.col(axis) - box[axis]) / edge) for axis in AXES))
+    return np.array([row.sum for row in sorted(cells.agg(_vector_sum()).collect())])
+
+
+def _vector_sum() -> Column:
+    return F.array(*map(F.sum, AXES)).alias("sum")
 
 
 def _on_sphere(sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:
@@ -111,7 +116,7 @@ def _settle(vectors: DataFrame, centres: np.ndarray, regions: int) -> np.ndarray
             vectors.select(*AXES, _nearest(centres).alias("nearest"))
             .groupBy("nearest.index")
             .agg(
-                F.array(*map(F.sum, AXES)).alias("sum"),
+                _vector_sum(),
                 F.sum("nearest.cost").alias("cost"),
                 F.max(F.struct("nearest.cost", *AXES)).alias("farthest"),
             )

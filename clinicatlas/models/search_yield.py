@@ -1,12 +1,11 @@
 """The chance that searching a city finds hospitals, learned from its size and its surroundings."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicatlas.functions.geo import AXES, on_map, unit_vector
 from clinicatlas.functions.text import folded_place
-from clinicatlas.models.training import fit_chance, split_by_id
+from clinicatlas.models.training import ChanceModel, fit_chance, split_by_id
 from clinicatlas.operators.grid import Grid
 from clinicatlas.operators.joins import lookup
 from clinicatlas.operators.proximity import SEARCH_MILES
@@ -62,7 +61,7 @@ def _surroundings(cities: DataFrame) -> DataFrame:
     )
 
 
-def fit(examples: DataFrame) -> LogisticRegressionModel:
+def fit(examples: DataFrame) -> ChanceModel:
     return fit_chance(examples, "found", len(_EVIDENCE))
 
 
@@ -73,7 +72,8 @@ def quality(scored: DataFrame) -> DataFrame:
         .groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step"), "split")
         .agg(F.count_if("found").alias("hits"), F.expr("count_if(NOT found) AS misses"))
     )
-    return steps.withColumn("misses_so_far", F.sum("misses").over(Window.partitionBy("split").orderBy("step"))).selectExpr(
+    misses_so_far = F.sum("misses").over(Window.partitionBy("split").orderBy("step"))
+    return steps.withColumn("misses_so_far", misses_so_far).selectExpr(
         "nvl(sum(hits + misses), 0) AS test_places",
         "try_divide(sum(hits * (misses_so_far - misses / 2)), double(sum(hits)) * sum(misses)) AS auc",
     )

@@ -1,14 +1,17 @@
 """What the models share: splitting by id, a yes/no classifier, and saving."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import MLWritable
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicatlas.sources.stored import VersionedFolder
 
+# A logistic regression whose prediction is the chance of yes.
+ChanceModel = GeneralizedLinearRegressionModel
+
 
 def split_by_id(id_column: str, unlabelled: str, test_every: int) -> Column:
     """``unlabelled`` where that SQL condition holds, ``test`` for ids divisible by ``test_every``, else ``train``."""
@@ -17,7 +20,7 @@ def split_by_id(id_column: str, unlabelled: str, test_every: int) -> Column:
     )
 
 
-def fit_chance(examples: DataFrame, label: str, width: int) -> LogisticRegressionModel:
+def fit_chance(examples: DataFrame, label: str, width: int) -> ChanceModel:
     """Learn the chance of the boolean ``label`` from the ``width`` numbers in ``evidence`` of the train split.
 
     One neutral example of each answer is added as a prior. It keeps the model defined, and modest,
@@ -25,15 +28,14 @@ def fit_chance(examples: DataFrame, label: str, width: int) -> LogisticRegressio
     """
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {width})", "double(id)")
     train = examples.where("split = 'train'").selectExpr("evidence", f"double({label}) AS label").union(prior)
-    learner = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
+    # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=15, tol=0.01, predictionCol="score")
     return learner.fit(train.withColumn("features", array_to_vector("evidence")))
 
 
-def with_chance(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+def with_chance(model: ChanceModel, examples: DataFrame) -> DataFrame:
     """Replace ``evidence`` by the model's ``score``, from 0 to 1."""
-    scored = model.transform(examples.withColumn("features", array_to_vector("evidence")))
-    kept = [column for column in examples.columns if column != "evidence"]
-    return scored.select(*kept, vector_to_array("probability")[1].alias("score"))
+    return model.transform(examples.withColumn("features", array_to_vector("evidence"))).drop("evidence", "features")
 
 
 def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
@@ -44,7 +46,7 @@ def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
     folder.mark(version)
 
 
-def load_model(spark: SparkSession, model_class: type[LogisticRegressionModel | PipelineModel], path: str):
+def load_model(spark: SparkSession, model_class: type[MLReadable], path: str) -> Model:
     """The model that was saved last at ``path``."""
     folder = VersionedFolder(spark, path)
     if not folder.exists():

@@ -60,11 +60,10 @@ def last_writes(values: DataFrame) -> DataFrame:
 
 def replay(values: DataFrame) -> DataFrame:
     """The hospitals in archived values, as they were listed on the results page."""
-    entries = F.col("entries")
     arrays = (
         values.where("entry_count > 0")
-        .select(*KEY, parse_entries(F.col("locations")).alias("entries"))
-        .select(*KEY, F.when(entries_usable(entries), entries_to_records(entries)).alias("records"))
+        .select(*KEY, parse_entries("locations").alias("entries"))
+        .select(*KEY, F.when(entries_usable("entries"), entries_to_records("entries")).alias("records"))
     )
     return numbered_items(arrays, "records", "pos").select(*KEY, "pos", "item.*")
 
@@ -72,7 +71,8 @@ def replay(values: DataFrame) -> DataFrame:
 def location_arrays(records: DataFrame) -> DataFrame:
     """The records of each run and place as one ordered array, under the keys that the site uses.
 
-    A group is the result of one search and becomes one value, so it is no larger than one page.
+    A group is what one search listed, and it has to fit into the one value that it becomes.
+    Repeated records are merged before the shuffle.
     """
     entry = F.struct(*(F.col(field).alias(key) for key, field in ENTRY_KEYS.items()))
     ordered = F.sort_array(F.collect_set(F.struct("pos", "record_id", entry.alias("entry"))))

@@ -1,6 +1,6 @@
 """Connected components of a graph of any diameter and with hubs of any size.
 
-Each pass shuffles the edges by endpoint and contracts what a task sees into stars around their
+Each pass shuffles the edges by endpoint and merges what a task sees into stars around their
 smallest nodes. The next pass only has to connect the stars that share a node, so the graph shrinks
 and paths shorten by a constant factor per pass (Lulli et al., "Cracker", 2015). A hub's edges may
 be split over any number of tasks.
@@ -34,8 +34,8 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([nodes, nodes[root]], names=["node", "root"])
 
 
-def _contract(edges: DataFrame, edges_in_memory: int) -> DataFrame:
-    def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_into_stars(edges: DataFrame, edges_in_memory: int) -> DataFrame:
+    def merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -46,7 +46,7 @@ def _contract(edges: DataFrame, edges_in_memory: int) -> DataFrame:
             yield _stars(pa.Table.from_batches(held))
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-    return both_ways.sortWithinPartitions("a", "b").mapInArrow(contract_edges, "node bigint, root bigint")
+    return both_ways.sortWithinPartitions("a", "b").mapInArrow(merge_edges, "node bigint, root bigint")
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
@@ -54,9 +54,9 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     edges = edges.toDF("a", "b")
     passes = []
     while not passes or not edges.isEmpty():
-        stars = stage(_contract(edges.where("a != b").distinct(), edges_in_memory))
+        stars = stage(_merge_into_stars(edges.where("a != b").distinct(), edges_in_memory))
         passes.append(stars.groupBy("node").agg(F.min("root").alias("component")))
-        # A node is in at most one star per contraction, which bounds this window.
+        # A node is in at most one star per task and batch, which bounds this window.
         smallest = F.min("root").over(Window.partitionBy("node"))
         edges = stars.select(F.col("root").alias("a"), smallest.alias("b")).where("a != b")
 

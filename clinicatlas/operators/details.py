@@ -17,7 +17,7 @@ from clinicatlas.functions.markup import (
     titled,
 )
 from clinicatlas.functions.pairs import one_per_label, pair
-from clinicatlas.functions.text import or_not_given, strip
+from clinicatlas.functions.text import letters_and_digits, or_not_given, strip
 from clinicatlas.functions.times import utc_day
 from clinicatlas.layouts import DETAIL_LAYOUT, DetailLayout
 from clinicatlas.operators.joins import lookup
@@ -171,6 +171,21 @@ def section_rows(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT)
     return numbered_items(by_section, "items", "pos").select("page_id", "section", "pos", "item.*")
 
 
+def misdirected(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
+    """The pages whose heading is not the name asked for, comparing only letters and digits.
+
+    ``contains_asked`` marks those that are explained by a link whose name contains the one asked for.
+    """
+    pages = with_parts(detail_pages, first(layout.above_map, first(layout.hospital_name, TEXT)))
+    named = pages.select(
+        "page_id", "search_page_id", *UNIT, strip(
+            "hospital_name"
+        ).alias("asked_name"), F.col("parts").alias("shown_name")
+    )
+    others = named.where(letters_and_digits("asked_name") != letters_and_digits("shown_name"))
+    return once_each(others).withColumn("contains_asked", F.contains("shown_name", "asked_name"))
+
+
 def title_shares(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
     """Per day and card title: on how many pages it stands, whether the layout knows it, and since when."""
     titles = first(layout.below_map, every(layout.card, first(layout.card_title, TEXT, NOT_GIVEN)))

@@ -58,7 +58,8 @@ def _sharing_a_piece(hosts: DataFrame, guests: DataFrame) -> DataFrame:
     # Short names meet each other under the empty piece.
     if_short = f"if(guest.size <= {_SHORT_NAME}, array(''), array())"
     contained = guests.selectExpr("*", f"explode(array_union({pieces('guest', 1)}, {if_short})) AS piece")
-    cut = hosts.selectExpr("*", f"explode(if(host.size <= {_SHORT_NAME}, array(''), {pieces('host', _PIECE)})) AS piece")
+    disjoint = f"if(host.size <= {_SHORT_NAME}, array(''), {pieces('host', _PIECE)})"
+    cut = hosts.selectExpr("*", f"explode({disjoint}) AS piece")
     rarity = F.row_number().over(Window.partitionBy("host.record_id").orderBy("count", "piece"))
     offered = (
         lookup(cut, contained.groupBy("cell", "piece").count(), ["cell", "piece"])
@@ -70,10 +71,12 @@ def _sharing_a_piece(hosts: DataFrame, guests: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, miles: float) -> DataFrame:
+    """The candidates that are near and similar, each pair in the one role in which the host is the longer."""
     allowed = f"int(host.size div {CHARACTERS_PER_EDIT})"
     distance = miles_between("host.lat", "host.lng", "guest.lat", "guest.lng")
     return (
-        candidates.where(f"host.size - guest.size BETWEEN int(host.record_id <= guest.record_id) AND {allowed}")
+        candidates.where("host.size > guest.size OR (host.size = guest.size AND host.record_id > guest.record_id)")
+        .where(f"host.size - guest.size <= {allowed}")
         .withColumns({"miles": distance, "edits": F.expr(f"levenshtein(host.text, guest.text, {allowed})")})
         .where((F.col("miles") <= miles) & (F.col("edits") >= 0))
         .selectExpr(
@@ -107,7 +110,7 @@ def entities(records: DataFrame) -> DataFrame:
     Records are never paired. Each key is stood for by its smallest record, and a record is just an
     edge between its two keys, so repeated sightings of a hospital collapse into one edge.
     """
-    cleaned = records.select("record_id", phone_digits("phone").alias("phone"), *(fold(part).alias(part) for part in FACILITY))
+    cleaned = records.withColumns({"phone": phone_digits("phone"), "name": fold("name"), "address": fold("address")})
     keys = cleaned.select("record_id", F.explode(_link_keys()).alias("key")).where("key IS NOT NULL")
     anchors = keys.groupBy("key").agg(F.min("record_id").alias("anchor"))
     links = stage(

@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,23 +31,34 @@ class KeySet:
     """Distinct keys, staged and weighed, for picking rows out of a much larger table."""
 
     def __init__(self, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
-        self.columns = keys.columns
-        weight = F.sum(F.octet_length(F.concat_ws("", *self.columns)) + _ROW_OVERHEAD_BYTES)
-        self.keys = stage(keys.distinct())
-        total = self.keys.agg(weight).first()[0]
+        self._keys = stage(keys.distinct())
+        leading = keys.columns[0]
+        weight = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)
+        total, *self._range = self._keys.agg(weight, F.min(leading), F.max(leading)).first()
         self.empty = not total
         self.small = self.empty or total <= broadcast_bytes
 
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the keys: by broadcast if the set is small, else by a shuffle."""
-        return lookup(rows, F.broadcast(self.keys) if self.small else self.keys, self.columns, "left_semi")
+    def pick(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows with one of the keys, under its own names or in ``columns``.
 
-    def pick_and_read(self, pages: DataFrame, read) -> DataFrame:
-        """``read`` the pages with one of the keys, without ever shuffling their html for the join.
+        The set is broadcast if it is small, and shuffled otherwise.
+        """
+        keys = self._keys.toDF(*columns or self._keys.columns)
+        near = self._in_range(rows, keys.columns[0])
+        return lookup(near, F.broadcast(keys) if self.small else keys, keys.columns, "left_semi")
+
+    def pick_and_read(self, pages: DataFrame, column: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``read`` the pages with one of the keys in ``column``, without shuffling their html for the join.
 
         A small set filters the pages before they are read; a large one filters what was read.
         """
-        return read(self.pick(pages)) if self.small else self.pick(read(pages))
+        if self.small:
+            return read(self.pick(pages, [column]))
+        return self.pick(read(self._in_range(pages, column)), [column])
+
+    def _in_range(self, rows: DataFrame, column: str) -> DataFrame:
+        """A filter that reaches the scan, which can then skip files without any of the keys."""
+        return rows.where(F.col(column).between(*self._range) | F.isnull(column))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -27,20 +27,17 @@ def read_listings(search_pages: DataFrame, layout: SearchLayout = SEARCH_LAYOUT)
     JSON, and ``records`` holds its hospitals if there is no ``reason``.
     """
     parts = record(panel=first(layout.panel, TEXT), has_list=first(layout.results_list, PRESENT, False))
-    locations, entries = F.col("locations"), F.col("entries")
     array_text = F.regexp_extract("html", f"(?U){layout.locations_pattern}", 1)
-    reason = (
-        F.when(F.isnull("parts"), "no_html")
-        .when(locations.isNull(), "no_results_list")
-        .when(locations == "", "no_locations")
-        .when(F.isnull("entry_count"), "bad_json")
-        .when(~entries_usable(entries), "bad_entry")
-    )
+    unreadable = """CASE WHEN parts IS NULL THEN 'no_html'
+                         WHEN locations IS NULL THEN 'no_results_list'
+                         WHEN locations = '' THEN 'no_locations'
+                         WHEN entry_count IS NULL THEN 'bad_json' END"""
+    reason = F.coalesce(F.expr(unreadable), F.when(~entries_usable("entries"), "bad_entry"))
     pages = (
         with_parts(searches(search_pages), parts)
         .withColumn("locations", F.when(F.col("parts.has_list"), array_text))
-        .withColumn("entries", parse_entries(locations))
-        .withColumn("entry_count", entry_count(locations, entries))
+        .withColumn("entries", parse_entries("locations"))
+        .withColumn("entry_count", entry_count("locations", "entries"))
         .withColumns({"reason": reason, "panel": squeeze("parts.panel")})
         .select(
             "page_id",
@@ -51,7 +48,7 @@ def read_listings(search_pages: DataFrame, layout: SearchLayout = SEARCH_LAYOUT)
             "reason",
             "entry_count",
             "locations",
-            F.when(F.isnull("reason"), entries_to_records(entries)).alias("records"),
+            F.when(F.isnull("reason"), entries_to_records("entries")).alias("records"),
         )
     )
     return once_each(pages)

@@ -87,7 +87,9 @@ class PointTree:
         steps = steps.withColumnRenamed("parent", "origin")
         met = top.join(inner, "parent")
         for _ in range(self._depth):
-            below = choose(met).selectExpr(*probes.columns, "nvl(cell, parent) AS parent", "x_low IS NOT NULL AS is_new")
+            below = choose(met).selectExpr(
+                *probes.columns, "nvl(cell, parent) AS parent", "x_low IS NOT NULL AS is_new"
+            )
             met = below.join(steps, F.expr("is_new AND parent = origin"), "left")
         return top.unionByName(below.drop("is_new"))
 
@@ -95,6 +97,8 @@ class PointTree:
         """Each probe with the totals of groups of points that together are exactly those within ``miles``."""
         limit = f"{chord(miles) ** 2!r}D"
         on_rim = f"x_low IS NULL OR ({_NEAR} <= {limit} AND {_FAR} > {limit})"
+        if self._depth > 1:
+            probes = spread(probes, *AXES)
         met = self._opened(probes, miles, lambda cells: cells.where(on_rim)).join(self._children, "parent")
         return met.where(f"{_FAR} <= {limit}").select(*probes.columns, *self._totals)
 
@@ -123,7 +127,7 @@ class PointTree:
         """
         own_cells = F.array(*(self._grid.cell(level) for level in range(self._depth + 1)))
         met = probes.withColumn("parent", F.explode(own_cells)).join(self._children, "parent", "left")
-        met = met.selectExpr("*", f"{_FAR} AS far", f"pmod(hash(x_low, y_low, {', '.join(self._totals)}), {count}) AS suit")
+        met = met.withColumns({"far": F.expr(_FAR), "suit": F.pmod(F.hash("x_low", *self._totals), count)})
         limit = f"{chord(miles) ** 2!r}D"
         per_suit = [f"least(min(if(points > 1 OR suit = {suit}, far, NULL)), {limit})" for suit in range(count)]
         return met.groupBy(*probes.columns).agg(F.expr(f"greatest({', '.join(per_suit)}, 0D) AS reach"))

@@ -53,10 +53,12 @@ from clinicatlas.plans.pages import (
     listing_records,
     markup_drift,
     refresh_resolution,
+    repaired_detail_records,
     result_names,
     search_outcomes,
     web_page_fields,
     web_page_links,
+    wrong_hospital_pages,
 )
 from clinicatlas.plans.run import directory_run, directory_run_resume
 from clinicatlas.plans.work_list import (
@@ -121,6 +123,7 @@ __all__ = [
     "radius_search",
     "record_match_model",
     "refresh_resolution",
+    "repaired_detail_records",
     "reported_distance_check",
     "result_names",
     "run_audit",
@@ -139,4 +142,5 @@ __all__ = [
     "work_list_extend",
     "work_list_progress",
     "work_list_status_merge",
+    "wrong_hospital_pages",
 ]

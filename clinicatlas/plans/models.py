@@ -19,7 +19,9 @@ logger = logging.getLogger(__name__)
 
 def _save_and_report(spark: SparkSession, model: MLWritable, quality: DataFrame, folder: str) -> None:
     _, report = together(
-        spark, lambda: save_model(spark, model, f"{folder}/model"), lambda: publish(quality, f"{folder}/quality").first()
+        spark, lambda: save_model(spark, model, f"{folder}/model"), lambda: publish(
+            quality, f"{folder}/quality"
+        ).first()
     )
     logger.info("Quality of %s on held-out rows: %s", folder, report.asDict())
 

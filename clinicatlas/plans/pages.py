@@ -15,7 +15,8 @@ from clinicatlas.sources.tables import read_table
 def capture_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw captures into ``pages``, each once and unusable ones in quarantine; return its inventory."""
     store = PageStore(spark, f"{output_folder(spark, output_dir)}/pages")
-    store.add(pages.check_captures(read_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "detail_pages")))
+    captures = (read_table(spark, data_dir, name) for name in ("search_pages", "detail_pages"))
+    store.add(pages.check_captures(*captures))
     return store.read().select("source", "page_id", "run_id", "capture_day", "copies", "late", "html_bytes", "verdict")
 
 
@@ -95,6 +96,11 @@ def detail_visit_resolution(spark: SparkSession, data_dir: str, layout: DetailLa
     return attempts.resolve_visits(details.check_details(read_table(spark, data_dir, "detail_pages"), layout))
 
 
+def wrong_hospital_pages(spark: SparkSession, data_dir: str, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
+    """Find the pages that show another hospital than the one asked for, and so fill a record wrongly."""
+    return details.misdirected(read_table(spark, data_dir, "detail_pages"), layout)
+
+
 def markup_drift(spark: SparkSession, data_dir: str, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
     """Count card titles per day and flag those that extraction ignores, to notice a redesign."""
     return details.title_shares(read_table(spark, data_dir, "detail_pages"), layout)
@@ -103,14 +109,20 @@ def markup_drift(spark: SparkSession, data_dir: str, layout: DetailLayout = DETA
 def extraction_rule_repair(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: DetailLayout = DETAIL_LAYOUT
 ) -> DataFrame:
-    """Learn which new titles, ids and classes replace those of the layout; write them to ``rule_repairs``.
-
-    ``clinicatlas.operators.repair.repaired_layout`` turns the result into a layout for the other jobs.
-    """
+    """Learn which new titles, ids and classes replace those of the layout; write them to ``rule_repairs``."""
     repairs = repair.propose_repairs(read_table(spark, data_dir, "detail_pages"), layout)
     return publish(repairs, f"{output_folder(spark, output_dir)}/rule_repairs")
 
 
+def repaired_detail_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: DetailLayout = DETAIL_LAYOUT
+) -> DataFrame:
+    """Learn the rule repairs and write ``detail_records`` with them, to recover what a redesign hid."""
+    folder = output_folder(spark, output_dir)
+    repairs = extraction_rule_repair(spark, data_dir, folder, layout)
+    return detail_records(spark, data_dir, folder, repair.repaired_layout(repairs, layout))
+
+
 def web_page_fields(spark: SparkSession, data_dir: str, layout: WebLayout = WEB_LAYOUT) -> DataFrame:
     """Extract the layout's texts and script values from another site's pages."""
     return pages.page_fields(read_table(spark, data_dir, "pages"), layout)

@@ -85,53 +85,63 @@ class DirectoryRun:
         """Do the unfinished units, or only those of them whose first search was ``begun_before`` a time."""
         if work_list.where(work.in_workbook()).isEmpty():
             raise WorkListError(f"There is no work list: no workbook's name ends in {work.WORKBOOK_ENDING!r}.")
-        units = KeySet(self._units_left(work_list, search_pages, begun_before))
-        idle = units.empty and self._progress.exists()
+        page_ids = KeySet(self._results_pages_left(work_list, search_pages, detail_pages, begun_before))
+        idle = page_ids.empty and self._progress.exists()
         if not idle:
-            listings, details, _ = together(
+            (listings, decisions), details, _ = together(
                 self._spark,
-                lambda: stage(units.pick_and_read(search_pages, self._read_listings)),
-                lambda: stage(self._details_of(units, search_pages, detail_pages)),
+                lambda: self._resolve_searches(page_ids, search_pages),
+                lambda: stage(page_ids.pick_and_read(detail_pages, "search_page_id", self._read_details)),
                 lambda: self.work_list.back_up(work_list),
             )
-            self._commit(listings, details, search_pages)
+            self._commit(listings, decisions, details, search_pages)
         updated = work.apply_statuses(work_list, self.progress()).select(*work.COLUMNS)
         # Even an idle start writes the statuses if the start before it stopped just short of that.
         if not idle or not updated.exceptAll(self.work_list.read()).isEmpty():
             self.work_list.replace(updated)
 
-    def _units_left(self, work_list: DataFrame, search_pages: DataFrame, begun_before: datetime | None) -> DataFrame:
+    def _results_pages_left(
+        self, work_list: DataFrame, search_pages: DataFrame, detail_pages: DataFrame, begun_before: datetime | None
+    ) -> DataFrame:
+        """The ids of the unfinished units' results pages. No html is read to find them."""
         units = searches(search_pages).groupBy(*UNIT).agg(F.min("captured_at").alias("begun_at"))
         if begun_before is not None:
             units = units.where(F.col("begun_at") < begun_before)
-        pending = lookup(units, work.pending_rows(work_list).select(*PLACE).distinct(), PLACE, "left_semi")
-        return pending.join(self.progress(), list(UNIT), "left_anti").select(*UNIT)
-
-    def _details_of(self, units: KeySet, search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-        """The units' hospital pages. They go with their results page, or their own unit if that is lost."""
-        known = searches(search_pages).selectExpr("page_id AS search_page_id", "false AS lost", *UNIT)
-        claimed = detail_pages.selectExpr("search_page_id", "true AS lost", *UNIT)
-        owners = known.union(claimed).groupBy("search_page_id").agg(F.min(F.struct("lost", *UNIT)).alias("owner"))
-        wanted = KeySet(units.pick(owners.select("search_page_id", "owner.*")).select("search_page_id"))
-        return wanted.pick_and_read(detail_pages, self._read_details)
-
-    def _commit(self, listings: DataFrame, details: DataFrame, search_pages: DataFrame) -> None:
+        units = units.join(self.progress(), list(UNIT), "left_anti")
+        units = lookup(units, work.pending_rows(work_list).select(*PLACE).distinct(), PLACE, "left_semi")
+        # A results page that was lost is known only from its hospital pages, which must still be rejected.
+        known = searches(search_pages).selectExpr("page_id", "false AS lost", *UNIT)
+        claimed = detail_pages.selectExpr("search_page_id", "true", *UNIT)
+        owners = known.union(claimed).groupBy("page_id").agg(F.min(F.struct("lost", *UNIT)).alias("owner"))
+        return lookup(owners.select("page_id", "owner.*"), units, UNIT, "left_semi").select("page_id")
+
+    def _resolve_searches(self, page_ids: KeySet, search_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        listings = stage(page_ids.pick_and_read(search_pages, "page_id", self._read_listings))
+        return listings, stage(attempts.decide_statuses(attempts.pages_as_attempts(listings)))
+
+    def _commit(self, listings: DataFrame, decisions: DataFrame, details: DataFrame, search_pages: DataFrame) -> None:
         version = max(table.next_version() for table in (self._facilities, self._rejects, self._progress))
-        decisions = attempts.decide_statuses(attempts.pages_as_attempts(listings))
-        accepted = decisions.where(F.col("status") == attempts.ADDED).selectExpr("deciding_attempt_id AS page_id")
-        merged = enrichment.enrich(listed_records(listings.join(accepted, "page_id", "left_semi")), details)
-        rows = flatten(merged.withColumn("searched_city", F.col("city"))).select(*FLAT_COLUMNS, "searched_city")
-        orphans = enrichment.orphans(details, listed_records(listings), search_pages)
         together(
             self._spark,
-            lambda: self._facilities.write(rows, version),
-            lambda: self._rejects.write(audit.rejects(listings, details, orphans), version),
+            lambda: self._facilities.write(_flat_rows(listings, decisions, details), version),
+            lambda: self._rejects.write(_rejects(listings, details, search_pages), version),
             lambda: self.archive.upsert(archive.page_values(listings)),
         )
         finished = decisions.withColumn("start_no", F.lit(len(self._progress.versions()) + 1))
         self._progress.write(finished.select(*self._progress.schema.names), version)
 
 
+def _flat_rows(listings: DataFrame, decisions: DataFrame, details: DataFrame) -> DataFrame:
+    """The enriched and flattened records of the pages that made their unit ``added``."""
+    accepted = decisions.where(F.col("status") == attempts.ADDED).selectExpr("deciding_attempt_id AS page_id")
+    merged = enrichment.enrich(listed_records(listings.join(accepted, "page_id", "left_semi")), details)
+    return flatten(merged.withColumn("searched_city", F.col("city"))).select(*FLAT_COLUMNS, "searched_city")
+
+
+def _rejects(listings: DataFrame, details: DataFrame, search_pages: DataFrame) -> DataFrame:
+    return audit.rejects(listings, details, enrichment.orphans(details, listed_records(listings), search_pages))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     if not table_exists(spark, data_dir, "work_list"):
         raise WorkListError(f"There is no work list in {data_dir}.")

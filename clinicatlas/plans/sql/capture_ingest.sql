@@ -9,7 +9,8 @@ SELECT source, page_id, run_id,
     count(*) AS copies,
     epoch_us(loaded_at) - epoch_us(captured_at) > 3600000000 AS late,
     strlen(html) AS html_bytes,
-    CASE WHEN list_bool_or([regexp_full_match(part, '[\s\v\x85\pZ]*') FOR part IN [country, state, city]]) THEN 'no_place'
+    CASE WHEN list_bool_or([regexp_full_match(part, '[\s\v\x85\pZ]*')
+                            FOR part IN [country, state, city]]) THEN 'no_place'
          WHEN coalesce(html, '') = '' THEN 'no_html'
          ELSE 'stored' END AS verdict
 FROM captures

@@ -22,7 +22,9 @@ counted AS (
 reached (record_id, from_core) AS (
     SELECT record_id, record_id FROM counted WHERE neighbours >= 5
     UNION
-    SELECT other, from_core FROM reached JOIN counted USING (record_id) JOIN near USING (record_id) WHERE neighbours >= 5
+    SELECT other, from_core
+    FROM reached JOIN counted USING (record_id) JOIN near USING (record_id)
+    WHERE neighbours >= 5
 )
 SELECT record_id, neighbours,
     CASE WHEN neighbours >= 5 THEN 'core' WHEN min(from_core) IS NOT NULL THEN 'border' ELSE 'noise' END AS role,

@@ -8,7 +8,8 @@ WITH lines AS (
 ),
 owned AS (
     SELECT *,
-        max(line_no) FILTER (regexp_matches(text, '^[0-9]+\. --> ')) OVER (PARTITION BY run_id ORDER BY line_no) AS head_no
+        max(line_no) FILTER (regexp_matches(text, '^[0-9]+\. --> '))
+            OVER (PARTITION BY run_id ORDER BY line_no) AS head_no
     FROM lines
     WHERE level IS NOT NULL
 )

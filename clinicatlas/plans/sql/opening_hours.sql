@@ -10,12 +10,14 @@ lines AS (
     SELECT record_id, pair_no,
         coalesce(
             list_position(['mon', 'tue', 'wed', 'thu', 'fri', 'sat', 'sun'], lower(pair.label)),
-            list_position(['monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday'], lower(pair.label))
+            list_position(['monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday'],
+                lower(pair.label))
         ) AS weekday,
         replace(regexp_replace(lower(pair.value), '[\s\v\x85\pZ]', '', 'g'), chr(8211), '-') AS written,
         string_split(if(written = 'open24hours', '12am-12am', written), ',') AS parts,
         list_bool_and([
-            regexp_full_match(part, '(1[0-2]|0?[1-9])(:[0-5]\d)?[ap]m-(1[0-2]|0?[1-9])(:[0-5]\d)?[ap]m') FOR part IN parts
+            regexp_full_match(part, '(1[0-2]|0?[1-9])(:[0-5]\d)?[ap]m-(1[0-2]|0?[1-9])(:[0-5]\d)?[ap]m')
+            FOR part IN parts
         ]) AS is_open
     FROM pairs
 ),
@@ -24,7 +26,8 @@ spans AS (
     FROM lines
 ),
 timed AS (
-    SELECT *, [epoch(strptime(clock, ['%I:%M%p', '%I%p'])::TIME)::INTEGER // 60 FOR clock IN string_split(span, '-')] AS ends
+    SELECT *,
+        [epoch(strptime(clock, ['%I:%M%p', '%I%p'])::TIME)::INTEGER // 60 FOR clock IN string_split(span, '-')] AS ends
     FROM spans
 )
 SELECT record_id, pair_no::INTEGER AS pair_no, span_no::INTEGER AS span_no, weekday,

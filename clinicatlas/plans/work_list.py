@@ -1,5 +1,7 @@
 """Jobs on the work list and on the attempts that collectors report."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,11 +80,9 @@ def work_list_backup(spark: SparkSession, data_dir: str, output_dir: str | None
     store.replace(work.apply_statuses(store.read(), _reported_decisions(spark, data_dir)))
     second = store.back_up(store.read())
     store.restore(first)
-
-    def labelled(label: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(label).alias("snapshot"), *work.COLUMNS)
-
-    return labelled("v1", store.backup(first)).union(labelled("v2", store.backup(second))).union(labelled("live", store.read()))
+    snapshots = {"v1": store.backup(first), "v2": store.backup(second), "live": store.read()}
+    labelled = [rows.select(F.lit(name).alias("snapshot"), *work.COLUMNS) for name, rows in snapshots.items()]
+    return reduce(DataFrame.union, labelled)
 
 
 def work_list_extend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ a mix, and a writer that stops halfway does no harm. A table has one writer at a
 The classes differ only in what a new version means for the rows before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,14 +149,19 @@ class DailyTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str, **options):
         super().__init__(spark, path, partition_by=["day"], **options)
 
-    def read(self) -> DataFrame:
-        newest = {
-            name: f"{self.folder(version)}/{name}"
-            for version in self.versions()
-            for name in files.children(self.spark, self.folder(version))
-            if name.startswith("day=")
-        }
-        return self._scan(list(newest.values())).drop(_VERSION)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The table, or just some ``days`` of it; the files of other days are then not even listed."""
+        wanted = None if days is None else {f"day={day}" for day in days}
+        folders, found = [], set()
+        for version in reversed(self.versions()):
+            folder = self.folder(version)
+            held = {name for name in files.children(self.spark, folder) if name.startswith("day=")}
+            current = held - found if wanted is None else held & (wanted - found)
+            folders += [folder] if held and current == held else [f"{folder}/{name}" for name in current]
+            found |= current
+            if found == wanted:
+                break
+        return self._scan(folders).drop(_VERSION)
 
 
 class KeyedTable(VersionedTable):

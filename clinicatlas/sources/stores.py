@@ -1,6 +1,6 @@
 """The tables that jobs keep up to date from one call to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,7 +9,7 @@ from clinicatlas.operators import archive, facilities, flat
 from clinicatlas.operators import work_list as work
 from clinicatlas.operators.joins import KeySet, lookup
 from clinicatlas.schemas import FACILITY, FIELDS, PLACE, TABLES
-from clinicatlas.sources.scratch import stage
+from clinicatlas.sources.scratch import cached, stage
 from clinicatlas.sources.stored import DailyTable, KeyedTable, SnapshotTable, VersionedTable
 
 
@@ -50,7 +50,8 @@ class WorkListStore:
         self.replace(self.backup(version))
 
 
-def _sheet(country):
+def _sheet(country: Column) -> Column:
+    """A folder name for any country. Spark stores an empty partition value as null."""
     return F.nullif(F.url_encode(country), F.lit(""))
 
 
@@ -93,13 +94,13 @@ class LocationArchive:
 
     def upsert(self, values: DataFrame) -> None:
         """Merge values in. Only the days on which there are any are read and written again."""
-        if self.exists():
-            values = stage(values)
+        if not self.exists():
+            self._days.write(archive.last_writes(values))
+            return
+        with cached(values):
             days = values.agg(F.collect_set("day")).first()[0]
-            if not days:
-                return
-            values = values.unionByName(self.read().where(F.col("day").isin(*days)))
-        self._days.write(archive.last_writes(values))
+            if days:
+                self._days.write(archive.last_writes(values.unionByName(self._days.read(days))))
 
 
 class FlatExport:
@@ -126,7 +127,7 @@ class FlatExport:
             file_format="csv",
         )
 
-    def _shard(self, *city):
+    def _shard(self, *city: Column | str) -> Column:
         return F.pmod(F.hash(*city), self._shards)
 
     def write(self, records: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 A workbook is a folder whose name ends in ``input.xlsx``, and a sheet is a file ``<country>.csv`` in
 it. Characters that a file name cannot hold, or that would hide it from Spark (a leading ``_`` or
-``.``), are percent-encoded.
+``.``), are percent-encoded; a lone ``%`` is the empty name.
 """
 
 import re
@@ -15,7 +15,7 @@ from clinicatlas.sources import files
 
 SHEET_COLUMNS = {"row_id": "bigint", "row_no": "int", "City": "string", "State": "string", "Data": "string"}
 
-_SHEET_ENDING = ".csv"
+_SHEET_PATH = rf"(?s)^(.*{re.escape(WORKBOOK_ENDING)})/(?:%|([^/]*))\.csv\z"
 _SHEETS_NAMED_IN_ERROR = 5
 
 
@@ -40,17 +40,15 @@ def _sheet_lines(spark: SparkSession, root: str, columns: dict[str, str], **opti
         root,
         schema=", ".join(f"{name} {data_type}" for name, data_type in columns.items()),
         recursiveFileLookup=True,
-        pathGlobFilter=f"*{_SHEET_ENDING}",
+        pathGlobFilter="*.csv",
         multiLine=True,
         escape='"',
         **options,
     )
-    relative = files.percent_decoded(files.path_below(spark, root))
-    sheet = rf"(?s)^(.*{re.escape(WORKBOOK_ENDING)})/([^/]*){re.escape(_SHEET_ENDING)}\z"
+    relative = files.path_below(spark, root)
+    source_file, country = (files.percent_decoded(F.regexp_extract(relative, _SHEET_PATH, part)) for part in (1, 2))
     # The condition is on file names alone, so Spark does not even open the other files.
-    return lines.where(relative.rlike(sheet)).withColumns(
-        {"source_file": F.regexp_extract(relative, sheet, 1), "country": F.regexp_extract(relative, sheet, 2)}
-    )
+    return lines.where(relative.rlike(_SHEET_PATH)).withColumns({"source_file": source_file, "country": country})
 
 
 def _check_headers(lines: DataFrame, root: str) -> None:

@@ -9,7 +9,6 @@ from clinicatlas.operators import archive
 from clinicatlas.operators.details import PAGE_FIELDS, read_details
 from clinicatlas.operators.enrichment import enrich
 from clinicatlas.operators.flat import flatten
-from clinicatlas.operators.joins import KeySet
 from clinicatlas.operators.listings import listed_records, read_listings, unreadable_listings
 from clinicatlas.schemas import FIELDS, PLACE, UNIT
 from clinicatlas.sources.scratch import cached, output_folder

@@ -12,7 +12,8 @@ gaps AS (
     WHERE level IS NOT NULL AND logged_at IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (silence > INTERVAL 30 MINUTE) OVER (PARTITION BY collector ORDER BY logged_at) AS session_no
+    SELECT *,
+        count(*) FILTER (silence > INTERVAL 30 MINUTE) OVER (PARTITION BY collector ORDER BY logged_at) AS session_no
     FROM gaps
 )
 SELECT collector, min(logged_at) AS session_start, max(logged_at) AS session_end,

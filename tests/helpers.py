@@ -77,6 +77,13 @@ def deliver(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_files(root: Path, contents: dict[str, str]) -> str:
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(content, encoding="utf-8", newline="")
+    return str(root)
+
+
 def load(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -167,8 +174,9 @@ def in_parallel(request: pytest.FixtureRequest, check: Callable[[str], None]) ->
     On small tables a job spends most of its time planning, which takes only one core.
     """
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, name) for name in dict.fromkeys(item.callspec.params["name"] for item in tests)}
+        return {name: pool.submit(check, name) for name in names}
 
 
 def final_plan(result: DataFrame) -> str:

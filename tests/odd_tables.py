@@ -11,7 +11,8 @@ from tests.helpers import at, deliver
 
 TEXTS = [
     *("", " ", "N/A", "n/a", "NA", "null", "\xa0padded\t", "O'Neil", 'say "hi"', "both ' and \"", "back\\slash\\"),
-    *("line\nbreak", "cr\r\nlf", "lone\rcr", "Zoë", "😀 face", "zero\u200bwidth", "bell\a", "a, b; c", "#1", "\ufeffbom"),
+    *("line\nbreak", "cr\r\nlf", "lone\rcr", "Zoë", "😀 face", "zero\u200bwidth", "bell\a"),
+    *("a, b; c", "#1", "\ufeffbom"),
 ]
 NAMES = ["Oak", " Oak\xa0", "Oak Annex", "oak", 'The "Doc"', "Élan", "", "Ash & Elm"]
 PLACES = [
@@ -30,7 +31,16 @@ PLACES = [
 # Ordinary ground, both sides of longitude ±180, both poles, and the crossing of equator and meridian.
 SITES = [(40.0, -100.0), (40.0, -100.0), (-17.0, 179.99), (89.98, 20.0), (-89.99, 0.0), (0.001, 0.001)]
 PHONES = [None, "N/A", "555-0100", "(555) 010-0001", "+1 555 010 0001", "25550100001", "1550100002", "５５５0100003x"]
-HOURS = ["Closed", " CLOSED ", "Open 24 Hours", "9am-5pm", "09:30 PM – 12:00 AM", "12am-12pm, 1pm-1pm", "9am-5pm,", "13pm-2pm"]
+HOURS = [
+    "Closed",
+    " CLOSED ",
+    "Open 24 Hours",
+    "9am-5pm",
+    "09:30 PM – 12:00 AM",
+    "12am-12pm, 1pm-1pm",
+    "9am-5pm,",
+    "13pm-2pm",
+]
 DAYS = ["Mon", "TUESDAY", "sun", "Tues", " Mon", "New Year's Day"]
 
 
@@ -54,15 +64,28 @@ def _position(random: Random) -> tuple[float, float]:
 
 
 def _locations(random: Random) -> str:
-    values = ["3.20", "-0.0", "1E2", "12345678901234567890123456789012345678901", "null", "true", '["a"]', '"\\u00e9\\n"']
+    values = ["3.20", "-0.0", "1E2", "123456789" * 5, "null", "true", '["a"]', '"\\u00e9\\n"']
 
     def entry() -> str:
-        keys = random.sample(["address", "phone", "lat", "lng", "distance", "icon", "other", "lat"], random.randint(0, 6))
+        keys = random.sample(
+            ["address", "phone", "lat", "lng", "distance", "icon", "other", "lat"], random.randint(0, 6)
+        )
         members = [f'"{key}" : {random.choice([*values, json.dumps(random.choice(TEXTS))])}' for key in keys]
         name = random.choice([*NAMES, "Near Your Location", '"lat":1.50', None])
         return "{" + ",".join(members + [f'"name":{json.dumps(name)}'] * (name is not None)) + "}"
 
-    bad = ["null", '"advert"', "[]", '{"name":7}', '{"name":null}', "{'a':1}", "", '{"lat":NaN}', '{"lat":01}', '{"a":"];"}']
+    bad = [
+        "null",
+        '"advert"',
+        "[]",
+        '{"name":7}',
+        '{"name":null}',
+        "{'a':1}",
+        "",
+        '{"lat":NaN}',
+        '{"lat":01}',
+        '{"a":"];"}',
+    ]
     entries = [entry() for _ in range(random.randint(0, 6))] + random.sample(bad, random.random() < 0.3)
     return "[" + ", ".join(entries) + random.choice(["]"] * 12 + ["], zoom = [4]", "]]"])
 
@@ -78,9 +101,10 @@ def _search_html(random: Random) -> str | None:
     )
     names = random.choices(NAMES, k=random.randint(0, 6))
     links = "".join(f"<A CLASS='x recno-lookup'><i>{name.replace('&', '&amp;')}</A>" for name in names)
-    results = f"<div id={random.choice(['hospitalLocatorResultsList'] * 9 + ['hospitallocatorresultslist'])}>{links}</div>"
+    list_id = random.choice(["hospitalLocatorResultsList"] * 9 + ["hospitallocatorresultslist"])
+    panel = f'<div title="a>b" class="hospital-locator">{says}<div id={list_id}>{links}</div></div>'
     script = random.choice([f"var locations =\n{_locations(random)};"] * 9 + ["var locations = null;"])
-    page = f'<p>You are here</p><div title="a>b" class="hospital-locator">{says}{results}</div><script>{script}</script>'
+    page = f"<p>You are here</p>{panel}<script>{script}</script>"
     return random.choice([page] * 12 + [None, "", "try again"])
 
 
@@ -99,7 +123,8 @@ def _detail_html(random: Random) -> str | None:
     bodies = [
         "<ul><li>Dr. O'Neil</li><li> </li><li>Cats <em>&amp; dogs</em><!-- <li>no</li> --></li></ul>",
         "<ul><li>one<li>two</ul>",
-        "<table><tr><td>Mon</td><td>8</td></tr><tr><td>Tue</td><td>9</td><td>x</td></tr><tr><td>Mon</td><td>7</td></tr></table>",
+        "<table><tr><td>Mon</td><td>8</td></tr><tr><td>Tue</td><td>9</td><td>x</td></tr>"
+        "<tr><td>Mon</td><td>7</td></tr></table>",
         "<p>We care for pets < 5 kg.<br><b>Really</p>",
         "",
     ]
@@ -110,9 +135,11 @@ def _detail_html(random: Random) -> str | None:
     ]
     short_row = '<div class=card><p class=card-header>Hospital Hours</p><table><tr><th>Day</th></tr></table></div>'
     cards.insert(random.randint(0, len(cards)), random.choice([""] * 4 + ['<div class="card"></div>', short_row]))
-    lines = random.sample(contact, random.randint(0, 5)) + ['<ul class="socials1-items"><a>X</a></ul>'] * (random.random() < 0.1)
+    lines = random.sample(contact, random.randint(0, 5)) + [
+        '<ul class="socials1-items"><a>X</a></ul>'
+    ] * (random.random() < 0.1)
     page = (
-        '<div id="hospitalLocatorDetailsAboveMap"><div class="card-body"><div>Phone: 1</div></div>'
+        '<div id="hospitalLocatorDetailsAboveMap"><div class="card-body"><h2>Oak Annex</h2><div>Phone: 1</div></div>'
         f'<div class="card-body p-1">{"".join(lines)}</span></div></div>'
         f'<div id="HospitalLocatorDetailsBelowMap">{"".join(cards)}</div>{random.choice(bodies)}'
     )
@@ -128,15 +155,35 @@ def _facility_records(random: Random) -> list[dict]:
     def items(values: list[str]) -> list[str] | None:
         return random.choice([None, [], random.choices([*values, None, ""], k=4)])
 
-    stems = ["Oak Hill Pet Clinic", "Oak Mill Pet Clinic", "OAK-HILL PET CLINICS", "Élan Vet", "Elan Vet", "Abcde", "Abcd", "?!"]
+    stems = [
+        "Oak Hill Pet Clinic",
+        "Oak Mill Pet Clinic",
+        "OAK-HILL PET CLINICS",
+        "Élan Vet",
+        "Elan Vet",
+        "Abcde",
+        "Abcd",
+        "?!",
+    ]
     stems += ["𝔞𝔟𝔠𝔡𝔢 Vet", "𝔞𝔟x𝔡𝔢 Vet", "Abcdef", "Abcdeg", "N/A"]
-    facilities = [(random.choice(stems), random.choice([f"{n} Road"] * 9 + [None, " 1 ROAD", "N/A"])) for n in range(400)]
+    facilities = [
+        (random.choice(stems), random.choice([f"{n} Road"] * 9 + [None, " 1 ROAD", "N/A"])) for n in range(400)
+    ]
     spots = [_position(random) for _ in range(300)]
     rows = []
     for record_id in random.sample(range(-50, 5000), 900):
         name, address = random.choice([("Abcd", None), *random.choices(facilities, k=2)])
         lat, lng = (f"{value:.7f}" for value in random.choice(spots))
-        bad = [(None, lng), ("N/A", "x"), (lat, " "), ("1,5", lng), ("NaN", lng), ("1e1", lng), ("90.1", lng), ("0", "-0.0")]
+        bad = [
+            (None, lng),
+            ("N/A", "x"),
+            (lat, " "),
+            ("1,5", lng),
+            ("NaN", lng),
+            ("1e1", lng),
+            ("90.1", lng),
+            ("0", "-0.0"),
+        ]
         latitude, longitude = random.choice([(lat, lng)] * 30 + [(f"\xa0{lat}\n", lng), *bad])
         saved_at = _moment(random)
         rows.append(
@@ -152,10 +199,16 @@ def _facility_records(random: Random) -> list[dict]:
                 "phone": random.choice([*PHONES, *(f"555-01{random.randint(0, 300):05}" for _ in range(8))]),
                 "latitude": latitude,
                 "longitude": longitude,
-                "distance": random.choice([None, "3.2 mi", "-1", " 20.0 ", "20.01", "0", ".5", str(random.randint(1, 30))]),
+                "distance": random.choice(
+                    [None, "3.2 mi", "-1", " 20.0 ", "20.01", "0", ".5", str(random.randint(1, 30))]
+                ),
                 "practice": random.choice([None, "", "N/A", "general", "general", "emergency", "Emergency"]),
-                "website": random.choice([None, "N/A", " HTTPS://www.Oak.example:80/x", "http://oak.example?a", "http://www./"]),
-                "email": random.choice([None, "N/A", " A@Oak.example ?x=@", "a b@oak.example", "a@b@c", "@oak.example"]),
+                "website": random.choice(
+                    [None, "N/A", " HTTPS://www.Oak.example:80/x", "http://oak.example?a", "http://www./"]
+                ),
+                "email": random.choice(
+                    [None, "N/A", " A@Oak.example ?x=@", "a b@oak.example", "a@b@c", "@oak.example"]
+                ),
                 "social_media": pairs(TEXTS, TEXTS),
                 "veterinarians": items(["Dr. Ann\xa0 Lee, DVM", "ann lee", "DR. DR. Zoë", "Dr.", "Dr. ,x"]),
                 "species_treated": items(["Dogs", " DOGS\t", "Cats", " ", "Émus"]),
@@ -174,7 +227,11 @@ def _log_lines(random: Random) -> list[dict]:
     impossible = ["2026-02-30 01:00:00", "2026-03-08 24:00:00", "2026-03-08 23:59:60", "2026-13-01 00:00:00"]
     rows = []
     for run_id in range(1, 5):
-        numbers = {edge + offset for edge in (0, 4096, 8192, 90_000, 2**31 - 30) for offset in random.sample(range(-20, 20), 15)}
+        numbers = {
+            edge + offset
+            for edge in (0, 4096, 8192, 90_000, 2**31 - 30)
+            for offset in random.sample(range(-20, 20), 15)
+        }
         for line_no in sorted(numbers | {50_000}):
             moment = f"2026-03-08 {random.randint(0, 23):02}:{random.choice(['00', '30'])}:00"
             moment = random.choice([moment] * 20 + impossible)
@@ -190,7 +247,9 @@ def _export_rows(random: Random) -> list[dict]:
         damaged = ["see website", whole[:-2], whole + "x", "{'a': 1}", "{'a', 'b'}", "{'a': '\\x1'}", "N/A"]
         return random.choice([whole] * 9 + [None, "", "{}", "{'a': '1', 'a': '\\101'}", *damaged])
 
-    endings = ["_20260308_023000.xlsx", "_20260230_000000.xlsx", "_20260101_240000.xlsx", "_20260101_000000.xlsx.bak", ".xlsx"]
+    endings = [
+        "_20260308_023000.xlsx", "_20260230_000000.xlsx", "_20260101_240000.xlsx", "_20260101_000000.xlsx.bak", ".xlsx"
+    ]
     texts = ["state", "city", "name", "phone", "website", "veterinarians", "species_treated", "mission"]
     return [
         {
@@ -212,7 +271,12 @@ def _archive_files(random: Random) -> list[dict]:
         return random.choice([whole] * 16 + [None, "", "{}", "[]", whole[:-9], whole + "{}", whole[:-2] + ",}"])
 
     return [
-        {"file_path": f"{random.choice('aZé')}/{n}.json", "file_day": at(days=n % 8).date(), "modified_at": at(hours=n % 3), "content": content()}
+        {
+            "file_path": f"{random.choice('aZé')}/{n}.json",
+            "file_day": at(days=n % 8).date(),
+            "modified_at": at(hours=n % 3),
+            "content": content(),
+        }
         for n in range(80)
     ]
 
@@ -223,7 +287,9 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
     def tried(**columns) -> dict:
         moment = _moment(random)
         times = {"captured_at": moment, "attempted_at": moment, "loaded_at": _moment(random)}
-        return {"run_id": random.randint(1, 9), **random.choice(PLACES), "attempt": random.randint(1, 7), **times, **columns}
+        return {
+            "run_id": random.randint(1, 9), **random.choice(PLACES), "attempt": random.randint(1, 7), **times, **columns
+        }
 
     search_pages = [
         tried(
@@ -262,14 +328,30 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
     unusable = [(None, 1.0), (0.0, 0.0), (91.0, 0.0), (float("nan"), 1.0), (1.0, float("-inf"))]
     centres = [
         {
-            **random.choice([*PLACES, {"state": " ", "city": "x"}, {"city": f" New {n % 9}"}, {"city": f"NEW {n % 9}"}]),
-            **dict(zip(("latitude", "longitude"), random.choice([_position(random)] * 40 + unusable + [(-17.0, -180.0)]))),
+            **random.choice(
+                [*PLACES, {"state": " ", "city": "x"}, {"city": f" New {n % 9}"}, {"city": f"NEW {n % 9}"}]
+            ),
+            **dict(
+                zip(("latitude", "longitude"), random.choice([_position(random)] * 40 + unusable + [(-17.0, -180.0)]))
+            ),
             "population": random.choice([None, 0, 2**31 - 1, 500]),
         }
         for n in range(200)
     ]
-    soup = ["<nav>", "</nav>", "<A href=' /x?a&amp;amp;b '>", "<a>", "</a>", "<H1>", "</h1>", "<div class='x ad'>", "</div>"]
-    soup += ["<footer>", "<p>", "</p>", "<br>", "<!-- <h1> -->", "<script>'<h1>';track(07)</script>", "&copy; ", "x < y", "\xa0"]
+    soup = [
+        "<nav>", "</nav>", "<A href=' /x?a&amp;amp;b '>", "<a>", "</a>", "<H1>", "</h1>", "<div class='x ad'>", "</div>"
+    ]
+    soup += [
+        "<footer>",
+        "<p>",
+        "</p>",
+        "<br>",
+        "<!-- <h1> -->",
+        "<script>'<h1>';track(07)</script>",
+        "&copy; ",
+        "x < y",
+        "\xa0",
+    ]
     pages = [{"html": "<title>T</title>" * (n % 2) + "".join(random.choices(soup, k=n % 30))} for n in range(300)]
     return deliver(
         folder,

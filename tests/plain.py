@@ -170,7 +170,9 @@ def _detail_steps(root):
     yield "website", next((link.href for link in links if ":" in link.sole), "N/A")
     phones = (line.sole.rpartition(":")[2].strip() for line in contact.all("div") if "Phone" in line.sole)
     yield "phone", next(phones, "N/A")
-    yield "email", next(("".join(link.href.split("mailto:")).strip() for link in links if "mailto:" in link.href), "N/A")
+    yield "email", next(
+        ("".join(link.href.split("mailto:")).strip() for link in links if "mailto:" in link.href), "N/A"
+    )
     listed = [link for box in contact.all("ul", "socials1-items") for link in box.all("a")]
     if any(link.href is None for link in listed):
         yield "reason", "social_without_href"
@@ -295,7 +297,10 @@ class PlainJobs:
 
     @cached_property
     def work(self):
-        rows = [{name: "" if cell is None else cell for name, cell in row.items()} for row in load(self.data_dir, "work_list")]
+        rows = [
+            {name: "" if cell is None else cell for name, cell in row.items()}
+            for row in load(self.data_dir, "work_list")
+        ]
         for row in rows:
             done = row["data"].strip() in ("added", "not found")
             row["pending"] = row["source_file"].endswith("input.xlsx") and not done
@@ -332,7 +337,9 @@ class PlainJobs:
         return [pick(row, "page_id", "pos", *UNIT, *LISTED) for row in self.listed]
 
     def stream_listing_ingest(self):
-        return [(*pick(row, "page_id", "pos", *UNIT), row["captured_at"].date(), *pick(row, *LISTED)) for row in self.listed]
+        return [
+            (*pick(row, "page_id", "pos", *UNIT), row["captured_at"].date(), *pick(row, *LISTED)) for row in self.listed
+        ]
 
     def refresh_resolution(self):
         pages = [page for page in self.all_search_pages if page["kind"] == "refresh"]
@@ -350,7 +357,9 @@ class PlainJobs:
             for number, name in links:
                 opened = next(link for link in links if name in link[1])
                 verdict = "own" if opened[0] == number else "same_name" if opened[1] == name else "other_name"
-                yield page["page_id"], number, name, *((None, None, "unreachable") if '"' in name else (*opened, verdict))
+                yield page["page_id"], number, name, *(
+                    (None, None, "unreachable") if '"' in name else (*opened, verdict)
+                )
 
     def detail_page_checks(self):
         return [pick(page, "page_id", "reason") for page in self.details]
@@ -382,6 +391,14 @@ class PlainJobs:
             last = tried[-1]
             yield *key, len(tries), len(tried), not last["reason"], *pick(last, "page_id", "hospital_name", "reason")
 
+    def wrong_hospital_pages(self):
+        for page in self.details:
+            above = tree(page["html"]).one("div", id="hospitalLocatorDetailsAboveMap") or Node()
+            for heading in above.all("h2")[:1]:
+                asked, shown = page["name"], heading.text
+                if [*filter(str.isalnum, asked.lower())] != [*filter(str.isalnum, shown.lower())]:
+                    yield *pick(page, "page_id", "search_page_id", *UNIT), asked, shown, asked in shown
+
     def markup_drift(self):
         pages = [(page["captured_at"].date(), page["titles"]) for page in self.details if page["titles"] is not None]
         per_day = Counter(day for day, _ in pages)
@@ -465,7 +482,9 @@ class PlainJobs:
             yield *pick(unit, *UNIT, "status"), len(unit["records"]) * (unit["status"] == "added"), 2 - early
 
     def work_list_after_run(self):
-        decided = sorted((unit for unit in self.units if unit["status"]), key=lambda u: pick(u, "captured_at", "page_id"))
+        decided = sorted(
+            (unit for unit in self.units if unit["status"]), key=lambda u: pick(u, "captured_at", "page_id")
+        )
         latest = {pick(unit, *PLACE): pick(unit, "status", "run_id") for unit in decided}
         for row in self.work:
             outcome = (row["pending"] and latest.get(pick(row, *PLACE))) or (row["data"], None)

@@ -22,7 +22,9 @@ def test_lookup_matches_null_keys(spark):
 
 
 def test_lookup_of_an_aggregate_splits_a_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 10 < 9, 0, id) AS key", "md5(string(id)) AS payload")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 10 < 9, 0, id) AS key", "md5(string(id)) AS payload"
+    )
     eager_to_split = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -35,7 +37,7 @@ def test_lookup_of_an_aggregate_splits_a_hot_key(spark):
 def test_key_set_is_broadcast_only_below_its_limit(spark, limit, broadcast):
     keys = KeySet(spark.range(20).selectExpr("id % 10 AS id"), broadcast_bytes=limit)
     with settings(spark, NO_BROADCAST):
-        picked = keys.pick_and_read(spark.range(100), lambda rows: rows.withColumn("twice", F.col("id") * 2))
+        picked = keys.pick_and_read(spark.range(100), "id", lambda rows: rows.withColumn("twice", F.col("id") * 2))
         assert ("BroadcastHashJoin" in final_plan(picked)) == broadcast
     assert tuples(picked) == [(n, 2 * n) for n in range(10)]
 

@@ -35,10 +35,14 @@ def test_distance_quantiles_are_within_one_percent_of_rank(spark):
     rows += [{"state": state, "distance": text} for state in "AC" for text in (None, "3.2 mi", "-1")]
     records = table(spark, "facility_records", rows)
     found = tuples(sketches.distance_quantiles(records.union(records.where("record_id < 9000"))))
-    assert [(state, count, largest) for _, state, count, *_, largest in found] == [("A", 30_000, miles["A"][-1]), ("B", 1, 4.0)]
+    assert [(state, count, largest) for _, state, count, *_, largest in found] == [
+        ("A", 30_000, miles["A"][-1]), ("B", 1, 4.0)
+    ]
     for _, state, count, *estimates, _ in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in miles[state][max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)]
+            assert estimate in miles[state][
+                max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)
+            ]
 
 
 def test_frequent_errors_stand_out_from_more_messages_than_the_sketch_holds(spark):
@@ -46,7 +50,9 @@ def test_frequent_errors_stand_out_from_more_messages_than_the_sketch_holds(spar
     messages = ["".join(random.choices("abcdefgh", k=9)) for _ in range(47_000)]
     messages += [f"timeout after {n} ms" for n in range(2260)] + ["at one percent"] * 500 + ["under half"] * 240
     lines = [{"line_no": n, "line": f"2026-03-02 01:09:22,907 - ERROR - {text}"} for n, text in enumerate(messages)]
-    lines += [lines[-1]] * 5000 + [{"line_no": -n, "line": "2026-03-02 01:09:22,907 - INFO - x - ERROR - y"} for n in range(1, 900)]
+    lines += [lines[-1]] * 5000 + [
+        {"line_no": -n, "line": "2026-03-02 01:09:22,907 - INFO - x - ERROR - y"} for n in range(1, 900)
+    ]
     found = dict(tuples(logs.frequent_errors(table(spark, "log_lines", lines))))
     exact = Counter(re.sub("[0-9]+", "#", text) for text in messages)
     assert found == pytest.approx({text: exact[text] for text in ("timeout after # ms", "at one percent")}, abs=250)
@@ -67,7 +73,9 @@ def test_cover_plan_is_complete_minimal_and_the_same_by_tasks_or_joins(spark):
     covers |= {"needless": {3001, 3002, 3003, 3004}, "west": {3000, 3001, 3002}, "east": {3003, 3004, 3005}}
     rows = [{"city": city, "name": str(facility)} for city, facilities in covers.items() for facility in facilities]
     records = table(spark, "facility_records", rows * 2)
-    by_tasks, by_joins = (tuples(cover.covering_places(records, limit), "city", "facilities", "only_here") for limit in (10_000, 4))
+    by_tasks, by_joins = (
+        tuples(cover.covering_places(records, limit), "city", "facilities", "only_here") for limit in (10_000, 4)
+    )
     assert by_tasks == by_joins
 
     times_covered = Counter(facility for city, *_ in by_tasks for facility in covers[city])

@@ -44,7 +44,9 @@ def test_times_are_utc_in_any_session(check):
 def test_contacts(check):
     check(contacts.phone_digits, {"+1 (555) 010-0001": "5550100001", "1550100001": "1550100001", "25550100001": None})
     check(contacts.mail_address, {" A@B.example?to=c@d": "a@b.example", "a b@c": None, "a@b@c": None, "@b": None})
-    check(contacts.web_host, {" HTTP://www.www.A.example:80/": "www.a.example", "a.example": None, "https://www.": None})
+    check(
+        contacts.web_host, {" HTTP://www.www.A.example:80/": "www.a.example", "a.example": None, "https://www.": None}
+    )
 
 
 def test_plain_number(check):
@@ -70,7 +72,9 @@ def test_opening_hours(check):
 
 
 def test_repeated_label_keeps_first_position_and_last_value(check):
-    check(pairs.one_per_label, {(("a", "1"), ("b", "2"), ("a", "3")): (("a", "3"), ("b", "2")), (): (), None: None}, PAIRS)
+    check(
+        pairs.one_per_label, {(("a", "1"), ("b", "2"), ("a", "3")): (("a", "3"), ("b", "2")), (): (), None: None}, PAIRS
+    )
 
 
 def test_cells_are_python_literals_and_read_back(check):
@@ -86,18 +90,32 @@ def test_damaged_and_very_long_cells(check):
     check(pairs.text_to_pairs, dict.fromkeys(damaged) | {repr(dict(long)): long, "{'a': '\\ud800'}": (("a", "?"),)})
 
 
-def test_location_arrays_must_be_strict_json(check):
-    invalid = ["[{'a':1}]", "[{},]", '[{"lat":NaN}]', '[{"lat":01}]', "[{}], zoom = [4]", "[{}]]", '[{"name":"a\tb"}]', '["a]']
-    valid = {"[]": 0, "[1, null, {}]": 3, '[ {"a": [1, {"b": 2}]} ]': 1}
-    check(lambda array: locations.entry_count(array, locations.parse_entries(array)), dict.fromkeys(invalid) | valid)
+def read_arrays(spark, arrays, expression) -> list:
+    rows = frame(spark, "n int, array string", enumerate(arrays)).withColumn(
+        "entries", locations.parse_entries("array")
+    )
+    return [result for _, result in tuples(rows.select("n", expression.alias("result")))]
 
 
-def test_entries_keep_absent_null_and_written_numbers_apart(check):
-    array = '[{"name":"Your Location"}, {"name":" A\\n", "phone":null, "lat":1.50, "lng":"2.0", "distance":1E2, "icon":true}, {}]'
+def test_location_arrays_must_be_strict_json(spark):
+    invalid = [
+        "[{'a':1}]", "[{},]", '[{"lat":NaN}]', '[{"lat":01}]', "[{}], z = [4]", "[{}]]", '[{"name":"\t"}]', '["a]'
+    ]
+    counts = dict.fromkeys(invalid) | {"[]": 0, "[1, null, {}]": 3, '[ {"a": [1, {"b": 2}]} ]': 1}
+    assert read_arrays(spark, counts, locations.entry_count("array", "entries")) == list(counts.values())
+
+
+def test_entries_keep_absent_null_and_written_numbers_apart(spark):
+    entry = '{"name":" A\\n", "phone":null, "lat":1.50, "lng":"2.0", "distance":1E2, "icon":true}'
+    array = f'[{{"name":"Your Location"}}, {entry}, {{}}]'
     records = (("A", "N/A", None, "1.50", "2.0", "1E2", "true"), ("N/A",) * 7)
-    check(lambda value: locations.entries_to_records(locations.parse_entries(value)), {array: records})
-    unusable = dict.fromkeys(["[null]", '["x"]', '[{"name":null}]', '[{"name":7}]', '[{"name":["x"]}]'], False)
-    check(lambda value: locations.entries_usable(locations.parse_entries(value)), {array: True, "[]": True} | unusable)
+    assert read_arrays(spark, [array], locations.entries_to_records("entries")) == [records]
+
+
+def test_entries_must_be_objects_with_text_names(spark):
+    usable = dict.fromkeys(["[null]", '["x"]', '[{"name":null}]', '[{"name":7}]', '[{"name":["x"]}]'], False)
+    usable |= {'[{"name":"7"}, {}]': True, "[]": True}
+    assert read_arrays(spark, usable, locations.entries_usable("entries")) == list(usable.values())
 
 
 def test_json_members_are_kept_as_written(check):

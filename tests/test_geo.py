@@ -31,7 +31,13 @@ FACILITIES, CENTRES = scatter(2500, seed=1), scatter(200, seed=2)
 
 def records_at(spark, points, names=None):
     rows = [
-        {"record_id": n, "name": names[n] if names else "Oak", "address": str(n), "latitude": f"{lat:.9f}", "longitude": f"{lng:.9f}"}
+        {
+            "record_id": n,
+            "name": names[n] if names else "Oak",
+            "address": str(n),
+            "latitude": f"{lat:.9f}",
+            "longitude": f"{lng:.9f}",
+        }
         for n, (lat, lng) in enumerate(points)
     ]
     return table(spark, "facility_records", rows)
@@ -106,6 +112,8 @@ def test_similar_names_in_one_building(spark, crowd):
             name[position : position + random.randint(0, 1)] = random.choices("abcé𝔵1", k=random.randint(0, 1))
     found = duplicates.similar_neighbours(records_at(spark, [(10, 180)] * len(names), names), crowd=crowd)
     distances = [(a, b, edit_distance(names[a], names[b])) for a, b in combinations(range(len(names)), 2)]
-    expected = [(a, b, edits) for a, b, edits in distances if names[a] and 5 * edits <= max(len(names[a]), len(names[b]))]
+    expected = [
+        (a, b, edits) for a, b, edits in distances if names[a] and 5 * edits <= max(len(names[a]), len(names[b]))
+    ]
     assert len(expected) > 100
     assert tuples(found, "record_id_a", "record_id_b", "edits") == expected

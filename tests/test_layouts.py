@@ -26,10 +26,13 @@ def hospital_page(number: int, changes: dict[str, str]) -> str:
         "Payment": "<ul><li>Cash</li></ul>",
     }
     html = (
-        f'<div id="hospitalLocatorDetailsAboveMap"><div class="card-body"><a href="mailto:{number}@vet.example">mail</a>'
+        '<div id="hospitalLocatorDetailsAboveMap"><div class="card-body">'
+        f'<a href="mailto:{number}@vet.example">mail</a>'
         f'<ul class="socials1-items"><li><a href="/{number}">Net</a></li></ul></div></div>'
         '<div id="HospitalLocatorDetailsBelowMap">'
-        + "".join(f'<div class="card"><h3 class="card-header">{title}</h3>{body}</div>' for title, body in cards.items())
+        + "".join(
+            f'<div class="card"><h3 class="card-header">{title}</h3>{body}</div>' for title, body in cards.items()
+        )
     )
     for old, new in changes.items():
         html = html.replace(old, new)
@@ -40,7 +43,9 @@ def test_a_learned_layout_reads_redesigned_pages_of_unseen_hospitals(spark):
     def captured(numbers: range, day: int, changes: dict[str, str]) -> list[dict]:
         return [{"url": f"/{n}", "captured_at": at(days=day), "html": hospital_page(n, changes)} for n in numbers]
 
-    repairs = repair.propose_repairs(table(spark, "detail_pages", captured(range(9), 0, {}) + captured(range(6), 1, REDESIGN)))
+    repairs = repair.propose_repairs(
+        table(spark, "detail_pages", captured(range(9), 0, {}) + captured(range(6), 1, REDESIGN))
+    )
     assert dict(tuples(repairs.where("accepted"), "setting", "new_rule")) == {
         "above_map": "#top",
         "below_map": "#bottom",
@@ -59,17 +64,32 @@ def test_a_learned_layout_reads_redesigned_pages_of_unseen_hospitals(spark):
 
 def test_the_renamed_cards_of_the_sample_are_recognised(spark, sample_dir):
     accepted = plans.extraction_rule_repair(spark, sample_dir).where("accepted")
-    assert tuples(accepted, "old_rule", "new_rule") == [("Hospital Hours", "Opening Hours"), ("Veterinarians", "Our Doctors")]
+    assert tuples(accepted, "old_rule", "new_rule") == [
+        ("Hospital Hours", "Opening Hours"), ("Veterinarians", "Our Doctors")
+    ]
+
+
+def test_repaired_records_gain_sections_and_lose_no_page(spark, sample_dir):
+    counts = ["count(*)", "count(veterinarians)", "count(hospital_hours)"]
+    before = plans.detail_records(spark, sample_dir).selectExpr(*counts).first()
+    after = plans.repaired_detail_records(spark, sample_dir).selectExpr(*counts).first()
+    assert after[0] == before[0] and after[1] > before[1] and after[2] > before[2]
 
 
 def test_another_directory_is_read_with_its_own_layout(spark):
-    layout = SearchLayout(panel="h1", results_list="ol", locations_pattern=r"pins\((\[.*\])\)", verdicts=(("Hits", "yes"),))
+    layout = SearchLayout(
+        panel="h1", results_list="ol", locations_pattern=r"pins\((\[.*\])\)", verdicts=(("Hits", "yes"),)
+    )
     page = table(spark, "search_pages", [{"html": '<h1>Hits</h1><ol></ol><script>pins([{"name": "Oak"}])</script>'}])
-    assert tuples(listings.listed_records(listings.read_listings(page, layout), "outcome"), "outcome", "name") == [("yes", "Oak")]
+    assert tuples(
+        listings.listed_records(listings.read_listings(page, layout), "outcome"), "outcome", "name"
+    ) == [("yes", "Oak")]
 
 
 def test_web_rules_are_settings(spark):
-    layout = WebLayout(texts={"price": "b.price", "note": "aside"}, script_values={"sku": "sku=(\\w*)"}, link_container="#menu")
+    layout = WebLayout(
+        texts={"price": "b.price", "note": "aside"}, script_values={"sku": "sku=(\\w*)"}, link_container="#menu"
+    )
     page = table(spark, "pages", [{"html": '<b class="price">9</b><a>x</a><p id="menu"><a href="/">Home</a></p>sku=;'}])
     assert tuples(pages.page_fields(page, layout), "price", "note", "sku") == [("9", "N/A", "")]
     assert tuples(pages.page_links(page, layout)) == [(1, 1, "Home", "/")]

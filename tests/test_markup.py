@@ -69,8 +69,11 @@ def test_sole_text_has_no_siblings(inner, text):
 
 
 def test_selectors_match_whole_words_and_exact_ids():
-    html = '<i class="card-x">1</i><i CLASS=" a\ncard">2</i><b class=card>3</b><b id="Top">4</b><i data-class="card">5</i>'
-    found = {selector: read(html, every(selector, TEXT)) for selector in (".card", "b.card", "#top", "#Top, i.card", "[id]")}
+    html = '<i class="card-x">1</i><i CLASS=" a\ncard">2</i><b class=card>3</b>'
+    html += '<b id="Top">4</b><i data-class="card">5</i>'
+    found = {
+        selector: read(html, every(selector, TEXT)) for selector in (".card", "b.card", "#top", "#Top, i.card", "[id]")
+    }
     assert found == {".card": ["2", "3"], "b.card": ["3"], "#top": [], "#Top, i.card": ["2", "4"], "[id]": ["4"]}
 
 
@@ -108,7 +111,9 @@ def test_random_tag_soup_reads_as_with_the_standard_parser():
     pages = ["".join(random.choices(pieces, k=random.randint(0, 60))) for _ in range(3000)]
     lifted = read_pages(pa.array(pages), every("div", record(text=TEXT, sole=SOLE_TEXT))).to_pylist()
     for page, found in zip(pages, lifted):
-        expected = [{"text": node.text, "sole": node.sole.strip() if node.sole else None} for node in tree(page).all("div")]
+        expected = [
+            {"text": node.text, "sole": node.sole.strip() if node.sole else None} for node in tree(page).all("div")
+        ]
         assert found == expected, page
 
 

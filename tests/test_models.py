@@ -4,11 +4,10 @@ from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 
 from clinicatlas import plans
 from clinicatlas.models import matching, practice
-from clinicatlas.models.training import load_model
+from clinicatlas.models.training import ChanceModel, load_model
 from clinicatlas.sources.stored import SnapshotTable
 from clinicatlas.sources.tables import read_table
 from tests.helpers import deliver, load, rows_of, table, tuples
@@ -40,7 +39,7 @@ def test_record_matching(spark, sample_dir, tmp_path):
         "if(pair_id % 5 = 0, NOT same_facility, same_facility) AS same_facility",
     )
     examples = matching.pair_examples(swapped_and_flipped, read_table(spark, sample_dir, "facility_records"))
-    saved = load_model(spark, LogisticRegressionModel, str(tmp_path / "record_match" / "model"))
+    saved = load_model(spark, ChanceModel, str(tmp_path / "record_match" / "model"))
     for model in (saved, matching.fit(examples)):
         scores = dict(tuples(matching.score(model, examples), "pair_id", "score"))
         assert scores == pytest.approx(dict(tuples(scored, "pair_id", "score")), abs=1e-9)
@@ -75,11 +74,16 @@ def test_models_keep_every_row_when_there_is_little_to_learn(spark, tmp_path, la
     data_dir = deliver(
         tmp_path,
         facility_records=[{"name": "", "practice": "mobile" if labelled else None}, {"name": "N/A"}],
-        match_labels=[{"record_id_a": 1, "record_id_b": 2, "same_facility": labelled or None}, {"record_id_a": 1, "record_id_b": 9}],
+        match_labels=[
+            {"record_id_a": 1, "record_id_b": 2, "same_facility": labelled or None},
+            {"record_id_a": 1, "record_id_b": 9},
+        ],
         place_centres=[{"latitude": float("nan"), "population": -5}, {"city": ""}],
         search_attempts=[{"outcome": "yes" if labelled else "failed"}],
     )
-    scores = tuples(plans.record_match_model(spark, data_dir), "score") + tuples(plans.search_yield_model(spark, data_dir), "score")
+    scores = tuples(plans.record_match_model(spark, data_dir), "score") + tuples(
+        plans.search_yield_model(spark, data_dir), "score"
+    )
     assert len(scores) == 3 and all(0.5 <= score < 1 for (score,) in scores)
     expected = ("mobile", 1.0) if labelled else (None, None)
     assert tuples(plans.practice_type_model(spark, data_dir), "predicted", "confidence") == [expected] * 2

@@ -26,7 +26,9 @@ def test_html_is_never_shuffled(spark, tiny_dir, capsys, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "parses"), [("detail_visit_resolution", 1), ("orphan_detail_pages", 1), ("detail_contacts", 1), ("detail_gaps", 2)]
+    ("name", "parses"), [
+        ("detail_visit_resolution", 1), ("orphan_detail_pages", 1), ("detail_contacts", 1), ("detail_gaps", 2)
+    ]
 )
 def test_each_page_is_parsed_at_most_once(spark, tiny_dir, name, parses):
     assert final_plan(JOBS[name](spark, tiny_dir)).count("ArrowEvalPython") == parses

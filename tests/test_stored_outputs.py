@@ -44,8 +44,12 @@ def test_failing_and_orphan_pages_are_set_aside_once(spark, tmp_path, stored):
 
 
 def test_archive_merges_touch_only_their_days_and_survive_a_stop(spark, tmp_path):
-    files = [{"content": '{"town_ST": [1], "other_ST": [1]}'}, {"content": '{"old_ST": [1]}', "file_day": at(days=-1).date()}]
-    first = deliver(tmp_path / "first", archive_files=files, search_pages=[{"page_id": 5, "html": results_page("[{}]")}])
+    files = [
+        {"content": '{"town_ST": [1], "other_ST": [1]}'}, {"content": '{"old_ST": [1]}', "file_day": at(days=-1).date()}
+    ]
+    first = deliver(
+        tmp_path / "first", archive_files=files, search_pages=[{"page_id": 5, "html": results_page("[{}]")}]
+    )
     plans.daily_archive_upsert(spark, first, str(tmp_path))
     archive = LocationArchive(spark, str(tmp_path / "archive"))
     before = tuples(archive.read())
@@ -57,13 +61,17 @@ def test_archive_merges_touch_only_their_days_and_survive_a_stop(spark, tmp_path
     assert tuples(archive.read()) == before
 
     result = plans.daily_archive_upsert(spark, second, str(tmp_path))
-    assert tuples(result, "place_key", "page_id") == [("new_ST", 2), ("old_ST", None), ("other_ST", None), ("town_ST", 5)]
+    assert tuples(result, "place_key", "page_id") == [
+        ("new_ST", 2), ("old_ST", None), ("other_ST", None), ("town_ST", 5)
+    ]
     assert len(list(tmp_path.glob(f"archive/*/day={at(days=-1).date()}"))) == 1
 
 
 def test_exporting_a_run_again_replaces_only_that_run(spark, tmp_path):
     export = FlatExport(spark, str(tmp_path))
-    export.write(table(spark, "facility_records", [{"name": "gone", "city": "elsewhere"}, {"run_id": 2, "name": "kept"}]))
+    export.write(
+        table(spark, "facility_records", [{"name": "gone", "city": "elsewhere"}, {"run_id": 2, "name": "kept"}])
+    )
     earlier_files = files_in(tmp_path)
     export.write(table(spark, "facility_records", [{"name": 'b, "2"\n', "pos": 2}, {"name": "z"}, {"city": "TOWN"}]))
 
@@ -95,7 +103,9 @@ def test_unusable_input_is_quarantined(spark, tmp_path, stored):
         archive_files=[{"file_path": "cut.json", "content": '{"a": ['}, {"content": "{}"}],
         export_rows=[{"social_media": "see website", "name": "N/A"}, {"social_media": "{}"}],
         facility_records=[{"latitude": "1,5", "longitude": "2"}, {"latitude": "1.5", "longitude": "2"}],
-        log_lines=[{"line_no": 1, "line": "end of a line"}, {"line_no": 2, "line": "2026-03-02 01:09:22,907 - INFO - x"}],
+        log_lines=[
+            {"line_no": 1, "line": "end of a line"}, {"line_no": 2, "line": "2026-03-02 01:09:22,907 - INFO - x"}
+        ],
     )
     for job in (plans.archive_entries, plans.export_read_back, plans.facility_points, plans.log_events):
         job(spark, data_dir, str(tmp_path))
