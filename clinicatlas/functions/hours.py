@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clinicatlas.functions.text import literal
+
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 MINUTES_PER_DAY = 24 * 60
 
@@ -19,29 +21,23 @@ def weekday(label: Column | str) -> Column:
     return F.try_element_at(F.expr(f"map({numbers})"), F.lower(label))
 
 
-def hours_spans(hours: Column) -> Column:
-    """An array of ``kind``, ``opens`` and ``closes`` for hours in lower case without white space.
+def hours_spans(hours: str) -> Column:
+    """An array of ``kind``, ``opens`` and ``closes`` for a column of hours in lower case without white space.
 
     A span that ends at or before its start runs into the next day. ``closed`` and ``unparsed``
     hours give one element without minutes.
     """
 
-    def span(kind: str, opens: Column, closes: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), opens.alias("opens"), closes.alias("closes"))
-
-    def open_span(ends: Column) -> Column:
-        return span("open", ends[0], ends[1] + F.when(ends[1] > ends[0], 0).otherwise(MINUTES_PER_DAY))
-
-    ends = F.transform(F.split(hours, ","), lambda written: F.transform(F.split(written, _DASH), _minutes))
-    unknown = F.lit(None).cast("int")
-    return (
-        F.when(hours == "closed", F.array(span("closed", unknown, unknown)))
-        .when(hours == "open24hours", F.array(span("open", F.lit(0), F.lit(MINUTES_PER_DAY))))
-        .when(hours.rlike(_SPANS), F.transform(ends, open_span))
-        .otherwise(F.array(span("unparsed", unknown, unknown)))
+    def span(kind: str, opens: object = "int(NULL)", closes: object = "int(NULL)") -> str:
+        return f"struct('{kind}' AS kind, {opens} AS opens, {closes} AS closes)"
+
+    hour = f"int(regexp_extract(clock, '{_TIME}', 1)) % 12 + if(endswith(clock, 'pm'), 12, 0)"
+    minutes = f"({hour}) * 60 + int('0' || regexp_extract(clock, '{_TIME}', 2))"
+    ends = f"transform(split({hours}, ','), written -> transform(split(written, '{_DASH}'), clock -> {minutes}))"
+    open_span = span("open", "ends[0]", f"ends[1] + if(ends[1] > ends[0], 0, {MINUTES_PER_DAY})")
+    return F.expr(
+        f"""CASE WHEN {hours} = 'closed' THEN array({span("closed")})
+                 WHEN {hours} = 'open24hours' THEN array({span("open", 0, MINUTES_PER_DAY)})
+                 WHEN {hours} RLIKE {literal(_SPANS)} THEN transform({ends}, ends -> {open_span})
+                 ELSE array({span("unparsed")}) END"""
     )
-
-
-def _minutes(time: Column) -> Column:
-    hour = F.regexp_extract(time, _TIME, 1).cast("int") % 12 + F.when(time.endswith("pm"), 12).otherwise(0)
-    return hour * 60 + F.lpad(F.regexp_extract(time, _TIME, 2), 2, "0").cast("int")

@@ -7,7 +7,7 @@ from other values.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinicatlas.functions.text import WHITE_SPACE
+from clinicatlas.functions.text import WHITE_SPACE, literal
 from clinicatlas.schemas import NOT_GIVEN
 
 # The keys of an entry, and the record field that each one fills.
@@ -64,7 +64,7 @@ def entries_usable(entries: str) -> Column:
 def entries_to_records(entries: str) -> Column:
     """The hospitals among usable entries, in order. An absent key gives ``N/A``, a JSON null stays null."""
     values = {key: f"if(entry.{key} IS NULL, '{NOT_GIVEN}', string(entry.{key}))" for key in ENTRY_KEYS}
-    values["name"] = f"btrim({values['name']}, '{WHITE_SPACE}')"
+    values["name"] = f"btrim({values['name']}, {literal(WHITE_SPACE)})"
     record = ", ".join(f"{values[key]} AS {field}" for key, field in ENTRY_KEYS.items())
     records = f"transform({entries}, entry -> struct({record}))"
     return F.expr(f"filter({records}, record -> NOT contains(record.name, '{OWN_PIN}'))")

@@ -6,14 +6,17 @@ The strings between the braces are quoted and escaped like Python string literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control, format, unassigned and separator characters, except the blank, are written as escapes.
-_UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
+from clinicatlas.functions.text import literal
+
+_SINGLE, _DOUBLE = literal("'"), literal('"')
+
+# All other characters (controls, formats, separators, unassigned ones) are written as escapes.
 _PRINTABLE = r"[\p{L}\p{M}\p{N}\p{P}\p{S} ]"
 # Text that is written as it is: printable ASCII without single quotes and backslashes.
 _PLAIN = r"^[ -~&&[^'\\]]*+\z"
 
 # The short escapes of Python string literals: those that are written, and all that are read.
-_WRITTEN_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+_WRITTEN_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 _READ_ESCAPES = {
     r"\\": "\\",
     r"\'": "'",
@@ -36,76 +39,55 @@ _PAIR = rf"\s*+{_STRING}\s*+:\s*+{_STRING}\s*+"
 _CELL = rf"^\{{(?:{_PAIR}(?:,{_PAIR})*+)?\}}\z"
 
 
-def pair(label: Column, value: Column) -> Column:
-    return F.struct(label.alias("label"), value.alias("value"))
-
-
-def one_per_label(pairs: Column) -> Column:
+def one_per_label(pairs: str) -> Column:
     """Give a repeated label its first position and its last value."""
-    labels = F.array_distinct(pairs["label"])
-
-    def last_with(label: Column) -> Column:
-        return F.element_at(F.filter(pairs, lambda item: item["label"] == label), -1)
+    labels = f"array_distinct({pairs}.label)"
+    last_of_each = f"transform({labels}, wanted -> element_at(filter({pairs}, pair -> pair.label = wanted), -1))"
+    return F.expr(f"if(size({labels}) = size({pairs}), {pairs}, {last_of_each})")
 
-    return F.when(F.size(labels) == F.size(pairs), pairs).otherwise(F.transform(labels, last_with))
 
-
-def pairs_to_text(pairs: Column) -> Column:
-    """Write pairs as a cell, skipping those with a null side. Null pairs give null."""
-    sides = F.transform(pairs, lambda item: F.array(item["label"], item["value"]))
-    whole = F.filter(sides, lambda both: both[0].isNotNull() & both[1].isNotNull())
-    written = F.transform(whole, lambda both: F.array_join(F.transform(both, _quote), ": "))
+def pairs_to_text(pairs: str) -> Column:
+    """Write the column ``pairs`` as a cell, skipping those with a null side. Null gives null."""
     # Nearly all cells need no escape, which one look at all their text can tell.
-    all_plain = F.concat_ws("", pairs["label"], pairs["value"]).rlike(_PLAIN)
-    quote = F.lit("'")
-    plain = F.transform(pairs, lambda item: F.concat(quote, item["label"], F.lit("': '"), item["value"], quote))
-    return F.concat(F.lit("{"), F.array_join(F.when(all_plain, plain).otherwise(written), ", "), F.lit("}"))
-
-
-def text_to_pairs(cell: Column) -> Column:
-    """Read a cell back into pairs; null unless the whole cell is well formed."""
-
-    def read_pair(written: Column) -> Column:
-        return F.transform(F.regexp_extract_all(written, F.lit(_STRING), 0), _unquote)
-
-    sides = F.transform(F.regexp_extract_all(cell, F.lit(_PAIR), 0), read_pair)
-    return F.when(cell.rlike(_CELL), F.transform(sides, lambda both: pair(both[0], both[1])))
-
-
-def _replacement(table: dict[str, str], key: Column) -> Column:
-    return F.try_element_at(F.create_map(*(F.lit(text) for entry in table.items() for text in entry)), key)
-
-
-def _quote(text: Column) -> Column:
-    mark = F.when(text.contains("'") & ~text.contains('"'), '"').otherwise("'")
-    escaped = F.replace(F.replace(text, F.lit("\\"), F.lit(r"\\")), mark, F.concat(F.lit("\\"), mark))
-    pieces = F.regexp_extract_all(escaped, F.lit(f"(?s){_PRINTABLE}+|."), 0)
-    careful = F.concat(mark, F.array_join(F.transform(pieces, _escape), ""), mark)
-    plain = F.concat(F.lit("'"), text, F.lit("'"))
-    return F.when(text.rlike(_PLAIN), plain).otherwise(careful)
-
-
-def _escape(piece: Column) -> Column:
-    code = F.ascii(piece)
-    numeric = (
-        F.when(code <= 0xFF, F.format_string(r"\x%02x", code))
-        .when(code <= 0xFFFF, F.format_string(r"\u%04x", code))
-        .otherwise(F.format_string(r"\U%08x", code))
-    )
-    escape = F.coalesce(_replacement(_WRITTEN_ESCAPES, piece), numeric)
-    return F.when(piece.rlike(f"^{_UNPRINTABLE}"), escape).otherwise(piece)
-
-
-def _unquote(literal: Column) -> Column:
-    body = F.substr(literal, F.lit(2), F.length(literal) - 2)
-    pieces = F.regexp_extract_all(body, F.lit(rf"[^\\]+|{_ESCAPE}"), 0)
-    return F.when(literal.contains("\\"), F.array_join(F.transform(pieces, _unescape), "")).otherwise(body)
-
-
-def _unescape(piece: Column) -> Column:
-    digits = F.when(piece.rlike(_HEX_ESCAPE), F.substring(piece, 3, 8)).when(
-        piece.rlike(_OCTAL_ESCAPE), F.conv(F.substring(piece, 2, 3), 8, 16)
-    )
+    all_plain = f"concat_ws('', {pairs}.label, {pairs}.value) RLIKE {literal(_PLAIN)}"
+    plain = f"concat({_SINGLE}, pair.label, {_SINGLE}, ': ', {_SINGLE}, pair.value, {_SINGLE})"
+    careful = f"concat({_quoted('pair.label')}, ': ', {_quoted('pair.value')})"
+    written = f"if({all_plain}, transform({pairs}, pair -> {plain}), transform({pairs}, pair -> {careful}))"
+    return F.expr(f"'{{' || array_join({written}, ', ') || '}}'")
+
+
+def text_to_pairs(cell: str) -> Column:
+    """Read the column ``cell`` back into pairs; null unless the whole cell is well formed."""
+    written = f"regexp_extract_all({cell}, {literal(_PAIR)}, 0)"
+    sides = f"transform(regexp_extract_all(pair, {literal(_STRING)}, 0), side -> {_unquoted('side')})"
+    pairs = f"transform(transform({written}, pair -> {sides}), sides -> struct(sides[0] AS label, sides[1] AS value))"
+    return F.expr(f"if({cell} RLIKE {literal(_CELL)}, {pairs}, NULL)")
+
+
+def _piece_by_piece(text: str, pattern: str, replacements: dict[str, str], otherwise: str) -> str:
+    """SQL that cuts ``text`` into matches of ``pattern`` and replaces each ``piece``."""
+    known = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in replacements.items())
+    pieces = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
+    return f"array_join(transform({pieces}, piece -> CASE piece {known} ELSE {otherwise} END), '')"
+
+
+def _quoted(text: str) -> str:
+    """SQL for ``text`` as a Python string literal."""
+    mark = f"if(contains({text}, {_SINGLE}) AND NOT contains({text}, {_DOUBLE}), {_DOUBLE}, {_SINGLE})"
+    other = rf"""CASE WHEN piece RLIKE {literal(_PRINTABLE)} THEN piece
+                      WHEN ascii(piece) < 256 THEN printf('\\x%02x', ascii(piece))
+                      WHEN ascii(piece) < 65536 THEN printf('\\u%04x', ascii(piece))
+                      ELSE printf('\\U%08x', ascii(piece)) END"""
+    escaped = _piece_by_piece(text, rf"(?s)[{_PRINTABLE}&&[^\\]]+|.", _WRITTEN_ESCAPES, other)
+    return rf"concat({mark}, replace({escaped}, {mark}, '\\' || {mark}), {mark})"
+
+
+def _unquoted(quoted: str) -> str:
+    """SQL for the text that a Python string literal stands for."""
+    digits = f"""CASE WHEN piece RLIKE {literal(_HEX_ESCAPE)} THEN substr(piece, 3)
+                      WHEN piece RLIKE {literal(_OCTAL_ESCAPE)} THEN conv(substr(piece, 2), 8, 16) END"""
     # The decoder takes a leading U+FEFF for a byte order mark, so it is given one to take.
-    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(digits, 8, "0"))), "UTF-32")
-    return F.coalesce(_replacement(_READ_ESCAPES, piece), character, piece)
+    character = f"decode(unhex('0000FEFF' || lpad({digits}, 8, '0')), 'UTF-32')"
+    body = f"substr({quoted}, 2, length({quoted}) - 2)"
+    unescaped = _piece_by_piece(body, rf"[^\\]+|{_ESCAPE}", _READ_ESCAPES, f"nvl({character}, piece)")
+    return rf"if(contains({quoted}, '\\'), {unescaped}, {body})"

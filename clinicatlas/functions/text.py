@@ -12,6 +12,11 @@ WHITE_SPACE = (
 )
 
 
+def literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
@@ -45,17 +50,14 @@ def first_match(text: Column | str, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(column: str) -> Column:
     """Upper-case each letter that follows no letter and lower-case the others.
 
     ``initcap`` starts words only after blanks; this turns ``d'ar-by 3rd`` into ``D'Ar-By 3Rd``.
     """
-    pieces = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-
-    def capitalize(piece: Column) -> Column:
-        return F.concat(F.upper(F.substring(piece, 1, 1)), F.lower(F.substr(piece, F.lit(2))))
-
-    return F.array_join(F.transform(pieces, capitalize), "")
+    runs = literal(r"\p{L}+|\P{L}+")
+    capitalize = "run -> upper(left(run, 1)) || lower(substr(run, 2))"
+    return F.expr(f"array_join(transform(regexp_extract_all({column}, {runs}, 0), {capitalize}), '')")
 
 
 def place_key() -> Column:

@@ -54,7 +54,7 @@ def fit(examples: DataFrame) -> PipelineModel | None:
         return None
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
     labelled = train.withColumn("label", F.array_position(F.lit(types), F.col("practice")) - 1).where("label >= 0")
-    learner = LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=25, tol=1e-4)
+    learner = LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=15)
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=types)
     return PipelineModel([hashing, learner.fit(hashing.transform(labelled)), naming])
 

@@ -16,8 +16,8 @@ from clinicatlas.functions.markup import (
     record,
     titled,
 )
-from clinicatlas.functions.pairs import one_per_label, pair
-from clinicatlas.functions.text import letters_and_digits, or_not_given, strip
+from clinicatlas.functions.pairs import one_per_label
+from clinicatlas.functions.text import letters_and_digits, literal, strip
 from clinicatlas.functions.times import utc_day
 from clinicatlas.layouts import DETAIL_LAYOUT, DetailLayout
 from clinicatlas.operators.joins import lookup
@@ -70,52 +70,46 @@ def _with_reason(detail_pages: DataFrame, layout: DetailLayout, *, contacts: boo
     )
 
 
-def _first_where(items: Column, condition) -> Column:
-    return F.get(F.filter(items, condition), 0)
-
-
-def _contacts(card: Column, layout: DetailLayout) -> list[Column]:
-    """Website, phone and email of a contact card: ``N/A`` where it has none, null without a card."""
-    links = card["links"]
-    site = _first_where(links, lambda link: link["href"].isNotNull() & link["text"].contains(":"))
-    line = _first_where(card["lines"], lambda text: text.contains(layout.phone_label))
-    mail = _first_where(links["href"], lambda href: href.contains(_MAIL_SCHEME))
+def _contacts(card: str, layout: DetailLayout) -> list[Column]:
+    """Website, phone and email of the column ``card``: ``N/A`` where it has none, null without a card."""
+    site = f"get(filter({card}.links, link -> link.href IS NOT NULL AND contains(link.text, ':')), 0)"
+    line = f"get(filter({card}.lines, line -> contains(line, {literal(layout.phone_label)})), 0)"
+    mail = f"get(filter({card}.links.href, href -> contains(href, '{_MAIL_SCHEME}')), 0)"
     values = {
-        "website": site["href"],
-        "phone": strip(F.substring_index(line, ":", -1)),
-        "email": strip(F.replace(mail, F.lit(_MAIL_SCHEME))),
+        "website": f"{site}.href",
+        "phone": f"substring_index({line}, ':', -1)",
+        "email": f"replace({mail}, '{_MAIL_SCHEME}')",
     }
-    return [F.when(card.isNotNull(), or_not_given(value)).alias(name) for name, value in values.items()]
-
-
-def _social_media(card: Column) -> Column:
-    links = card["socials"]
-    return F.when(F.forall(links["value"], F.isnotnull), one_per_label(links)).alias("social_media")
+    return [
+        strip(F.expr(f"if({card} IS NULL, NULL, nvl({value}, '{NOT_GIVEN}'))")).alias(name)
+        for name, value in values.items()
+    ]
 
 
-def _sections(cards: Column, layout: DetailLayout) -> dict[str, Column]:
-    """Each section's content in the last of its cards; null without one. Hours may repeat a label."""
+def _social_media(card: str) -> Column:
+    complete = F.expr(f"forall({card}.socials, link -> link.value IS NOT NULL)")
+    return F.when(complete, one_per_label(f"{card}.socials")).alias("social_media")
 
-    def last_card(titles: tuple[str, ...]) -> Column:
-        return _first_where(F.reverse(cards), lambda card: card["title"].isin(*titles))
 
-    hours = last_card(layout.hospital_hours)["rows"]
-    return {
-        "veterinarians": last_card(layout.veterinarians)["items"],
-        "species_treated": last_card(layout.species_treated)["items"],
-        "hospital_hours": F.transform(hours, lambda cells: pair(cells[0], cells[1])),
-        "mission": last_card(layout.mission)["paragraph"],
-    }
+def _with_sections(pages: DataFrame, layout: DetailLayout) -> DataFrame:
+    """Add each section from the last of its cards before any broken one; null without such a card."""
 
+    def last_card(titles: tuple[str, ...]) -> str:
+        return f"try_element_at(filter(cards, card -> card.title IN ({', '.join(map(literal, titles))})), -1)"
 
-def _with_sections(pages: DataFrame, layout: DetailLayout) -> DataFrame:
-    """Add the sections, as far as they were read before a broken card."""
-    sound_cards = F.expr("if(broken_card > 0, slice(parts.cards, 1, broken_card - 1), parts.cards)")
-    reached = F.expr("reason IS NULL OR reason = 'short_hours_row'")
+    cards_read = """CASE WHEN reason IS NULL THEN parts.cards
+                         WHEN reason = 'short_hours_row' THEN slice(parts.cards, 1, broken_card - 1) END"""
+    line_of_hours = "cells -> struct(cells[0] AS label, cells[1] AS value)"
     return (
-        pages.withColumn("cards", F.when(reached, sound_cards))
-        .withColumns(_sections(F.col("cards"), layout))
-        .withColumn("hospital_hours", one_per_label(F.col("hospital_hours")))
+        pages.withColumn("cards", F.expr(cards_read))
+        .selectExpr(
+            "*",
+            f"{last_card(layout.veterinarians)}.items AS veterinarians",
+            f"{last_card(layout.species_treated)}.items AS species_treated",
+            f"transform({last_card(layout.hospital_hours)}.rows, {line_of_hours}) AS hours_lines",
+            f"{last_card(layout.mission)}.paragraph AS mission",
+        )
+        .withColumn("hospital_hours", one_per_label("hours_lines"))
     )
 
 
@@ -128,7 +122,7 @@ def check_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT)
 def read_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
     """``check_details`` plus ``PAGE_FIELDS``. Fields that come after a page's failure stay null."""
     pages = _with_sections(_with_reason(detail_pages, layout, contacts=True, content=True), layout)
-    card = F.col("parts.above.card")
+    card = "parts.above.card"
     return once_each(
         pages.select(*PAGE_COLUMNS, "reason", *_contacts(card, layout), _social_media(card), *layout.sections)
     )
@@ -137,13 +131,13 @@ def read_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT)
 def contacts(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
     """Website, phone and email of each page that has a contact card."""
     pages = with_parts(detail_pages, _above_map(layout, contacts=True)).where("parts.card IS NOT NULL")
-    return once_each(pages.select("page_id", *_contacts(F.col("parts.card"), layout)))
+    return once_each(pages.select("page_id", *_contacts("parts.card", layout)))
 
 
 def social_links(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
     """One row per page and social label; none for a page with a link that lacks its address."""
     pages = with_parts(detail_pages, _above_map(layout, contacts=False))
-    links = once_each(pages.select("page_id", _social_media(F.col("parts.card"))))
+    links = once_each(pages.select("page_id", _social_media("parts.card")))
     return numbered_items(links, "social_media", "pos").selectExpr(
         "page_id", "pos", "item.label", "item.value AS url"
     )
@@ -153,21 +147,15 @@ def section_rows(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT)
     """The sections of the fully readable pages in long form: one row per item, line of hours or mission."""
     pages = _with_sections(_with_reason(detail_pages, layout, contacts=False, content=True), layout)
     readable = once_each(pages.select("page_id", "reason", *layout.sections)).where("reason IS NULL")
-
-    def unlabelled(values: Column | str) -> Column:
-        return F.transform(values, lambda value: pair(F.lit(None).cast("string"), value))
-
+    unlabelled = "text -> struct(string(NULL) AS label, text AS value)"
     items = {
-        "veterinarians": unlabelled("veterinarians"),
-        "species_treated": unlabelled("species_treated"),
-        "hospital_hours": F.col("hospital_hours"),
-        "mission": unlabelled(F.array_compact(F.array("mission"))),
+        "veterinarians": f"transform(veterinarians, {unlabelled})",
+        "species_treated": f"transform(species_treated, {unlabelled})",
+        "hospital_hours": "hospital_hours",
+        "mission": f"transform(array_compact(array(mission)), {unlabelled})",
     }
-    sections = [
-        F.struct(F.lit(titles[0]).alias("section"), items[field].alias("items"))
-        for field, titles in layout.sections.items()
-    ]
-    by_section = readable.select("page_id", F.inline(F.array(*sections)))
+    sections = [f"{literal(titles[0])}, {items[field]}" for field, titles in layout.sections.items()]
+    by_section = readable.selectExpr("page_id", f"explode(map({', '.join(sections)})) AS (section, items)")
     return numbered_items(by_section, "items", "pos").select("page_id", "section", "pos", "item.*")
 
 

@@ -16,7 +16,7 @@ from clinicatlas.sources.scratch import stage
 # Two names are similar if they differ by at most one edit per this many characters of the longer.
 CHARACTERS_PER_EDIT = 5
 # In a grid cell with more facilities than this, names are compared only if they share a piece.
-CROWD = 32
+CROWD = 100
 
 _PIECE = 3
 # Up to this length a name has too few pieces to be found by them.
@@ -60,14 +60,16 @@ def _sharing_a_piece(hosts: DataFrame, guests: DataFrame) -> DataFrame:
     contained = guests.selectExpr("*", f"explode(array_union({pieces('guest', 1)}, {if_short})) AS piece")
     disjoint = f"if(host.size <= {_SHORT_NAME}, array(''), {pieces('host', _PIECE)})"
     cut = hosts.selectExpr("*", f"explode({disjoint}) AS piece")
-    rarity = F.row_number().over(Window.partitionBy("host.record_id").orderBy("count", "piece"))
+    by_rarity = Window.partitionBy("host.record_id").orderBy("count", "piece")
     offered = (
         lookup(cut, contained.groupBy("cell", "piece").count(), ["cell", "piece"])
-        .withColumn("rarity", rarity)
+        .withColumns({"rarity": F.row_number().over(by_rarity), "rarer_piece": F.lag("piece").over(by_rarity)})
         .where(f"rarity <= host.size div {CHARACTERS_PER_EDIT} + 1")
-        .select("cell", "host", "piece")
+        .select("cell", "host", "piece", "rarer_piece")
     )
-    return tiled_join(stage(offered), contained, ["cell", "piece"])
+    candidates = tiled_join(stage(offered), contained, ["cell", "piece"])
+    # Names that share the next rarer piece too have met under that one already.
+    return candidates.where("rarer_piece IS NULL OR NOT contains(guest.text, rarer_piece)")
 
 
 def _verified(candidates: DataFrame, miles: float) -> DataFrame:

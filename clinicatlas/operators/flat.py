@@ -48,7 +48,7 @@ def flatten(records: DataFrame) -> DataFrame:
     """Title-case the city and turn the detail fields into text, with defaults for those never set."""
     cells = {field: or_not_given(field) for field in TEXT_FIELDS}
     cells |= {field: F.concat_ws(LIST_SEPARATOR, field) for field in LIST_FIELDS}
-    cells |= {field: F.coalesce(pairs_to_text(F.col(field)), F.lit(unset)) for field, unset in _UNSET_PAIRS.items()}
+    cells |= {field: F.coalesce(pairs_to_text(field), F.lit(unset)) for field, unset in _UNSET_PAIRS.items()}
     return _with_detail_fields(records).withColumns({"city": title_case("city"), **cells})
 
 
@@ -70,7 +70,7 @@ def unflatten(export_rows: DataFrame) -> DataFrame:
     cells = {field: F.nullif(field, F.lit("")) for field in (*LIST_FIELDS, *PAIR_FIELDS)}
     nested = {field: F.nullif(field, F.lit(NOT_GIVEN)) for field in (*LISTED_FIELDS, *TEXT_FIELDS)}
     nested |= {field: F.coalesce(F.split(cells[field], LIST_SEPARATOR), F.array()) for field in LIST_FIELDS}
-    nested |= {field: text_to_pairs(F.col(field)) for field in PAIR_FIELDS}
+    nested |= {field: text_to_pairs(field) for field in PAIR_FIELDS}
     damaged = " OR ".join(f"({field} IS NULL AND coalesce(raw.{field}, '') != '')" for field in PAIR_FIELDS)
     return (
         distinct_export_rows(export_rows)

@@ -98,7 +98,7 @@ class PointTree:
         limit = f"{chord(miles) ** 2!r}D"
         on_rim = f"x_low IS NULL OR ({_NEAR} <= {limit} AND {_FAR} > {limit})"
         if self._depth > 1:
-            probes = spread(probes, *AXES)
+            probes = spread(probes, *probes.columns)
         met = self._opened(probes, miles, lambda cells: cells.where(on_rim)).join(self._children, "parent")
         return met.where(f"{_FAR} <= {limit}").select(*probes.columns, *self._totals)
 

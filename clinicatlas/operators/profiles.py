@@ -50,7 +50,7 @@ def hours_rows(facilities: DataFrame) -> DataFrame:
         "pair_no",
         weekday("item.label").alias("weekday"),
         F.lower(squeeze("item.value", "")).alias("hours"),
-    ).select("*", F.posexplode(hours_spans(F.col("hours"))))
+    ).select("*", F.posexplode(hours_spans("hours")))
     return spans.selectExpr("record_id", "pair_no", "pos + 1 AS span_no", "weekday", "col.*")
 
 

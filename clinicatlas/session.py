@@ -16,6 +16,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A page can weigh megabytes, so fewer rows than usual are decoded at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Iterative jobs and streams run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clinicatlas.operators.joins import lookup
+from clinicatlas.operators.joins import KeySet, lookup
 from clinicatlas.sources import files
 
 # CSV that other tools understand and that reads back unchanged: quotes are doubled, blanks and
@@ -183,9 +183,12 @@ class KeyedTable(VersionedTable):
             self.mark(self.write(self.read()), _BASE)
         return version
 
-    def read(self) -> DataFrame:
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The current rows, or ``only`` those of some keys, which are picked before versions are merged."""
         versions = self._since_base()
         rows = self._scan([self.folder(version) for version in versions])
+        if only is not None:
+            rows = only.pick(rows)
         if len(versions) > 1:
             newest = rows.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
             rows = lookup(rows, newest, [*self.keys, _VERSION], "left_semi")

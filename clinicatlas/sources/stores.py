@@ -175,7 +175,7 @@ class FacilityDirectory:
             new = stage(new.join(known, "record_id", "left_anti"))
             sightings = new.unionByName(known)
             if self._facilities.exists():
-                stored = touched.pick(self.read()).selectExpr(*self._CURRENT, "last_seen AS saved_at")
+                stored = self._facilities.read(touched).selectExpr(*self._CURRENT, "last_seen AS saved_at")
                 contenders = contenders.unionByName(stored)
         current = facilities.current_records(contenders).drop("saved_at")
         rows = lookup(current, facilities.tally_sightings(sightings), FACILITY)

@@ -66,7 +66,7 @@ def stream_collector_sessions(
         has_history = slots.exists()
         affected = slots.read_versions([slots.upsert(batch)])
         if has_history:
-            affected = KeySet(affected.select("collector")).pick(slots.read())
+            affected = slots.read(KeySet(affected.select("collector")))
         sessions.upsert(logs.sessions(affected))
 
     catch_up(changed, folder, update, mode="update")

@@ -18,7 +18,7 @@ def check(spark):
 
     def run(expression, cases: dict, data_type: str = "string") -> None:
         values = frame(spark, f"n int, value {data_type}", enumerate(cases))
-        results = tuples(values.select("n", expression(F.col("value")).alias("result")))
+        results = tuples(values.select("n", expression("value").alias("result")))
         assert dict(zip(cases, (result for _, result in results))) == cases
 
     return run
@@ -38,7 +38,7 @@ def test_times_are_utc_in_any_session(check):
     check(times.utc_stamp, {moment: "20260308_000509"}, "timestamp")
     impossible = ["2026-02-29 00:00:00", "2026-03-08 24:00:00", "2026-03-08 23:59:60", "0000-01-01 00:00:00"]
     in_clock_change = {"2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30, tzinfo=UTC)}
-    check(times.parse_utc, in_clock_change | dict.fromkeys(impossible))
+    check(lambda name: times.parse_utc(F.col(name)), in_clock_change | dict.fromkeys(impossible))
 
 
 def test_contacts(check):
