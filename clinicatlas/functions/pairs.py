@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinicatlas.functions.text import literal
+from clinicatlas.schemas import PAIRS
 
 _SINGLE, _DOUBLE = literal("'"), literal('"')
 
@@ -37,6 +38,9 @@ _ESCAPE = rf"{_HEX_ESCAPE}|{_OCTAL_ESCAPE}|\\[^xuU]"
 _STRING = rf"""(?:'(?:[^'\\]++|{_ESCAPE})*+'|"(?:[^"\\]++|{_ESCAPE})*+")"""
 _PAIR = rf"\s*+{_STRING}\s*+:\s*+{_STRING}\s*+"
 _CELL = rf"^\{{(?:{_PAIR}(?:,{_PAIR})*+)?\}}\z"
+# The usual cell, which is read several times faster: only single quotes, and no escapes.
+_PLAIN_PAIR = r"'([^'\\]*+)': '([^'\\]*+)'"
+_PLAIN_CELL = rf"^\{{{_PLAIN_PAIR}(?:, {_PLAIN_PAIR})*+\}}\z"
 
 
 def one_per_label(pairs: str) -> Column:
@@ -61,7 +65,11 @@ def text_to_pairs(cell: str) -> Column:
     written = f"regexp_extract_all({cell}, {literal(_PAIR)}, 0)"
     sides = f"transform(regexp_extract_all(pair, {literal(_STRING)}, 0), side -> {_unquoted('side')})"
     pairs = f"transform(transform({written}, pair -> {sides}), sides -> struct(sides[0] AS label, sides[1] AS value))"
-    return F.expr(f"if({cell} RLIKE {literal(_CELL)}, {pairs}, NULL)")
+    labels, values = (f"regexp_extract_all({cell}, {literal(_PLAIN_PAIR)}, {group})" for group in (1, 2))
+    return F.expr(
+        f"""CASE WHEN {cell} RLIKE {literal(_PLAIN_CELL)} THEN CAST(arrays_zip({labels}, {values}) AS {PAIRS})
+                 WHEN {cell} RLIKE {literal(_CELL)} THEN {pairs} END"""
+    )
 
 
 def _piece_by_piece(text: str, pattern: str, replacements: dict[str, str], otherwise: str) -> str:

@@ -73,8 +73,8 @@ def _evidence() -> list[Column]:
 def pair_examples(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs whose two records exist, with ``same_facility``, ``split`` and ``evidence``."""
     named = pairs.selectExpr("explode(array(record_id_a, record_id_b)) AS record_id").distinct()
-    profiles = distinct_records(records).join(named, "record_id").select("record_id", _profile())
-    profiles = stage(profiles.toDF("record_id", "profile"))
+    profiles = lookup(records, named, ["record_id"], "left_semi").select("record_id", _profile().alias("profile"))
+    profiles = stage(distinct_records(profiles))
     for side in "ab":
         pairs = lookup(pairs, profiles.toDF(f"record_id_{side}", side), [f"record_id_{side}"], "inner")
     return pairs.select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clinicatlas.functions.contacts import mail_address, phone_digits, web_host
 from clinicatlas.functions.times import MINUTE, time_slot
 from clinicatlas.operators.joins import lookup
-from clinicatlas.operators.sequences import latest_rows, look_back
+from clinicatlas.operators.sequences import block_if_hot, latest_rows, look_back
 from clinicatlas.schemas import FACILITY, PLACE, UNIT
 from clinicatlas.sources.scratch import stage
 
@@ -71,14 +71,17 @@ def contact_list(records: DataFrame) -> DataFrame:
 
 def contact_history(records: DataFrame) -> DataFrame:
     """The versions of each facility's contact fields, among the records whose hospital page was read."""
-    block = time_slot("saved_at", _BLOCK_SECONDS)
+    block = block_if_hot(records, FACILITY, time_slot("saved_at", _BLOCK_SECONDS))
     sightings = (
         records.where("website IS NOT NULL")
         .select(*FACILITY, *RECENCY, F.struct(*CONTACT_FIELDS).alias("contact"))
         .distinct()
     )
     compared = look_back(sightings, FACILITY, RECENCY, block, latest={"before": F.col("contact")})
-    marked = stage(compared.selectExpr(*FACILITY, *RECENCY, "if(contact <=> before, NULL, contact) AS change"))
+    marked = compared.selectExpr(*FACILITY, *RECENCY, "if(contact <=> before, NULL, contact) AS change")
+    if block is not None:
+        # Looking back in blocks reads its input twice.
+        marked = stage(marked)
     counted = look_back(marked, FACILITY, RECENCY, block, counts={"changes_before": F.isnotnull("change")})
     # A record belongs to one version. A change also goes to the version before, which it ends.
     roles = counted.selectExpr(

@@ -7,10 +7,10 @@ from clinicatlas.functions.times import MINUTE, parse_utc, time_slot
 from clinicatlas.operators.joins import lookup
 from clinicatlas.operators.sequences import look_back
 
-# The head of an event's first line: time, level (group 1) and the dash before the message.
-EVENT_HEAD = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - ([A-Z]+) - "
+# The head of an event's first line: time, level and the dash before the message.
+EVENT_HEAD = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [A-Z]+ - "
 # The head of the message with which a collector begins a row of the work list.
-TURN_HEAD = r"^[0-9]+\. --> "
+TURN_HEAD = r"[0-9]+\. --> "
 # How the messages begin that are counted within a turn, and the one that tells of its export.
 COUNTED_MESSAGES = {
     "searches": "Searching for: ",
@@ -24,52 +24,64 @@ LINE = ["run_id", "line_no"]
 SLOT = ("collector", "slot", "run_id")
 
 _TIME_LENGTH = len("2026-03-02 01:09:22,907")
-_LINES_PER_BLOCK = 4096
+_CHUNKS_PER_BLOCK = 1024
+# In the bitmap of a chunk of 64 lines: a line's own bit, and those of all lines up to it.
+_OWN_BIT = "shiftleft(1L, line_no & 63)"
+_BITS_SO_FAR = "shiftrightunsigned(-1L, 63 - (line_no & 63))"
 
 
-def parse_lines(log_lines: DataFrame) -> DataFrame:
-    """Split each line into ``logged_at``, ``level`` and ``text``; a continuation line has only text."""
-    starts = F.col("level") != ""
+def _starts_event() -> Column:
+    return F.col("line").rlike(EVENT_HEAD)
+
+
+def _event_starts(log_lines: DataFrame) -> DataFrame:
+    """The first lines of events, split into ``logged_at``, ``level`` and ``text``."""
     moment = parse_utc(F.substring_index("line", ",", 1), F.substring("line", _TIME_LENGTH - 2, 3).try_cast("int"))
-    message = F.substr("line", F.length("level") + (_TIME_LENGTH + 2 * len(" - ") + 1))
-    return log_lines.withColumn("level", F.regexp_extract("line", EVENT_HEAD, 1)).select(
+    head = "substring_index(line, ' - ', 2)"
+    return log_lines.where(_starts_event()).select(
         *LINE,
         "collector",
-        F.when(starts, moment).alias("logged_at"),
-        F.when(starts, F.col("level")).alias("level"),
-        F.when(starts, message).otherwise(F.coalesce("line", F.lit(""))).alias("text"),
+        moment.alias("logged_at"),
+        F.expr(f"substring_index({head}, ' - ', -1) AS level"),
+        F.expr(f"substr(line, octet_length({head} || ' - ') + 1) AS text"),
     )
 
 
-def _event_starts(log_lines: DataFrame) -> DataFrame:
-    return parse_lines(log_lines.where(F.col("line").rlike(EVENT_HEAD)))
+def _last_line(bitmap: str) -> Column:
+    """The number of the last line that is set in a chunk's bitmap; null if none is."""
+    return F.expr(f"if(({bitmap}) = 0, NULL, shiftleft(chunk, 6) + (length(bin({bitmap})) - 1))")
 
 
-def _under_heads(lines: DataFrame, is_head: Column) -> DataFrame:
-    """Add ``own_no`` to lines that are heads, and to all ``head_no``: their run's last head so far, or null."""
-    marked = lines.distinct().withColumn("own_no", F.when(is_head, F.col("line_no")))
-    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    carried = look_back(marked, ["run_id"], ["line_no"], block, latest={"head_no": F.col("own_no")})
-    return carried.withColumn("head_no", F.coalesce("own_no", "head_no"))
+def _under_heads(lines: DataFrame, log_lines: DataFrame, is_head: Column) -> DataFrame:
+    """Add ``head_no``: the last of the run's ``log_lines`` up to this one that ``is_head``, or null.
+
+    The heads among 64 lines are kept as one bitmap. That shrinks a log before its shuffle, ignores
+    repeated lines for free, and leaves only the chunks to be put in order.
+    """
+    chunk = F.shiftright("line_no", 6)
+    heads = F.bit_or(F.when(is_head, F.expr(_OWN_BIT)).otherwise(0)).alias("heads")
+    chunks = log_lines.groupBy("run_id", chunk.alias("chunk")).agg(heads)
+    block = F.floor(F.col("chunk") / _CHUNKS_PER_BLOCK)
+    carried = look_back(chunks, ["run_id"], ["chunk"], block, latest={"head_before": _last_line("heads")})
+    head_no = F.coalesce(_last_line(f"heads & {_BITS_SO_FAR}"), "head_before")
+    placed = lookup(lines.withColumn("chunk", chunk), carried, ["run_id", "chunk"], "inner")
+    return placed.select(*lines.columns, "chunk", head_no.alias("head_no"))
 
 
 def continuation_lines(log_lines: DataFrame) -> DataFrame:
     """The distinct lines that start no event, with the ``head_no`` of the event that they continue, or null."""
-    starts = F.isnotnull("level")
-    # Of the lines that start events, only the numbers are shuffled here.
-    content = [F.when(~starts, F.col(column)).alias(column) for column in ("collector", "text")]
-    lines = _under_heads(parse_lines(log_lines).select(*LINE, *content), F.isnull("text"))
-    return lines.where("own_no IS NULL").drop("own_no")
+    lines = log_lines.fillna({"line": ""})
+    return _under_heads(lines.where(~_starts_event()).distinct(), lines, _starts_event()).drop("chunk")
 
 
 def stray_lines(continuations: DataFrame) -> DataFrame:
     """The ``continuation_lines`` that come before their run's first event."""
-    return continuations.where("head_no IS NULL").selectExpr(*LINE, "collector", "text AS line")
+    return continuations.where("head_no IS NULL").drop("head_no")
 
 
 def events(log_lines: DataFrame, continuations: DataFrame) -> DataFrame:
     """One row per event, with its ``continuation_lines`` appended to its message."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     rests = continuations.where("head_no IS NOT NULL").groupBy("run_id", "head_no").agg(in_order.alias("rest"))
     heads = _event_starts(log_lines).dropDuplicates(LINE)
     return heads.join(rests.withColumnRenamed("head_no", "line_no"), LINE, "left").select(
@@ -82,37 +94,36 @@ def events(log_lines: DataFrame, continuations: DataFrame) -> DataFrame:
     )
 
 
-def _of_head(column: str) -> Column:
-    return F.max_by(column, "own_no")
-
-
 def turns(log_lines: DataFrame) -> DataFrame:
     """One row per work-list row that a run began: how long it took and what happened meanwhile.
 
     Everything is told by the first line of an event, so messages are neither joined nor shuffled.
     """
+    begins_turn = F.col("line").rlike(EVENT_HEAD + TURN_HEAD)
+    heads = _event_starts(log_lines.where(begins_turn)).select(
+        *LINE,
+        "collector",
+        F.regexp_extract("text", TURN_HEAD + r"([^\n]*)", 1).alias("place_text"),
+        F.col("logged_at").alias("started_at"),
+    )
     text = F.col("text")
-    place = F.when(text.rlike(TURN_HEAD), F.regexp_extract(text, TURN_HEAD + r"([^\n]*)", 1))
     flags = {name: text.startswith(beginning) for name, beginning in COUNTED_MESSAGES.items()}
-    flags["errors"] = F.col("level") == "ERROR"
-    starts = _event_starts(log_lines).withColumns(
-        {**flags, "saved": text.startswith(SAVED_MESSAGE), "place_text": place}
-    )
-    started_at = _of_head("logged_at")
-    return (
-        _under_heads(starts.drop("text"), F.isnotnull("place_text"))
-        .where("head_no IS NOT NULL")
-        .groupBy("run_id", "head_no")
+    flags |= {"errors": F.col("level") == "ERROR", "saves": text.startswith(SAVED_MESSAGE)}
+    flagged = _event_starts(log_lines).withColumns(flags).select(*LINE, "logged_at", *flags)
+    # Lines are counted as bits of their chunk, so a repeated line counts once.
+    totals = (
+        _under_heads(flagged, log_lines, begins_turn)
+        .groupBy("run_id", "head_no", "chunk")
         .agg(
-            _of_head("collector").alias("collector"),
-            _of_head("place_text").alias("place_text"),
-            started_at.alias("started_at"),
-            (F.unix_millis(F.max("logged_at")) - F.unix_millis(started_at)).alias("duration_ms"),
-            *(F.count_if(name).alias(name) for name in flags),
-            F.bool_or("saved").alias("saved"),
+            F.max("logged_at").alias("last_at"),
+            *(F.expr(f"bit_or(if({name}, {_OWN_BIT}, 0)) AS {name}") for name in flags),
         )
-        .withColumnRenamed("head_no", "line_no")
+        .groupBy("run_id", F.col("head_no").alias("line_no"))
+        .agg(F.max("last_at").alias("last_at"), *(F.sum(F.bit_count(name)).alias(name) for name in flags))
     )
+    duration = "unix_millis(last_at) - unix_millis(started_at) AS duration_ms"
+    joined = heads.dropDuplicates(LINE).join(totals, LINE)
+    return joined.selectExpr(*heads.columns, duration, *COUNTED_MESSAGES, "errors", "saves > 0 AS saved")
 
 
 def frequent_errors(log_lines: DataFrame, share: float = 0.01) -> DataFrame:

@@ -23,6 +23,7 @@ CROWD = 24
 _ENDS = {"low": "min", "high": "max"}
 _BOX = [f"{axis}_{end}" for axis in AXES for end in _ENDS]
 # The squared distances from a probe to the nearest and to the farthest point of a box.
+# Without a box they are 0 and null.
 _NEAR = " + ".join(f"pow(greatest({axis}_low - {axis}, {axis} - {axis}_high, 0D), 2)" for axis in AXES)
 _FAR = " + ".join(f"pow(greatest({axis} - {axis}_low, {axis}_high - {axis}), 2)" for axis in AXES)
 # A little room, so that no point at the same distance as the last one needed is lost to rounding.

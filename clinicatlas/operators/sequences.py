@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A key with more rows than this is not left to one window partition.
+HOT_KEY_ROWS = 4096
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, number: str
@@ -23,11 +26,17 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return first_rows(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 
+def block_if_hot(rows: DataFrame, keys: Sequence[str], block: Column) -> Column | None:
+    """``block`` if some key has more than ``HOT_KEY_ROWS`` rows, and otherwise None; see ``look_back``."""
+    sizes = rows.groupBy(F.xxhash64(*keys)).count()
+    return None if sizes.where(f"count > {HOT_KEY_ROWS}").isEmpty() else block
+
+
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     *,
     counts: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
@@ -40,41 +49,34 @@ def look_back(
     A window over ``keys`` would sort a hot key in one task. Here ``block`` cuts each key into
     stretches, which are taken in ascending order, and the rows of each stretch by ``order``. A
     window runs inside every stretch; a second one, over one summary row per stretch, supplies what
-    came before it.
+    came before it. Without a ``block`` there is just the plain window, for keys known to be small.
     """
     counts, latest = counts or {}, latest or {}
-    blocked = rows.withColumn("_stretch", F.struct(*keys, block.alias("_block")))
+    inside = _preceding(keys if block is None else ["_stretch"], order)
+    added = {name: F.count_if(condition).over(inside) for name, condition in counts.items()}
+    added |= {name: F.last(value, ignorenulls=True).over(inside) for name, value in latest.items()}
+    if block is None:
+        return rows.withColumns(added)
 
+    blocked = rows.withColumn("_stretch", F.struct(*keys, block.alias("_block")))
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = blocked.groupBy("_stretch").agg(
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
         *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in latest.items()),
     )
     earlier = _preceding([f"_stretch.{key}" for key in keys], ["_stretch._block"])
-    carried = summaries.select(
-        "_stretch",
-        F.struct(
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in counts),
-            *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
-        ).alias("_carried"),
-    )
-
-    inside = _preceding(["_stretch"], order)
-    return blocked.join(carried, "_stretch").select(
-        *rows.columns,
-        *(
-            (F.count_if(condition).over(inside) + F.col(f"_carried.{name}")).alias(name)
-            for name, condition in counts.items()
-        ),
-        *(
-            F.coalesce(F.last(value, ignorenulls=True).over(inside), f"_carried.{name}").alias(name)
-            for name, value in latest.items()
-        ),
+    before = F.struct(
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in counts),
+        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
     )
+    added |= {name: added[name] + F.col(f"_before.{name}") for name in counts}
+    added |= {name: F.coalesce(added[name], f"_before.{name}") for name in latest}
+    carried = blocked.join(summaries.select("_stretch", before.alias("_before")), "_stretch")
+    return carried.withColumns(added).select(*rows.columns, *added)
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, number: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, number: str
 ) -> DataFrame:
     """Number all rows of each key from 1 in the column ``number``; see ``look_back`` for ``block``."""
     counted = look_back(rows, keys, order, block, counts={number: F.lit(True)})

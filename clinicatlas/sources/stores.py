@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clinicatlas.concurrency import together
 from clinicatlas.operators import archive, facilities, flat
 from clinicatlas.operators import work_list as work
 from clinicatlas.operators.joins import KeySet, lookup
 from clinicatlas.schemas import FACILITY, FIELDS, PLACE, TABLES
-from clinicatlas.sources.scratch import cached, stage
+from clinicatlas.sources.scratch import cached
 from clinicatlas.sources.stored import DailyTable, KeyedTable, SnapshotTable, VersionedTable
 
 
@@ -158,7 +157,6 @@ class FacilityDirectory:
     _CURRENT = ("record_id", "country", "state", *FIELDS)
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._ledger = VersionedTable(spark, f"{path}/sightings")
         self._facilities = KeyedTable(spark, f"{path}/facilities", FACILITY)
 
@@ -167,16 +165,15 @@ class FacilityDirectory:
 
     def load(self, records: DataFrame) -> None:
         """Write anew the facilities that ``records`` mention. Repeat a load that was interrupted."""
-        new = sightings = records.select(*self._SIGHTING).distinct()
+        new = records.select(*self._SIGHTING).distinct()
+        known = new.limit(0)
         contenders = records.select(*self._CURRENT, "saved_at")
         if self._ledger.exists():
             touched = KeySet(records.select(*FACILITY))
             known = touched.pick(self._ledger.read())
-            new = stage(new.join(known, "record_id", "left_anti"))
-            sightings = new.unionByName(known)
             if self._facilities.exists():
                 stored = self._facilities.read(touched).selectExpr(*self._CURRENT, "last_seen AS saved_at")
                 contenders = contenders.unionByName(stored)
+        added = self._ledger.read_versions([self._ledger.write(new.join(known, "record_id", "left_anti"))])
         current = facilities.current_records(contenders).drop("saved_at")
-        rows = lookup(current, facilities.tally_sightings(sightings), FACILITY)
-        together(self._spark, lambda: self._ledger.write(new), lambda: self._facilities.upsert(rows))
+        self._facilities.upsert(lookup(current, facilities.tally_sightings(known.unionByName(added)), FACILITY))

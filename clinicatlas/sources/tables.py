@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicatlas.schemas import TABLES
 from clinicatlas.sources import files
 
+# A stream works off a backlog in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 2000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -19,12 +22,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the files of an input table as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -14,12 +14,12 @@ from clinicatlas.schemas import FIELDS, PLACE, UNIT
 from clinicatlas.sources.scratch import cached, output_folder
 from clinicatlas.sources.stored import KeyedTable
 from clinicatlas.sources.stores import LocationArchive
-from clinicatlas.sources.tables import stream_table
+from clinicatlas.sources.tables import FILES_PER_BATCH, stream_table
 from clinicatlas.streaming.runner import BatchLog, catch_up
 
 
 def stream_listing_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append the hospitals of new results pages to ``listing_ingest/records``, and failures to ``rejects``."""
     folder = f"{output_folder(spark, output_dir)}/listing_ingest"
@@ -44,7 +44,7 @@ def stream_listing_ingest(
 
 
 def stream_daily_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Merge the location arrays of new search pages into ``daily_archive/archive``."""
     folder = f"{output_folder(spark, output_dir)}/daily_archive"
@@ -66,7 +66,7 @@ def _flat_rows(pages: DataFrame) -> DataFrame:
 
 
 def stream_enriched_facilities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the flat rows in ``enriched/facilities`` current while results pages and hospital pages arrive.
 

@@ -7,12 +7,12 @@ from clinicatlas.operators.joins import KeySet
 from clinicatlas.schemas import FACILITY, UNIT
 from clinicatlas.sources.scratch import output_folder
 from clinicatlas.sources.stored import KeyedTable
-from clinicatlas.sources.tables import stream_table
+from clinicatlas.sources.tables import FILES_PER_BATCH, stream_table
 from clinicatlas.streaming.runner import BatchLog, catch_up, keep_current
 
 
 def stream_work_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each run's status at each place current in ``work_status/statuses`` while attempts arrive."""
     folder = f"{output_folder(spark, output_dir)}/work_status"
@@ -32,7 +32,7 @@ def stream_work_status(
 
 
 def stream_outcome_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep search outcomes per country and sliding hour in ``outcome_windows/windows``, to notice outages."""
     folder = f"{output_folder(spark, output_dir)}/outcome_windows"
@@ -41,7 +41,7 @@ def stream_outcome_windows(
 
 
 def stream_facility_master(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep one current row per facility in ``facility_master/facilities`` while records arrive."""
     folder = f"{output_folder(spark, output_dir)}/facility_master"
@@ -50,7 +50,7 @@ def stream_facility_master(
 
 
 def stream_collector_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each collector's stretches of activity in ``collector_sessions/sessions`` while log lines arrive.
 
