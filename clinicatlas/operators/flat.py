@@ -14,6 +14,8 @@ TEXT_FIELDS = ("website", "email", "mission")
 LIST_FIELDS = ("veterinarians", "species_treated")
 PAIR_FIELDS = ("social_media", "hospital_hours")
 LIST_SEPARATOR = "; "
+# The columns of an export in their order, and the header of each, such as "Social Media".
+HEADERS = {name: name.replace("_", " ").title() for name in ("state", "city", *FIELDS)}
 
 _TYPES = {
     **dict.fromkeys(TEXT_FIELDS, "string"),

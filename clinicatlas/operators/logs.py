@@ -21,7 +21,7 @@ SAVED_MESSAGE = "Data successfully saved"
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 LINE = ["run_id", "line_no"]
-SLOT = ("collector", "slot", "run_id")
+SLOT = ("collector", "slot", "run_id", "chunk")
 
 _TIME_LENGTH = len("2026-03-02 01:09:22,907")
 _CHUNKS_PER_BLOCK = 1024
@@ -47,6 +47,15 @@ def _event_starts(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def _chunk() -> Column:
+    return F.shiftright("line_no", 6).alias("chunk")
+
+
+def _bitmap(condition: Column) -> Column:
+    """An aggregate over a chunk: the bits of the lines that meet ``condition``."""
+    return F.bit_or(F.when(condition, F.expr(_OWN_BIT)).otherwise(0))
+
+
 def _last_line(bitmap: str) -> Column:
     """The number of the last line that is set in a chunk's bitmap; null if none is."""
     return F.expr(f"if(({bitmap}) = 0, NULL, shiftleft(chunk, 6) + (length(bin({bitmap})) - 1))")
@@ -58,13 +67,11 @@ def _under_heads(lines: DataFrame, log_lines: DataFrame, is_head: Column) -> Dat
     The heads among 64 lines are kept as one bitmap. That shrinks a log before its shuffle, ignores
     repeated lines for free, and leaves only the chunks to be put in order.
     """
-    chunk = F.shiftright("line_no", 6)
-    heads = F.bit_or(F.when(is_head, F.expr(_OWN_BIT)).otherwise(0)).alias("heads")
-    chunks = log_lines.groupBy("run_id", chunk.alias("chunk")).agg(heads)
+    chunks = log_lines.groupBy("run_id", _chunk()).agg(_bitmap(is_head).alias("heads"))
     block = F.floor(F.col("chunk") / _CHUNKS_PER_BLOCK)
     carried = look_back(chunks, ["run_id"], ["chunk"], block, latest={"head_before": _last_line("heads")})
     head_no = F.coalesce(_last_line(f"heads & {_BITS_SO_FAR}"), "head_before")
-    placed = lookup(lines.withColumn("chunk", chunk), carried, ["run_id", "chunk"], "inner")
+    placed = lookup(lines.withColumn("chunk", _chunk()), carried, ["run_id", "chunk"], "inner")
     return placed.select(*lines.columns, "chunk", head_no.alias("head_no"))
 
 
@@ -116,7 +123,7 @@ def turns(log_lines: DataFrame) -> DataFrame:
         .groupBy("run_id", "head_no", "chunk")
         .agg(
             F.max("logged_at").alias("last_at"),
-            *(F.expr(f"bit_or(if({name}, {_OWN_BIT}, 0)) AS {name}") for name in flags),
+            *(_bitmap(F.col(name)).alias(name) for name in flags),
         )
         .groupBy("run_id", F.col("head_no").alias("line_no"))
         .agg(F.max("last_at").alias("last_at"), *(F.sum(F.bit_count(name)).alias(name) for name in flags))
@@ -145,13 +152,21 @@ def frequent_errors(log_lines: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def activity_slots(log_lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sum up the timed lines per collector, run and slot of ``gap_seconds``. Works on streams too."""
-    lines = _event_starts(log_lines).drop("text").where("logged_at IS NOT NULL").dropDuplicates(LINE)
-    return lines.groupBy("collector", time_slot("logged_at", gap_seconds).alias("slot"), "run_id").agg(
-        F.min("logged_at").alias("first_at"),
-        F.max("logged_at").alias("last_at"),
-        F.count("*").alias("lines"),
-        F.count_if(F.col("level") == "ERROR").alias("errors"),
+    """Sum up the timed lines per collector, slot of ``gap_seconds``, run and chunk. Works on streams too.
+
+    Lines are counted as bits of their chunk, so a stream need not remember each one to ignore repeats.
+    """
+    slot = time_slot("logged_at", gap_seconds).alias("slot")
+    return (
+        _event_starts(log_lines)
+        .groupBy("collector", slot, "run_id", _chunk())
+        .agg(
+            F.min("logged_at").alias("first_at"),
+            F.max("logged_at").alias("last_at"),
+            F.bit_count(_bitmap(F.lit(True))).alias("lines"),
+            F.bit_count(_bitmap(F.col("level") == "ERROR")).alias("errors"),
+        )
+        .where("first_at IS NOT NULL")
     )
 
 

@@ -109,12 +109,11 @@ class FlatExport:
     One file per city would be far too small for a cluster, so cities are dealt into ``shards``.
     """
 
-    _HEADERS = {name: name.replace("_", " ").title() for name in ("state", "city", *FIELDS)}
     _LOCATORS = "record_id bigint, run_id bigint, export_name string, country string, searched_city string, pos int"
     _CITY = ("run_id", "country", "state", "searched_city")
 
     def __init__(self, spark: SparkSession, path: str, shards: int = 16):
-        cells = ", ".join(f"`{header}` string" for header in self._HEADERS.values())
+        cells = ", ".join(f"`{header}` string" for header in flat.HEADERS.values())
         self._shards = shards
         self._rows = KeyedTable(
             spark,
@@ -133,10 +132,10 @@ class FlatExport:
         """Flatten and export whole runs of distinct ``records``."""
         located = records.withColumns({"export_name": flat.export_name("saved_at"), "searched_city": F.col("city")})
         rows = flat.flatten(located).withColumn("shard", self._shard(*self._CITY))
-        self._rows.upsert(rows.withColumnsRenamed(self._HEADERS).select(*self._rows.schema.names))
+        self._rows.upsert(rows.withColumnsRenamed(flat.HEADERS).select(*self._rows.schema.names))
 
     def read(self) -> DataFrame:
-        return self._rows.read().withColumnsRenamed({header: name for name, header in self._HEADERS.items()})
+        return self._rows.read().withColumnsRenamed({header: name for name, header in flat.HEADERS.items()})
 
     def read_city(self, run_id: int, country: str, state: str, city: str) -> DataFrame:
         """One run's table for a place as it was searched, in list order. Only its shard is read."""
@@ -144,7 +143,7 @@ class FlatExport:
         rows = self.read().where(F.col("shard") == self._shard(*wanted))
         for column, value in zip(self._CITY, wanted):
             rows = rows.where(F.col(column) == value)
-        return rows.orderBy("pos", "record_id").select(*self._HEADERS)
+        return rows.orderBy("pos", "record_id").select(*flat.HEADERS)
 
 
 class FacilityDirectory:

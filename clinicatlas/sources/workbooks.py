@@ -6,6 +6,7 @@ it. Characters that a file name cannot hold, or that would hide it from Spark (a
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """
     if not files.exists(spark, root):
         raise WorkListError(f"There is no folder {root} to read workbooks from.")
-    _check_headers(_sheet_lines(spark, root, dict.fromkeys(SHEET_COLUMNS, "string"), header=False), root)
+    refuse_unless_headed(_headed_sheets(spark, root), root, SHEET_COLUMNS)
     rows = _sheet_lines(spark, root, SHEET_COLUMNS, header=True, mode="FAILFAST")
     return without_nulls(rows.toDF(*(name.lower() for name in rows.columns)).select(*COLUMNS))
 
@@ -51,12 +52,17 @@ def _sheet_lines(spark: SparkSession, root: str, columns: dict[str, str], **opti
     return lines.where(relative.rlike(_SHEET_PATH)).withColumns({"source_file": source_file, "country": country})
 
 
-def _check_headers(lines: DataFrame, root: str) -> None:
+def _headed_sheets(spark: SparkSession, root: str) -> DataFrame:
+    lines = _sheet_lines(spark, root, dict.fromkeys(SHEET_COLUMNS, "string"), header=False)
     is_header = " AND ".join(f"{name} <=> '{name}'" for name in SHEET_COLUMNS)
-    sheets = lines.groupBy("source_file", "country").agg(F.expr(f"bool_or({is_header}) AS headed"))
+    return lines.groupBy("source_file", "country").agg(F.expr(f"bool_or({is_header}) AS headed"))
+
+
+def refuse_unless_headed(sheets: DataFrame, root: str, headers: Iterable[str]) -> None:
+    """Raise ``WorkListError`` unless there are ``sheets`` and each of them is ``headed``."""
     worst = sheets.orderBy("headed", "source_file", "country").take(_SHEETS_NAMED_IN_ERROR)
     if not worst:
         raise WorkListError(f"No workbook whose name ends in {WORKBOOK_ENDING!r} was found below {root}.")
     refused = [f"{sheet.source_file}/{sheet.country}" for sheet in worst if not sheet.headed]
     if refused:
-        raise WorkListError(f"A sheet must be headed {', '.join(SHEET_COLUMNS)}; refused: {', '.join(refused)}.")
+        raise WorkListError(f"A sheet must be headed {', '.join(headers)}; refused: {', '.join(refused)}.")
