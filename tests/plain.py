@@ -1,4 +1,4 @@
-"""Slow, single-machine versions of the page, archive and export jobs, which SQL cannot state.
+"""Slow, single-machine versions of the jobs whose result SQL cannot state.
 
 They share no code with the library: pages become trees with the standard HTML parser, JSON goes
 through the standard decoder, and cells through ``repr`` and ``ast``.
@@ -12,6 +12,8 @@ from datetime import UTC, datetime
 from functools import cached_property
 from html.parser import HTMLParser
 
+import numpy as np
+
 from tests.helpers import JOBS, assert_same_rows, load, rows_of
 
 LISTED = ["name", "address", "phone", "latitude", "longitude", "distance", "practice"]
@@ -255,6 +257,21 @@ def cell_pairs(cell):
     return pairs if all(isinstance(side, str) for pair in pairs for side in pair) else None
 
 
+def miles_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    (lat_a, lng_a), (lat_b, lng_b) = np.radians(a).T[:, :, None], np.radians(b).T[:, None, :]
+    haversine = np.sin((lat_b - lat_a) / 2) ** 2 + np.cos(lat_a) * np.cos(lat_b) * np.sin((lng_b - lng_a) / 2) ** 2
+    return 2 * 3958.8 * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+
+
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, left in enumerate(a, 1):
+        above, row = row, [i]
+        for j, right in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (left != right)))
+    return row[-1]
+
+
 class PlainJobs:
     """Each method returns the rows of the job of the same name."""
 
@@ -530,6 +547,23 @@ class PlainJobs:
         for row in self.distinct("export_rows", "file_path", "row_no"):
             yield "export", None, *pick(row, "file_path", "row_no", *PLACE, *LISTED, *DETAIL)
 
+    def duplicate_facility_pairs(self):
+        facilities = []
+        for records in grouped(load(self.data_dir, "facility_records"), "name", "address").values():
+            row = max(records, key=lambda record: pick(record, "saved_at", "record_id"))
+            texts = [(text or "").strip() for text in pick(row, "latitude", "longitude")]
+            if all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) for text in texts):
+                lat, lng = map(float, texts)
+                compared = "".join(filter(str.isalnum, row["name"].lower()))
+                if abs(lat) <= 90 and abs(lng) <= 180 and (lat or lng) and compared:
+                    facilities.append((row["record_id"], row["name"], compared, (lat, lng)))
+        ids, names, compared, points = zip(*sorted(facilities))
+        miles = miles_apart(points, points)
+        for a, b in np.argwhere(np.triu(miles <= 0.25, 1)):
+            edits = edit_distance(compared[a], compared[b])
+            if 5 * edits <= max(len(compared[a]), len(compared[b])):
+                yield ids[a], ids[b], names[a], names[b], edits, float(miles[a, b])
+
     def export_read_back(self):
         for row in self.distinct("export_rows", "file_path", "row_no"):
             try:

@@ -8,12 +8,7 @@ import pytest
 
 from clinicatlas.operators import duplicates, proximity
 from tests.helpers import assert_same_rows, table, tuples
-
-
-def miles_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    (lat_a, lng_a), (lat_b, lng_b) = np.radians(a).T[:, :, None], np.radians(b).T[:, None, :]
-    haversine = np.sin((lat_b - lat_a) / 2) ** 2 + np.cos(lat_a) * np.cos(lat_b) * np.sin((lng_b - lng_a) / 2) ** 2
-    return 2 * 3958.8 * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+from tests.plain import edit_distance, miles_apart
 
 
 def scatter(count: int, seed: int) -> np.ndarray:
@@ -91,15 +86,6 @@ def test_density_clusters(spark):
     assert_same_rows(tuples(proximity.density_clusters(records_at(spark, points))), expected)
 
 
-def edit_distance(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
-    for i, left in enumerate(a, 1):
-        above, row = row, [i]
-        for j, right in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (left != right)))
-    return row[-1]
-
-
 @pytest.mark.parametrize("crowd", [1, 1000])
 def test_similar_names_in_one_building(spark, crowd):
     random = Random(4)
