@@ -47,6 +47,11 @@ def _last_try(used: DataFrame, tries: DataFrame, keys: Sequence[str], columns: S
     return _with_total(last, tries, keys, "tries_seen").select(*keys, "tries_seen", "tries_used", *columns)
 
 
+def distinct_attempts(attempts: DataFrame) -> DataFrame:
+    """Each reported attempt once, with the columns that decide a status."""
+    return attempts.select("attempt_id", *UNIT, "attempt", "outcome", "list_ok", "attempted_at").distinct()
+
+
 def pages_as_attempts(listings: DataFrame) -> DataFrame:
     """Read search pages as the attempts that their collector would have reported."""
     return listings.selectExpr(
@@ -88,7 +93,7 @@ def decide_statuses(attempts: DataFrame, max_tries: int = MAX_TRIES, unanswered:
 
 def resolve_attempts(attempts: DataFrame, max_tries: int = MAX_TRIES, unanswered: str | None = NOT_FOUND) -> DataFrame:
     """``decide_statuses`` for reported attempts, which may repeat, with the number of ``attempts_seen``."""
-    distinct = attempts.dropDuplicates(["attempt_id"])
+    distinct = distinct_attempts(attempts)
     decided = decide_statuses(distinct, max_tries, unanswered).drop("finished")
     return _with_total(decided, distinct, UNIT, "attempts_seen")
 

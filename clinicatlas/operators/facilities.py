@@ -114,15 +114,10 @@ def contact_history(records: DataFrame) -> DataFrame:
 def changes_between_saves(records: DataFrame) -> DataFrame:
     """The facilities that appeared in or vanished from a place's results from one run to the next."""
     saves = records.groupBy(*UNIT).agg(F.max("saved_at").alias("saved_at"))
-    steps = look_back(
-        saves,
-        PLACE,
-        ["saved_at", "run_id"],
-        time_slot("saved_at", _BLOCK_SECONDS),
-        latest={"previous_run_id": F.col("run_id")},
-    ).where("previous_run_id IS NOT NULL")
+    block = block_if_hot(saves, PLACE, time_slot("saved_at", _BLOCK_SECONDS))
+    steps = look_back(saves, PLACE, ["saved_at", "run_id"], block, latest={"previous_run_id": F.col("run_id")})
     # Each step looks at two saves; what only one of them has gets that save's label.
-    sides = steps.selectExpr(
+    sides = steps.where("previous_run_id IS NOT NULL").selectExpr(
         *PLACE,
         "(run_id, previous_run_id) AS step",
         "stack(2, run_id, 'appeared', previous_run_id, 'vanished') AS (run_id, change)",

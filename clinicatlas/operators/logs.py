@@ -121,10 +121,7 @@ def turns(log_lines: DataFrame) -> DataFrame:
     totals = (
         _under_heads(flagged, log_lines, begins_turn)
         .groupBy("run_id", "head_no", "chunk")
-        .agg(
-            F.max("logged_at").alias("last_at"),
-            *(_bitmap(F.col(name)).alias(name) for name in flags),
-        )
+        .agg(F.max("logged_at").alias("last_at"), *(_bitmap(F.col(name)).alias(name) for name in flags))
         .groupBy("run_id", F.col("head_no").alias("line_no"))
         .agg(F.max("last_at").alias("last_at"), *(F.sum(F.bit_count(name)).alias(name) for name in flags))
     )

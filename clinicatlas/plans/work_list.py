@@ -23,7 +23,7 @@ def _store(spark: SparkSession, output_dir: str | None) -> WorkListStore:
 
 
 def _reported_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attempts.decide_statuses(read_table(spark, data_dir, "search_attempts").dropDuplicates(["attempt_id"]))
+    return attempts.decide_statuses(attempts.distinct_attempts(read_table(spark, data_dir, "search_attempts")))
 
 
 def pending_work(spark: SparkSession, data_dir: str) -> DataFrame:

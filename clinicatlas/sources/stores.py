@@ -106,7 +106,8 @@ class FlatExport:
     """Flat CSV files of facilities. Exporting a run again replaces that run and no other.
 
     The files hold State, City and the 14 fields, and then the columns that say where a row belongs.
-    One file per city would be far too small for a cluster, so cities are dealt into ``shards``.
+    One file per city would be far too small for a cluster, so cities are dealt into ``shards``;
+    readers must name the same number as the writer.
     """
 
     _LOCATORS = "record_id bigint, run_id bigint, export_name string, country string, searched_city string, pos int"

@@ -48,14 +48,33 @@ def test_distance_quantiles_are_within_one_percent_of_rank(spark):
 def test_frequent_errors_stand_out_from_more_messages_than_the_sketch_holds(spark):
     random = Random(7)
     messages = ["".join(random.choices("abcdefgh", k=9)) for _ in range(47_000)]
-    messages += [f"timeout after {n} ms" for n in range(2260)] + ["at one percent"] * 500 + ["under half"] * 240
+    messages += [f"timeout after {n} ms" for n in range(1760)] + ["à un pour cent", ""] * 500 + ["under half"] * 240
     lines = [{"line_no": n, "line": f"2026-03-02 01:09:22,907 - ERROR - {text}"} for n, text in enumerate(messages)]
     lines += [lines[-1]] * 5000 + [
         {"line_no": -n, "line": "2026-03-02 01:09:22,907 - INFO - x - ERROR - y"} for n in range(1, 900)
     ]
     found = dict(tuples(logs.frequent_errors(table(spark, "log_lines", lines))))
     exact = Counter(re.sub("[0-9]+", "#", text) for text in messages)
-    assert found == pytest.approx({text: exact[text] for text in ("timeout after # ms", "at one percent")}, abs=250)
+    assert found == pytest.approx({text: exact[text] for text in ("timeout after # ms", "à un pour cent", "")}, abs=250)
+
+
+def test_estimates_on_whole_tables(spark, data_dir):
+    errors = {(row["run_id"], row["line_no"]): row["line"] or "" for row in load(data_dir, "log_lines")}.values()
+    head = re.compile(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - ERROR - ")
+    exact = Counter(re.sub("[0-9]+", "#", line[found.end() :]) for line in errors if (found := head.match(line)))
+    reported = dict(tuples(plans.approx_frequent_errors(spark, data_dir)))
+    assert reported.keys() >= {pattern for pattern, count in exact.items() if count >= 0.01 * exact.total()}
+    for pattern, occurrences in reported.items():
+        assert abs(occurrences - exact[pattern]) <= 0.005 * exact.total() <= exact[pattern]
+
+    seen = defaultdict(set)
+    for row in load(data_dir, "facility_records"):
+        seen[row["country"], row["saved_at"].date()].add((row["name"], row["address"]))
+    growth, so_far = tuples(plans.approx_distinct_facilities(spark, data_dir)), defaultdict(set)
+    assert [row[:2] for row in growth] == sorted(seen)
+    for country, day, *estimates in growth:
+        so_far[country] |= seen[country, day]
+        assert estimates == pytest.approx([len(seen[country, day]), len(so_far[country])], rel=0.05, abs=2)
 
 
 def greedy_size(covers: dict) -> int:

@@ -14,7 +14,7 @@ def test_blocks_are_used_only_above_the_limit(spark):
     assert needs_blocks(sequences.HOT_KEY_ROWS + 1) and not needs_blocks(sequences.HOT_KEY_ROWS)
 
 
-@pytest.mark.parametrize("name", ["facility_change_history", "radius_search"])
+@pytest.mark.parametrize("name", ["facility_change_history", "listing_changes", "radius_search"])
 def test_result_in_blocks(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 1)
     assert_matches_statement(spark, name, odd_dir)
