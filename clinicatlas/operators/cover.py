@@ -7,6 +7,9 @@ later choices made needless. It is found without taking places one at a time:
   checked, small size is settled in one task.
 - In larger clusters, all places that beat each of their rivals are taken at once, by joins. What
   they cover drops out, and the clusters fall apart.
+
+A long chain of equal gains would be eaten only from its end. If a pass stalls like that, a few ties
+are decided by lot instead of by name, which cuts the chain; the choice is still a greedy one.
 """
 
 import heapq
@@ -26,7 +29,9 @@ from clinicatlas.sources.scratch import stage
 CLUSTER_LINKS = 50_000
 
 _LINK = ["place_id", "place", "facility_id"]
-_PASSES_BETWEEN_SPLITS = 3
+# A pass has stalled if it leaves more than this share of the links.
+_STALLED = 0.95
+_LOTS = 256
 
 
 def covering_places(records: DataFrame, cluster_links: int = CLUSTER_LINKS) -> DataFrame:
@@ -45,19 +50,27 @@ def _links(records: DataFrame) -> DataFrame:
 
 
 def _greedy_choice(links: DataFrame, cluster_links: int) -> DataFrame:
-    chosen = []
+    chosen, passes, winning_lots = [], 1, 0
     is_small = F.col("count") <= cluster_links
     while True:
         clustered = stage(_with_clusters(links))
         small = clustered.where(is_small).select("component", "place_id", "place.*", "facility_id")
         chosen.append(small.groupBy("component").applyInArrow(_settle_cluster, "place_id bigint"))
         links = clustered.where(~is_small).select(*_LINK)
-        for _ in range(_PASSES_BETWEEN_SPLITS):
-            if links.isEmpty():
-                return reduce(DataFrame.union, chosen)
-            chosen.append(stage(_unrivalled(links)))
+        remaining = links.count()
+        if not remaining:
+            return reduce(DataFrame.union, chosen)
+        for _ in range(passes):
+            chosen.append(stage(_unrivalled(links, winning_lots)))
             covered = links.join(chosen[-1], "place_id", "left_semi").select("facility_id")
             links = stage(links.join(covered, "facility_id", "left_anti"))
+            before, remaining = remaining, links.count()
+            if remaining <= cluster_links:
+                break
+            if remaining > _STALLED * before:
+                winning_lots = min(4 * winning_lots + 1, _LOTS)
+        # Finding the clusters costs several passes, so it is done ever less often while they hold together.
+        passes *= 2
 
 
 def _with_clusters(links: DataFrame) -> DataFrame:
@@ -87,11 +100,15 @@ def _settle_cluster(links: pa.Table) -> pa.Table:
     return pa.table({"place_id": pa.array(chosen, pa.int64())})
 
 
-def _unrivalled(links: DataFrame) -> DataFrame:
-    """The places that are the best one for each of their facilities, which greedy choice is sure to take."""
+def _unrivalled(links: DataFrame, winning_lots: int) -> DataFrame:
+    """The places that are the best one for each of their facilities, which greedy choice is sure to take.
+
+    Equal gains are decided by name, unless a place has drawn one of the ``winning_lots``.
+    """
     gains = links.groupBy("place_id").agg(F.count("*").alias("gain"))
+    lot = f"least(pmod(hash(place_id), {_LOTS}), {winning_lots})"
     votes = lookup(links, gains, ["place_id"]).groupBy("facility_id")
-    best = votes.agg(F.expr("min_by((place_id, gain), (-gain, place)) AS best"))
+    best = votes.agg(F.expr(f"min_by((place_id, gain), (-gain, {lot}, place)) AS best"))
     return best.groupBy("best").count().where("count = best.gain").select("best.place_id")
 
 

@@ -63,40 +63,39 @@ def _constant_map(entries: dict[str, str]) -> Column:
     return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
 
 
-def propose_repairs(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
-    """One row per ``setting`` of the layout and ``new_rule`` that some hospital votes for.
-
-    ``pages`` counts the pages that lack the old rule and have the new one, from ``first_day`` on.
-    ``hospitals`` counts their hospitals for which the old rule worked before, ``agreeing`` those
-    whose content is the same under both. Of several ids or classes only the best is ``accepted``.
-    """
-    known = _known_signs(layout)
+def _page_signs(detail_pages: DataFrame, known: dict[str, str]) -> DataFrame:
+    """One row per page, element and ``sign``, with the ``setting`` that knows it and the page's ``failing`` ones."""
     setting_of = _constant_map(known)
-    kind_of = _constant_map({setting: sign.partition(":")[0] for sign, setting in known.items()})
-    old_rule_of = _constant_map({setting: sign.partition(":")[2] for sign, setting in reversed(known.items())})
-
-    working = F.transform(F.flatten("elements.signs"), lambda sign: F.try_element_at(setting_of, sign))
     pages = with_parts(detail_pages, _ELEMENTS).select(
         "page_id",
         F.coalesce("url", strip("hospital_name")).alias("hospital"),
         "captured_at",
         F.expr(_SIGNS).alias("elements"),
     )
-    signs = (
-        stage(once_each(pages).withColumn("failing", F.array_except(F.map_keys(kind_of), working)))
+    working = F.transform(F.flatten("elements.signs"), lambda sign: F.try_element_at(setting_of, sign))
+    return (
+        stage(once_each(pages).withColumn("failing", F.array_except(F.map_values(setting_of), working)))
         .selectExpr("page_id", "hospital", "captured_at", "failing", "inline(elements)")
         .withColumn("sign", F.explode("signs"))
         .withColumn("setting", F.try_element_at(setting_of, F.col("sign")))
     )
-    found = signs.where("setting IS NOT NULL").groupBy("hospital", "setting", "fingerprint")
-    found = found.agg(F.min("captured_at").alias("found_at"))
+
+
+def _votes(signs: DataFrame, known: dict[str, str]) -> DataFrame:
+    """Per failing setting, unknown sign of its kind and hospital: whether the sign wraps the earlier content."""
+    found = (
+        signs.where("setting IS NOT NULL")
+        .groupBy("hospital", "setting", "fingerprint")
+        .agg(F.min("captured_at").alias("found_at"))
+    )
     worked = found.groupBy("hospital", "setting").agg(F.min("found_at").alias("worked_at"))
+    kind_of = _constant_map({setting: sign.partition(":")[0] for sign, setting in known.items()})
     candidates = (
         signs.where("setting IS NULL")
         .withColumn("setting", F.explode("failing"))
         .where(F.substring_index("sign", ":", 1) == kind_of[F.col("setting")])
     )
-    votes = (
+    return (
         lookup(lookup(candidates, found, ["hospital", "setting", "fingerprint"]), worked, ["hospital", "setting"])
         .groupBy("setting", "sign", "hospital")
         .agg(
@@ -105,6 +104,20 @@ def propose_repairs(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOU
             F.expr("bool_or(worked_at < captured_at) AS compared"),
             F.expr("bool_or(found_at < captured_at) AS agrees"),
         )
+    )
+
+
+def propose_repairs(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
+    """One row per ``setting`` of the layout and ``new_rule`` that some hospital votes for.
+
+    ``pages`` counts the pages that lack the old rule and have the new one, from ``first_day`` on.
+    ``hospitals`` counts their hospitals for which the old rule worked before, ``agreeing`` those
+    whose content is the same under both. Of several ids or classes only the best is ``accepted``.
+    """
+    known = _known_signs(layout)
+    old_rule_of = _constant_map({setting: sign.partition(":")[2] for sign, setting in reversed(known.items())})
+    votes = (
+        _votes(_page_signs(detail_pages, known), known)
         .groupBy("setting", "sign")
         .agg(
             utc_day(F.min("first_at")).alias("first_day"),

@@ -43,6 +43,8 @@ class BatchLog(VersionedTable):
         """Store the batch unless an earlier try did, and return its version."""
         first = batch_id * self._TRIES + 1
         latest = self.next_version() - 1
+        if latest >= first + self._TRIES:
+            raise ValueError(f"{self.path} holds later batches than {batch_id}; the stream has lost its checkpoint.")
         if latest >= first and self.is_complete(latest):
             # Spark saves a batch's state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()

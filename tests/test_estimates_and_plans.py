@@ -105,6 +105,13 @@ def test_cover_plan_is_complete_minimal_and_the_same_by_tasks_or_joins(spark):
         assert 1 <= only_here == sum(times_covered[facility] == 1 for facility in covers[city])
 
 
+def test_a_long_chain_of_ties_is_cut_instead_of_walked(spark):
+    rows = [{"city": f"{n:05}", "name": str(facility)} for n in range(8000) for facility in (n, n + 1)]
+    plan = tuples(cover.covering_places(table(spark, "facility_records", rows), cluster_links=5000), "city")
+    assert {int(city) + step for (city,) in plan for step in (0, 1)} == set(range(8001))
+    assert len(plan) <= 1.05 * 4001
+
+
 def vectors(points) -> np.ndarray:
     lat, lng = np.radians(np.array(points, float)).T
     return np.column_stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])

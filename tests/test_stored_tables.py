@@ -65,6 +65,8 @@ def test_batch_log_stores_a_repeated_batch_once(spark, tmp_path):
     for batch_id in (0, 0, 1, 1):
         log.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert tuples(log.read()) == [(0,), (1,)]
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        log.append(spark.range(1), 0)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
