@@ -4,18 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicatlas.functions.contacts import mail_address, phone_digits, web_host
-from clinicatlas.functions.times import MINUTE, time_slot
 from clinicatlas.operators.joins import lookup
-from clinicatlas.operators.sequences import block_if_hot, latest_rows, look_back
+from clinicatlas.operators.sequences import has_hot_key, latest_rows, look_back
 from clinicatlas.schemas import FACILITY, PLACE, UNIT
-from clinicatlas.sources.scratch import stage
 
 # Of a facility's records, the last in this order is the current one.
 RECENCY = ("saved_at", "record_id")
 CONTACT_FIELDS = ("phone", "website", "email", "practice")
 
-_BLOCK_SECONDS = 10 * MINUTE
-
 
 def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"])
@@ -71,18 +67,15 @@ def contact_list(records: DataFrame) -> DataFrame:
 
 def contact_history(records: DataFrame) -> DataFrame:
     """The versions of each facility's contact fields, among the records whose hospital page was read."""
-    block = block_if_hot(records, FACILITY, time_slot("saved_at", _BLOCK_SECONDS))
+    hot = has_hot_key(records, FACILITY)
     sightings = (
         records.where("website IS NOT NULL")
         .select(*FACILITY, *RECENCY, F.struct(*CONTACT_FIELDS).alias("contact"))
         .distinct()
     )
-    compared = look_back(sightings, FACILITY, RECENCY, block, latest={"before": F.col("contact")})
+    compared = look_back(sightings, FACILITY, RECENCY, latest={"before": F.col("contact")}, hot=hot)
     marked = compared.selectExpr(*FACILITY, *RECENCY, "if(contact <=> before, NULL, contact) AS change")
-    if block is not None:
-        # Looking back in blocks reads its input twice.
-        marked = stage(marked)
-    counted = look_back(marked, FACILITY, RECENCY, block, counts={"changes_before": F.isnotnull("change")})
+    counted = look_back(marked, FACILITY, RECENCY, counts={"changes_before": F.isnotnull("change")}, hot=hot)
     # A record belongs to one version. A change also goes to the version before, which it ends.
     roles = counted.selectExpr(
         "*",
@@ -114,8 +107,7 @@ def contact_history(records: DataFrame) -> DataFrame:
 def changes_between_saves(records: DataFrame) -> DataFrame:
     """The facilities that appeared in or vanished from a place's results from one run to the next."""
     saves = records.groupBy(*UNIT).agg(F.max("saved_at").alias("saved_at"))
-    block = block_if_hot(saves, PLACE, time_slot("saved_at", _BLOCK_SECONDS))
-    steps = look_back(saves, PLACE, ["saved_at", "run_id"], block, latest={"previous_run_id": F.col("run_id")})
+    steps = look_back(saves, PLACE, ["saved_at", "run_id"], latest={"previous_run_id": F.col("run_id")})
     # Each step looks at two saves; what only one of them has gets that save's label.
     sides = steps.where("previous_run_id IS NOT NULL").selectExpr(
         *PLACE,

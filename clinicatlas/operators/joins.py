@@ -61,12 +61,16 @@ class KeySet:
         return rows.where(F.col(column).between(*self._range) | F.isnull(column))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows by ``keys`` ahead of a join that multiplies them.
 
     The number of partitions is fixed, because adaptive execution would merge them by their small input.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -24,7 +24,6 @@ LINE = ["run_id", "line_no"]
 SLOT = ("collector", "slot", "run_id", "chunk")
 
 _TIME_LENGTH = len("2026-03-02 01:09:22,907")
-_CHUNKS_PER_BLOCK = 1024
 # In the bitmap of a chunk of 64 lines: a line's own bit, and those of all lines up to it.
 _OWN_BIT = "shiftleft(1L, line_no & 63)"
 _BITS_SO_FAR = "shiftrightunsigned(-1L, 63 - (line_no & 63))"
@@ -68,8 +67,7 @@ def _under_heads(lines: DataFrame, log_lines: DataFrame, is_head: Column) -> Dat
     repeated lines for free, and leaves only the chunks to be put in order.
     """
     chunks = log_lines.groupBy("run_id", _chunk()).agg(_bitmap(is_head).alias("heads"))
-    block = F.floor(F.col("chunk") / _CHUNKS_PER_BLOCK)
-    carried = look_back(chunks, ["run_id"], ["chunk"], block, latest={"head_before": _last_line("heads")})
+    carried = look_back(chunks, ["run_id"], ["chunk"], latest={"head_before": _last_line("heads")})
     head_no = F.coalesce(_last_line(f"heads & {_BITS_SO_FAR}"), "head_before")
     placed = lookup(lines.withColumn("chunk", _chunk()), carried, ["run_id", "chunk"], "inner")
     return placed.select(*lines.columns, "chunk", head_no.alias("head_no"))

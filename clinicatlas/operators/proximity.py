@@ -12,16 +12,13 @@ from clinicatlas.operators.facilities import current_records, distinct_records
 from clinicatlas.operators.grid import Grid, pairs_within
 from clinicatlas.operators.joins import lookup
 from clinicatlas.operators.point_tree import CROWD, PointTree
-from clinicatlas.operators.sequences import block_if_hot, first_rows, number_rows
+from clinicatlas.operators.sequences import first_rows, number_rows
 from clinicatlas.schemas import NOT_GIVEN, PLACE
 from clinicatlas.sources.scratch import stage
 
 # The radius with which collectors search the directory.
 SEARCH_MILES = 20.0
 
-# Where a centre has very many results, they are numbered ring by ring, so that no task sorts them all.
-_RINGS = 16
-
 
 def with_points(records: DataFrame) -> DataFrame:
     """Add a ``verdict`` on the raw coordinates, ``lat`` and ``lng`` if it is ``ok``, and ``distance_miles``."""
@@ -67,9 +64,7 @@ def facilities_within(centres: DataFrame, records: DataFrame, miles: float = SEA
     """All facilities within ``miles`` of each postal area, numbered from the nearest."""
     facilities = stage(mapped_facilities(records, "name"))
     pairs = pairs_within(mapped_centres(centres).select("centre_id", "lat", "lng"), facilities, miles)
-    ring = F.width_bucket("miles", F.lit(0.0), F.lit(float(miles)), _RINGS)
-    block = block_if_hot(pairs, ["centre_id"], ring)
-    return number_rows(pairs, ["centre_id"], ["miles", "record_id"], block, "result_no")
+    return number_rows(pairs, ["centre_id"], ["miles", "record_id"], "result_no")
 
 
 def nearest_to_centres(centres: DataFrame, records: DataFrame, count: int = 3) -> DataFrame:

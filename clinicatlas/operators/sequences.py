@@ -5,8 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A key with more rows than this is not left to one window partition.
-HOT_KEY_ROWS = 4096
+from clinicatlas.operators.joins import shuffle_partitions
+from clinicatlas.sources.scratch import stage
+
+# A key with up to this many rows is never worth splitting.
+SMALL_KEY_ROWS = 4096
+# Several ranges per partition keep the shuffle by stretch even.
+_RANGES_PER_PARTITION = 3
 
 
 def first_rows(
@@ -26,60 +31,61 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return first_rows(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 
-def block_if_hot(rows: DataFrame, keys: Sequence[str], block: Column) -> Column | None:
-    """``block`` if some key has more than ``HOT_KEY_ROWS`` rows, and otherwise None; see ``look_back``."""
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more rows than an even share of a shuffle, and more than a few."""
     sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    return None if sizes.where(f"count > {HOT_KEY_ROWS}").isEmpty() else block
+    largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+    return largest > max(total / shuffle_partitions(rows), SMALL_KEY_ROWS)
 
 
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column | None,
     *,
     counts: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
+    hot: bool | None = None,
 ) -> DataFrame:
-    """Tell each row about the rows before it that have the same ``keys``, nulls equal.
+    """Tell each row about the rows before it in ``order`` that have the same ``keys``, nulls equal.
 
     ``counts`` adds columns that count the earlier rows meeting a condition. ``latest`` adds columns
     with the last value of an expression that was not null.
 
-    A window over ``keys`` would sort a hot key in one task. Here ``block`` cuts each key into
-    stretches, which are taken in ascending order, and the rows of each stretch by ``order``. A
-    window runs inside every stretch; a second one, over one summary row per stretch, supplies what
-    came before it. Without a ``block`` there is just the plain window, for keys known to be small.
+    This is a plain window unless a key is ``hot``, which is measured if the caller does not know. The
+    rows are then cut into ranges of even size, so that a hot key falls into many stretches. A window
+    runs inside each stretch; a second one, over one summary row per stretch, supplies what came before.
     """
     counts, latest = counts or {}, latest or {}
-    inside = _preceding(keys if block is None else ["_stretch"], order)
+    hot = has_hot_key(rows, keys) if hot is None else hot
+    inside = _preceding(["_stretch"] if hot else keys, order)
     added = {name: F.count_if(condition).over(inside) for name, condition in counts.items()}
     added |= {name: F.last(value, ignorenulls=True).over(inside) for name, value in latest.items()}
-    if block is None:
+    if not hot:
         return rows.withColumns(added)
 
-    blocked = rows.withColumn("_stretch", F.struct(*keys, block.alias("_block")))
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = blocked.groupBy("_stretch").agg(
+    ranges = rows.repartitionByRange(_RANGES_PER_PARTITION * shuffle_partitions(rows), *keys, *order)
+    # The ranges come from a sample, so they are staged for both readers to see the same ones.
+    stretched = stage(ranges.withColumn("_range", F.spark_partition_id()))
+    stretched = stretched.withColumn("_stretch", F.struct("_range", *keys))
+    summaries = stretched.groupBy("_stretch").agg(
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-        *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in latest.items()),
+        *(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in latest.items()),
     )
-    earlier = _preceding([f"_stretch.{key}" for key in keys], ["_stretch._block"])
+    earlier = _preceding([f"_stretch.{key}" for key in keys], ["_stretch._range"])
     before = F.struct(
         *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in counts),
         *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
     )
     added |= {name: added[name] + F.col(f"_before.{name}") for name in counts}
     added |= {name: F.coalesce(added[name], f"_before.{name}") for name in latest}
-    carried = blocked.join(summaries.select("_stretch", before.alias("_before")), "_stretch")
+    carried = stretched.join(summaries.select("_stretch", before.alias("_before")), "_stretch")
     return carried.withColumns(added).select(*rows.columns, *added)
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, number: str
-) -> DataFrame:
-    """Number all rows of each key from 1 in the column ``number``; see ``look_back`` for ``block``."""
-    counted = look_back(rows, keys, order, block, counts={number: F.lit(True)})
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
+    """Number all rows of each key from 1 in the column ``number``, however many they are."""
+    counted = look_back(rows, keys, order, counts={number: F.lit(True)})
     return counted.withColumn(number, F.expr(f"int({number} + 1)"))
 
 

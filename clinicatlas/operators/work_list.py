@@ -13,9 +13,6 @@ from clinicatlas.schemas import PLACE
 WORKBOOK_ENDING = "input.xlsx"
 COLUMNS = ("row_id", "source_file", "country", "row_no", "city", "state", "data")
 
-_ROWS_PER_BLOCK = 4096
-_NUMBERING_BLOCKS = 4096
-
 
 def without_nulls(work_list: DataFrame) -> DataFrame:
     """Empty cells as empty text."""
@@ -41,8 +38,7 @@ def pending_rows(work_list: DataFrame) -> DataFrame:
 
 def queue(work_list: DataFrame) -> DataFrame:
     """The pending rows, numbered in ``queue_no`` in the order of their sheet."""
-    block = F.floor(F.col("row_no") / _ROWS_PER_BLOCK)
-    return number_rows(pending_rows(work_list), ["source_file", "country"], ["row_no", "row_id"], block, "queue_no")
+    return number_rows(pending_rows(work_list), ["source_file", "country"], ["row_no", "row_id"], "queue_no")
 
 
 def apply_statuses(work_list: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -109,7 +105,7 @@ def unlisted_places(work_list: DataFrame, centres: DataFrame) -> DataFrame:
 def as_work_rows(places: DataFrame, source_file: str, existing: DataFrame | None = None) -> DataFrame:
     """Pending rows of the workbook ``source_file`` for ``places``, numbered after the ``existing`` rows."""
     rows = without_nulls(places.select(*PLACE, F.lit(source_file).alias("source_file"), F.lit("").alias("data")))
-    rows = number_rows(rows, ["country"], ["state", "city"], F.pmod(F.hash(*PLACE), _NUMBERING_BLOCKS), "row_no")
+    rows = number_rows(rows, ["country"], ["state", "city"], "row_no")
     last_id = F.lit(0)
     if existing is not None:
         last_id = existing.selectExpr("coalesce(max(row_id), 0)").scalar()

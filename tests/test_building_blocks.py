@@ -57,16 +57,17 @@ def test_first_rows_are_picked_before_the_shuffle(spark):
     assert "2, Partial" in final_plan(rows)
 
 
-def test_look_back_carries_across_blocks(spark):
+@pytest.mark.parametrize("hot", [False, True])
+def test_look_back_in_one_window_and_across_stretches(spark, hot):
     random = Random(5)
     rows = [(random.choice(["a", "a", "b", None]), n, random.choice([None] * 9 + [n])) for n in range(-150, 150)]
     result = look_back(
         frame(spark, "key string, n int, mark int", rows),
         ["key"],
         ["n"],
-        F.floor(F.col("n") / 7),
         counts={"marks": F.isnotnull("mark")},
         latest={"last_mark": F.col("mark")},
+        hot=hot,
     )
     expected = []
     for row in rows:

@@ -1,20 +1,40 @@
-"""Jobs that work in blocks only once a key is hot give the same result that way."""
+"""Order-dependent jobs split a hot key over tasks, and give the same result that way."""
+
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
+
+from clinicatlas.operators.sequences import has_hot_key, number_rows
+from tests.helpers import assert_matches_statement, in_parallel, tuples
+
+
+def test_a_key_is_hot_only_if_it_is_large_and_above_an_even_share(spark):
+    def hot(rows: int, keys: int) -> bool:
+        return has_hot_key(spark.range(rows).selectExpr(f"nullif(id % {keys}, 0) AS key"), ["key"])
+
+    assert [hot(30_000, 3), hot(300, 3), hot(100_000, 10), hot(0, 1)] == [True, False, False, False]
 
-from clinicatlas.operators import sequences
-from tests.helpers import assert_matches_statement
 
+def test_one_key_whose_leading_order_ties_is_numbered_by_many_tasks(spark):
+    rows = spark.range(200_000).selectExpr("'hot' AS key", "0 AS moment", "id", "md5(string(id)) AS payload")
+    numbered = number_rows(rows, ["key"], ["moment", "id"], "number").withColumn("task", F.spark_partition_id())
+    found = tuples(numbered, "id", "number", "task", "payload")
+    assert [number for _, number, *_ in found] == list(range(1, 200_001))
+    assert max(Counter(task for _, _, task, _ in found).values()) < 120_000
 
-def test_blocks_are_used_only_above_the_limit(spark):
-    def needs_blocks(rows: int) -> bool:
-        keyed = spark.range(rows).selectExpr("id", "string(NULL) AS key")
-        return sequences.block_if_hot(keyed, ["key"], keyed["id"]) is not None
 
-    assert needs_blocks(sequences.HOT_KEY_ROWS + 1) and not needs_blocks(sequences.HOT_KEY_ROWS)
+@pytest.fixture(scope="module")
+def split_results(request, spark, odd_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("sequences", "facilities"):
+            patch.setattr(f"clinicatlas.operators.{module}.has_hot_key", lambda rows, keys: True)
+        return in_parallel(request, lambda name: assert_matches_statement(spark, name, odd_dir))
 
 
-@pytest.mark.parametrize("name", ["facility_change_history", "listing_changes", "radius_search"])
-def test_result_in_blocks(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 1)
-    assert_matches_statement(spark, name, odd_dir)
+@pytest.mark.parametrize(
+    "name",
+    ["facility_change_history", "listing_changes", "log_events", "log_work_row_times", "pending_work", "radius_search"],
+)
+def test_result_with_split_keys(split_results, name):
+    split_results[name].result()
