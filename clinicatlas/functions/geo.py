@@ -50,4 +50,5 @@ def chord(miles: float) -> float:
 
 
 def chord_to_miles(length: Column) -> Column:
+    """The inverse of ``chord``, for a column."""
     return 2 * EARTH_MILES * F.asin(F.least(length / 2, F.lit(1.0)))

@@ -18,6 +18,7 @@ def literal(text: str) -> str:
 
 
 def strip(text: Column | str) -> Column:
+    """Remove white space from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
@@ -42,6 +43,7 @@ def words(text: Column | str) -> Column:
 
 
 def or_not_given(text: Column | str) -> Column:
+    """The text, or ``N/A`` for null."""
     return F.coalesce(text, F.lit(NOT_GIVEN))
 
 

@@ -86,6 +86,7 @@ def pair_examples(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> ChanceModel:
+    """Learn from the train split of ``pair_examples``."""
     return fit_chance(examples, "same_facility", len(_evidence()))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicatlas.functions.text import fold, squeeze, words
-from clinicatlas.models.training import split_by_id
+from clinicatlas.models.training import CHANCE_DECIMALS, split_by_id
 from clinicatlas.schemas import NOT_GIVEN
 
 # The model chooses among this many of the commonest types, which bounds its size.
@@ -64,7 +64,7 @@ def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     kept = ["record_id", "practice", "split"]
     if model is None:
         return examples.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
+    confidence = F.round(F.array_max(vector_to_array("probability")), CHANCE_DECIMALS).alias("confidence")
     return model.transform(examples).select(*kept, "predicted", confidence)
 
 

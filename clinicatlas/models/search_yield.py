@@ -62,6 +62,7 @@ def _surroundings(cities: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> ChanceModel:
+    """Learn from the train split of ``place_examples``; ``training.with_chance`` applies the model."""
     return fit_chance(examples, "found", len(_EVIDENCE))
 
 

@@ -11,6 +11,8 @@ from clinicatlas.sources.stored import VersionedFolder
 
 # A logistic regression whose prediction is the chance of yes.
 ChanceModel = GeneralizedLinearRegressionModel
+# Later decimals depend on the order in which tasks finish, and would make reruns differ.
+CHANCE_DECIMALS = 6
 
 
 def split_by_id(id_column: str, unlabelled: str, test_every: int) -> Column:
@@ -35,7 +37,8 @@ def fit_chance(examples: DataFrame, label: str, width: int) -> ChanceModel:
 
 def with_chance(model: ChanceModel, examples: DataFrame) -> DataFrame:
     """Replace ``evidence`` by the model's ``score``, from 0 to 1."""
-    return model.transform(examples.withColumn("features", array_to_vector("evidence"))).drop("evidence", "features")
+    scored = model.transform(examples.withColumn("features", array_to_vector("evidence")))
+    return scored.withColumn("score", F.round("score", CHANCE_DECIMALS)).drop("evidence", "features")
 
 
 def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:

@@ -22,6 +22,7 @@ def open_files(archive_files: DataFrame) -> DataFrame:
 
 
 def unreadable_files(opened: DataFrame) -> DataFrame:
+    """The opened files that are no strict JSON object, and so count as empty."""
     return opened.where("members IS NULL").drop("members")
 
 

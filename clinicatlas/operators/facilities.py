@@ -14,6 +14,7 @@ CONTACT_FIELDS = ("phone", "website", "email", "practice")
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a record."""
     return records.dropDuplicates(["record_id"])
 
 

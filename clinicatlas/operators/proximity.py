@@ -1,13 +1,12 @@
-"""Facilities on the map: what is near a place, who is covered, and where facilities crowd together."""
+"""Facilities on the map: what is near a place, and who is covered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicatlas.functions.geo import AXES, chord, in_range, miles_between, on_map, plain_number, unit_vector
+from clinicatlas.functions.geo import AXES, in_range, miles_between, on_map, plain_number, unit_vector
 from clinicatlas.functions.text import folded_place, strip
 from clinicatlas.operators import work_list as work
 from clinicatlas.operators.attempts import NOT_FOUND
-from clinicatlas.operators.components import connected_components, with_component
 from clinicatlas.operators.facilities import current_records, distinct_records
 from clinicatlas.operators.grid import Grid, pairs_within
 from clinicatlas.operators.joins import lookup
@@ -85,7 +84,7 @@ def nearest_to_centres(centres: DataFrame, records: DataFrame, count: int = 3) -
     return ranked.select("centre_id", "nearness", "record_id", "name", "miles")
 
 
-def _spots(facilities: DataFrame, *totals: str) -> DataFrame:
+def distinct_spots(facilities: DataFrame, *totals: str) -> DataFrame:
     """The distinct points of ``facilities``, each named after its smallest record and with its ``members``."""
     summed = facilities.groupBy("lat", "lng").agg(
         F.min("record_id").alias("spot"), F.count("*").alias("members"), *map(F.expr, totals)
@@ -95,7 +94,9 @@ def _spots(facilities: DataFrame, *totals: str) -> DataFrame:
 
 def coverage(centres: DataFrame, records: DataFrame, miles: float = SEARCH_MILES) -> DataFrame:
     """Per state, the people who live within ``miles`` of any facility, and of an emergency one."""
-    spots = stage(_spots(mapped_facilities(records, "practice"), "bool_or(practice <=> 'emergency') AS emergency"))
+    spots = stage(
+        distinct_spots(mapped_facilities(records, "practice"), "bool_or(practice <=> 'emergency') AS emergency")
+    )
     areas = mapped_centres(centres).fillna({"population": 0})
     probes = areas.withColumns(unit_vector()).select("centre_id", *AXES)
     reached = PointTree(spots, Grid.for_radius(miles), {"emergency": F.bool_or}).within(probes, miles)
@@ -134,46 +135,8 @@ def doubtful_rows(
     given_up = work_list.where(work.in_workbook() & (work.status() == NOT_FOUND))
     located = stage(_with_city_centre(given_up, centres).select("row_id", *PLACE, "centre.*"))
     probes = located.select("centre_id", "lat", "lng").distinct().withColumns(unit_vector())
-    tree = PointTree(stage(_spots(mapped_facilities(records))), Grid.for_radius(miles), {"members": F.sum})
+    tree = PointTree(stage(distinct_spots(mapped_facilities(records))), Grid.for_radius(miles), {"members": F.sum})
     near = tree.within(probes, miles).groupBy("centre_id").agg(F.sum("members").alias("facilities"))
     nearest = tree.nearest(probes, "centre_id", 1, miles)
     least = nearest.groupBy("centre_id").agg(F.min("miles").alias("nearest_miles"))
     return lookup(located, near.join(least, "centre_id"), ["centre_id"], "inner").drop("lat", "lng")
-
-
-def density_clusters(records: DataFrame, miles: float = 3.0, min_neighbours: int = 5) -> DataFrame:
-    """Exact DBSCAN over the facilities: each one's ``neighbours``, ``role`` and ``cluster_id``.
-
-    All cores in one cell of the grid's level 1 are neighbours of each other. The graph that is
-    searched for clusters therefore has these cells as nodes, each with a bounded number of edges.
-    """
-    grid = Grid.for_radius(miles)
-    if grid.diagonal(1) > chord(miles):
-        raise ValueError(f"A radius of {miles} miles is below the resolution of the grid.")
-    facilities = stage(mapped_facilities(records))
-    spots = _spots(facilities).withColumn("home", grid.cell(1))
-    counted = stage(
-        PointTree(spots, grid, {"members": F.sum})
-        .within(spots.drop("members"), miles)
-        .groupBy("spot", "lat", "lng", *AXES, "home")
-        .agg(F.sum("members").alias("neighbours"))
-        .withColumn("is_core", F.col("neighbours") >= min_neighbours)
-    )
-    cores = counted.where("is_core").withColumnRenamed("home", "core_cell")
-    reached = stage(
-        PointTree(cores, grid, {"core_cell": F.min})
-        .within(counted.select("spot", "home", "is_core", *AXES), miles)
-        .selectExpr("is_core", "if(is_core, home, spot) AS origin", "core_cell")
-        .distinct()
-    )
-    components = connected_components(reached.where("is_core").select("origin", "core_cell"))
-    cells = with_component(cores.groupBy("core_cell").agg(F.min("spot").alias("spot")), "core_cell", components)
-    clusters = cells.groupBy("component").agg(F.min("spot").alias("cluster_id"))
-    labels = (
-        reached.join(lookup(cells, clusters, ["component"]), "core_cell")
-        .groupBy("is_core", "origin")
-        .agg(F.min("cluster_id").alias("cluster_id"))
-    )
-    role = "CASE WHEN is_core THEN 'core' WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END AS role"
-    placed = facilities.join(counted, ["lat", "lng"]).withColumn("origin", F.expr("if(is_core, home, spot)"))
-    return lookup(placed, labels, ["is_core", "origin"]).selectExpr("record_id", "neighbours", role, "cluster_id")

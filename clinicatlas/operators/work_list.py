@@ -20,10 +20,12 @@ def without_nulls(work_list: DataFrame) -> DataFrame:
 
 
 def in_workbook() -> Column:
+    """Whether a row comes from a workbook that holds work."""
     return F.col("source_file").endswith(WORKBOOK_ENDING)
 
 
 def status() -> Column:
+    """A row's status as it is compared: stripped, and empty for null."""
     return strip(F.coalesce("data", F.lit("")))
 
 

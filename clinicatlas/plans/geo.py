@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicatlas.concurrency import together
-from clinicatlas.operators import duplicates, proximity
+from clinicatlas.operators import density, duplicates, proximity
 from clinicatlas.operators import work_list as work
 from clinicatlas.operators.facilities import distinct_records
 from clinicatlas.operators.proximity import SEARCH_MILES
@@ -74,4 +74,4 @@ def facility_density_clusters(
     spark: SparkSession, data_dir: str, miles: float = 3.0, min_neighbours: int = 5
 ) -> DataFrame:
     """Find the areas where facilities crowd together, and the facilities that stand alone."""
-    return proximity.density_clusters(read_table(spark, data_dir, "facility_records"), miles, min_neighbours)
+    return density.density_clusters(read_table(spark, data_dir, "facility_records"), miles, min_neighbours)

@@ -70,9 +70,11 @@ class DirectoryRun:
         return self._facilities.read_versions(self._progress.versions())
 
     def rejects(self) -> DataFrame:
+        """The failed pages of the finished units."""
         return self._rejects.read_versions(self._progress.versions())
 
     def progress(self) -> DataFrame:
+        """The finished units, each with its status and the ``start_no`` that did it."""
         return self._progress.read()
 
     def start(

@@ -23,6 +23,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 
 def percent_decoded(name: Column) -> Column:
+    """Undo percent-encoding; a name that is not validly encoded stays as it is."""
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 

@@ -51,6 +51,7 @@ class VersionedFolder:
         return [version for version in self._begun() if self.is_complete(version)]
 
     def next_version(self) -> int:
+        """A number that no write has used, whether it finished or not."""
         return max(self._begun(), default=0) + 1
 
     def exists(self) -> bool:
@@ -112,6 +113,7 @@ class VersionedTable(VersionedFolder):
         return self.read_versions(self.versions())
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """All rows of just these versions."""
         return self._scan([self.folder(version) for version in versions]).drop(_VERSION)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

@@ -46,6 +46,7 @@ class WorkListStore:
         return rows.drop("sheet")
 
     def restore(self, version: int) -> None:
+        """Make a backup the live list again. An unfinished backup is refused."""
         self.replace(self.backup(version))
 
 

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from clinicatlas.operators import duplicates, proximity
+from clinicatlas.operators import density, duplicates, proximity
 from tests.helpers import assert_same_rows, table, tuples
 from tests.plain import edit_distance, miles_apart
 
@@ -83,7 +83,7 @@ def test_density_clusters(spark):
     clusters = [None if number == none else number for number in cluster.tolist()]
     expected = zip(range(none), near.sum(axis=1).tolist(), roles.tolist(), clusters)
     assert set(roles) == {"core", "border", "noise"}
-    assert_same_rows(tuples(proximity.density_clusters(records_at(spark, points))), expected)
+    assert_same_rows(tuples(density.density_clusters(records_at(spark, points))), expected)
 
 
 @pytest.mark.parametrize("crowd", [1, 1000])
