@@ -24,7 +24,7 @@ ENTRY_KEYS = {
 OWN_PIN = "Your Location"
 
 _ENTRY_TYPE = "struct<" + ",".join(f"{key}:variant" for key in ENTRY_KEYS) + ">"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _VALUE_KEYS = "|".join(key for key in ENTRY_KEYS if key != "name")
 _NUMBER_VALUE = rf'("(?:{_VALUE_KEYS})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 
@@ -32,13 +32,18 @@ _NUMBER_VALUE = rf'("(?:{_VALUE_KEYS})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?
 def _strict_array(text: Column, element_type: str) -> Column:
     """The elements if the whole text is one strict JSON array of that type, else null.
 
-    ``from_json`` stops after the first complete value and ignores what follows. Parsing
-    ``[<text>,null]`` instead shows whether anything did.
+    ``from_json`` is lenient in two ways. It ignores what follows the first complete value, which
+    shows once the text stands before a known ending. And it skips broken fields, which it reports
+    only for an object at the top.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit('{"arrays":['), text, F.lit('],"complete":true}'))
+    schema = f"arrays array<array<{element_type}>>, complete boolean, broken string"
+
+    def if_sound(read: Column) -> Column:
+        return F.when(read["complete"] & read["broken"].isNull() & (F.size(read["arrays"]) == 1), read["arrays"][0])
+
     # Going through a one-element array binds the result to a name, so that it is parsed only once.
-    parsed = F.array(F.from_json(wrapped, f"array<array<{element_type}>>", _STRICT))
-    return F.transform(parsed, lambda both: F.when((F.size(both) == 2) & both[1].isNull(), both[0]))[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), if_sound)[0]
 
 
 def parse_entries(text: str) -> Column:

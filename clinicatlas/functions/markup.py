@@ -11,7 +11,6 @@ parent. All values come back with entities decoded and white space stripped.
 
 import re
 from collections.abc import Callable, Sequence
-from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from clinicatlas.functions.page_batch import PageBatch
+from clinicatlas.functions.page_batch import PageBatch, decode_entities
 from clinicatlas.functions.text import WHITE_SPACE
 
 _SELECTOR = re.compile(r"\s*([\w-]*)(?:\.(\S+)|#(\S+)|\[(\S+)\])?\s*")
@@ -115,7 +114,7 @@ def _text(pages: PageBatch, elements: np.ndarray) -> pa.Array:
     positions, owners = _expand(elements, pages.ends[elements])
     pieces = pages.texts.take(positions)
     encoded = pc.match_substring(pieces, "&")
-    decoded = pa.array(map(unescape, pieces.filter(encoded).to_pylist()), pa.string())
+    decoded = pa.array(map(decode_entities, pieces.filter(encoded).to_pylist()), pa.string())
     joined = pc.binary_join(_lists(pc.replace_with_mask(pieces, encoded, decoded), owners, len(elements)), "")
     return pc.utf8_trim(joined, WHITE_SPACE)
 

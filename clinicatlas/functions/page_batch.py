@@ -52,6 +52,7 @@ class PageBatch:
         closing = np.array([tag.startswith("</") for tag in self._distinct])
         self.names = np.where(closing, "", np.array(names, object))
         self.closing = closing[self.codes]
+        # Start and end tags become brackets numbered by name; number 1 is kept for the wrappers.
         numbers = {name: number for number, name in enumerate(set(names) - _VOID_TAGS - {""}, 2)}
         paired = [0 if _is_self_closed(tag) else numbers.get(name, 0) for tag, name in zip(self._distinct, names)]
         brackets = np.where(closing, np.negative(paired), paired).astype(np.int32)[self.codes]
@@ -62,7 +63,7 @@ class PageBatch:
         """The decoded value of an attribute for each distinct tag that has it, by the tag's code."""
         if name not in self._attributes:
             self._attributes[name] = {
-                code: unescape(double or single or bare)
+                code: decode_entities(double or single or bare)
                 for code, tag in enumerate(self._distinct)
                 if name in tag.lower()
                 for key, double, single, bare in _ATTRIBUTE.findall(tag)[1:]
@@ -71,6 +72,14 @@ class PageBatch:
         return self._attributes[name]
 
 
+def decode_entities(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits. Eight are already out of range.
+        return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def _is_self_closed(tag: str) -> bool:
     return tag.endswith("/>") and bool(_SELF_CLOSED.search(tag))
 
@@ -94,6 +103,7 @@ def _find_tags(raw: pa.Buffer, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     codes = encoded.indices.to_numpy().astype(np.intp)
     code_of = {tag: code for code, tag in enumerate(encoded.dictionary.to_pylist())}
 
+    # So far each "<" is taken for a tag. Those that may be something else are now matched one by one.
     plain = pc.and_not(
         pc.match_substring_regex(encoded.dictionary, _PLAIN_TAG),
         pc.match_substring_regex(encoded.dictionary, f"(?i)^<{_RAW_TEXT}"),
@@ -107,6 +117,7 @@ def _find_tags(raw: pa.Buffer, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
         if markup:
             reached = markup.end()
             codes[index] = code_of.setdefault(markup[0].decode() if markup["tag"] else _NO_ELEMENT, len(code_of))
+    # What is left out is a "<" in text, or one inside a comment, script or attribute.
     real = (stops > starts) & (starts >= np.maximum.accumulate(np.append(0, stops[:-1])))
     return starts[real], stops[real], codes[real], list(code_of)
 

@@ -15,21 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinicatlas.operators.joins import KeySet, lookup
-from clinicatlas.sources import files
-
-# CSV that other tools understand and that reads back unchanged: quotes are doubled, blanks and
-# line breaks stay, a null is an empty cell and an empty text is "".
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_WRITE_OPTIONS = {"csv": CSV_OPTIONS}
-# Unless nulls are given a marker of their own, here a Unicode noncharacter, "" is read as null too.
-_READ_OPTIONS = {"csv": {**CSV_OPTIONS, "nullValue": "\ufdd0"}}
+from clinicatlas.sources import csv_format, files
+
+_WRITE_OPTIONS = {"csv": csv_format.WRITE_OPTIONS}
+_READ_OPTIONS = {"csv": csv_format.READ_OPTIONS}
 
 _VERSION = "version"
 _COMPLETE = "_SUCCESS"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicatlas.operators.work_list import COLUMNS, WORKBOOK_ENDING, without_nulls
-from clinicatlas.sources import files
+from clinicatlas.sources import csv_format, files
 
 SHEET_COLUMNS = {"row_id": "bigint", "row_no": "int", "City": "string", "State": "string", "Data": "string"}
 
@@ -42,8 +42,7 @@ def _sheet_lines(spark: SparkSession, root: str, columns: dict[str, str], **opti
         schema=", ".join(f"{name} {data_type}" for name, data_type in columns.items()),
         recursiveFileLookup=True,
         pathGlobFilter="*.csv",
-        multiLine=True,
-        escape='"',
+        **csv_format.QUOTING,
         **options,
     )
     relative = files.path_below(spark, root)

@@ -101,6 +101,7 @@ def test_location_arrays_must_be_strict_json(spark):
     invalid = [
         "[{'a':1}]", "[{},]", '[{"lat":NaN}]', '[{"lat":01}]', "[{}], z = [4]", "[{}]]", '[{"name":"\t"}]', '["a]'
     ]
+    invalid += ['[{"name":"a\\u00","lat":1}]', '[{"name":"a\n}]', "[{}],[{}]"]
     counts = dict.fromkeys(invalid) | {"[]": 0, "[1, null, {}]": 3, '[ {"a": [1, {"b": 2}]} ]': 1}
     assert read_arrays(spark, counts, locations.entry_count("array", "entries")) == list(counts.values())
 

@@ -117,6 +117,20 @@ def test_random_tag_soup_reads_as_with_the_standard_parser():
         assert found == expected, page
 
 
+def test_garbage_never_fails_and_never_affects_other_pages():
+    # Deliberately broken markup, made up for the test.
+    random = Random(4)
+    pieces = [*"<<<>>/=\"' !-?&#;\n\0é😀", "p", "a", "<p", "<!--", "-->", "<script", "</script>", "<!page>", " class=k"]
+    pages = ["".join(random.choices(pieces, k=random.randint(0, 40))) for _ in range(1500)]
+    part = every("p, a, .k", record(text=TEXT, sole=SOLE_TEXT, classes=attribute("class"), next=following("p", TEXT)))
+    one_by_one = [read_pages(pa.array([page]), part)[0].as_py() for page in pages]
+    assert any(one_by_one) and read_pages(pa.array(pages), part).to_pylist() == one_by_one
+
+
+def test_endless_character_numbers():
+    assert read(f"<p>&#{'1' * 5000};&#{'0' * 5000}65;</p>", first("p", TEXT)) == "\ufffdA"
+
+
 def test_very_deep_page_with_many_stray_end_tags():
     assert read("<p>" + "<b>" * 50_000 + "deep" + "</i>" * 50_000 + "</p>", first("p", TEXT)) == "deep"
 

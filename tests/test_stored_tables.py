@@ -71,7 +71,7 @@ def test_batch_log_stores_a_repeated_batch_once(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_files_read_back_unchanged(spark, tmp_path, file_format):
-    texts = [None, *TEXTS, '"', '""', "\x00", "\r", "\n", "x" * 2_000_000]
+    texts = [None, *TEXTS, '"', '""', "\x00", '\x00"', "\r", "\n", "x" * 2_000_000]
     rows = frame(spark, "first string, n int, last string", [(text, n, text) for n, text in enumerate(texts)])
     assert tuples(publish(rows, str(tmp_path), file_format=file_format)) == tuples(rows)
 
