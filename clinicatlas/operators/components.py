@@ -20,9 +20,9 @@ from clinicatlas.sources.scratch import stage
 EDGES_IN_MEMORY = 2_000_000
 
 
-def _stars(edges: pa.Table) -> pa.RecordBatch:
-    """Each node of ``edges`` with the smallest node that they connect it to."""
-    nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
+def smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges from ``a`` to ``b``, in order, and the smallest node that each is connected to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))
     while ends.size:
@@ -31,7 +31,12 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
             root = above
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+    return nodes, nodes[root]
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    nodes, roots = smallest_connected(*(column.to_numpy() for column in edges.columns))
+    return pa.record_batch([nodes, roots], names=["node", "root"])
 
 
 def _merge_into_stars(edges: DataFrame, edges_in_memory: int) -> DataFrame:

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import clinicatlas
+from clinicatlas import plans, streaming
 from clinicatlas.__main__ import JOBS
 from clinicatlas.schemas import TABLES
 
-STATEMENTS = {path.stem: path for path in sorted(Path(clinicatlas.__file__).parent.rglob("*.sql"))}
+STATEMENTS = {
+    path.stem: path for package in (plans, streaming) for path in sorted(Path(package.__file__).parent.rglob("*.sql"))
+}
 
 NOON = datetime(2026, 3, 10, 12, tzinfo=UTC)
 
