@@ -11,9 +11,9 @@ from clinicatlas.functions.text import fold, squeeze, words
 from clinicatlas.models.training import CHANCE_DECIMALS, split_by_id
 from clinicatlas.schemas import NOT_GIVEN
 
-# The model chooses among this many of the commonest types, which bounds its size.
-MAX_TYPES = 50
 _HASHED_FEATURES = 2**12
+# A logistic model is fitted with many copies of its coefficients in memory, which allows about this many types.
+_LOGISTIC_TYPES = 2000
 
 
 def _clues() -> Column:
@@ -46,14 +46,18 @@ def facility_examples(facilities: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> PipelineModel | None:
-    """A logistic model over hashed clues; None if there is nothing to learn from."""
+    """A logistic model of all types over hashed clues; None if there is nothing to learn from.
+
+    Raises ``ValueError`` if there are too many types for one model. None is ever left out.
+    """
     train = examples.where("split = 'train'")
-    commonest = train.groupBy("practice").count().orderBy(F.desc("count"), "practice").limit(MAX_TYPES)
-    types = [row.practice for row in commonest.collect()]
+    types = sorted(row.practice for row in train.select("practice").distinct().take(_LOGISTIC_TYPES + 1))
+    if len(types) > _LOGISTIC_TYPES:
+        raise ValueError(f"There are more than {_LOGISTIC_TYPES} practice types; map them to fewer before learning.")
     if not types:
         return None
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    labelled = train.withColumn("label", F.array_position(F.lit(types), F.col("practice")) - 1).where("label >= 0")
+    labelled = train.withColumn("label", F.array_position(F.lit(types), F.col("practice")) - 1)
     learner = LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=15)
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=types)
     return PipelineModel([hashing, learner.fit(hashing.transform(labelled)), naming])

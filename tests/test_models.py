@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from clinicatlas import plans
 from clinicatlas.models import matching, practice
 from clinicatlas.models.training import ChanceModel, load_model
+from clinicatlas.sources.scratch import stage
 from clinicatlas.sources.stored import SnapshotTable
 from clinicatlas.sources.tables import read_table
 from tests.helpers import deliver, load, rows_of, table, tuples
@@ -61,6 +62,35 @@ def test_practice_types(spark, sample_dir, tmp_path):
     assert dict(tuples(again, "record_id", "predicted")) == {row["record_id"]: row["predicted"] for row in rows}
 
 
+def test_rare_practice_types_are_learned_too(spark):
+    kinds = [kind for kind in range(200) for _ in range(10)]
+    rows = [{"name": f"Clinic k{kind}", "address": str(n), "practice": f"type {kind}"} for n, kind in enumerate(kinds)]
+    examples = stage(practice.facility_examples(table(spark, "facility_records", rows)))
+    assert error_ratio(rows_of(practice.predict(practice.fit(examples), examples)), "practice") <= 0.1
+
+
+def test_too_many_practice_types_are_refused_and_not_cut(spark):
+    examples = spark.range(3000).selectExpr("string(id) AS practice", "'train' AS split", "array('a') AS clues")
+    with pytest.raises(ValueError, match="practice types"):
+        practice.fit(examples)
+
+
+def test_attempts_at_test_places_affect_no_yield_score(spark, sample_dir, tmp_path):
+    def place(row: dict) -> tuple:
+        return tuple(row[part].strip().lower() for part in ("country", "state", "city"))
+
+    scored, centres = rows_of(plans.search_yield_model(spark, sample_dir)), load(sample_dir, "place_centres")
+    held_out = {row["centre_id"]: row["found"] for row in scored if row["split"] == "test"}
+    places = {row["centre_id"]: place(row) for row in centres}
+    flipped = {places[centre_id]: "no" if found else "yes" for centre_id, found in held_out.items()}
+    attempts = load(sample_dir, "search_attempts")
+    attempts = [{**row, "outcome": flipped.get(place(row), row["outcome"])} for row in attempts]
+    again = plans.search_yield_model(spark, deliver(tmp_path, place_centres=centres, search_attempts=attempts))
+    assert dict(tuples(again.where("split = 'test'"), "centre_id", "found")) == {n: not f for n, f in held_out.items()}
+    scores = {row["centre_id"]: row["score"] for row in scored}
+    assert dict(tuples(again, "centre_id", "score")) == pytest.approx(scores, abs=2e-6)
+
+
 def test_search_yield(spark, sample_dir, tmp_path):
     test = tuples(plans.search_yield_model(spark, sample_dir, str(tmp_path)).where("split = 'test'"), "found", "score")
     hits, misses = ([score for found, score in test if found == answer] for answer in (True, False))
