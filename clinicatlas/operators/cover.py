@@ -7,9 +7,11 @@ later choices made needless. It is found without taking places one at a time:
   checked, small size is settled in one task.
 - In larger clusters, all places that beat each of their rivals are taken at once, by joins. What
   they cover drops out, and the clusters fall apart.
+- That alone would eat a long chain of equal gains only from its end. So in the same pass, as many of
+  a cluster's best places as fit into a task are settled there, as far as no other place can interfere.
 
-A long chain of equal gains would be eaten only from its end. If a pass stalls like that, a few ties
-are decided by lot instead of by name, which cuts the chain; the choice is still a greedy one.
+Each step takes only places that the greedy choice takes too, with ties always decided by name. The
+sizes of clusters and tasks therefore never change the plan.
 """
 
 import heapq
@@ -17,7 +19,7 @@ from collections import defaultdict
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicatlas.operators.components import connected_components, with_component
@@ -26,12 +28,11 @@ from clinicatlas.schemas import FACILITY, PLACE
 from clinicatlas.sources.scratch import stage
 
 # The most links between places and facilities that one task settles on its own.
-CLUSTER_LINKS = 50_000
+CLUSTER_LINKS = 250_000
 
 _LINK = ["place_id", "place", "facility_id"]
-# A pass has stalled if it leaves more than this share of the links.
-_STALLED = 0.95
-_LOTS = 256
+# A cluster's best places are first picked within this many parts of it.
+_PARTS = 64
 
 
 def covering_places(records: DataFrame, cluster_links: int = CLUSTER_LINKS) -> DataFrame:
@@ -50,25 +51,23 @@ def _links(records: DataFrame) -> DataFrame:
 
 
 def _greedy_choice(links: DataFrame, cluster_links: int) -> DataFrame:
-    chosen, passes, winning_lots = [], 1, 0
+    chosen, passes = [], 1
     is_small = F.col("count") <= cluster_links
     while True:
         clustered = stage(_with_clusters(links))
-        small = clustered.where(is_small).select("component", "place_id", "place.*", "facility_id")
-        chosen.append(small.groupBy("component").applyInArrow(_settle_cluster, "place_id bigint"))
-        links = clustered.where(~is_small).select(*_LINK)
-        remaining = links.count()
-        if not remaining:
+        chosen.append(_settled(clustered.where(is_small), whole=True))
+        links = clustered.where(~is_small).select("component", *_LINK)
+        if links.isEmpty():
             return reduce(DataFrame.union, chosen)
         for _ in range(passes):
-            chosen.append(stage(_unrivalled(links, winning_lots)))
+            gains = stage(links.groupBy("component", "place_id", "place").agg(F.count("*").alias("gain")))
+            leading = links.join(_leading_places(gains, cluster_links), "place_id", "left_semi")
+            chosen.append(stage(_unrivalled(links, gains).union(_settled(leading, whole=False))))
             covered = links.join(chosen[-1], "place_id", "left_semi").select("facility_id")
             links = stage(links.join(covered, "facility_id", "left_anti"))
-            before, remaining = remaining, links.count()
-            if remaining <= cluster_links:
-                break
-            if remaining > _STALLED * before:
-                winning_lots = min(4 * winning_lots + 1, _LOTS)
+            if links.count() <= cluster_links:
+                return reduce(DataFrame.union, [*chosen, _settled(links, whole=True)])
+        links = links.select(*_LINK)
         # Finding the clusters costs several passes, so it is done ever less often while they hold together.
         passes *= 2
 
@@ -81,34 +80,50 @@ def _with_clusters(links: DataFrame) -> DataFrame:
     return lookup(clustered, clustered.groupBy("component").count(), ["component"])
 
 
-def _settle_cluster(links: pa.Table) -> pa.Table:
-    """The greedy choice in one cluster. A gain can only fall, so it is refreshed when it reaches the top."""
-    covers = defaultdict(set)
-    columns = (links[name].to_pylist() for name in (*PLACE, "place_id", "facility_id"))
-    for *place, facility in zip(*columns):
-        covers[tuple(place)].add(facility)
-    queue = sorted((-len(facilities), place) for place, facilities in covers.items())
-    covered, chosen = set(), []
-    while queue:
-        promised, place = heapq.heappop(queue)
-        gain = covers[place] = covers[place] - covered
-        if len(gain) == -promised:
-            covered |= gain
-            chosen.append(place[-1])
-        elif gain:
-            heapq.heappush(queue, (-len(gain), place))
-    return pa.table({"place_id": pa.array(chosen, pa.int64())})
-
-
-def _unrivalled(links: DataFrame, winning_lots: int) -> DataFrame:
-    """The places that are the best one for each of their facilities, which greedy choice is sure to take.
-
-    Equal gains are decided by name, unless a place has drawn one of the ``winning_lots``.
+def _settled(links: DataFrame, whole: bool) -> DataFrame:
+    """The greedy choice per ``component``, whose links are those of the ``whole`` cluster or of its best places.
+
+    A gain can only fall, so it is refreshed when it reaches the top. In part of a cluster, a place
+    that falls behind the last of that part is left open, since a place outside might now beat it.
     """
-    gains = links.groupBy("place_id").agg(F.count("*").alias("gain"))
-    lot = f"least(pmod(hash(place_id), {_LOTS}), {winning_lots})"
-    votes = lookup(links, gains, ["place_id"]).groupBy("facility_id")
-    best = votes.agg(F.expr(f"min_by((place_id, gain), (-gain, {lot}, place)) AS best"))
+
+    def settle(cluster: pa.Table) -> pa.Table:
+        covers = defaultdict(set)
+        columns = (cluster[name].to_pylist() for name in (*PLACE, "place_id", "facility_id"))
+        for *place, facility in zip(*columns):
+            covers[tuple(place)].add(facility)
+        queue = sorted((-len(facilities), place) for place, facilities in covers.items())
+        covered, chosen, last = set(), [], queue[-1]
+        while queue:
+            promised, place = heapq.heappop(queue)
+            gain = covers[place] = covers[place] - covered
+            if len(gain) == -promised:
+                covered |= gain
+                chosen.append(place[-1])
+            elif gain and (whole or (-len(gain), place) < last):
+                heapq.heappush(queue, (-len(gain), place))
+        return pa.table({"place_id": pa.array(chosen, pa.int64())})
+
+    clusters = links.select("component", "place_id", "place.*", "facility_id").groupBy("component")
+    return clusters.applyInArrow(settle, "place_id bigint")
+
+
+def _leading_places(gains: DataFrame, most_links: int) -> DataFrame:
+    """Each cluster's best places, as many as have ``most_links`` together."""
+
+    def links_so_far(*keys: str):
+        return F.sum("gain").over(Window.partitionBy(*keys).orderBy(F.desc("gain"), "place"))
+
+    # Each part also passes on its first place that does not fit, which keeps later ones from slipping in.
+    parts = gains.withColumn("part", F.pmod(F.hash("place_id"), _PARTS))
+    near = parts.withColumn("links", links_so_far("component", "part")).where(f"links - gain <= {most_links}")
+    return near.withColumn("links", links_so_far("component")).where(f"links <= {most_links}").select("place_id")
+
+
+def _unrivalled(links: DataFrame, gains: DataFrame) -> DataFrame:
+    """The places that are the best one for each of their facilities, which greedy choice is sure to take."""
+    votes = links.join(gains.select("place_id", "gain"), "place_id").groupBy("facility_id")
+    best = votes.agg(F.expr("min_by((place_id, gain), (-gain, place)) AS best"))
     return best.groupBy("best").count().where("count = best.gain").select("best.place_id")
 
 

@@ -105,11 +105,23 @@ def test_cover_plan_is_complete_minimal_and_the_same_by_tasks_or_joins(spark):
         assert 1 <= only_here == sum(times_covered[facility] == 1 for facility in covers[city])
 
 
-def test_a_long_chain_of_ties_is_cut_instead_of_walked(spark):
+@pytest.mark.parametrize("cluster_links", [5000, 20_000])
+def test_a_long_chain_of_ties_gives_the_greedy_plan_at_any_task_size(spark, cluster_links):
     rows = [{"city": f"{n:05}", "name": str(facility)} for n in range(8000) for facility in (n, n + 1)]
-    plan = tuples(cover.covering_places(table(spark, "facility_records", rows), cluster_links=5000), "city")
-    assert {int(city) + step for (city,) in plan for step in (0, 1)} == set(range(8001))
-    assert len(plan) <= 1.05 * 4001
+    plan = tuples(cover.covering_places(table(spark, "facility_records", rows), cluster_links), "city")
+    assert [int(city) for (city,) in plan] == [*range(0, 8000, 2), 7999]
+
+
+def test_cover_plan_of_the_sample(spark, sample_dir):
+    covers = defaultdict(set)
+    for row in load(sample_dir, "facility_records"):
+        covers[row["country"], row["state"], row["city"]].add((row["name"], row["address"]))
+    plan = tuples(plans.search_cover_plan(spark, sample_dir))
+    times_covered = Counter(facility for row in plan for facility in covers[row[:3]])
+    assert times_covered.keys() == set().union(*covers.values()) and len(plan) <= greedy_size(covers)
+    for *place, facilities, only_here in plan:
+        assert facilities == len(covers[tuple(place)])
+        assert 1 <= only_here == sum(times_covered[facility] == 1 for facility in covers[tuple(place)])
 
 
 def vectors(points) -> np.ndarray:
