@@ -1,5 +1,9 @@
 """Look at paths through Hadoop's file systems, so that every storage that Spark reads works."""
 
+import re
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,31 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def walk(spark: SparkSession, root: str) -> Iterator[str]:
+    """The paths of all files below ``root``, relative to it, including those that Spark's readers pass over."""
+    system, location = _locate(spark, root)
+    folders = [("", location)]
+    while folders:
+        prefix, folder = folders.pop()
+        for status in system.listStatus(folder):
+            path = prefix + status.getPath().getName()
+            if status.isDirectory():
+                folders.append((f"{path}/", status.getPath()))
+            else:
+                yield path
+
+
+def without_wildcards(path: str) -> str:
+    """The pattern that matches just this path; Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def percent_decoded(name: Column) -> Column:
     """Undo percent-encoding; a name that is not validly encoded stays as it is."""
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
@@ -46,3 +75,24 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = _locate(spark, path)
     if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"{path} cannot be renamed to {new_path}.")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears only once it is whole."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -17,7 +17,7 @@ from clinicatlas.operators.joins import lookup
 from clinicatlas.operators.work_list import WORKBOOK_ENDING, without_nulls
 from clinicatlas.sources import files
 from clinicatlas.sources.scratch import stage
-from clinicatlas.sources.workbooks import refuse_unless_headed
+from clinicatlas.sources.workbooks import find_files, refuse_unless_headed
 
 _SHEET = ["file_path", "sheet"]
 _WORK_HEADERS = {"city": "City", "state": "State", "data": "Data"}
@@ -38,7 +38,8 @@ def read_excel_work_list(spark: SparkSession, root: str) -> DataFrame:
     A row's id is a hash of its position. Raises ``WorkListError`` if there is no such file, or if a
     sheet has no column City, State or Data.
     """
-    cells = _cells(spark, root, f"*{WORKBOOK_ENDING}")
+    workbooks = [f"{root}/{path}" for path in find_files(spark, root, "*", f"*{WORKBOOK_ENDING}")]
+    cells = _cells(spark, root, [files.without_wildcards(path) for path in workbooks])
     headed = " AND ".join(f"bool_or(row_no = 0 AND value <=> '{header}')" for header in _WORK_HEADERS.values())
     sheets = cells.groupBy(*_SHEET).agg(F.expr(headed)).toDF("source_file", "country", "headed")
     refuse_unless_headed(sheets, root, _WORK_HEADERS.values())
@@ -54,7 +55,7 @@ def read_excel_work_list(spark: SparkSession, root: str) -> DataFrame:
 
 def read_excel_exports(spark: SparkSession, root: str) -> DataFrame:
     """The per-city ``.xlsx`` exports below ``root``, as the table ``export_rows``."""
-    return _rows(_cells(spark, root, "*.xlsx"), HEADERS).drop("sheet")
+    return _rows(_cells(spark, root, [root]), HEADERS).drop("sheet")
 
 
 def _unzip(content: Column | str) -> Column:
@@ -70,9 +71,9 @@ def _unzip(content: Column | str) -> Column:
     return unzip_files.asNondeterministic()(content)
 
 
-def _cells(spark: SparkSession, root: str, names: str) -> DataFrame:
+def _cells(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     """``file_path``, ``sheet``, ``row_no`` (0 for the header), ``letter`` and ``value`` of every cell."""
-    found = spark.read.load(root, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
+    found = spark.read.load(paths, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     # Excel keeps a lock file named ~$... beside each workbook that is open.
     found = found.where(~F.col("_metadata.file_name").startswith("~$"))
     unzipped = found.select(files.path_below(spark, root).alias("file_path"), _unzip("content").alias("parts"))

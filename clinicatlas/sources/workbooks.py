@@ -1,13 +1,15 @@
 """Work lists as people keep them: a tree of workbooks with one sheet per country.
 
 A workbook is a folder whose name ends in ``input.xlsx``, and a sheet is a file ``<country>.csv`` in
-it. Characters that a file name cannot hold, or that would hide it from Spark (a leading ``_`` or
-``.``), are percent-encoded; a lone ``%`` is the empty name.
+it. Characters that a file name cannot hold, or that would hide a sheet from Spark (a leading ``_``
+or ``.``), are percent-encoded; a lone ``%`` is the empty name.
 """
 
 import re
 from collections.abc import Iterable
+from fnmatch import fnmatchcase
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,34 +29,56 @@ class WorkListError(ValueError):
 def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """All sheets of all workbooks at any depth below ``root``, as one work list.
 
-    Raises ``WorkListError`` if there is no workbook, or if a sheet is not headed by ``SHEET_COLUMNS``.
+    Raises ``WorkListError`` if there is no workbook, or if a sheet's first line is not ``SHEET_COLUMNS``.
+    """
+    sheets = find_files(spark, root, f"*{WORKBOOK_ENDING}", "*.csv")
+    refuse_unless_headed(_headed_sheets(spark, root, sheets), root, SHEET_COLUMNS)
+    rows = _with_sheet_names(_sheet_lines(spark, root, sheets, SHEET_COLUMNS, header=True, mode="FAILFAST"))
+    return without_nulls(rows.toDF(*(name.lower() for name in rows.columns)).select(*COLUMNS))
+
+
+def find_files(spark: SparkSession, root: str, folders: str, names: str) -> list[str]:
+    """The work-list files below ``root`` whose folder and name fit the patterns, by their relative paths.
+
+    Spark's own search would pass over folders such as ``_old``. It cannot read a file that has such a name
+    itself, so that is a ``WorkListError``, as is finding none.
     """
     if not files.exists(spark, root):
         raise WorkListError(f"There is no folder {root} to read workbooks from.")
-    refuse_unless_headed(_headed_sheets(spark, root), root, SHEET_COLUMNS)
-    rows = _sheet_lines(spark, root, SHEET_COLUMNS, header=True, mode="FAILFAST")
-    return without_nulls(rows.toDF(*(name.lower() for name in rows.columns)).select(*COLUMNS))
+    parts = [path.rpartition("/") for path in sorted(files.walk(spark, root))]
+    found = [part for part in parts if fnmatchcase(part[0], folders) and fnmatchcase(part[2], names)]
+    if not found:
+        raise WorkListError(f"No workbook whose name ends in {WORKBOOK_ENDING!r} was found below {root}.")
+    if hidden := ["".join(part) for part in found if part[2].startswith(("_", "."))]:
+        named = ", ".join(hidden[:_SHEETS_NAMED_IN_ERROR])
+        raise WorkListError(f"Spark cannot read a file whose name begins with _ or a dot; rename {named}.")
+    return ["".join(part) for part in found]
 
 
-def _sheet_lines(spark: SparkSession, root: str, columns: dict[str, str], **options) -> DataFrame:
+def _sheet_lines(spark: SparkSession, root: str, sheets: list[str], columns: dict[str, str], **options) -> DataFrame:
     lines = spark.read.csv(
-        root,
+        [files.without_wildcards(f"{root}/{sheet}") for sheet in sheets],
         schema=", ".join(f"{name} {data_type}" for name, data_type in columns.items()),
         recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
         **csv_format.QUOTING,
         **options,
     )
-    relative = files.path_below(spark, root)
-    source_file, country = (files.percent_decoded(F.regexp_extract(relative, _SHEET_PATH, part)) for part in (1, 2))
-    # The condition is on file names alone, so Spark does not even open the other files.
-    return lines.where(relative.rlike(_SHEET_PATH)).withColumns({"source_file": source_file, "country": country})
+    return lines.withColumn("sheet", files.path_below(spark, root))
+
+
+def _with_sheet_names(rows: DataFrame) -> DataFrame:
+    source_file, country = (files.percent_decoded(F.regexp_extract("sheet", _SHEET_PATH, part)) for part in (1, 2))
+    return rows.withColumns({"source_file": source_file, "country": country})
 
 
-def _headed_sheets(spark: SparkSession, root: str) -> DataFrame:
-    lines = _sheet_lines(spark, root, dict.fromkeys(SHEET_COLUMNS, "string"), header=False)
-    is_header = " AND ".join(f"{name} <=> '{name}'" for name in SHEET_COLUMNS)
-    return lines.groupBy("source_file", "country").agg(F.expr(f"bool_or({is_header}) AS headed"))
+def _headed_sheets(spark: SparkSession, root: str, sheets: list[str]) -> DataFrame:
+    lines = _sheet_lines(spark, root, sheets, dict.fromkeys(SHEET_COLUMNS, "string"), header=False)
+    is_header = F.expr(" AND ".join(f"{name} <=> '{name}'" for name in SHEET_COLUMNS))
+    # One task reads a whole sheet, so the numbers follow its lines.
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    heads = numbered.groupBy("sheet").agg(F.min_by(is_header, "number").alias("headed"))
+    listed = spark.createDataFrame(pa.table({"sheet": sheets}))
+    return _with_sheet_names(listed.join(heads, "sheet", "left").fillna({"headed": False}))
 
 
 def refuse_unless_headed(sheets: DataFrame, root: str, headers: Iterable[str]) -> None:
