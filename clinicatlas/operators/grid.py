@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicatlas.functions.geo import AXES, chord, miles_between, unit_vector
-from clinicatlas.operators.joins import tiled_join
+from clinicatlas.operators.joins import measure_join, shuffle_partitions, tiled_join
+from clinicatlas.operators.sequences import is_hot
 
 # Each level cuts a cube's edge into this many parts.
 _SPLIT = 4
@@ -63,19 +64,18 @@ class Grid:
         return F.array_distinct(F.array(*(self.cell(0, corner) for corner in product(*ends))))
 
 
-def pairs_within(centres: DataFrame, points: DataFrame, miles: float) -> DataFrame:
+def pairs_within(centres: DataFrame, points: DataFrame, miles: float) -> tuple[DataFrame, bool]:
     """Every centre with every point at most ``miles`` away, and their distance in ``miles``.
 
     Both sides have ``lat`` and ``lng``, which the result drops; their other columns must differ.
+    Also tells, from the counts of the cells, whether some centre may be a hot key among the pairs.
     """
     grid = Grid.for_radius(miles)
     around = centres.withColumns(unit_vector()).withColumn("cell", F.explode(grid.cells_near(miles)))
     around = around.drop(*AXES).withColumnsRenamed({"lat": "centre_lat", "lng": "centre_lng"})
     placed = points.withColumns(unit_vector()).withColumn("cell", grid.cell()).drop(*AXES)
     coordinates = ("centre_lat", "centre_lng", "lat", "lng")
-    return (
-        tiled_join(around, placed, ["cell"])
-        .withColumn("miles", miles_between(*coordinates))
-        .where(F.col("miles") <= miles)
-        .drop("cell", *coordinates)
-    )
+    sizes = measure_join(around, placed, ["cell"])
+    pairs = tiled_join(around, placed, ["cell"], sizes=sizes).withColumn("miles", miles_between(*coordinates))
+    hot = is_hot(sizes.most_partners, sizes.rows, shuffle_partitions(pairs))
+    return pairs.where(F.col("miles") <= miles).drop("cell", *coordinates), hot

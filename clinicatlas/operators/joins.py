@@ -1,7 +1,9 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,13 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 
 
 class KeySet:
-    """Distinct keys, staged and weighed, for picking rows out of a much larger table."""
+    """Distinct keys, staged and weighed, for picking rows out of a much larger table.
 
-    def __init__(self, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
-        self._keys = stage(keys.distinct())
+    Keys that are distinct and ``stored`` already are used as they are.
+    """
+
+    def __init__(self, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, *, stored: bool = False):
+        self._keys = keys if stored else stage(keys.distinct())
         leading = keys.columns[0]
         weight = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)
         total, *self._range = self._keys.agg(weight, F.min(leading), F.max(leading)).first()
@@ -43,18 +48,37 @@ class KeySet:
 
         The set is broadcast if it is small, and shuffled otherwise.
         """
-        keys = self._keys.toDF(*columns or self._keys.columns)
-        near = self._in_range(rows, keys.columns[0])
-        return lookup(near, F.broadcast(keys) if self.small else keys, keys.columns, "left_semi")
+        columns = columns or self._keys.columns
+        return self._join(self._in_range(rows, columns[0]), columns, "left_semi")
+
+    def skip(self, rows: DataFrame) -> DataFrame:
+        """The rows with none of the keys."""
+        return self._join(rows, self._keys.columns, "left_anti")
 
     def pick_and_read(self, pages: DataFrame, column: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``read`` the pages with one of the keys in ``column``, without shuffling their html for the join.
 
-        A small set filters the pages before they are read; a large one filters what was read.
+        A small set filters the pages before they are read. For a large one, a pass over the keys alone
+        finds the files that hold any of them; just those are read, and what was read is filtered.
         """
         if self.small:
             return read(self.pick(pages, [column]))
-        return self.pick(read(self._in_range(pages, column)), [column])
+        return self.pick(read(self._in_files(self._in_range(pages, column), column)), [column])
+
+    def _join(self, rows: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+        keys = self._keys.toDF(*columns)
+        return lookup(rows, F.broadcast(keys) if self.small else keys, columns, how)
+
+    def _in_files(self, rows: DataFrame, column: str) -> DataFrame:
+        file = F.col("_metadata.file_path")
+        try:
+            located = rows.select(column, file.alias("_file"))
+        except AnalysisException:
+            # These rows do not come straight from files.
+            return rows
+        # The names are among those that Spark has listed for the scan anyway.
+        names = self.pick(located, [column]).select("_file").distinct().collect()
+        return rows.where(file.isin([name for (name,) in names]))
 
     def _in_range(self, rows: DataFrame, column: str) -> DataFrame:
         """A filter that reaches the scan, which can then skip files without any of the keys."""
@@ -73,23 +97,39 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+class JoinSizes(NamedTuple):
+    """What an inner join will give: its ``rows``, and the ``most_partners`` that one left row has."""
+
+    rows: int
+    most_partners: int
+    # The keys that need more than one tile, if there are any.
+    crowded: DataFrame | None
+
+
+def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> JoinSizes:
+    """Size up a join from the counts of its keys, without running it."""
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
+    met, is_crowded = counts.where("_left > 0 AND _right > 0"), f"greatest(_left, _right) > {tile_rows}"
+    *sizes, any_crowded = met.selectExpr("sum(_left * _right)", "max(_right)", f"bool_or({is_crowded})").first()
+    piles = (f"int(ceil(_{side} / {tile_rows})) AS _{side}_piles" for side in ("left", "right"))
+    crowded = stage(met.where(is_crowded).selectExpr(*keys, *piles)) if any_crowded else None
+    return JoinSizes(*(size or 0 for size in sizes), crowded)
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS, sizes: JoinSizes | None = None
+) -> DataFrame:
     """An inner join for keys that have many rows on both sides.
 
     Such a key is small going in and large coming out, which adaptive execution cannot see. Its rows
     are dealt into piles of about ``tile_rows``, and each pair of a left and a right pile is joined
-    as a key of its own. The result is that of the plain join.
+    as a key of its own. The result is that of the plain join. The ``sizes`` are measured unless given.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    piles = sides.groupBy(*keys).agg(
-        F.expr(f"int(ceil(count_if(is_left) / {tile_rows})) AS _left_piles"),
-        F.expr(f"int(ceil(count_if(NOT is_left) / {tile_rows})) AS _right_piles"),
-    )
-    crowded = piles.where("bigint(_left_piles) * _right_piles > 1")
-    if crowded.isEmpty():
+    crowded = (sizes or measure_join(left, right, keys, tile_rows)).crowded
+    if crowded is None:
         return left.join(right, list(keys))
 
-    crowded = stage(crowded)
     tile = [*keys, "_left_pile", "_right_pile"]
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -62,8 +62,8 @@ def _with_city_centre(rows: DataFrame, centres: DataFrame) -> DataFrame:
 def facilities_within(centres: DataFrame, records: DataFrame, miles: float = SEARCH_MILES) -> DataFrame:
     """All facilities within ``miles`` of each postal area, numbered from the nearest."""
     facilities = stage(mapped_facilities(records, "name"))
-    pairs = pairs_within(mapped_centres(centres).select("centre_id", "lat", "lng"), facilities, miles)
-    return number_rows(pairs, ["centre_id"], ["miles", "record_id"], "result_no")
+    pairs, hot = pairs_within(mapped_centres(centres).select("centre_id", "lat", "lng"), facilities, miles)
+    return number_rows(pairs, ["centre_id"], ["miles", "record_id"], "result_no", hot)
 
 
 def nearest_to_centres(centres: DataFrame, records: DataFrame, count: int = 3) -> DataFrame:

@@ -31,11 +31,15 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return first_rows(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 
+def is_hot(key_rows: int, all_rows: int, partitions: int) -> bool:
+    """Whether a key has more rows than an even share of a shuffle, and more than a few."""
+    return key_rows > max(all_rows / partitions, SMALL_KEY_ROWS)
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than an even share of a shuffle, and more than a few."""
     sizes = rows.groupBy(F.xxhash64(*keys)).count()
     largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
-    return largest > max(total / shuffle_partitions(rows), SMALL_KEY_ROWS)
+    return is_hot(largest, total, shuffle_partitions(rows))
 
 
 def look_back(
@@ -83,9 +87,11 @@ def look_back(
     return carried.withColumns(added).select(*rows.columns, *added)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, hot: bool | None = None
+) -> DataFrame:
     """Number all rows of each key from 1 in the column ``number``, however many they are."""
-    counted = look_back(rows, keys, order, counts={number: F.lit(True)})
+    counted = look_back(rows, keys, order, counts={number: F.lit(True)}, hot=hot)
     return counted.withColumn(number, F.expr(f"int({number} + 1)"))
 
 

@@ -42,6 +42,14 @@ def test_key_set_is_broadcast_only_below_its_limit(spark, limit, broadcast):
     assert tuples(picked) == [(n, 2 * n) for n in range(10)]
 
 
+def test_a_large_key_set_reads_only_the_files_that_hold_its_keys(spark, tmp_path):
+    spark.range(100, numPartitions=10).write.parquet(str(tmp_path / "a table"))
+    pages, seen = spark.read.parquet(str(tmp_path / "a table")), []
+    keys = KeySet(frame(spark, "id bigint", [(0,), (99,)]), broadcast_bytes=0)
+    assert tuples(keys.pick_and_read(pages, "id", lambda rows: seen.append(rows.count()) or rows)) == [(0,), (99,)]
+    assert seen == [20]
+
+
 def test_tiled_join_equals_a_plain_join_and_spreads_a_hot_key(spark):
     left = spark.range(400).selectExpr("if(id < 300, 0, id % 7) AS key", "id AS a")
     right = spark.range(300).selectExpr("if(id < 200, 0, id % 9) AS key", "id AS b")
