@@ -1,6 +1,6 @@
 """Recognise one hospital behind several records: by similar names nearby, and by shared keys."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicatlas.functions.contacts import phone_digits
@@ -10,18 +10,13 @@ from clinicatlas.operators.components import connected_components, with_componen
 from clinicatlas.operators.grid import Grid
 from clinicatlas.operators.joins import lookup, tiled_join
 from clinicatlas.operators.proximity import mapped_facilities
+from clinicatlas.operators.similar_names import edits_if_similar, similar_names
 from clinicatlas.schemas import FACILITY, NOT_GIVEN
 from clinicatlas.sources.scratch import stage
 
-# Two names are similar if they differ by at most one edit per this many characters of the longer.
-CHARACTERS_PER_EDIT = 5
-# In a grid cell with more facilities than this, names are compared only if they share a piece.
+# In a grid cell with more facilities than this, names are compared only if they share a rare piece.
 CROWD = 100
 
-_PIECE = 3
-# Up to this length a name has too few pieces to be found by them.
-_SHORT_NAME = 5
-
 
 def similar_neighbours(records: DataFrame, miles: float = 0.25, crowd: int = CROWD) -> DataFrame:
     """All pairs of facilities within ``miles`` whose names, reduced to letters and digits, are similar.
@@ -37,50 +32,26 @@ def similar_neighbours(records: DataFrame, miles: float = 0.25, crowd: int = CRO
     guests = placed.select(F.explode(grid.cells_near(miles)).alias("cell"), facility.alias("guest"))
 
     crowded = stage(hosts.groupBy("cell").count().where(f"count > {crowd}").select("cell"))
-    pairs = _verified(hosts.join(crowded, "cell", "left_anti").join(guests, "cell"), miles)
+    pairs = hosts.join(crowded, "cell", "left_anti").join(guests, "cell")
+    pairs = _nearby(pairs.withColumn("edits", edits_if_similar("host.text", "guest.text")), miles)
     if not crowded.isEmpty():
-        sharing = _sharing_a_piece(hosts.join(crowded, "cell"), guests.join(crowded, "cell"))
-        pairs = pairs.union(_verified(sharing, miles).distinct())
+        pairs = pairs.union(_nearby(_by_names(hosts.join(crowded, "cell"), guests.join(crowded, "cell")), miles))
     return pairs
 
 
-def _sharing_a_piece(hosts: DataFrame, guests: DataFrame) -> DataFrame:
-    """The pairs of a cell whose names could be similar, some of them several times.
-
-    An edit spoils at most one of a name's disjoint pieces. Of any k + 1 pieces, one thus survives k
-    edits and occurs in the other name. Each host offers those that are rarest in its cell.
-    """
-
-    def pieces(side: str, step: int) -> str:
-        starts = f"sequence(1, greatest({side}.size - {_PIECE} + 1, 1), {step})"
-        return f"transform({starts}, start -> substr({side}.text, start, {_PIECE}))"
-
-    # Short names meet each other under the empty piece.
-    if_short = f"if(guest.size <= {_SHORT_NAME}, array(''), array())"
-    contained = guests.selectExpr("*", f"explode(array_union({pieces('guest', 1)}, {if_short})) AS piece")
-    disjoint = f"if(host.size <= {_SHORT_NAME}, array(''), {pieces('host', _PIECE)})"
-    cut = hosts.selectExpr("*", f"explode({disjoint}) AS piece")
-    by_rarity = Window.partitionBy("host.record_id").orderBy("count", "piece")
-    offered = (
-        lookup(cut, contained.groupBy("cell", "piece").count(), ["cell", "piece"])
-        .withColumns({"rarity": F.row_number().over(by_rarity), "rarer_piece": F.lag("piece").over(by_rarity)})
-        .where(f"rarity <= host.size div {CHARACTERS_PER_EDIT} + 1")
-        .select("cell", "host", "piece", "rarer_piece")
-    )
-    candidates = tiled_join(stage(offered), contained, ["cell", "piece"])
-    # Names that share the next rarer piece too have met under that one already.
-    return candidates.where("rarer_piece IS NULL OR NOT contains(guest.text, rarer_piece)")
+def _by_names(hosts: DataFrame, guests: DataFrame) -> DataFrame:
+    """The pairs of a cell with similar names. Each two names are compared once, however many facilities bear them."""
+    names = stage(similar_names(hosts.select("cell", "host.text"), guests.select("cell", "guest.text")))
+    hosts, guests = hosts.selectExpr("*", "host.text AS host_text"), guests.selectExpr("*", "guest.text AS guest_text")
+    return tiled_join(tiled_join(hosts, names, ["cell", "host_text"]), guests, ["cell", "guest_text"])
 
 
-def _verified(candidates: DataFrame, miles: float) -> DataFrame:
-    """The candidates that are near and similar, each pair in the one role in which the host is the longer."""
-    allowed = f"int(host.size div {CHARACTERS_PER_EDIT})"
-    distance = miles_between("host.lat", "host.lng", "guest.lat", "guest.lng")
+def _nearby(pairs: DataFrame, miles: float) -> DataFrame:
+    """The pairs that are near and similar, each in the one role in which the host is the longer."""
     return (
-        candidates.where("host.size > guest.size OR (host.size = guest.size AND host.record_id > guest.record_id)")
-        .where(f"host.size - guest.size <= {allowed}")
-        .withColumns({"miles": distance, "edits": F.expr(f"levenshtein(host.text, guest.text, {allowed})")})
-        .where((F.col("miles") <= miles) & (F.col("edits") >= 0))
+        pairs.where("(host.size, host.text, host.record_id) > (guest.size, guest.text, guest.record_id)")
+        .withColumn("miles", miles_between("host.lat", "host.lng", "guest.lat", "guest.lng"))
+        .where((F.col("miles") <= miles) & F.isnotnull("edits"))
         .selectExpr(
             "least(host.record_id, guest.record_id) AS record_id_a",
             "greatest(host.record_id, guest.record_id) AS record_id_b",

@@ -1,13 +1,14 @@
 """Spatial operators against brute force, with dense spots, poles and the date line."""
 
+import string
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
-from clinicatlas.operators import density, duplicates, proximity
-from tests.helpers import assert_same_rows, table, tuples
+from clinicatlas.operators import density, duplicates, proximity, similar_names
+from tests.helpers import assert_same_rows, frame, table, tuples
 from tests.plain import edit_distance, miles_apart
 
 
@@ -103,3 +104,15 @@ def test_similar_names_in_one_building(spark, crowd):
     ]
     assert len(expected) > 100
     assert tuples(found, "record_id_a", "record_id_b", "edits") == expected
+
+
+def test_a_common_ending_brings_few_names_together_and_loses_no_pair(spark):
+    random = Random(5)
+    names = ["".join(random.choices(string.ascii_lowercase, k=6 + n % 5)) + "animalhospital" for n in range(1500)]
+    texts = frame(spark, "id bigint, cell int, text string", [(n, 0, name) for n, name in enumerate(names)])
+    assert similar_names.candidate_names(texts.drop("id"), texts.drop("id")).count() < 0.05 * len(names) ** 2
+
+    every_pair = texts.alias("a").join(texts.alias("b"), "cell").where("a.id < b.id")
+    expected = every_pair.where("5 * levenshtein(a.text, b.text) <= greatest(length(a.text), length(b.text))")
+    found = duplicates.similar_neighbours(records_at(spark, [(10, 10)] * len(names), names))
+    assert tuples(found, "record_id_a", "record_id_b") == tuples(expected.selectExpr("a.id AS a", "b.id AS b")) != []
