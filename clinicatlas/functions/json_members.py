@@ -13,43 +13,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _MEMBERS = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string()), ("length", pa.int32())]))
-_PUNCTUATION = re.compile(r"[ \t\n\r]*([{}:,]?)[ \t\n\r]*")
+_PUNCTUATION = re.compile(r"[ \t\n\r]*([][{}:,]?)[ \t\n\r]*")
 
 
 def _refuse(what: str) -> None:
     raise ValueError(f"{what} is not allowed here")
 
 
-def _members(text: str) -> list[tuple[str, str, int | None]]:
-    decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse).raw_decode
+def expect(marks: tuple[str, ...], text: str, position: int) -> re.Match:
+    """The punctuation at ``position``, as group 1 between blanks. Raises ``ValueError`` unless it is in ``marks``."""
+    found = _PUNCTUATION.match(text, position)
+    return found if found[1] in marks else _refuse(text[position : position + 1])
 
-    def expect(marks: tuple[str, ...], position: int) -> re.Match:
-        found = _PUNCTUATION.match(text, position)
-        return found if found[1] in marks else _refuse(text[position : position + 1])
 
+def read_object(text: str, position: int) -> tuple[list[tuple[str, str, int | None]], int]:
+    """The members of the strict JSON object at ``position``, and where the text goes on after it."""
+    decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse).raw_decode
     members = {}
-    mark = expect(("{",), 0)
+    mark = expect(("{",), text, position)
     if text.startswith("}", mark.end()):
-        mark = expect(("}",), mark.end())
+        mark = expect(("}",), text, mark.end())
     while mark[1] != "}":
         key, end = decode(text, mark.end())
         if not isinstance(key, str):
             _refuse("a key that is no string")
-        start = expect((":",), end).end()
+        start = expect((":",), text, end).end()
         value, end = decode(text, start)
         key = key.encode(errors="replace").decode()
         members[key] = (key, text[start:end], len(value) if isinstance(value, list) else None)
-        mark = expect((",", "}"), end)
-    if mark.end() < len(text):
-        _refuse("text after the object")
-    return list(members.values())
+        mark = expect((",", "}"), text, end)
+    return list(members.values()), mark.end()
 
 
 def _members_or_null(text: str | None) -> list | None:
     try:
-        return _members(text or "")
+        members, end = read_object(text or "", 0)
     except (ValueError, RecursionError):
         return None
+    return members if end == len(text) else None
 
 
 def json_members(text: Column | str) -> Column:

@@ -1,12 +1,17 @@
 """The directory's JSON array of locations, read with Spark's own JSON expressions.
 
 An entry's fields are parsed as variants, which tell an absent key from a JSON null and a string
-from other values.
+from other values. Variants do not keep a nested value as it was written, so the rare arrays that
+hold one are first put into a plain form by Python's decoder.
 """
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clinicatlas.functions.json_members import expect, read_object
 from clinicatlas.functions.text import WHITE_SPACE, literal
 from clinicatlas.schemas import NOT_GIVEN
 
@@ -27,6 +32,39 @@ _ENTRY_TYPE = "struct<" + ",".join(f"{key}:variant" for key in ENTRY_KEYS) + ">"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _VALUE_KEYS = "|".join(key for key in ENTRY_KEYS if key != "name")
 _NUMBER_VALUE = rf'("(?:{_VALUE_KEYS})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+# The start of a nested value, or an escape that could spell a letter of a key.
+_UNUSUAL = r'"\s*+:\s*+[\[{]|\\u00[67]'
+
+
+def _plain_form(text: str) -> str | None:
+    entries = []
+    try:
+        mark = expect(("[",), text, 0)
+        while mark[1] != "]":
+            members, end = read_object(text, mark.end())
+            values = {key: value for key, value, _ in members if key in ENTRY_KEYS}
+            # A nested name stays what it is, no string, since that makes the entry unusable.
+            values |= {key: json.dumps(value) for key, value in values.items() if value[0] in "[{" and key != "name"}
+            entries.append("{" + ",".join(f'"{key}":{value}' for key, value in values.items()) + "}")
+            mark = expect((",", "]"), text, end)
+    except (ValueError, RecursionError):
+        return None
+    return f"[{','.join(entries)}]" if mark.end() == len(text) else None
+
+
+def plain_form(text: str) -> Column:
+    """The array in the column ``text`` with unescaped keys, and each nested value as a string of its JSON text.
+
+    Only unusual arrays travel to Python. Others, and any that is no strict JSON of objects, stay as they are.
+    """
+
+    @F.arrow_udf("string")
+    def plain_forms(texts: pa.Array) -> pa.Array:
+        arrays = texts.cast(pa.binary()).to_pylist()
+        return pa.array([array and _plain_form(array.decode(errors="replace")) for array in arrays], pa.string())
+
+    # The mark keeps the optimizer from copying the call into filters.
+    return F.coalesce(plain_forms.asNondeterministic()(F.when(F.col(text).rlike(_UNUSUAL), F.col(text))), text)
 
 
 def _strict_array(text: Column, element_type: str) -> Column:
@@ -47,7 +85,7 @@ def _strict_array(text: Column, element_type: str) -> Column:
 
 
 def parse_entries(text: str) -> Column:
-    """The entries of the array in the column ``text``; null unless it is strict JSON of objects and nulls."""
+    """The entries of the ``plain_form`` in the column ``text``; null unless it is strict JSON of objects and nulls."""
     # Numbers are put in quotes first, so that 3.20 stays 3.20 and does not become 3.2.
     return _strict_array(F.regexp_replace(text, _NUMBER_VALUE, '$1"$2"'), _ENTRY_TYPE)
 

@@ -45,9 +45,13 @@ _PLAIN_CELL = rf"^\{{{_PLAIN_PAIR}(?:, {_PLAIN_PAIR})*+\}}\z"
 
 def one_per_label(pairs: str) -> Column:
     """Give a repeated label its first position and its last value."""
-    labels = f"array_distinct({pairs}.label)"
-    last_of_each = f"transform({labels}, wanted -> element_at(filter({pairs}, pair -> pair.label = wanted), -1))"
-    return F.expr(f"if(size({labels}) = size({pairs}), {pairs}, {last_of_each})")
+    by_label = f"sort_array(transform({pairs}, (pair, place) -> struct(pair.label, place)))"
+    firsts = "filter(sorted, (one, at) -> at = 0 OR NOT sorted[at - 1].label <=> one.label).place"
+    lasts = "filter(sorted, (one, at) -> at = size(sorted) - 1 OR NOT sorted[at + 1].label <=> one.label).place"
+    spans = f"sort_array(zip_with({firsts}, {lasts}, (opening, closing) -> struct(opening, closing)))"
+    # Going through a one-element array binds the sorted labels to a name, so that they are sorted only once.
+    last_of_each = f"transform(array({by_label}), sorted -> transform({spans}, span -> {pairs}[span.closing]))[0]"
+    return F.expr(f"if(size(array_distinct({pairs}.label)) = size({pairs}), {pairs}, {last_of_each})")
 
 
 def pairs_to_text(pairs: str) -> Column:

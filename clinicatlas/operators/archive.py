@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicatlas.functions.json_members import json_members
-from clinicatlas.functions.locations import ENTRY_KEYS, entries_to_records, entries_usable, parse_entries
+from clinicatlas.functions.locations import ENTRY_KEYS, entries_to_records, entries_usable, parse_entries, plain_form
 from clinicatlas.functions.text import place_key
 from clinicatlas.functions.times import utc_day
 from clinicatlas.operators.pages import numbered_items
@@ -63,7 +63,8 @@ def replay(values: DataFrame) -> DataFrame:
     """The hospitals in archived values, as they were listed on the results page."""
     arrays = (
         values.where("entry_count > 0")
-        .select(*KEY, parse_entries("locations").alias("entries"))
+        .select(*KEY, plain_form("locations").alias("plain"))
+        .select(*KEY, parse_entries("plain").alias("entries"))
         .select(*KEY, F.when(entries_usable("entries"), entries_to_records("entries")).alias("records"))
     )
     return numbered_items(arrays, "records", "pos").select(*KEY, "pos", "item.*")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicatlas.functions.locations import entries_to_records, entries_usable, entry_count, parse_entries
-from clinicatlas.functions.markup import PRESENT, TEXT, every, first, record
+from clinicatlas.functions.locations import entries_to_records, entries_usable, entry_count, parse_entries, plain_form
+from clinicatlas.functions.markup import PRESENT, TEXT, every, first, lift, record
 from clinicatlas.functions.substrings import first_containing
 from clinicatlas.functions.text import squeeze
 from clinicatlas.layouts import SEARCH_LAYOUT, SearchLayout
-from clinicatlas.operators.pages import numbered_items, once_each, with_parts
+from clinicatlas.operators.pages import numbered_items, once_each, spread_if_small, with_parts
 from clinicatlas.schemas import UNIT
 
 OUTCOMES = ("yes", "no", "unverified", "failed", "exception")
@@ -34,9 +34,11 @@ def read_listings(search_pages: DataFrame, layout: SearchLayout = SEARCH_LAYOUT)
                          WHEN entry_count IS NULL THEN 'bad_json' END"""
     reason = F.coalesce(F.expr(unreadable), F.when(~entries_usable("entries"), "bad_entry"))
     pages = (
-        with_parts(searches(search_pages), parts)
-        .withColumn("locations", F.when(F.col("parts.has_list"), array_text))
-        .withColumn("entries", parse_entries("locations"))
+        spread_if_small(searches(search_pages))
+        .withColumn("locations", array_text)
+        .withColumns({"parts": lift("html", parts), "plain": plain_form("locations")})
+        .withColumns({name: F.when(F.col("parts.has_list"), F.col(name)) for name in ("locations", "plain")})
+        .withColumn("entries", parse_entries("plain"))
         .withColumn("entry_count", entry_count("locations", "entries"))
         .withColumns({"reason": reason, "panel": squeeze("parts.panel")})
         .select(

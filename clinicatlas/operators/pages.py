@@ -1,5 +1,7 @@
 """What all kinds of captured pages have in common, and the reading of other sites' pages."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +10,27 @@ from clinicatlas.functions.text import or_not_given, strip
 from clinicatlas.functions.times import utc_day
 from clinicatlas.layouts import WEB_LAYOUT, WebLayout
 from clinicatlas.schemas import PLACE
+from clinicatlas.sources import files
 
 
-def with_parts(pages: DataFrame, part: Part) -> DataFrame:
-    """Add the column ``parts``, lifted out of each page's ``html``.
+def _leaves_cores_idle(pages: DataFrame, cores: int) -> bool:
+    """Whether the files make splits for at most half the cores. Spark cuts no split below its cost of opening one."""
+    spark, paths = pages.sparkSession, pages.inputFiles()
+    if not 0 < len(paths) <= 2 * cores:
+        return False
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    return 2 * sum(files.size(spark, unquote(path)) for path in paths) <= cores * smallest_split
 
-    Pages are parsed where they are scanned. Only an input so small that its few splits would leave
-    most cores idle is spread out first.
-    """
+
+def spread_if_small(pages: DataFrame) -> DataFrame:
+    """Spread out an input so small that its few splits would leave most cores idle. Any other stays where it is."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if not pages.isStreaming and 2 * pages.rdd.getNumPartitions() <= cores:
-        pages = pages.repartition(cores, "page_id")
-    return pages.withColumn("parts", lift("html", part))
+    return pages.repartition(cores, "page_id") if not pages.isStreaming and _leaves_cores_idle(pages, cores) else pages
+
+
+def with_parts(pages: DataFrame, part: Part) -> DataFrame:
+    """Add the column ``parts``, lifted out of each page's ``html`` where it is scanned."""
+    return spread_if_small(pages).withColumn("parts", lift("html", part))
 
 
 def once_each(pages: DataFrame) -> DataFrame:
@@ -53,14 +64,10 @@ def page_links(pages: DataFrame, layout: WebLayout = WEB_LAYOUT) -> DataFrame:
 
 
 def check_captures(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Each captured page once, with its html, its number of copies and a verdict on its use."""
-    captures = search_pages.withColumn("source", F.lit("search")).unionByName(
+    """Each captured row of both kinds, with its ``source``, its html and a verdict on its use."""
+    pages = search_pages.withColumn("source", F.lit("search")).unionByName(
         detail_pages.withColumn("source", F.lit("detail")), allowMissingColumns=True
     )
-    content = [column for column in captures.columns if column not in ("source", "page_id")]
-    pages = captures.groupBy("page_id", "source").agg(
-        F.count("*").alias("copies"), *(F.first(column).alias(column) for column in content)
-    )
     no_place = F.array_contains(F.array(*(strip(part) for part in PLACE)), "")
     no_html = F.expr("html IS NULL OR html = ''")
     return pages.withColumns(

@@ -65,12 +65,15 @@ def _position(random: Random) -> tuple[float, float]:
 
 def _locations(random: Random) -> str:
     values = ["3.20", "-0.0", "1E2", "123456789" * 5, "null", "true", '["a"]', '"\\u00e9\\n"']
+    nested = ['["a"]', "[1.10, 2]", '{"z":1.50,"a":1e2}', '{"lat":1.50}', '{"a":1,"a":2}']
 
     def entry() -> str:
         keys = random.sample(
             ["address", "phone", "lat", "lng", "distance", "icon", "other", "lat"], random.randint(0, 6)
         )
         members = [f'"{key}" : {random.choice([*values, json.dumps(random.choice(TEXTS))])}' for key in keys]
+        members = [member.replace(nested[0], nested[len(keys) % len(nested)]) for member in members]
+        members = [member.replace('"lng"', '"l\\u006eg"') if len(keys) == 3 else member for member in members]
         name = random.choice([*NAMES, "Near Your Location", '"lat":1.50', None])
         return "{" + ",".join(members + [f'"name":{json.dumps(name)}'] * (name is not None)) + "}"
 

@@ -91,9 +91,8 @@ def test_damaged_and_very_long_cells(check):
 
 
 def read_arrays(spark, arrays, expression) -> list:
-    rows = frame(spark, "n int, array string", enumerate(arrays)).withColumn(
-        "entries", locations.parse_entries("array")
-    )
+    rows = frame(spark, "n int, array string", enumerate(arrays)).withColumn("plain", locations.plain_form("array"))
+    rows = rows.withColumn("entries", locations.parse_entries("plain"))
     return [result for _, result in tuples(rows.select("n", expression.alias("result")))]
 
 
@@ -113,6 +112,13 @@ def test_entries_keep_absent_null_and_written_numbers_apart(spark):
     assert read_arrays(spark, [array], locations.entries_to_records("entries")) == [records]
 
 
+def test_nested_values_and_escaped_keys_are_kept_as_written(spark):
+    nested = ["[1.10,2]", '{"z":1.50,"a":1e2}', '{"lat":1.50}', '{"a":1,"a":2}', '[ "]", {"é" : [ ]} ]']
+    arrays = [f'[{{"lat":{value}}}]' for value in nested] + ['[{"l\\u0061t":3.20}]']
+    latitudes = locations.entries_to_records("entries")[0]["latitude"]
+    assert read_arrays(spark, arrays, latitudes) == [*nested, "3.20"]
+
+
 def test_entries_must_be_objects_with_text_names(spark):
     usable = dict.fromkeys(["[null]", '["x"]', '[{"name":null}]', '[{"name":7}]', '[{"name":["x"]}]'], False)
     usable |= {'[{"name":"7"}, {}]': True, "[]": True}
