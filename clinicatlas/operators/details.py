@@ -119,12 +119,12 @@ def check_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT)
     return once_each(pages.select(*PAGE_COLUMNS, "reason"))
 
 
-def read_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
-    """``check_details`` plus ``PAGE_FIELDS``. Fields that come after a page's failure stay null."""
+def read_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT, *keep: str) -> DataFrame:
+    """``check_details`` plus ``keep`` and ``PAGE_FIELDS``. Fields that come after a page's failure stay null."""
     pages = _with_sections(_with_reason(detail_pages, layout, contacts=True, content=True), layout)
     card = "parts.above.card"
     return once_each(
-        pages.select(*PAGE_COLUMNS, "reason", *_contacts(card, layout), _social_media(card), *layout.sections)
+        pages.select(*PAGE_COLUMNS, "reason", *keep, *_contacts(card, layout), _social_media(card), *layout.sections)
     )
 
 

@@ -16,15 +16,15 @@ from clinicatlas.functions.times import utc_day
 from clinicatlas.layouts import DETAIL_LAYOUT, DetailLayout
 from clinicatlas.operators.joins import lookup
 from clinicatlas.operators.pages import once_each, with_parts
-from clinicatlas.operators.sequences import first_rows
 from clinicatlas.sources.scratch import stage
 
 # A replacement is accepted if this many hospitals, and this share of those compared, agree on it.
 MIN_HOSPITALS = 3
 MIN_AGREEMENT = 0.6
-# How many replacements are reported per rule.
-PROPOSALS = 10
+# A layout travels with every task, so it cannot take up more rules than this.
+_LAYOUT_RULES = 10_000
 
+_RULE = ["setting", "sign"]
 _SELECTOR_SETTINGS = ("above_map", "contact_card", "social_list", "below_map", "card", "card_title")
 
 _ELEMENTS = every(
@@ -38,7 +38,8 @@ _ELEMENTS = every(
 )
 # What could tell an element from the others. A sign is its kind, a colon, and its text.
 _SIGNS = r"""
-    transform(filter(parts, element -> size(element.content) > 0), element -> struct(
+    transform(filter(parts, element -> size(element.content) > 0), (element, element_no) -> struct(
+        element_no,
         xxhash64(element.content) AS fingerprint,
         concat(
             array_compact(array('id:#' || element.id, 'title:' || element.heading.title)),
@@ -103,22 +104,36 @@ def _votes(signs: DataFrame, known: dict[str, str]) -> DataFrame:
             F.count_distinct("page_id").alias("pages"),
             F.expr("bool_or(worked_at < captured_at) AS compared"),
             F.expr("bool_or(found_at < captured_at) AS agrees"),
+            F.expr("max(element_no) FILTER (WHERE found_at < captured_at) AS element_no"),
         )
     )
 
 
+def as_one_series(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Two tables of hospital pages as one input for ``propose_repairs``, although their ids may clash."""
+    first, second = (
+        pages.withColumn("page_id", F.struct(F.lit(number).alias("table"), "page_id"))
+        for number, pages in enumerate((earlier, later))
+    )
+    return first.unionByName(second).where("coalesce(url, hospital_name) IS NOT NULL")
+
+
 def propose_repairs(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
     """One row per ``setting`` of the layout and ``new_rule`` that some hospital votes for.
 
     ``pages`` counts the pages that lack the old rule and have the new one, from ``first_day`` on.
     ``hospitals`` counts their hospitals for which the old rule worked before, ``agreeing`` those
-    whose content is the same under both. Of several ids or classes only the best is ``accepted``.
+    whose content is the same under both.
+
+    Every title with enough support is ``accepted``. Nested elements wrap the same content, so an id or
+    class must also be the best supported one for enough hospitals. That leaves one for each of several
+    designs that run side by side.
     """
     known = _known_signs(layout)
     old_rule_of = _constant_map({setting: sign.partition(":")[2] for sign, setting in reversed(known.items())})
-    votes = (
-        _votes(_page_signs(detail_pages, known), known)
-        .groupBy("setting", "sign")
+    votes = stage(_votes(_page_signs(detail_pages, known), known))
+    support = (
+        votes.groupBy(*_RULE)
         .agg(
             utc_day(F.min("first_at")).alias("first_day"),
             F.sum("pages").alias("pages"),
@@ -126,26 +141,39 @@ def propose_repairs(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOU
             F.count_if("agrees").alias("agreeing"),
         )
         .where("agreeing > 0")
+        .withColumn("supported", F.expr(f"agreeing >= {MIN_HOSPITALS} AND agreeing >= {MIN_AGREEMENT} * hospitals"))
     )
-    best = first_rows(votes, ["setting"], [F.desc("agreeing"), "sign"], PROPOSALS, "choice")
-    return best.withColumn("old_rule", old_rule_of[F.col("setting")]).selectExpr(
-        "setting",
-        "old_rule",
-        "substr(sign, instr(sign, ':') + 1) AS new_rule",
-        "first_day",
-        "pages",
-        "hospitals",
-        "agreeing",
-        "agreeing / hospitals AS agreement",
-        f"""agreeing >= {MIN_HOSPITALS} AND agreeing >= {MIN_AGREEMENT} * hospitals
-            AND (choice = 1 OR startswith(sign, 'title:')) AS accepted""",
+    # Signs that a hospital first showed on the same page compete; of equally supported ones the innermost wins.
+    rivals = lookup(votes.where("agrees"), support.where("supported").select(*_RULE, "agreeing"), _RULE, "inner")
+    best = F.max_by("sign", F.struct("agreeing", "element_no", "sign")).alias("sign")
+    favourites = rivals.groupBy("setting", "hospital", "first_at").agg(best)
+    favoured = favourites.groupBy(*_RULE).agg(F.count_distinct("hospital").alias("favoured_by"))
+    return (
+        support.join(favoured, _RULE, "left")
+        .withColumn("old_rule", old_rule_of[F.col("setting")])
+        .selectExpr(
+            "setting",
+            "old_rule",
+            "substr(sign, instr(sign, ':') + 1) AS new_rule",
+            "first_day",
+            "pages",
+            "hospitals",
+            "agreeing",
+            "agreeing / hospitals AS agreement",
+            f"supported AND (startswith(sign, 'title:') OR nvl(favoured_by, 0) >= {MIN_HOSPITALS}) AS accepted",
+        )
     )
 
 
 def repaired_layout(repairs: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DetailLayout:
-    """The layout that reads both the old pages and, by the accepted ``repairs``, the new ones."""
-    # There are at most PROPOSALS rows per setting.
-    for setting, new_rule in sorted(repairs.where("accepted").select("setting", "new_rule").collect()):
+    """The layout that reads both the old pages and, by all accepted ``repairs``, the new ones.
+
+    Raises ``ValueError`` if they are too many for a layout. None is ever left out.
+    """
+    accepted = repairs.where("accepted").select("setting", "new_rule").take(_LAYOUT_RULES + 1)
+    if len(accepted) > _LAYOUT_RULES:
+        raise ValueError(f"More than {_LAYOUT_RULES} rules were accepted; choose among them before applying them.")
+    for setting, new_rule in sorted(accepted):
         old = getattr(layout, setting)
         layout = replace(layout, **{setting: f"{old}, {new_rule}" if isinstance(old, str) else (*old, new_rule)})
     return layout

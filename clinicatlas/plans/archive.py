@@ -34,11 +34,10 @@ def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the search pages' location arrays into ``archive``, which starts from the collectors' files."""
+    """Merge the search pages' location arrays, and the collectors' files not yet loaded, into ``archive``."""
     stored = LocationArchive(spark, f"{output_folder(spark, output_dir)}/archive")
-    if not stored.exists():
-        stored.upsert(archive.file_values(_opened_files(spark, data_dir)))
-    stored.upsert(archive.page_values(read_listings(read_table(spark, data_dir, "search_pages"))))
+    values = archive.page_values(read_listings(read_table(spark, data_dir, "search_pages")))
+    stored.upsert_with_files(values, read_table(spark, data_dir, "archive_files"))
     return stored.read().select(*archive.KEY, "page_id", "file_path", "entry_count", "locations")
 
 

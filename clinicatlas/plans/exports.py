@@ -22,7 +22,7 @@ def standardized_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_flat_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the records to text, write them to ``flat_export`` as CSV, and return what the files hold."""
     export = FlatExport(spark, f"{output_folder(spark, output_dir)}/flat_export")
-    export.write(distinct_records(read_table(spark, data_dir, "facility_records")))
+    export.write(read_table(spark, data_dir, "facility_records"))
     return export.read().select("record_id", "run_id", "export_name", *PLACE, "pos", *FIELDS)
 
 

@@ -1,7 +1,6 @@
 """Jobs on the facility records that collectors report."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinicatlas.operators import cover, duplicates, facilities, profiles, sketches
 from clinicatlas.operators import work_list as work
@@ -20,15 +19,9 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the records into ``directory``, which has one current row per facility.
-
-    The records that arrived within the hour are loaded first, and the late ones as a further load.
-    """
+    """Merge the records into ``directory``, which has one current row per facility."""
     directory = FacilityDirectory(spark, f"{output_folder(spark, output_dir)}/directory")
-    records = _records(spark, data_dir)
-    late = F.expr("loaded_at > saved_at + INTERVAL 1 HOUR")
-    directory.load(records.where(~late))
-    directory.load(records.where(late))
+    directory.load(_records(spark, data_dir))
     return directory.read()
 
 

@@ -17,7 +17,8 @@ def capture_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = PageStore(spark, f"{output_folder(spark, output_dir)}/pages")
     captures = (read_table(spark, data_dir, name) for name in ("search_pages", "detail_pages"))
     store.add(pages.check_captures(*captures))
-    return store.read().select("source", "page_id", "run_id", "capture_day", "copies", "late", "html_bytes", "verdict")
+    columns = ["source", "page_id", "run_id", "capture_day", "copies", "late", "html_bytes", "verdict"]
+    return store.inventory().select(*columns)
 
 
 def search_outcomes(spark: SparkSession, data_dir: str, layout: SearchLayout = SEARCH_LAYOUT) -> DataFrame:
@@ -123,6 +124,22 @@ def repaired_detail_records(
     return detail_records(spark, data_dir, folder, repair.repaired_layout(repairs, layout))
 
 
+def revisit_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: DetailLayout = DETAIL_LAYOUT
+) -> DataFrame:
+    """Read the hospital pages that were opened again by url, in whatever new designs, into ``revisit_records``.
+
+    The designs are learned by comparing them with the earlier pages of the same urls; see ``revisit_rules``.
+    """
+    folder = output_folder(spark, output_dir)
+    earlier, revisits = (read_table(spark, data_dir, name) for name in ("detail_pages", "revisit_pages"))
+    revisits = earlier.limit(0).unionByName(revisits, allowMissingColumns=True)
+    rules = publish(repair.propose_repairs(repair.as_one_series(earlier, revisits), layout), f"{folder}/revisit_rules")
+    read = details.read_details(revisits, repair.repaired_layout(rules, layout), "url")
+    records = read.select("page_id", "url", "captured_at", "reason", *details.PAGE_FIELDS)
+    return publish(records, f"{folder}/revisit_records")
+
+
 def web_page_fields(spark: SparkSession, data_dir: str, layout: WebLayout = WEB_LAYOUT) -> DataFrame:
     """Extract the layout's texts and script values from another site's pages."""
     return pages.page_fields(read_table(spark, data_dir, "pages"), layout)

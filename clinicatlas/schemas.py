@@ -61,5 +61,6 @@ TABLES = {
     ),
     "archive_files": "file_path string, file_day date, modified_at timestamp, content string",
     "match_labels": "pair_id bigint, record_id_a bigint, record_id_b bigint, same_facility boolean",
+    "revisit_pages": "page_id bigint, captured_at timestamp, loaded_at timestamp, url string, html string",
     "pages": "page_id bigint, url string, html string",
 }

@@ -7,6 +7,8 @@ a mix, and a writer that stops halfway does no harm. A table has one writer at a
 The classes differ only in what a new version means for the rows before it.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -23,6 +25,7 @@ _READ_OPTIONS = {"csv": csv_format.READ_OPTIONS}
 _VERSION = "version"
 _COMPLETE = "_SUCCESS"
 _BASE = "_BASE"
+_DAYS = "_DAYS"
 
 
 class VersionedFolder:
@@ -61,7 +64,10 @@ class VersionedFolder:
 
 
 class VersionedTable(VersionedFolder):
-    """A table to which each version adds rows. Without a ``schema``, that of the files is used."""
+    """A table to which each version adds rows. Without a ``schema``, that of the files is used.
+
+    Rows that are too heavy to shuffle for the sake of fewer files are written with ``gather=False``.
+    """
 
     def __init__(
         self,
@@ -72,18 +78,20 @@ class VersionedTable(VersionedFolder):
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        gather: bool = True,
     ):
         super().__init__(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
         self.file_format = file_format
+        self.gather = gather
 
     def write(self, rows: DataFrame, version: int | None = None) -> int:
         """Store ``rows`` as a new version and return its number."""
         version = version or self.next_version()
         self.schema = rows.schema
-        if self.partition_by:
+        if self.partition_by and self.gather:
             # Gathers each partition into few files, and splits a partition that is too large.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
@@ -103,7 +111,16 @@ class VersionedTable(VersionedFolder):
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """All rows of just these versions."""
-        return self._scan([self.folder(version) for version in versions]).drop(_VERSION)
+        return self.read_numbered(versions).drop(_VERSION)
+
+    def read_numbered(self, versions: Sequence[int]) -> DataFrame:
+        """All rows of just these versions, each with the number of its ``version``."""
+        return self._scan([self.folder(version) for version in versions])
+
+    def read_partition(self, version: int, name: str) -> DataFrame:
+        """The rows in one folder of a version, such as ``shard=3``. No other folder is listed."""
+        folder = f"{self.folder(version)}/{name}"
+        return self._scan([folder] if files.exists(self.spark, folder) else []).drop(_VERSION)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in ``folders``, each with the number of its version."""
@@ -140,26 +157,43 @@ class DailyTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str, **options):
         super().__init__(spark, path, partition_by=["day"], **options)
 
+    def write(self, rows: DataFrame, version: int | None = None) -> int:
+        """Store a version, with a note of where each day now lies, which spares readers the older versions."""
+        version = super().write(rows, version)
+        files.write_note(self.spark, f"{self.folder(version)}/{_DAYS}", json.dumps(self._versions_by_day()))
+        return version
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The table, or just some ``days`` of it; the files of other days are then not even listed."""
         wanted = None if days is None else {f"day={day}" for day in days}
-        folders, found = [], set()
-        for version in reversed(self.versions()):
+        current = defaultdict(set)
+        for name, version in self._versions_by_day().items():
+            if wanted is None or name in wanted:
+                current[version].add(name)
+        folders = []
+        for version, names in current.items():
             folder = self.folder(version)
-            held = {name for name in files.children(self.spark, folder) if name.startswith("day=")}
-            current = held - found if wanted is None else held & (wanted - found)
-            folders += [folder] if held and current == held else [f"{folder}/{name}" for name in current]
-            found |= current
-            if found == wanted:
-                break
+            folders += [folder] if names == self._days_in(version) else [f"{folder}/{name}" for name in names]
         return self._scan(folders).drop(_VERSION)
 
+    def _days_in(self, version: int) -> set[str]:
+        return {name for name in files.children(self.spark, self.folder(version)) if name.startswith("day=")}
+
+    def _versions_by_day(self) -> dict[str, int]:
+        found = {}
+        for version in filter(self.is_complete, reversed(self._begun())):
+            if self._has(version, _DAYS):
+                return json.loads(files.read_note(self.spark, f"{self.folder(version)}/{_DAYS}")) | found
+            found = dict.fromkeys(self._days_in(version), version) | found
+        return found
+
 
 class KeyedTable(VersionedTable):
     """A table in which each version replaces all rows of the keys that it holds.
 
-    An upsert thus writes only what changed. After ``compact_after`` upserts the current rows are
-    written out once more as a new base, so that readers never merge more versions than that.
+    An upsert thus writes only what changed. After every ``compact_after`` upserts, the current rows are
+    written out as a new base if the changes have come to outweigh the old one. Compaction therefore
+    costs no more than the upserts before it did, however large the table grows.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 24, **options):
@@ -170,14 +204,16 @@ class KeyedTable(VersionedTable):
     def upsert(self, rows: DataFrame) -> int:
         """Store ``rows`` in place of those with the same keys, and return their version."""
         version = self.write(rows)
-        if len(self._since_base()) > self.compact_after:
-            self.mark(self.write(self.read()), _BASE)
+        if version % (self.compact_after + 1) == 0:
+            *changes, base = (files.size(self.spark, self.folder(other)) for other in self._since_base())
+            if sum(changes) >= base:
+                self.mark(self.write(self.read()), _BASE)
         return version
 
     def read(self, only: KeySet | None = None) -> DataFrame:
         """The current rows, or ``only`` those of some keys, which are picked before versions are merged."""
         versions = self._since_base()
-        rows = self._scan([self.folder(version) for version in versions])
+        rows = self.read_numbered(versions)
         if only is not None:
             rows = only.pick(rows)
         if len(versions) > 1:

@@ -1,14 +1,17 @@
 """The tables that jobs keep up to date from one call to the next."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clinicatlas.concurrency import together
 from clinicatlas.operators import archive, facilities, flat
 from clinicatlas.operators import work_list as work
 from clinicatlas.operators.joins import KeySet, lookup
 from clinicatlas.schemas import FACILITY, FIELDS, PLACE, TABLES
-from clinicatlas.sources.scratch import cached
+from clinicatlas.sources.scratch import cached, stage
 from clinicatlas.sources.stored import DailyTable, KeyedTable, SnapshotTable, VersionedTable
 
 
@@ -58,16 +61,38 @@ def _sheet(country: Column) -> Column:
 class PageStore:
     """Every captured page once, by capture day: usable ones in the store, the others in quarantine."""
 
+    _PAGE = ["page_id", "source"]
+
     def __init__(self, spark: SparkSession, path: str):
-        self._pages = VersionedTable(spark, path, partition_by=["area", "capture_day"])
+        self._pages = VersionedTable(spark, path, partition_by=["area", "capture_day"], gather=False)
+        # Only pages that were delivered more than once need a row here.
+        counts = StructType.fromDDL("page_id bigint, source string, copies bigint")
+        self._copies = KeyedTable(spark, f"{path}/copies", self._PAGE, schema=counts)
 
     def add(self, captures: DataFrame) -> None:
-        """Add the checked captures that are new. Store and quarantine change in one step."""
+        """Count the copies of the checked captures, and add the new ones to store and quarantine in one step."""
         rows = captures.withColumn("area", F.expr("if(verdict = 'stored', 'store', 'quarantine')"))
         self._pages.schema = rows.schema
-        if self._pages.exists():
-            rows = rows.join(self._pages.read(), ["page_id", "source"], "left_anti")
-        self._pages.write(rows)
+        before = self.inventory().select(*self._PAGE, F.col("copies").alias("copies_before"))
+        counts = stage(rows.groupBy(*self._PAGE).agg(F.count("*").alias("copies")).join(before, self._PAGE, "left"))
+        recounted, new = counts.where("copies != nvl(copies_before, 1)"), counts.where("copies_before IS NULL")
+        if not recounted.isEmpty():
+            self._copies.upsert(recounted.drop("copies_before"))
+        if not new.isEmpty():
+            self._pages.write(self._once_each(rows, new))
+
+    def _once_each(self, rows: DataFrame, new: DataFrame) -> DataFrame:
+        """One row for each ``new`` page. Html is shuffled once at most, and mostly not at all."""
+        repeated = KeySet(new.where("copies > 1").select(*self._PAGE), stored=True)
+        wanted = KeySet(new.select(*self._PAGE), stored=True) if self._pages.exists() else None
+        if not (wanted or repeated).small:
+            return rows.dropDuplicates(self._PAGE).join(new, self._PAGE, "left_semi").select(rows.columns)
+        rows = wanted.pick(rows) if wanted else rows
+        return repeated.skip(rows).union(repeated.pick(rows).dropDuplicates(self._PAGE))
+
+    def inventory(self) -> DataFrame:
+        """All pages without their html, each with its number of ``copies`` in the last load that had it."""
+        return self.read().drop("html").join(self._copies.read(), self._PAGE, "left").fillna({"copies": 1})
 
     def read(self, area: str | None = None) -> DataFrame:
         """All pages, or those of the area ``store`` or ``quarantine``."""
@@ -85,6 +110,8 @@ class LocationArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self._days = DailyTable(spark, path, schema=StructType.fromDDL(self._COLUMNS), sort_by=["place_key"])
+        loaded = StructType.fromDDL("file_path string, file_day date, modified_at timestamp")
+        self._loaded_files = VersionedTable(spark, f"{path}/loaded_files", schema=loaded)
 
     def exists(self) -> bool:
         return self._days.exists()
@@ -102,47 +129,76 @@ class LocationArchive:
             if days:
                 self._days.write(archive.last_writes(values.unionByName(self._days.read(days))))
 
+    def upsert_with_files(self, values: DataFrame, archive_files: DataFrame) -> None:
+        """Merge values in, and with them those of the collectors' files that are new or were modified since."""
+        identity = self._loaded_files.schema.names
+        new = archive_files.select(*identity)
+        if self._loaded_files.exists():
+            new = stage(new.join(self._loaded_files.read(), identity, "left_anti"))
+            opened = KeySet(new.select("file_path")).pick_and_read(archive_files, "file_path", archive.open_files)
+        else:
+            opened = archive.open_files(archive_files)
+        self.upsert(values.unionByName(archive.file_values(opened)))
+        # A stop just before this makes the next call merge the files again, which changes nothing.
+        self._loaded_files.write(new)
+
 
 class FlatExport:
     """Flat CSV files of facilities. Exporting a run again replaces that run and no other.
 
     The files hold State, City and the 14 fields, and then the columns that say where a row belongs.
-    One file per city would be far too small for a cluster, so cities are dealt into ``shards``;
-    readers must name the same number as the writer.
+    One file per city would be far too small for a cluster, so cities are dealt into shards of about
+    ``shard_rows``. The small table ``runs`` tells which version holds a run, and in how many shards.
     """
 
     _LOCATORS = "record_id bigint, run_id bigint, export_name string, country string, searched_city string, pos int"
     _CITY = ("run_id", "country", "state", "searched_city")
+    _FIELD_NAMES = {header: name for name, header in flat.HEADERS.items()}
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = 16):
+    def __init__(self, spark: SparkSession, path: str, shard_rows: int = 250_000):
         cells = ", ".join(f"`{header}` string" for header in flat.HEADERS.values())
-        self._shards = shards
-        self._rows = KeyedTable(
+        self._spark, self._shard_rows = spark, shard_rows
+        self._runs = VersionedTable(spark, f"{path}/runs", schema=StructType.fromDDL("run_id bigint, shards int"))
+        self._rows = VersionedTable(
             spark,
             path,
-            ["run_id"],
             schema=StructType.fromDDL(f"{cells}, {self._LOCATORS}, shard int"),
             partition_by=["shard"],
             sort_by=["run_id", "country", "State", "searched_city", "pos"],
             file_format="csv",
         )
 
-    def _shard(self, *city: Column | str) -> Column:
-        return F.pmod(F.hash(*city), self._shards)
+    def _versions(self) -> list[int]:
+        return [version for version in self._runs.versions() if self._rows.is_complete(version)]
 
     def write(self, records: DataFrame) -> None:
-        """Flatten and export whole runs of distinct ``records``."""
-        located = records.withColumns({"export_name": flat.export_name("saved_at"), "searched_city": F.col("city")})
-        rows = flat.flatten(located).withColumn("shard", self._shard(*self._CITY))
-        self._rows.upsert(rows.withColumnsRenamed(flat.HEADERS).select(*self._rows.schema.names))
+        """Flatten and export whole runs of ``records``, each record once."""
+        shards = max(math.ceil(records.count() / self._shard_rows), self._spark.sparkContext.defaultParallelism)
+        names = {"export_name": flat.export_name("saved_at"), "searched_city": F.col("city")}
+        rows = flat.flatten(facilities.distinct_records(records).withColumns(names))
+        rows = rows.withColumn("shard", F.pmod(F.hash(*self._CITY), shards)).withColumnsRenamed(flat.HEADERS)
+        version = max(self._rows.next_version(), self._runs.next_version())
+        together(
+            self._spark,
+            lambda: self._rows.write(rows.select(*self._rows.schema.names), version),
+            lambda: self._runs.write(records.select("run_id", F.lit(shards).alias("shards")).distinct(), version),
+        )
 
     def read(self) -> DataFrame:
-        return self._rows.read().withColumnsRenamed({header: name for name, header in flat.HEADERS.items()})
+        versions = self._versions()
+        rows = self._rows.read_numbered(versions)
+        if len(versions) > 1:
+            newest = self._runs.read_numbered(versions).groupBy("run_id").agg(F.max("version").alias("version"))
+            rows = KeySet(newest.select("version", "run_id")).pick(rows)
+        return rows.drop("version").withColumnsRenamed(self._FIELD_NAMES)
 
     def read_city(self, run_id: int, country: str, state: str, city: str) -> DataFrame:
-        """One run's table for a place as it was searched, in list order. Only its shard is read."""
+        """One run's table for a place as it was searched, in list order. Only one shard of one version is read."""
         wanted = [F.lit(run_id).cast("bigint"), F.lit(country), F.lit(state), F.lit(city)]
-        rows = self.read().where(F.col("shard") == self._shard(*wanted))
+        exports = self._runs.read_numbered(self._versions()).where(F.col("run_id") == run_id)
+        latest = exports.orderBy(F.desc("version")).select("version", F.pmod(F.hash(*wanted), "shards")).first()
+        rows = self._rows.read_partition(latest[0], f"shard={latest[1]}") if latest else self._rows.read_versions([])
+        rows = rows.withColumnsRenamed(self._FIELD_NAMES)
         for column, value in zip(self._CITY, wanted):
             rows = rows.where(F.col(column) == value)
         return rows.orderBy("pos", "record_id").select(*flat.HEADERS)

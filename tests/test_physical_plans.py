@@ -1,11 +1,16 @@
 """Properties of the physical plans on which the behaviour at scale rests."""
 
 import re
+from functools import partial
 
 import pytest
 
 from clinicatlas import plans
-from tests.helpers import JOBS, final_plan, settings
+from clinicatlas.operators import sequences
+from clinicatlas.operators.joins import KeySet
+from clinicatlas.sources import stores
+from clinicatlas.sources.stored import VersionedTable
+from tests.helpers import JOBS, assert_matches_statement, final_plan, settings
 
 # Makes a small table look like a large one: many splits, and too large to broadcast.
 AT_SCALE = {"spark.sql.files.minPartitionNum": "64", "spark.sql.files.openCostInBytes": "0"}
@@ -48,3 +53,19 @@ def test_joins_have_keys_and_nothing_goes_through_one_partition(spark, tiny_dir,
     with settings(spark, NO_BROADCAST):
         plan = final_plan(JOBS[name](spark, tiny_dir))
     assert not re.findall("Cartesian|NestedLoop|SinglePartition|BroadcastExchange", plan)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_captured_html_is_moved_at_most_once(spark, tiny_dir, monkeypatch, capsys, broadcast_bytes):
+    write = VersionedTable.write
+    monkeypatch.setattr(VersionedTable, "write", lambda table, rows: rows.explain("formatted") or write(table, rows))
+    monkeypatch.setattr(stores, "KeySet", partial(KeySet, broadcast_bytes=broadcast_bytes))
+    with settings(spark, NO_BROADCAST):
+        assert_matches_statement(spark, "capture_ingest", tiny_dir)
+    moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("html#" in columns or "first#" in columns for columns in moved) == 1
+
+
+def test_the_radius_join_is_not_run_just_to_measure_it(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(sequences, "has_hot_key", lambda *_: pytest.fail("The pairs were computed twice."))
+    assert_matches_statement(spark, "radius_search", tiny_dir)

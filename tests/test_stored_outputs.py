@@ -5,14 +5,19 @@ import pytest
 from clinicatlas import plans
 from clinicatlas.sources.stored import SnapshotTable
 from clinicatlas.sources.stores import FacilityDirectory, FlatExport, LocationArchive, PageStore
-from tests.helpers import assert_same_rows, at, deliver, files_in, load, rows_of, run_statement, stop_at, table, tuples
-
-
-def results_page(array: str) -> str:
-    return (
-        '<div class="hospital-locator">You are here<div id="hospitalLocatorResultsList"></div></div>'
-        f"<script>var locations = {array};</script>"
-    )
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    deliver,
+    files_in,
+    load,
+    results_page,
+    rows_of,
+    run_statement,
+    stop_at,
+    table,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -31,6 +36,33 @@ def test_captures_land_once_in_store_or_quarantine(spark, tmp_path):
     assert tuples(store.read("quarantine"), "html", "verdict") == [("", "no_html"), ("x", "no_place")]
 
 
+def test_a_copy_that_arrives_later_is_counted_but_not_stored(spark, tmp_path):
+    for copies in (1, 2, 3):
+        data_dir = deliver(tmp_path / "in", search_pages=[{"html": "x"}], detail_pages=[])
+        assert tuples(plans.capture_ingest(spark, data_dir, str(tmp_path)), "page_id", "copies") == [(1, copies)]
+    written = files_in(tmp_path)
+    plans.capture_ingest(spark, data_dir, str(tmp_path))
+    assert files_in(tmp_path) == written
+
+
+def test_archive_files_are_merged_whenever_they_arrive(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path / "in",
+        work_list=[{}],
+        search_pages=[{"html": results_page("[{}]")}],
+        detail_pages=[],
+        archive_files=[{"file_path": "a", "content": '{"old_ST": [1]}', "file_day": at(days=-1).date()}],
+    )
+    plans.directory_run(spark, data_dir, str(tmp_path))
+    first = plans.daily_archive_upsert(spark, data_dir, str(tmp_path))
+    assert tuples(first, "place_key") == [("old_ST",), ("town_ST",)]
+
+    deliver(tmp_path / "in", archive_files=[{"file_path": "b", "content": '{"town_ST": [], "late_ST": []}'}])
+    merged = tuples(plans.daily_archive_upsert(spark, data_dir, str(tmp_path)))
+    assert len(merged) == 3 and merged == tuples(plans.daily_archive_upsert(spark, data_dir))
+    assert len(list(tmp_path.glob(f"archive/*/day={at(days=-1).date()}"))) == 1
+
+
 def test_failing_and_orphan_pages_are_set_aside_once(spark, tmp_path, stored):
     data_dir = deliver(
         tmp_path / "in",
@@ -77,6 +109,8 @@ def test_exporting_a_run_again_replaces_only_that_run(spark, tmp_path):
 
     assert tuples(export.read(), "run_id", "name") == [(1, "Oak"), (1, 'b, "2"\n'), (1, "z"), (2, "kept")]
     assert [row["name"] for row in rows_of(export.read_city(1, "Land", "ST", "town"))] == ["z", 'b, "2"\n']
+    assert len({path.rpartition("/")[0] for path in export.read_city(1, "Land", "ST", "town").inputFiles()}) == 1
+    assert export.read_city(3, "Land", "ST", "town").isEmpty()
     assert earlier_files.items() <= files_in(tmp_path).items()
     assert next(tmp_path.rglob("*.csv")).read_text(encoding="utf-8").startswith(
         "State,City,Name,Address,Phone,Latitude,Longitude,Distance,Practice,Website,Email,"

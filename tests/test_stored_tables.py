@@ -59,6 +59,13 @@ def test_keyed_table_replaces_whole_keys_and_compacts(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=4", "version=5"}
 
 
+def test_small_upserts_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    for size in (50_000, 1, 1):
+        table.upsert(spark.range(size, numPartitions=1))
+    assert table.versions() == [1, 2, 3] and table.read().count() == 50_000
+
+
 def test_batch_log_stores_a_repeated_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     interrupt_write(log, spark.range(1))
