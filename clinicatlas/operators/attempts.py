@@ -36,6 +36,11 @@ def used_tries(
     )
 
 
+def first_attempts(attempts: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
+    """The distinct reported attempts that can decide a status, whatever else arrives."""
+    return first_rows(distinct_attempts(attempts), UNIT, _ATTEMPT_ORDER, max_tries, "try_no").drop("try_no")
+
+
 def _with_total(results: DataFrame, tries: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return results.join(tries.groupBy(*keys).agg(F.count("*").alias(name)), list(keys))
 

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from clinicatlas.concurrency import together
 from clinicatlas.functions.times import utc_day
 from clinicatlas.operators import archive
+from clinicatlas.operators.attempts import MAX_TRIES
 from clinicatlas.operators.details import PAGE_FIELDS, read_details
 from clinicatlas.operators.enrichment import enrich
 from clinicatlas.operators.flat import flatten
-from clinicatlas.operators.listings import listed_records, read_listings, unreadable_listings
+from clinicatlas.operators.listings import listed_records, read_listings, searches, unreadable_listings
+from clinicatlas.operators.sequences import first_rows
 from clinicatlas.schemas import FIELDS, PLACE, UNIT
 from clinicatlas.sources.scratch import cached, output_folder
 from clinicatlas.sources.stored import KeyedTable
 from clinicatlas.sources.stores import LocationArchive
 from clinicatlas.sources.tables import FILES_PER_BATCH, stream_table
-from clinicatlas.streaming.runner import BatchLog, catch_up
+from clinicatlas.streaming.runner import BatchLog, KeyHistory, catch_up
 
 
 def stream_listing_ingest(
@@ -57,6 +59,13 @@ def stream_daily_archive(
     return stored.read().select(*archive.KEY, "page_id", "captured_at", "entry_count", "locations")
 
 
+def _first_tries(pages: DataFrame) -> DataFrame:
+    """Once each: the results pages, and those tries at their links that can count whatever else arrives."""
+    visit, order = ["search_page_id", "detail.link_no"], ["detail.attempt", "detail.page_id"]
+    distinct = pages.withColumn("detail_id", F.col("detail.page_id")).dropDuplicates(["search_page_id", "detail_id"])
+    return first_rows(distinct, visit, order, MAX_TRIES, "try_no").select(pages.columns)
+
+
 def _flat_rows(pages: DataFrame) -> DataFrame:
     """The flat facility rows for all parsed pages that belong to some results pages."""
     listings = pages.where("listing IS NOT NULL").selectExpr("search_page_id AS page_id", "listing.*")
@@ -74,18 +83,21 @@ def stream_enriched_facilities(
     pages may come in any order, and a late try can undo what a later one had set.
     """
     folder = f"{output_folder(spark, output_dir)}/enriched"
-    listings = read_listings(stream_table(spark, data_dir, "search_pages", files_per_batch))
-    details = read_details(stream_table(spark, data_dir, "detail_pages", files_per_batch))
+    search_pages = stream_table(spark, data_dir, "search_pages", files_per_batch)
+    detail_pages = stream_table(spark, data_dir, "detail_pages", files_per_batch)
+    listings, details = read_listings(search_pages), read_details(detail_pages)
     detail = F.struct("page_id", "link_no", "hospital_name", "attempt", "reason", *PAGE_FIELDS)
     parsed = listings.select(
         F.col("page_id").alias("search_page_id"), F.struct(*UNIT, "records").alias("listing")
     ).unionByName(details.select("search_page_id", detail.alias("detail")), allowMissingColumns=True)
 
-    pages = BatchLog(spark, f"{folder}/pages", schema=parsed.schema, sort_by=["search_page_id"])
-    facilities = KeyedTable(spark, f"{folder}/facilities", ["search_page_id"], schema=_flat_rows(pages.read()).schema)
+    touched = detail_pages.select("search_page_id").union(searches(search_pages).select("page_id"))
+    pages = KeyHistory(parsed, f"{folder}/pages", ["search_page_id"], _first_tries)
+    schema = _flat_rows(pages.nothing()).schema
+    facilities = KeyedTable(spark, f"{folder}/facilities", ["search_page_id"], schema=schema)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        facilities.upsert(_flat_rows(pages.append_and_recall(batch, batch_id, ["search_page_id"])))
+    def update(batch: DataFrame, _: int) -> None:
+        facilities.upsert(_flat_rows(pages.update(batch)))
 
-    catch_up(parsed, folder, update)
+    catch_up(pages.stream(touched), folder, update, mode="update")
     return facilities.read()

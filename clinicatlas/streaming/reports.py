@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicatlas.operators import attempts, facilities, logs
-from clinicatlas.operators.joins import KeySet
 from clinicatlas.schemas import FACILITY, UNIT
 from clinicatlas.sources.scratch import output_folder
 from clinicatlas.sources.stored import KeyedTable
 from clinicatlas.sources.tables import FILES_PER_BATCH, stream_table
-from clinicatlas.streaming.runner import BatchLog, catch_up, keep_current
+from clinicatlas.streaming.runner import KeyHistory, catch_up, keep_current
+from clinicatlas.streaming.sessions import SessionStore
 
 
 def stream_work_status(
@@ -17,17 +17,17 @@ def stream_work_status(
     """Keep each run's status at each place current in ``work_status/statuses`` while attempts arrive."""
     folder = f"{output_folder(spark, output_dir)}/work_status"
     reported = stream_table(spark, data_dir, "search_attempts", files_per_batch).drop("collector", "loaded_at")
+    history = KeyHistory(reported, f"{folder}/attempts", UNIT, attempts.first_attempts)
 
     def statuses_of(known: DataFrame) -> DataFrame:
         return attempts.decide_statuses(known).select(*UNIT, "status", "attempts_used", "finished")
 
-    log = BatchLog(spark, f"{folder}/attempts", schema=reported.schema, sort_by=UNIT)
-    statuses = KeyedTable(spark, f"{folder}/statuses", UNIT, schema=statuses_of(log.read()).schema)
+    statuses = KeyedTable(spark, f"{folder}/statuses", UNIT, schema=statuses_of(history.nothing()).schema)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        statuses.upsert(statuses_of(log.append_and_recall(batch, batch_id, UNIT)))
+    def update(batch: DataFrame, _: int) -> None:
+        statuses.upsert(statuses_of(history.update(batch)))
 
-    catch_up(reported.dropDuplicates(["attempt_id"]), folder, update)
+    catch_up(history.stream(reported), folder, update, mode="update")
     return statuses.read()
 
 
@@ -54,20 +54,11 @@ def stream_collector_sessions(
 ) -> DataFrame:
     """Keep each collector's stretches of activity in ``collector_sessions/sessions`` while log lines arrive.
 
-    The stream maintains half-hour summaries. The sessions of the collectors in a batch are put
-    together from those again, so a late line can join two sessions.
+    The stream maintains half-hour summaries. The sessions next to those that a batch changes are put
+    together again, so a late line can join two sessions.
     """
     folder = f"{output_folder(spark, output_dir)}/collector_sessions"
     changed = logs.activity_slots(stream_table(spark, data_dir, "log_lines", files_per_batch))
-    slots = KeyedTable(spark, f"{folder}/slots", logs.SLOT, schema=changed.schema)
-    sessions = KeyedTable(spark, f"{folder}/sessions", ["collector"], schema=logs.sessions(slots.read()).schema)
-
-    def update(batch: DataFrame, _: int) -> None:
-        has_history = slots.exists()
-        affected = slots.read_versions([slots.upsert(batch)])
-        if has_history:
-            affected = slots.read(KeySet(affected.select("collector")))
-        sessions.upsert(logs.sessions(affected))
-
-    catch_up(changed, folder, update, mode="update")
+    sessions = SessionStore(spark, folder, changed.schema)
+    catch_up(changed, folder, lambda batch, _: sessions.update(batch), mode="update")
     return sessions.read()

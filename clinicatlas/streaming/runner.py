@@ -1,12 +1,19 @@
 """Run a stream over the files that have arrived, and store its batches exactly once."""
 
 from collections.abc import Callable, Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinicatlas.operators.joins import KeySet
+from clinicatlas.sources import files
+from clinicatlas.sources.scratch import cached
 from clinicatlas.sources.stored import KeyedTable, VersionedTable
 
+# How many version numbers each batch has for its tries.
+_TRIES = 1000
+
 
 def catch_up(rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass what is new since the last call on ``folder`` to ``handle``, batch by batch, and stop.
@@ -36,14 +43,11 @@ class BatchLog(VersionedTable):
     A version's number tells its batch, so a batch that comes again is recognised.
     """
 
-    # How many version numbers each batch has for its tries.
-    _TRIES = 1000
-
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Store the batch unless an earlier try did, and return its version."""
-        first = batch_id * self._TRIES + 1
+        first = batch_id * _TRIES + 1
         latest = self.next_version() - 1
-        if latest >= first + self._TRIES:
+        if latest >= first + _TRIES:
             raise ValueError(f"{self.path} holds later batches than {batch_id}; the stream has lost its checkpoint.")
         if latest >= first and self.is_complete(latest):
             # Spark saves a batch's state only when its rows are consumed.
@@ -51,11 +55,53 @@ class BatchLog(VersionedTable):
             return latest
         return self.write(rows, max(first, latest + 1))
 
-    def append_and_recall(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """Append the batch, and return it together with all earlier rows of the keys that it touches."""
-        version = self.append(rows, batch_id)
-        new = self.read_versions([version])
-        earlier = [other for other in self.versions() if other != version]
-        if not earlier:
-            return new
-        return new.unionByName(KeySet(new.select(*keys)).pick(self.read_versions(earlier)))
+
+class KeyHistory:
+    """The earlier rows of a stream's keys, kept so that a batch costs what it touches.
+
+    Each batch stores, for just its own keys, the rows that ``prune`` says can still matter. The stream's
+    state remembers the times of the batches that touched a key. A batch thus looks up where each of its
+    keys was stored last, and opens no other files, however long the stream has run. These files may also
+    hold older rows of its other keys, so ``prune`` must drop repeats.
+    """
+
+    def __init__(self, rows: DataFrame, path: str, keys: Sequence[str], prune: Callable[[DataFrame], DataFrame]):
+        self._rows, self._keys, self._prune = rows, list(keys), prune
+        self._table = VersionedTable(rows.sparkSession, path, schema=rows.schema, sort_by=keys)
+
+    def nothing(self) -> DataFrame:
+        return self._table.read_versions([])
+
+    def stream(self, touched: DataFrame) -> DataFrame:
+        """The stream whose batches ``update`` takes. ``touched`` is any stream with the keys of all the rows."""
+        now = F.unix_millis(F.current_timestamp()).alias("_now")
+        visits = touched.select(*self._keys, now).groupBy(*self._keys).agg(F.collect_set("_now").alias("_times"))
+        return self._rows.unionByName(visits.select("*", now), allowMissingColumns=True)
+
+    def update(self, batch: DataFrame) -> DataFrame:
+        """Store a batch, and return all rows that still matter of the keys that it touches. Safe to repeat."""
+        with cached(batch):
+            visits = batch.where("_times IS NOT NULL").withColumn("_before", F.expr("array_remove(_times, _now)"))
+            now, times = visits.agg(F.max("_now"), F.collect_set(F.array_max("_before"))).first()
+            if now is None:
+                return self.nothing()
+            rows = batch.where("_times IS NULL").select(*self._rows.columns)
+            if self._clock_went_back(now):
+                times = visits.selectExpr("explode(_before) AS time").agg(F.collect_set("time")).first()[0]
+            if times:
+                versions = [max(filter(self._table.is_complete, self._tries(time))) for time in times]
+                returning = KeySet(visits.where("size(_before) > 0").select(*self._keys))
+                rows = rows.unionByName(returning.pick(self._table.read_versions(versions)))
+            version = self._table.write(self._prune(rows), now * _TRIES + len(self._tries(now)))
+        return self._table.read_versions([version])
+
+    def _tries(self, time: int) -> list[int]:
+        table = self._table
+        return list(takewhile(lambda version: files.exists(table.spark, table.folder(version)), count(time * _TRIES)))
+
+    def _clock_went_back(self, now: int) -> bool:
+        """If it ever did, the latest time need not be that of the last batch, and all batches of a key are read."""
+        marker = f"{self._table.path}/_CLOCK_WENT_BACK"
+        if self._table.next_version() > (now + 1) * _TRIES:
+            files.touch(self._table.spark, marker)
+        return files.exists(self._table.spark, marker)

@@ -1,11 +1,29 @@
 """Streams end with the batch result, however rows are ordered, batched, repeated and interrupted."""
 
+import time
+from collections import defaultdict
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from clinicatlas import streaming
-from tests.helpers import JOBS, STATEMENTS, assert_matches_statement, deliver, in_parallel, load, stop_at
+from clinicatlas.sources.stored import VersionedTable
+from clinicatlas.streaming.runner import KeyHistory
+from tests.helpers import (
+    JOBS,
+    STATEMENTS,
+    assert_matches_statement,
+    at,
+    deliver,
+    frame,
+    in_parallel,
+    load,
+    results_page,
+    stop_at,
+    tuples,
+)
 from tests.plain import PlainJobs, assert_matches_plain
 
 # Each stream's input tables, and the last table that it writes in a batch.
@@ -48,3 +66,70 @@ def interrupted_streams(request, spark, odd_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_stream_resumes_to_the_batch_result(interrupted_streams, name):
     interrupted_streams[name].result()
+
+
+# The tables in which streams keep what they need of earlier batches.
+HISTORIES = {
+    "stream_work_status": "attempts",
+    "stream_enriched_facilities": "pages",
+    "stream_collector_sessions": "slots",
+}
+DAYS, KEYS_PER_DAY = 7, 20
+
+
+def deliver_day(inbox: Path, day: int) -> str:
+    """A day's new keys, a late row for a key of two days before, and a row for one key that is touched every day."""
+    keys = [*range(day * KEYS_PER_DAY, (day + 1) * KEYS_PER_DAY), max(day - 2, 0) * KEYS_PER_DAY]
+    ids = [(1000 * day + n, key) for n, key in enumerate([*keys, 1])]
+
+    def line(key: int) -> str:
+        return f"{at(days=key // KEYS_PER_DAY, minutes=29 * (key % KEYS_PER_DAY)):%Y-%m-%d %H:%M:%S},000 - INFO - x"
+
+    # Files are taken in the order of their times.
+    time.sleep(0.02)
+    return deliver(
+        inbox,
+        search_attempts=[{"attempt_id": n, "run_id": key, "attempt": 99 - day} for n, key in ids],
+        search_pages=[{"page_id": key, "html": results_page('[{"name":"Oak"}]')} for key in keys],
+        detail_pages=[{"page_id": n, "search_page_id": key, "attempt": 99 - day} for n, key in ids],
+        log_lines=[{"run_id": 1, "line_no": n, "line": line(key)} for n, key in ids[:-1]],
+    )
+
+
+@pytest.fixture(scope="module")
+def history_reads(request, spark, tmp_path_factory):
+    root, opened, scan = tmp_path_factory.mktemp("days"), defaultdict(list), VersionedTable._scan
+    data_dir = [deliver_day(root / "in", day) for day in range(DAYS)][-1]
+
+    def counting_scan(table: VersionedTable, folders: list[str]):
+        paths = [path for folder in folders for path in Path(folder).rglob("*.parquet")]
+        opened[Path(table.path).name].append(sum(pq.read_metadata(path).num_rows for path in paths))
+        return scan(table, folders)
+
+    def run(name: str) -> list[int]:
+        options = {"output_dir": str(root / name), "files_per_batch": 1}
+        if name in STATEMENTS:
+            assert_matches_statement(spark, name, data_dir, **options)
+        else:
+            assert_matches_plain(spark, name, PlainJobs(data_dir), **options)
+        return opened[HISTORIES[name]]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "_scan", counting_scan)
+        return in_parallel(request, run)
+
+
+@pytest.mark.parametrize("name", HISTORIES)
+def test_a_batch_opens_only_the_history_that_it_touches(history_reads, name):
+    rows_per_day = KEYS_PER_DAY * (2 if name == "stream_enriched_facilities" else 1)
+    reads = history_reads[name].result()
+    assert len(reads) >= DAYS and max(reads) < 3 * rows_per_day
+
+
+def test_history_survives_a_clock_that_goes_back(spark, tmp_path):
+    ddl = "key int, value int, _times array<bigint>, _now bigint"
+    history = KeyHistory(frame(spark, ddl, []).select("key", "value"), str(tmp_path), ["key"], lambda r: r.distinct())
+    times = [500, 300, 600]
+    for number, now in enumerate(times, 1):
+        known = history.update(frame(spark, ddl, [(1, number, None, None), (1, None, times[:number], now)]))
+    assert tuples(known, "value") == [(1,), (2,), (3,)]
