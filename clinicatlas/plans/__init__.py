@@ -32,6 +32,7 @@ from clinicatlas.plans.geo import (
     doubtful_not_found,
     duplicate_facility_pairs,
     facility_density_clusters,
+    facility_geocoding,
     facility_points,
     nearest_facilities,
     radius_search,
@@ -55,12 +56,13 @@ from clinicatlas.plans.pages import (
     refresh_resolution,
     repaired_detail_records,
     result_names,
+    revisit_records,
     search_outcomes,
     web_page_fields,
     web_page_links,
     wrong_hospital_pages,
 )
-from clinicatlas.plans.run import directory_run, directory_run_resume
+from clinicatlas.plans.run import directory_city_files, directory_run, directory_run_resume, successive_runs
 from clinicatlas.plans.work_list import (
     archive_key_collisions,
     attempt_resolution,
@@ -90,6 +92,7 @@ __all__ = [
     "detail_sections",
     "detail_social_links",
     "detail_visit_resolution",
+    "directory_city_files",
     "directory_run",
     "directory_run_resume",
     "doubtful_not_found",
@@ -103,6 +106,7 @@ __all__ = [
     "facility_density_clusters",
     "facility_entities",
     "facility_flat_export",
+    "facility_geocoding",
     "facility_master",
     "facility_points",
     "field_completeness",
@@ -126,6 +130,7 @@ __all__ = [
     "repaired_detail_records",
     "reported_distance_check",
     "result_names",
+    "revisit_records",
     "run_audit",
     "search_cover_plan",
     "search_outcomes",
@@ -133,6 +138,7 @@ __all__ = [
     "service_regions",
     "species_coverage",
     "standardized_records",
+    "successive_runs",
     "veterinarian_roster",
     "web_page_fields",
     "web_page_links",

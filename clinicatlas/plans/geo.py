@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicatlas.concurrency import together
-from clinicatlas.operators import density, duplicates, proximity
+from clinicatlas.operators import density, duplicates, geocoding, proximity
 from clinicatlas.operators import work_list as work
 from clinicatlas.operators.facilities import distinct_records
 from clinicatlas.operators.proximity import SEARCH_MILES
@@ -31,6 +31,12 @@ def facility_points(spark: SparkSession, data_dir: str, output_dir: str | None =
     return points.unionByName(unmapped.drop(*raw))
 
 
+def facility_geocoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each facility's own city and postal area from its address, and place those without usable coordinates."""
+    centres, records = _centres_and_records(spark, data_dir)
+    return geocoding.geocode(records, centres)
+
+
 def radius_search(spark: SparkSession, data_dir: str, miles: float = SEARCH_MILES) -> DataFrame:
     """Answer the directory's own search offline: the facilities within ``miles`` of every postal area."""
     return proximity.facilities_within(*_centres_and_records(spark, data_dir), miles)

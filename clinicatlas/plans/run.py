@@ -1,22 +1,28 @@
 """The whole run: from the pending work list and the captured pages to flat facility tables.
 
-The work comes in units: one collector run's searches at one pending place. Each *start* on an
-output folder does the units that no earlier start has finished, and writes:
+The work comes in units: one collector run's searches at one place. Each *start* on an output folder
+does the new units of the places that its live work list has pending, and does again any finished
+unit for which more pages have arrived. It writes:
 
-- ``work_list``: a backup of the given list, and afterwards the list with the new statuses
+- ``work_list``: a backup of the live list, and afterwards the list with the new statuses
 - ``archive``: the location arrays that were read, by day
 - ``facilities``: the flat rows of the accepted results pages
 - ``rejects``: the pages that failed, with stage and reason
-- ``progress``: the finished units with their status
+- ``reread``: if it did any unit again, the pages whose earlier rows and rejects no longer count
+- ``progress``: the finished units with their status and a digest of their pages
+- ``statuses``: which run set the status of which row
 
 Writing ``progress`` commits a start. Until then its facilities and rejects are invisible, and the
 next start does its units again.
+
+A *round* is the starts that it takes to work off the list. A place that was pending when the round
+began stays open until its end, even if one of its units has given it a status meanwhile.
 """
 
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,24 +31,29 @@ from clinicatlas.layouts import DETAIL_LAYOUT, SEARCH_LAYOUT, DetailLayout, Sear
 from clinicatlas.operators import archive, attempts, audit, enrichment
 from clinicatlas.operators import work_list as work
 from clinicatlas.operators.details import read_details
-from clinicatlas.operators.flat import flatten
+from clinicatlas.operators.flat import export_name, flatten
 from clinicatlas.operators.joins import KeySet, lookup
 from clinicatlas.operators.listings import listed_records, read_listings, searches
+from clinicatlas.operators.sequences import latest_rows
+from clinicatlas.plans.work_list import work_list_extend
 from clinicatlas.schemas import FIELDS, PLACE, UNIT
-from clinicatlas.sources.scratch import output_folder, stage
-from clinicatlas.sources.stored import VersionedTable
+from clinicatlas.sources.city_files import CityFiles
+from clinicatlas.sources.scratch import cached, output_folder, stage
+from clinicatlas.sources.stored import KeyedTable, VersionedFolder, VersionedTable
 from clinicatlas.sources.stores import LocationArchive, WorkListStore
 from clinicatlas.sources.tables import read_table, table_exists
 from clinicatlas.sources.workbooks import WorkListError
 
-# Where ``directory_run_resume`` ends its first start unless told otherwise.
+# Where ``directory_run_resume`` and ``successive_runs`` end their first start unless told otherwise.
 FIRST_START_ENDS = datetime(2026, 3, 16, tzinfo=UTC)
 
 FLAT_COLUMNS = ("search_page_id", "pos", *UNIT, *FIELDS)
 _PROGRESS = (
     "run_id bigint, country string, state string, city string, "
-    "status string, deciding_attempt_id bigint, decided_at timestamp, start_no int"
+    "status string, deciding_attempt_id bigint, decided_at timestamp, pages bigint, digest bigint, "
+    "start_no int, redone_in bigint"
 )
+_STATUSES = "row_id bigint, data string, pending_data string, run_id bigint, round_no bigint"
 
 
 class DirectoryRun:
@@ -63,19 +74,31 @@ class DirectoryRun:
         by_city = ["run_id", "country", "state", "searched_city", "pos"]
         self._facilities = VersionedTable(spark, f"{output_dir}/facilities", sort_by=by_city)
         self._rejects = VersionedTable(spark, f"{output_dir}/rejects")
+        self._reread = VersionedTable(spark, f"{output_dir}/reread")
         self._progress = VersionedTable(spark, f"{output_dir}/progress", schema=StructType.fromDDL(_PROGRESS))
+        self._statuses = KeyedTable(
+            spark, f"{output_dir}/statuses", ["row_id", "data"], schema=StructType.fromDDL(_STATUSES)
+        )
+        # A round has the number of the backup that it began with, and is complete once it has ended.
+        self._rounds = VersionedFolder(spark, f"{output_dir}/rounds")
 
     def facilities(self) -> DataFrame:
         """The flat rows. Files are sorted by run and place, so filters on those skip most of them."""
-        return self._facilities.read_versions(self._progress.versions())
+        return self._current(self._facilities, F.lit(True), "search_page_id")
 
     def rejects(self) -> DataFrame:
         """The failed pages of the finished units."""
-        return self._rejects.read_versions(self._progress.versions())
+        return self._current(self._rejects, F.col("stage").isin("search", "listing"), "page_id")
 
     def progress(self) -> DataFrame:
-        """The finished units, each with its status and the ``start_no`` that did it."""
-        return self._progress.read()
+        """The finished units, each with its status and the ``start_no`` that did it last."""
+        units = self._progress.read()
+        return latest_rows(units, UNIT, ["start_no"]) if self._reread.exists() else units
+
+    def statuses(self) -> DataFrame:
+        """The live work list, with the ``run_id`` that set each status; null if no start on this folder did."""
+        set_by = self._statuses.read().select("row_id", "data", "run_id")
+        return self.work_list.read().join(set_by, ["row_id", "data"], "left")
 
     def start(
         self,
@@ -83,54 +106,128 @@ class DirectoryRun:
         search_pages: DataFrame,
         detail_pages: DataFrame,
         begun_before: datetime | None = None,
+        only_runs: DataFrame | None = None,
     ) -> None:
-        """Do the unfinished units, or only those of them whose first search was ``begun_before`` a time."""
-        if work_list.where(work.in_workbook()).isEmpty():
+        """Do the work that the live list leaves; ``work_list`` becomes that list if the folder has none.
+
+        With ``begun_before``, just the units whose first search was earlier are done, and the round
+        stays open. ``only_runs`` limits the round to the values in a column ``run_id``.
+        """
+        live = self.work_list.read(initial=work_list)
+        if live.where(work.in_workbook()).isEmpty():
             raise WorkListError(f"There is no work list: no workbook's name ends in {work.WORKBOOK_ENDING!r}.")
-        page_ids = KeySet(self._results_pages_left(work_list, search_pages, detail_pages, begun_before))
-        idle = page_ids.empty and self._progress.exists()
-        if not idle:
-            (listings, decisions), details, _ = together(
+        last_round = self._rounds.next_version() - 1
+        round_no = 0 if self._rounds.is_complete(last_round) else last_round
+        listed = live.unionByName(self.work_list.backup(round_no)) if round_no else live
+
+        left = self._results_pages_left(listed, search_pages, detail_pages)
+        if begun_before is not None:
+            left = left.where(F.col("begun_at") < begun_before)
+        if only_runs is not None:
+            left = lookup(left, only_runs, ["run_id"], "left_semi")
+        left = stage(left)
+        page_ids = KeySet(left.select("page_id"), stored=True)
+
+        if page_ids.empty and self._progress.exists():
+            # There may be statuses to write all the same, as when the last start stopped just short of that.
+            changes = self._with_new_statuses(live, round_no).where("data != live_data")
+            if not (self.work_list.exists() and changes.isEmpty()):
+                round_no = self._back_up(live, round_no)
+                self._write_statuses(live, round_no)
+        else:
+            (listings, decisions), details, round_no = together(
                 self._spark,
                 lambda: self._resolve_searches(page_ids, search_pages),
                 lambda: stage(page_ids.pick_and_read(detail_pages, "search_page_id", self._read_details)),
-                lambda: self.work_list.back_up(work_list),
+                partial(self._back_up, live, round_no),
             )
-            self._commit(listings, decisions, details, search_pages)
-        updated = work.apply_statuses(work_list, self.progress()).select(*work.COLUMNS)
-        # Even an idle start writes the statuses if the start before it stopped just short of that.
-        if not idle or not updated.exceptAll(self.work_list.read()).isEmpty():
-            self.work_list.replace(updated)
+            units = left.select(*UNIT, "pages", "digest", F.when(F.col("redone"), round_no).alias("redone_in"))
+            self._commit(units.distinct(), listings, decisions, details, search_pages)
+            self._write_statuses(live, round_no)
+        if round_no and begun_before is None:
+            self._rounds.mark(round_no)
 
-    def _results_pages_left(
-        self, work_list: DataFrame, search_pages: DataFrame, detail_pages: DataFrame, begun_before: datetime | None
-    ) -> DataFrame:
-        """The ids of the unfinished units' results pages. No html is read to find them."""
-        units = searches(search_pages).groupBy(*UNIT).agg(F.min("captured_at").alias("begun_at"))
-        if begun_before is not None:
-            units = units.where(F.col("begun_at") < begun_before)
-        units = units.join(self.progress(), list(UNIT), "left_anti")
-        units = lookup(units, work.pending_rows(work_list).select(*PLACE).distinct(), PLACE, "left_semi")
+    def _back_up(self, live: DataFrame, open_round: int) -> int:
+        """Keep the list as it stands, begin a round with it unless one is open, and return the round's number."""
+        version = self.work_list.back_up(live)
+        self._rounds.mark(open_round or version, "_BEGUN")
+        return open_round or version
+
+    def _results_pages_left(self, work_list: DataFrame, search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+        """The results pages of the units that are new or have changed, with their unit. No html is read."""
         # A results page that was lost is known only from its hospital pages, which must still be rejected.
-        known = searches(search_pages).selectExpr("page_id", "false AS lost", *UNIT)
-        claimed = detail_pages.selectExpr("search_page_id", "true", *UNIT)
-        owners = known.union(claimed).groupBy("page_id").agg(F.min(F.struct("lost", *UNIT)).alias("owner"))
-        return lookup(owners.select("page_id", "owner.*"), units, UNIT, "left_semi").select("page_id")
+        own = searches(search_pages).selectExpr("page_id", "page_id AS member", "false AS detail", *UNIT, "captured_at")
+        claimed = detail_pages.selectExpr("search_page_id", "page_id", "true", *UNIT, "NULL")
+        members = own.union(claimed).distinct().groupBy("page_id")
+        owners = members.agg(
+            F.min(F.struct("detail", *UNIT)).alias("owner"),
+            F.min("captured_at").alias("begun_at"),
+            F.count("*").alias("pages"),
+            F.bit_xor(F.xxhash64("detail", "member")).alias("digest"),
+        )
+        owners = stage(owners.select("*", "owner.*").drop("owner"))
+        units = owners.groupBy(*UNIT).agg(
+            F.min("begun_at").alias("begun_at"), F.sum("pages").alias("pages"), F.bit_xor("digest").alias("digest")
+        )
+        done = self.progress().select(*UNIT, F.struct("pages", "digest").alias("done"))
+        pending = work.pending_rows(work_list).select(*PLACE, F.lit(True).alias("pending")).distinct()
+        units = lookup(units.where("begun_at IS NOT NULL").join(done, list(UNIT), "left"), pending, PLACE)
+        due = units.where("if(done IS NULL, pending, done != struct(pages, digest))")
+        due = due.withColumn("redone", F.isnotnull("done")).drop("done", "pending")
+        return lookup(owners.select("page_id", *UNIT), due, UNIT, "inner")
 
     def _resolve_searches(self, page_ids: KeySet, search_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         listings = stage(page_ids.pick_and_read(search_pages, "page_id", self._read_listings))
         return listings, stage(attempts.decide_statuses(attempts.pages_as_attempts(listings)))
 
-    def _commit(self, listings: DataFrame, decisions: DataFrame, details: DataFrame, search_pages: DataFrame) -> None:
-        version = max(table.next_version() for table in (self._facilities, self._rejects, self._progress))
+    def _commit(
+        self, units: DataFrame, listings: DataFrame, decisions: DataFrame, details: DataFrame, search_pages: DataFrame
+    ) -> None:
+        version = max(table.next_version() for table in (self._facilities, self._rejects, self._reread, self._progress))
         together(
             self._spark,
             lambda: self._facilities.write(_flat_rows(listings, decisions, details), version),
             lambda: self._rejects.write(_rejects(listings, details, search_pages), version),
             lambda: self.archive.upsert(archive.page_values(listings)),
         )
-        finished = decisions.withColumn("start_no", F.lit(len(self._progress.versions()) + 1))
-        self._progress.write(finished.select(*self._progress.schema.names), version)
+        earlier_starts = len(self._progress.versions())
+        if earlier_starts and not units.where("redone_in IS NOT NULL").isEmpty():
+            read = listings.selectExpr("true AS is_search", "page_id").union(details.selectExpr("false", "page_id"))
+            self._reread.write(read, version)
+        finished = decisions.join(units, list(UNIT)).withColumn("start_no", F.lit(earlier_starts + 1))
+        self._progress.write(finished.to(StructType.fromDDL(_PROGRESS)), version)
+
+    def _current(self, table: VersionedTable, is_search: Column, page_id: str) -> DataFrame:
+        """The committed rows of a table, without those of pages that a later start has read again."""
+        versions = self._progress.versions()
+        rereadings = [version for version in versions if self._reread.is_complete(version)]
+        if not rereadings:
+            return table.read_versions(versions)
+        latest = self._reread.read_numbered(rereadings).groupBy("is_search", F.col("page_id").alias(page_id))
+        rows = table.read_numbered(versions).withColumn("is_search", is_search)
+        rows = lookup(rows, latest.agg(F.max("version").alias("reread_in")), ["is_search", page_id])
+        return rows.where("version >= nvl(reread_in, 0)").drop("version", "is_search", "reread_in")
+
+    def _with_new_statuses(self, live: DataFrame, round_no: int) -> DataFrame:
+        """The live list with the latest decisions, and with each row's status so far as ``live_data``.
+
+        Besides the pending rows, this revises a status that a start has set itself, if that was in the
+        same round or if late pages have changed one of the place's units.
+        """
+        rows = work.without_nulls(live).join(self._statuses.read().drop("run_id"), ["row_id", "data"], "left")
+        revisable = F.col("round_no") == round_no
+        if self._reread.exists():
+            redone = self.progress().where(F.col("redone_in") == round_no).select(*PLACE, "redone_in").distinct()
+            rows, revisable = lookup(rows, redone, PLACE), revisable | F.isnotnull("redone_in")
+        reopened = F.coalesce(F.when(revisable, F.col("pending_data")), "data")
+        return work.apply_statuses(rows.withColumns({"live_data": F.col("data"), "data": reopened}), self.progress())
+
+    def _write_statuses(self, live: DataFrame, round_no: int) -> None:
+        """A status is noted before it is set, so that a stop in between leaves none that nobody owns."""
+        with cached(self._with_new_statuses(live, round_no)) as updated:
+            noted = ["row_id", "data", "old_data AS pending_data", "run_id", f"{round_no}L AS round_no"]
+            self._statuses.upsert(updated.where("run_id IS NOT NULL").selectExpr(*noted))
+            self.work_list.replace(updated)
 
 
 def _flat_rows(listings: DataFrame, decisions: DataFrame, details: DataFrame) -> DataFrame:
@@ -159,7 +256,8 @@ def directory_run(
 ) -> DataFrame:
     """Turn the pending work list and the captured pages into flat facility rows, and return those.
 
-    Also updates the work list and the archive, and records failed pages. Safe to run again.
+    Also updates the folder's work list and the archive, and records failed pages. Run it again to take
+    in new cities, new runs and late pages; without any, it writes nothing.
     """
     run = DirectoryRun(spark, output_folder(spark, output_dir), search_layout, detail_layout)
     run.start(*_inputs(spark, data_dir))
@@ -178,3 +276,46 @@ def directory_run_resume(
     written = run.facilities().withColumn("city", F.col("searched_city")).groupBy(*UNIT).count()
     units = run.progress().join(written, list(UNIT), "left")
     return units.selectExpr(*UNIT, "status", "nvl(count, 0) AS facility_rows", "start_no")
+
+
+def successive_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_round_ends: datetime = FIRST_START_ENDS
+) -> DataFrame:
+    """Do the early runs, add the gazetteer's missing cities, do all runs, and show what became of each work row.
+
+    A row's ``origin`` is the given ``list`` or the ``gazetteer``, with its ``id`` there. ``first_data`` is its
+    status after the first round, and ``facility_rows`` counts the flat rows that its place has in the end.
+    """
+    folder = output_folder(spark, output_dir)
+    work_list, search_pages, detail_pages = _inputs(spark, data_dir)
+    early_runs = search_pages.where(F.col("captured_at") < first_round_ends).select("run_id").distinct()
+    run = DirectoryRun(spark, folder)
+    run.start(work_list, search_pages, detail_pages, only_runs=early_runs)
+    first = run.work_list.read().join(work_list, "row_id", "left_semi").selectExpr("row_id", "data AS first_data")
+    work_list_extend(spark, data_dir, folder)
+    run.start(work_list, search_pages, detail_pages)
+
+    unlisted = work.unlisted_places(work_list, read_table(spark, data_dir, "place_centres"))
+    written = run.facilities().withColumn("city", F.col("searched_city")).groupBy(*PLACE).count()
+    rows = lookup(run.statuses().join(first, "row_id", "left"), unlisted.select(*PLACE, "centre_id"), PLACE)
+    return lookup(rows, written, PLACE).selectExpr(
+        "nvl2(first_data, 'list', 'gazetteer') AS origin",
+        "nvl2(first_data, row_id, centre_id) AS id",
+        *PLACE,
+        "first_data",
+        "data",
+        "run_id",
+        "nvl(count, 0) AS facility_rows",
+    )
+
+
+def directory_city_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Do the whole run, write a CSV file for each accepted search to ``city_files``, and return what the files hold."""
+    folder = output_folder(spark, output_dir)
+    run = DirectoryRun(spark, folder)
+    run.start(*_inputs(spark, data_dir))
+    accepted = run.progress().where(F.col("status") == attempts.ADDED)
+    named = accepted.withColumn("export_name", export_name("decided_at"))
+    city_files = CityFiles(spark, folder)
+    city_files.update(named.withColumnRenamed("deciding_attempt_id", "search_page_id"), run.facilities())
+    return city_files.read()

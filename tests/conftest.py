@@ -61,7 +61,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables") or ["sf0.01", "made-up"], indirect=True)
+        given = [name for name in ("sf0.01", "odd") if Path(os.environ["TEST_DATA_DIR"], name).is_dir()]
+        metafunc.parametrize("data_dir", metafunc.config.getoption("tables") or [*given, "made-up"], indirect=True)
 
 
 @pytest.fixture(scope="session")

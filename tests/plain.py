@@ -14,7 +14,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 
-from tests.helpers import JOBS, assert_same_rows, load, rows_of
+from tests.helpers import JOBS, assert_same_rows, load, rows_of, run_statement
 
 LISTED = ["name", "address", "phone", "latitude", "longitude", "distance", "practice"]
 DETAIL = ["website", "email", "social_media", "veterinarians", "species_treated", "hospital_hours", "mission"]
@@ -103,10 +103,29 @@ class Written(float):
         self.text = text
 
 
+def _remembering(parse, kind):
+    """Make a parser of arrays or objects note how each value was written."""
+    written = type("Written", (kind,), {})
+
+    def parse_and_note(place, *arguments):
+        (text, start), (value, end) = place, parse(place, *arguments)
+        value = written(value)
+        value.text = text[start - 1 : end]
+        return value, end
+
+    return parse_and_note
+
+
+_DECODER = json.JSONDecoder(parse_int=Written, parse_float=Written, parse_constant=int)
+_DECODER.parse_array = _remembering(_DECODER.parse_array, list)
+_DECODER.parse_object = _remembering(_DECODER.parse_object, dict)
+_DECODER.scan_once = json.scanner.py_make_scanner(_DECODER)
+
+
 def strict_json(text):
     """The value, or None if the text is no strict JSON."""
     try:
-        return json.loads(text or "", parse_int=Written, parse_float=Written, parse_constant=int)
+        return _DECODER.decode(text or "")
     except ValueError:
         return None
 
@@ -119,7 +138,7 @@ def records_of(entries):
     def cell(value):
         if value is None or isinstance(value, str):
             return value
-        return value.text if isinstance(value, Written) else json.dumps(value, separators=(",", ":"))
+        return json.dumps(value) if isinstance(value, bool) else value.text
 
     keys = ["name", "address", "phone", "lat", "lng", "distance", "icon"]
     rows = [{field: cell(entry.get(key, "N/A")) for key, field in zip(keys, LISTED)} for entry in entries]
@@ -498,6 +517,41 @@ class PlainJobs:
             early = min(page["captured_at"] for page in unit["pages"]) < datetime(2026, 3, 16, tzinfo=UTC)
             yield *pick(unit, *UNIT, "status"), len(unit["records"]) * (unit["status"] == "added"), 2 - early
 
+    def directory_city_files(self):
+        header = [name.replace("_", " ").title() for name in ("state", "city", *LISTED, *DETAIL)]
+        rows = defaultdict(list)
+        for page_id, pos, _, _, *cells in self.directory_run():
+            rows[page_id].append((pos, [cell or "" for cell in cells]))
+        for unit in self.units:
+            name = f"{unit['city']}_{unit['state']}_{unit['captured_at']:%Y%m%d_%H%M%S}"
+            for row_no, cells in [(0, header), *rows[unit["page_id"]]] if unit["status"] == "added" else ():
+                yield unit["page_id"], row_no, unit["run_id"], unit["country"], name, cells
+
+    def successive_runs(self):
+        cut = datetime(2026, 3, 16, tzinfo=UTC)
+        early = {page["run_id"] for page in self.all_search_pages if page["captured_at"] < cut}
+        live, flat_rows = [{**row, "origin": "list"} for row in self.work], {}
+
+        def play_round(searches):
+            one = PlainJobs(self.data_dir)
+            one.work, one.searches = live, searches
+            flat_rows.update({pick(u, *UNIT): len(u["records"]) for u in one.units if u["status"] == "added"})
+            for row, (*_, data, run_id) in zip(live, list(one.work_list_after_run())):
+                if run_id is not None:
+                    row.update(data=data, run_id=run_id, pending=data == "error")
+
+        play_round([page for page in self.searches if page["run_id"] in early])
+        for row in live:
+            row["first_data"] = row["data"]
+        for city in run_statement("work_list_extend", self.data_dir).to_pylist():
+            live.append({**city, "origin": "gazetteer", "row_id": city["centre_id"], "pending": True})
+        play_round(self.searches)
+        by_place = Counter()
+        for (_, *place), count in flat_rows.items():
+            by_place[tuple(place)] += count
+        for row in live:
+            yield *pick(row, "origin", "row_id", *PLACE, "first_data", "data", "run_id"), by_place[pick(row, *PLACE)]
+
     def work_list_after_run(self):
         decided = sorted(
             (unit for unit in self.units if unit["status"]), key=lambda u: pick(u, "captured_at", "page_id")
@@ -581,6 +635,9 @@ def assert_matches_plain(spark, name, plain, **options):
     """Run a job and compare it with its method of ``plain``; a JSON column may differ in layout."""
     result = JOBS[name](spark, plain.data_dir, **options)
     actual, expected = rows_of(result), list(getattr(plain, name)())
+    if result.columns[-2:] == ["file_path", "cells"]:
+        paths = {(row["search_page_id"], row.pop("file_path")) for row in actual}
+        assert len(paths) == len(dict(paths)) == len({path for _, path in paths})
     if result.columns[-1] == "locations":
         actual = [{**row, "locations": json.dumps(strict_json(row["locations"]))} for row in actual]
         expected = [(*row[:-1], json.dumps(row[-1])) for row in expected]

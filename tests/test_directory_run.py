@@ -1,12 +1,14 @@
 """The whole run: all its outputs, reruns, and restarts after a stop at any step."""
 
+import csv
+
 import pytest
 
 from clinicatlas import plans
 from clinicatlas.plans.run import FIRST_START_ENDS, FLAT_COLUMNS, DirectoryRun
 from clinicatlas.sources.tables import read_table
 from clinicatlas.sources.workbooks import WorkListError
-from tests.helpers import assert_same_rows, deliver, files_in, stop_at, tuples
+from tests.helpers import assert_same_rows, at, deliver, files_in, results_page, stop_at, tuples
 from tests.plain import PlainJobs
 
 
@@ -52,3 +54,83 @@ def test_stopped_starts_lose_and_double_nothing(spark, tiny_dir, tmp_path):
     plain.searches = [page for unit in plain.units for page in unit["pages"]]
     archived = tuples(run().archive.read(), "day", "place_key", "page_id")
     assert_same_rows(archived, [row[:3] for row in plain.stream_daily_archive()])
+
+
+def test_the_run_follows_and_keeps_the_live_work_list(spark, tmp_path):
+    folder, found = str(tmp_path), results_page('[{"name":"Oak"}]')
+    data_dir = deliver(
+        tmp_path / "in",
+        work_list=[{"city": "reported"}, {"city": "open"}],
+        place_centres=[{"city": "new"}, {"city": "unsearched"}],
+        search_attempts=[{"city": "reported", "outcome": "no"}],
+        search_pages=[{"city": city, "html": found} for city in ("reported", "open", "new")],
+        detail_pages=[],
+    )
+    plans.work_list_extend(spark, data_dir, folder)
+    plans.work_list_status_merge(spark, data_dir, folder)
+    work_list = DirectoryRun(spark, folder).work_list
+    before = tuples(work_list.read())
+
+    assert tuples(plans.directory_run(spark, data_dir, folder), "city") == [("New",), ("Open",)]
+    statuses = {"new": "added", "open": "added", "reported": "not found", "unsearched": ""}
+    assert dict(tuples(work_list.read(), "city", "data")) == statuses
+    assert tuples(work_list.backup(1)) == before
+
+
+def test_a_rerun_after_late_pages_equals_a_fresh_run(spark, tmp_path):
+    found = results_page('[{"name":"Oak"}]')
+    hospital = (
+        '<div id="hospitalLocatorDetailsAboveMap"><div class="card-body"><div>Phone: 1</div></div></div>'
+        '<div id="HospitalLocatorDetailsBelowMap"></div>'
+    )
+    data_dir = deliver(
+        tmp_path / "in",
+        work_list=[{"city": city} for city in ("undetailed", "refused", "overruled", "complete")],
+        search_pages=[
+            {"city": "undetailed", "html": found},
+            {"city": "refused"},
+            {"city": "overruled", "html": found, "attempt": 2},
+            {"city": "complete", "html": found},
+        ],
+        detail_pages=[{"city": "refused", "search_page_id": 5, "html": hospital}],
+    )
+    plans.directory_city_files(spark, data_dir, str(tmp_path / "rerun"))
+    deliver(
+        tmp_path / "in",
+        search_pages=[
+            {"page_id": 5, "city": "refused", "html": found, "attempt": 2},
+            {"page_id": 6, "city": "overruled", "error": "timeout"},
+        ],
+        detail_pages=[{"page_id": 2, "city": "undetailed", "html": hospital}],
+    )
+    with stop_at("live", below=tmp_path):
+        plans.directory_run(spark, data_dir, str(tmp_path / "rerun"))
+
+    def outcome(name: str) -> list:
+        cells = plans.directory_city_files(spark, data_dir, str(tmp_path / name)).drop("file_path")
+        run = DirectoryRun(spark, str(tmp_path / name))
+        return [tuples(rows) for rows in (cells, run.facilities(), run.rejects(), run.statuses(), run.archive.read())]
+
+    assert outcome("rerun") == outcome("fresh")
+    rerun = DirectoryRun(spark, str(tmp_path / "rerun"))
+    assert dict(tuples(rerun.facilities(), "city", "phone")) == {"Complete": "N/A", "Refused": "1", "Undetailed": "1"}
+    assert tuples(rerun.progress().where("start_no = 1"), "city") == [("complete",)]
+
+
+def test_city_files_are_plain_csv_and_later_runs_leave_them_alone(spark, tmp_path):
+    places = [{"city": "Saint/Éloi", "country": country} for country in ("A", "B")]
+    listed = results_page('[{"name":"a \\"b\\",\\r\\nc", "address":" é "}]')
+    pages = [{**place, "html": listed} for place in places]
+    data_dir = deliver(tmp_path / "in", work_list=[*places, {}], search_pages=pages, detail_pages=[])
+    paths = {path for (path,) in tuples(plans.directory_city_files(spark, data_dir, str(tmp_path)), "file_path")}
+    assert len(paths) == 2
+    for path in paths:
+        with open(tmp_path / path, encoding="utf-8", newline="") as file:
+            header, row = csv.reader(file)
+        assert (header[:3], row[:4]) == (["State", "City", "Name"], ["ST", "Saint/Éloi", 'a "b",\r\nc', " é "])
+
+    written = files_in(tmp_path / "city_files")
+    later = {"page_id": 9, "run_id": 2, "html": results_page("[]"), "captured_at": at(days=1)}
+    again = plans.directory_city_files(spark, deliver(tmp_path / "in", search_pages=[later]), str(tmp_path))
+    assert tuples(again, "search_page_id", "row_no") == [(1, 0), (1, 1), (2, 0), (2, 1), (9, 0)]
+    assert written.items() <= files_in(tmp_path / "city_files").items() and len(list(tmp_path.rglob("*.csv"))) == 3

@@ -3,7 +3,8 @@
 from clinicatlas import plans
 from clinicatlas.layouts import SearchLayout, WebLayout
 from clinicatlas.operators import details, listings, pages, repair
-from tests.helpers import at, table, tuples
+from tests.helpers import assert_same_rows, at, deliver, load, rows_of, table, tuples
+from tests.plain import PlainJobs
 
 REDESIGN = {
     "hospitalLocatorDetailsAboveMap": "top",
@@ -69,11 +70,36 @@ def test_the_renamed_cards_of_the_sample_are_recognised(spark, sample_dir):
     ]
 
 
-def test_repaired_records_gain_sections_and_lose_no_page(spark, sample_dir):
-    counts = ["count(*)", "count(veterinarians)", "count(hospital_hours)"]
-    before = plans.detail_records(spark, sample_dir).selectExpr(*counts).first()
-    after = plans.repaired_detail_records(spark, sample_dir).selectExpr(*counts).first()
-    assert after[0] == before[0] and after[1] > before[1] and after[2] > before[2]
+def test_repaired_records_are_those_of_the_pages_under_their_old_titles(spark, sample_dir, tmp_path):
+    def with_old_titles(html: str | None) -> str | None:
+        return html and html.replace("Our Doctors", "Veterinarians").replace("Opening Hours", "Hospital Hours")
+
+    restored = [{**page, "html": with_old_titles(page["html"])} for page in load(sample_dir, "detail_pages")]
+    assert restored != load(sample_dir, "detail_pages")
+    expected = PlainJobs(deliver(tmp_path, detail_pages=restored)).detail_records()
+    assert_same_rows(rows_of(plans.repaired_detail_records(spark, sample_dir)), expected)
+
+
+def test_every_title_and_design_that_runs_side_by_side_is_learned(spark, tmp_path):
+    def redesign(number: int) -> dict[str, str]:
+        block = f'id="outer{number % 3}"><div id="top{number % 3}"'
+        return {"Veterinarians": f"Team {number % 12}", 'id="hospitalLocatorDetailsAboveMap"': block}
+
+    earlier = [{"url": f"/{n}", "html": hospital_page(n, {})} for n in range(48)]
+    later = [{"url": f"/{n}", "captured_at": at(days=30), "html": hospital_page(n, redesign(n))} for n in range(60)]
+    found = plans.revisit_records(spark, deliver(tmp_path, detail_pages=earlier, revisit_pages=later))
+    expected = [(f"/{n}", None, f"{n}@vet.example", (f"Dr. {n}",)) for n in range(60)]
+    assert_same_rows(tuples(found, "url", "reason", "email", "veterinarians"), expected)
+
+
+def test_most_revisited_pages_of_the_sample_give_what_their_hospital_gave_before(spark, sample_dir):
+    plain = PlainJobs(sample_dir)
+    before = {page["url"]: page["fields"] for page in plain.details if page["url"] and not page["reason"]}
+    found = rows_of(plans.revisit_records(spark, sample_dir))
+    assert len(found) == len(plain.distinct("revisit_pages", "page_id"))
+    for field in ("email", "veterinarians", "species_treated", "mission"):
+        same = [row[field] == before[row["url"]][field] for row in found if field in before.get(row["url"], ())]
+        assert sum(same) > 0.7 * len(same) > 100, field
 
 
 def test_another_directory_is_read_with_its_own_layout(spark):
