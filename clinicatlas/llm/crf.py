@@ -48,17 +48,17 @@ def forward_backward(
     step = np.repeat(np.arange(len(running)), running)
     place = words.offsets[np.argsort(-lengths, kind="stable")][np.arange(len(step)) - bounds[step]] + step
     # For each step after the first: where the step before it begins, and where it begins and ends itself.
-    steps = list(zip(bounds.tolist(), bounds[1:].tolist(), bounds[2:].tolist()))
+    steps = [memoryview(part) for part in (bounds[:-2], bounds[1:-1], bounds[2:])]
 
     factors = potentials[words.ids[place]]
     forward, backward, ones = factors.copy(), np.ones_like(factors), np.ones_like(transitions)
-    for before, start, stop in steps:
+    for before, start, stop in zip(*steps):
         now = forward[start:stop]
         now *= forward[before : before + stop - start].dot(transitions)
         now /= now.dot(ones)
 
     expected, reverse = np.zeros_like(transitions), transitions.T.copy()
-    for before, start, stop in reversed(steps):
+    for before, start, stop in zip(*map(reversed, steps)):
         ahead = factors[start:stop] * backward[start:stop]
         ahead /= ahead.dot(ones)
         behind = ahead.dot(reverse, out=backward[before : before + stop - start])

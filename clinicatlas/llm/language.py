@@ -96,6 +96,11 @@ def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageCrf, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose language is determined with at least ``min_score``."""
+    """The rows, unchanged, whose language is determined with at least ``min_score``.
+
+    A model that learned nothing has no grounds to reject a text, so then only those without a letter go.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs.select("text", whole_row(docs).alias("document")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")

@@ -132,7 +132,7 @@ def shuffle_into_shards(
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0, **options) -> DataFrame:
-    """Write ``shuffle_into_shards`` to the new ``folder``, as ``shard=N`` with files in slot order, and read it back."""
+    """Write ``shuffle_into_shards`` to the new ``folder``, as ``shard=N`` with rows in slot order; read it back."""
     sharded = shuffle_into_shards(rows, shards, seed, **options)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return rows.sparkSession.read.schema(sharded.schema).parquet(folder)

@@ -91,7 +91,9 @@ def shared_sets(docs: DataFrame, digests: DataFrame, width: int, threshold: Frac
     its set. ``tokens`` are the shingles that it may share with other texts, rarest first, and ``signature`` holds
     their min-hashes. Both are null where too few are shared for any similarity of ``threshold``.
     """
-    weight = digests.agg(F.sum(F.zeroifnull("bytes") + F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))).first()[0] or 0
+    own_weight = F.sum(F.zeroifnull("bytes").cast("bigint") + _ROW_OVERHEAD_BYTES)
+    identical = digests.groupBy("doc_id", "digest").agg(own_weight.alias("weight"), F.count("*").alias("rows"))
+    weight, piled = identical.selectExpr("nvl(sum(weight), 0)", f"bool_or(rows > 1 AND weight > {chunk_bytes})").first()
     chunks = max(math.ceil(weight / chunk_bytes), 4 * docs.sparkSession.sparkContext.defaultParallelism)
     dropped_bits = 32 - int(math.log2(chunks))
 
@@ -132,8 +134,9 @@ def shared_sets(docs: DataFrame, digests: DataFrame, width: int, threshold: Frac
                 row["signature"] = (_MIXERS[:, None] * tokens).min(axis=1).view(np.int64)
         return pa.Table.from_pylist(rows, _SETS)
 
-    # Both passes read the same shuffle of the texts. Copies go by their own ids, so that they do not pile up.
+    # Both passes read the same shuffle of the texts. Copies go by their own ids, so only repeated rows can pile up.
     texts = docs.select("doc_id", text_digest().alias("digest"), "text")
+    texts = texts.dropDuplicates(["doc_id", "digest"]) if piled else texts
     texts = texts.select(chunk_of("doc_id").alias("chunk"), "digest", "text").groupBy("chunk")
     wanted = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     wanted = wanted.withColumn("chunk", chunk_of("first_id"))

@@ -87,8 +87,10 @@ def test_the_threshold_itself_links(spark):
     assert tuples(jaccard_join(documents(spark, texts)), "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
-def test_odd_rows(spark):
-    found = jaccard_join(odd_documents(spark)).select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+@pytest.mark.parametrize("chunk_bytes", [2**20, 200])
+def test_odd_rows(spark, chunk_bytes):
+    found = jaccard_join(odd_documents(spark), chunk_bytes=chunk_bytes)
+    found = found.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
     alone = [(1, 0), (2, 0), (3, 0), (8, 1), (8, 2), (None, 1), (9, 1), (10, 29_996), (11, 1)]
     linked = [(4, 1, 4, 2, True), (5, 1, 4, 2, False), (None, 1, 4, 2, False), (7, 2, 6, 2, False)]
     expected = [(doc_id, size, doc_id, 0, True) for doc_id, size in alone] + linked + [(6, 2, 6, 2, True)] * 2

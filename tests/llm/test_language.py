@@ -85,3 +85,4 @@ def test_nothing_to_learn_from_leaves_every_text_undetermined(spark):
     untrained = train_language_model(documents(spark, []))
     assert tuples(identify_languages(documents(spark, ["some words"]), untrained), "lang_pred") == [("und",)]
     assert identify_languages(documents(spark, []), untrained).isEmpty()
+    assert tuples(keep_identified(documents(spark, [None, "some words", "42"]), untrained), "doc_id") == [(1,)]
