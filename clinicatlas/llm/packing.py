@@ -138,7 +138,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, seed: int = 0) -> DataFrame:
     # Each pattern at least halves the stock of one length, so the window and not the corpus bounds this table.
     runs = F.broadcast(pieces.sparkSession.createDataFrame(_runs(histogram, window)))
 
-    ranked = look_back(staged.drop("row"), ["length"], ["draw", "piece"], counts={"rank": F.lit(True)})
+    # There are only as many lengths as the window is long, so in a large corpus every one of them is a hot key.
+    ranked = look_back(staged.drop("row"), ["length"], ["draw", "piece"], counts={"rank": F.lit(True)}, hot=True)
     inside = ranked.join(runs, "length").withColumn("nth", F.expr("rank - first_rank"))
     places = inside.where("nth >= 0 AND nth < uses * repeats").selectExpr(
         "piece", "first_sequence + nth % repeats AS sequence_id", "at + nth div repeats * length AS offset"
