@@ -1,7 +1,8 @@
 """Tokenize batches of texts with a ``tokenizers`` file, running its model only once per distinct word."""
 
+import codecs
 import json
-import os
+import re
 import string
 
 import numpy as np
@@ -13,6 +14,11 @@ from clinicatlas.llm.batches import from_binary, to_binary
 # The words that an encoder remembers, and their ids, weigh at most about this much.
 _MEMORY_BYTES = 32 * 2**20
 _WORDS_AT_A_TIME = 2048
+# A space and Latin letters in UTF-8, which a byte-level pre-tokenizer leaves in one piece.
+_ONE_PIECE = re.compile(rb" (?:[A-Za-z]++|\xc3[^\x97\xb7]|[\xc4-\xc8].)++")
+# Byte-level models spell a printable byte as itself, and the others as the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def _byte_class(members: str) -> np.ndarray:
@@ -51,18 +57,22 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding."""
 
     def __init__(self, definition: str, by_word: bool, specials_as_text: bool = False):
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._by_word = by_word
+        self._model, self._by_word = self._tokenizer.model, by_word
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
+    def _encode_word(self, word: bytes) -> list[int]:
+        """Most words can go straight to the model, which takes half the time of the whole tokenizer."""
+        if self._by_word and _ONE_PIECE.fullmatch(word):
+            return [token.id for token in self._model.tokenize(codecs.charmap_decode(word, "strict", _SPELLING)[0])]
+        return self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and the offsets of each text's ids."""
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
@@ -76,9 +86,8 @@ class Encoder:
         encoded = pa.concat_arrays([self._words, to_binary(data, bounds)]).dictionary_encode()
         self._words, learned = encoded.dictionary, [self._ids]
         for start in range(known, len(self._words), _WORDS_AT_A_TIME):
-            words = self._words.slice(start, _WORDS_AT_A_TIME).cast(pa.string()).to_numpy(zero_copy_only=False)
-            encodings = self._tokenizer.encode_batch_fast(words.tolist(), add_special_tokens=False)
-            learned.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            words = self._words.slice(start, _WORDS_AT_A_TIME).to_numpy(zero_copy_only=False)
+            learned.append(pa.array([self._encode_word(word) for word in words], self._ids.type))
         self._ids = pa.concat_arrays(learned)
         ids = self._ids.take(encoded.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds.searchsorted(offsets)].astype(np.int64)

@@ -41,6 +41,7 @@ def test_the_encoder_gives_the_tokenizers_ids(name, by_word):
     blanks = [chr(point) for point in range(0x3001) if chr(point).isspace()]
     bits = [*blanks, *[" ", "\n"] * 12, *"aZ.,'é©1-日\0", "'s", "'ll", "the", "...", "<|endoftext|>", "\n\n"]
     texts = ["".join(draw.choices(bits, k=draw.randrange(25))) for _ in range(6000)]
+    texts += [f"a {chr(point)} b{chr(point)}s" for point in range(0x300)]
     assert splits_into_words(definition(name)) == by_word
     encoder, found = Encoder(definition(name), by_word), []
     for start in range(0, len(texts), 2000):
