@@ -139,7 +139,7 @@ def shared_sets(docs: DataFrame, digests: DataFrame, width: int, threshold: Frac
     texts = texts.dropDuplicates(["doc_id", "digest"]) if piled else texts
     texts = texts.select(chunk_of("doc_id").alias("chunk"), "digest", "text").groupBy("chunk")
     wanted = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    wanted = wanted.withColumn("chunk", chunk_of("first_id"))
+    wanted = stage_bulk(wanted.withColumn("chunk", chunk_of("first_id")))
     counted = texts.cogroup(wanted.groupBy("chunk")).applyInArrow(count, from_arrow_schema(_COUNTS))
     answers = counted.groupBy("bucket").applyInArrow(_totals_above_one, from_arrow_schema(_COUNTS))
     notes = wanted.unionByName(answers, allowMissingColumns=True)
