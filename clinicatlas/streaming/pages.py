@@ -1,6 +1,6 @@
 """Tables kept up to date from the streams of captured pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicatlas.concurrency import together
@@ -11,7 +11,6 @@ from clinicatlas.operators.details import PAGE_FIELDS, read_details
 from clinicatlas.operators.enrichment import enrich
 from clinicatlas.operators.flat import flatten
 from clinicatlas.operators.listings import listed_records, read_listings, searches, unreadable_listings
-from clinicatlas.operators.sequences import first_rows
 from clinicatlas.schemas import FIELDS, PLACE, UNIT
 from clinicatlas.sources.scratch import cached, output_folder
 from clinicatlas.sources.stored import KeyedTable
@@ -61,9 +60,11 @@ def stream_daily_archive(
 
 def _first_tries(pages: DataFrame) -> DataFrame:
     """Once each: the results pages, and those tries at their links that can count whatever else arrives."""
-    visit, order = ["search_page_id", "detail.link_no"], ["detail.attempt", "detail.page_id"]
-    distinct = pages.withColumn("detail_id", F.col("detail.page_id")).dropDuplicates(["search_page_id", "detail_id"])
-    return first_rows(distinct, visit, order, MAX_TRIES, "try_no").select(pages.columns)
+    tries = Window.partitionBy("search_page_id", "detail.link_no").orderBy("detail.attempt", "detail.page_id")
+    # Of equal rows, only the first has their rank as its number.
+    repeat = F.row_number().over(tries) > F.rank().over(tries)
+    numbered = pages.withColumns({"try_no": F.dense_rank().over(tries), "repeat": repeat})
+    return numbered.where(f"try_no <= {MAX_TRIES} AND NOT repeat").select(pages.columns)
 
 
 def _flat_rows(pages: DataFrame) -> DataFrame:
