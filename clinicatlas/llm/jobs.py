@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicatlas.llm import language, mixing, packing, sharding, warc
@@ -40,17 +40,25 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id")
 
 
-def source_rates(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """The targets and rates that give the sources their ``SOURCE_WEIGHTS`` and keep the corpus at its size."""
-    return mixing.mixing_rates(mixing.with_cycled_weights(mixing.source_sizes(docs, size), SOURCE_WEIGHTS))
+def _word_counts(docs: DataFrame) -> DataFrame:
+    row = F.monotonically_increasing_id()
+    return stage(docs.select(row.alias("row"), "doc_id", "source", mixing.word_count().alias("size")))
+
+
+def _rates_of(sized: DataFrame) -> DataFrame:
+    weighted = mixing.with_cycled_weights(mixing.source_sizes(sized, F.col("size")), SOURCE_WEIGHTS)
+    return mixing.with_nearest_seeds(mixing.mixing_rates(weighted), sized)
+
+
+def source_rates(docs: DataFrame) -> DataFrame:
+    """The targets, rates and seeds that give the sources their ``SOURCE_WEIGHTS`` and keep the corpus at its size."""
+    return _rates_of(_word_counts(docs))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its source's target, and the words that the mix takes from it."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    row = F.monotonically_increasing_id()
-    sized = stage(docs.select(row.alias("row"), "doc_id", "source", mixing.word_count().alias("size")))
-    rates = source_rates(sized, F.col("size"))
+    sized = _word_counts(read_corpus_table(spark, data_dir, "documents"))
+    rates = _rates_of(sized)
     taken = mixing.mix(sized, rates).groupBy("row").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     targets = rates.selectExpr("source AS rated", "source_size", "target")
     report = sized.join(taken, "row", "left").join(targets, F.expr("source <=> rated"))

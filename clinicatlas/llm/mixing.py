@@ -11,6 +11,7 @@ from clinicatlas.operators.sequences import number_rows
 from clinicatlas.sources.scratch import stage
 
 MAX_RATE = 3.0
+SEEDS = range(32)
 _RATE_OVERHEAD_BYTES = 64
 
 
@@ -62,6 +63,36 @@ def mixing_rates(sources: DataFrame, budget: float = 1.0, max_rate: float = MAX_
     return sources.withColumns({"target": target, "rate": rate})
 
 
+def _wins_extra_copy(seed: Column) -> Column:
+    """The Bernoulli draw of a ``doc_id`` and ``source``, whose chance is the fraction of the ``rate``."""
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "doc_id", "source"), 11) / float(2**53)
+    return draw < F.col("rate") % 1
+
+
+def _with_rates(rows: DataFrame, rates: DataFrame, broadcast_bytes: int) -> DataFrame:
+    weight = rates.agg(F.sum(F.zeroifnull(F.octet_length("source")) + _RATE_OVERHEAD_BYTES)).first()[0] or 0
+    return lookup(rows, F.broadcast(rates) if weight <= broadcast_bytes else rates, ["source"], "inner")
+
+
+def with_nearest_seeds(
+    rates: DataFrame, sizes: DataFrame, seeds: Sequence[int] = SEEDS, *, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Add to each source's rate the ``seed`` with which ``mix`` comes nearest to its target, the smallest on a tie.
+
+    Under a single seed, a source with few or very uneven documents can miss its target by far. All ``seeds`` are tried
+    in one pass over the ``doc_id``, ``source`` and ``size`` in ``sizes``, which divides the usual miss by about their
+    number (rejective sampling; Hajek, 1964). The price is that a document holding much of its source tends to get the
+    nearer whole number of copies. A null size counts as 0, and a source without documents gets a null seed.
+    """
+    rated = _with_rates(sizes.select("doc_id", "source", "size"), rates.select("source", "rate"), broadcast_bytes)
+    size = F.zeroifnull("size")
+    wanted = F.sum(size) * (F.col("rate") % 1)
+    drawn = {seed: F.sum(size * _wins_extra_copy(F.lit(seed)).cast("int")) for seed in seeds}
+    misses = [F.struct(F.abs(extra - wanted).alias("miss"), F.lit(seed).alias("seed")) for seed, extra in drawn.items()]
+    nearest = rated.groupBy("source", "rate").agg(F.array_min(F.array(*misses))["seed"].alias("seed"))
+    return stage(lookup(rates.drop("seed"), nearest.drop("rate"), ["source"]))
+
+
 def mix(
     docs: DataFrame,
     rates: DataFrame,
@@ -74,14 +105,14 @@ def mix(
 
     The copies keep all columns, and are counted from 0 in the column ``number`` if one is named. The draw is a hash of
     ``seed``, ``doc_id`` and ``source``, so reruns and retried tasks agree, and so do rows that are equal in these,
-    nulls included. Texts are not looked at. A source that ``rates`` lacks is left out. Documents are not shuffled if
-    the rates weigh at most ``broadcast_bytes``; beyond that, adaptive execution splits a large source.
+    nulls included. A source's own ``seed`` in ``rates`` goes before the given one. Texts are not looked at. A source
+    that ``rates`` lacks is left out. Documents are not shuffled if the rates weigh at most ``broadcast_bytes``; beyond
+    that, adaptive execution splits a large source.
     """
-    rates = rates.select("source", "rate")
-    weight = rates.agg(F.sum(F.zeroifnull(F.octet_length("source")) + _RATE_OVERHEAD_BYTES)).first()[0] or 0
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source"), 11) / float(2**53)
-    drawn = docs.select("source", draw.alias("draw"), whole_row(docs.drop(number) if number else docs).alias("row"))
-    rated = lookup(drawn, F.broadcast(rates) if weight <= broadcast_bytes else rates, ["source"], "inner")
-    counted = rated.selectExpr("row", "int(floor(rate)) + int(draw < rate - floor(rate)) AS copies")
+    own_seed = F.coalesce("seed", F.lit(seed)) if "seed" in rates.columns else F.lit(seed)
+    rows = docs.select("doc_id", "source", whole_row(docs.drop(number) if number else docs).alias("row"))
+    rated = _with_rates(rows, rates.select("source", "rate", own_seed.alias("seed")), broadcast_bytes)
+    copies = F.floor("rate").cast("int") + _wins_extra_copy(F.col("seed")).cast("int")
+    counted = rated.select("row", copies.alias("copies"))
     emitted = counted.where("copies > 0").selectExpr("row", "explode(sequence(0, copies - 1)) AS copy")
     return emitted.select("row.*", F.col("copy").alias(number)) if number else emitted.select("row.*")
