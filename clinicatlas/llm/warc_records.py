@@ -5,7 +5,8 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import takewhile
 from typing import BinaryIO, NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
@@ -32,7 +33,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that hold no intact record, and the first check that failed in them."""
+    """Bytes in which something is lost, and the first check that failed in them."""
 
     start: int
     end: int
@@ -100,59 +101,111 @@ def _read_plain(stream: BinaryIO, size: int) -> tuple[dict[str, str], bytes]:
     return fields, block
 
 
-def _inflate(stream: BinaryIO, max_bytes: int) -> bytes:
-    inflater, parts = zlib.decompressobj(_GZIP_WINDOW), []
+def _inflate(stream: BinaryIO, max_bytes: int) -> tuple[bytes, str | None]:
+    """The content of a gzip member as far as it can be read, and the check that failed, if one did."""
+    inflater, content = zlib.decompressobj(_GZIP_WINDOW), io.BytesIO()
     while not inflater.eof:
         if not (packed := stream.read(_READ_BYTES)):
-            raise _Damaged("truncated")
+            return content.getvalue(), "truncated"
         try:
-            parts.append(inflater.decompress(packed))
-        except zlib.error as error:
-            raise _Damaged("bad_member") from error
-        if (max_bytes := max_bytes - len(parts[-1])) < 0:
-            raise _Damaged("oversized_member")
+            content.write(inflater.decompress(packed))
+        except zlib.error:
+            return content.getvalue(), "bad_member"
+        if content.tell() > max_bytes:
+            return content.getvalue(), "oversized_member"
     stream.seek(stream.tell() - len(inflater.unused_data))
-    return b"".join(parts)
+    return content.getvalue(), None
 
 
-def _read_at(stream: BinaryIO, start: int, size: int, max_member_bytes: int) -> list[tuple[dict[str, str], bytes]]:
-    stream.seek(start)
-    compressed = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-    stream.seek(start)
-    if not compressed:
-        return [_read_plain(stream, size)]
-    content = _inflate(stream, max_member_bytes)
-    member, records = io.BytesIO(content), []
-    while member.tell() < len(content):
-        records.append(_read_plain(member, len(content)))
-    return records
-
-
-def _next_start(stream: BinaryIO, position: int, size: int) -> int:
+def _next_start(stream: BinaryIO, position: int, size: int, pattern: re.Pattern) -> int:
     for start in range(position, size, _READ_BYTES):
         stream.seek(start)
-        if found := _START.search(stream.read(_READ_BYTES + _START_BYTES)):
+        if found := pattern.search(stream.read(_READ_BYTES + _START_BYTES)):
             return start + found.start()
     return size
 
 
-def salvage(stream: BinaryIO, size: int, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
-    """The intact records of a file, plain or compressed record by record, and the gaps between them.
+def _past_quotations(stream: BinaryIO, start: int, end: int, size: int) -> int:
+    """Where to go on after a record whose stated length fits, up to ``end``, but whose digest does not.
 
-    After a failed check, reading goes on at the next gzip member or version line that begins an intact record.
+    Records in there are only quoted by its payload. The exception is a run of them that reaches or passes the end: then
+    the record was cut short, and its length fits by chance.
     """
-    position, gap = 0, None
-    while position < size:
+    run = position = _next_start(stream, start + 1, end, _VERSION)
+    while position < end:
+        stream.seek(position)
         try:
-            records = _read_at(stream, position, size, max_member_bytes)
-        except _Damaged as damage:
-            gap = gap or Gap(position, size, str(damage))
-            position = _next_start(stream, position + 1, size)
+            _read_plain(stream, size)
+            position = stream.tell()
+        except _Damaged:
+            run = position = _next_start(stream, position + 1, end, _VERSION)
+    return min(run, end)
+
+
+def _plain_at(stream: BinaryIO, start: int, size: int, resume_at: re.Pattern) -> Record | Gap:
+    stream.seek(start)
+    try:
+        fields, block = _read_plain(stream, size)
+    except _Damaged as damage:
+        if (reason := str(damage)) == "bad_digest":
+            return Gap(start, _past_quotations(stream, start, stream.tell(), size), reason)
+        return Gap(start, _next_start(stream, start + 1, size, resume_at), reason)
+    return Record(start, stream.tell(), fields, block)
+
+
+def _inside(content: bytes) -> Iterator[Record | Gap]:
+    stream, position = io.BytesIO(content), 0
+    while position < len(content):
+        yield (found := _plain_at(stream, position, len(content), _VERSION))
+        position = found.end
+
+
+def _member_at(stream: BinaryIO, start: int, size: int, max_bytes: int) -> tuple[list[Record | Gap], int]:
+    """What can be saved of a gzip member, a gap if that is not all, and where to go on."""
+    stream.seek(start)
+    content, reason = _inflate(stream, max_bytes)
+    if reason:
+        # Without the member's checksum, only the records before any fault count, and only if the next one begins.
+        end = _next_start(stream, start + 1, size, _START)
+        found = takewhile(lambda item: isinstance(item, Record) and _VERSION.match(content, item.end), _inside(content))
+    else:
+        end, found = stream.tell(), [*_inside(content)]
+        reason = next((item.reason for item in found if isinstance(item, Gap)), None)
+    records = [item._replace(start=start, end=end) for item in found if isinstance(item, Record)]
+    return [*records, Gap(start, end, reason)] if reason else records, end
+
+
+def _findings(stream: BinaryIO, size: int, max_member_bytes: int) -> Iterator[Record | Gap]:
+    position = 0
+    while position < size:
+        stream.seek(position)
+        if stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+            saved, position = _member_at(stream, position, size, max_member_bytes)
+            yield from saved
+        else:
+            yield (found := _plain_at(stream, position, size, _START))
+            position = found.end
+
+
+def _with_gaps_joined(findings: Iterable[Record | Gap]) -> Iterator[Record | Gap]:
+    gap = None
+    for found in findings:
+        if isinstance(found, Gap):
+            gap = gap._replace(end=found.end) if gap else found
             continue
         if gap:
-            yield gap._replace(end=position)
-        start, position, gap = position, stream.tell(), None
-        for fields, block in records:
-            yield Record(start, position, fields, block)
+            yield gap
+        gap = None
+        yield found
     if gap:
         yield gap
+
+
+def salvage(stream: BinaryIO, size: int, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
+    """The intact records of a file, plain or compressed, and the gaps between them.
+
+    After a failed check, reading goes on at the next gzip member or version line that begins an intact record. A member
+    of several records is searched in the same way, and gives those before the fault if it is damaged itself. If any of
+    it is lost, its bytes are a gap as well.
+    """
+    return _with_gaps_joined(_findings(stream, size, max_member_bytes))

@@ -16,9 +16,13 @@ from tests.llm.corpus import with_clashing_columns
 PAGES = "page_id bigint, url string, html string"
 
 
-def record(number, compressed):
+def holding(block, number):
     fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:{number}>", "WARC-Date": "2026-01-01T00:00:00Z"}
-    plain = encode_record(fields, f"payload {number} WARC/1.1\r\n".encode() * 20)
+    return encode_record(fields, block)
+
+
+def record(number, compressed):
+    plain = holding(f"payload {number} WARC/1.1\r\n".encode() * 20, number)
     return gzip_member(plain, 6) if compressed else plain
 
 
@@ -93,6 +97,39 @@ def test_gaps_name_the_failed_check():
     assert [type(item) for item in scan(gzip_member(plain + plain, 1) + plain)] == [Record] * 3
 
 
+def told(content):
+    return [item.fields["warc-record-id"] if isinstance(item, Record) else item.reason for item in scan(content)]
+
+
+def test_a_bad_record_does_not_cost_the_others_of_its_member():
+    # The middle record is corrupted on purpose before the archive is compressed as a whole.
+    member = gzip_member(record(0, False) + record(1, False).replace(b"payload", b"PAYLOAD") + record(2, False), 6)
+    assert told(member + record(3, True)) == ["<urn:0>", "<urn:2>", "bad_digest", "<urn:3>"]
+    assert {(item.start, item.end) for item in scan(member)} == {(0, len(member))}
+
+
+def test_an_archive_compressed_as_a_whole_is_read_up_to_where_it_was_cut():
+    blocks = [random.Random(number).randbytes(10_000) for number in range(10)]
+    member = gzip_member(b"".join(map(holding, blocks, range(10))), 6)
+    # The cut is made up, and falls into the sixth record.
+    cut = member[: len(member) * 55 // 100]
+    assert [item.block for item in scan(cut)[:-1]] == blocks[:5]
+    assert scan(cut)[-1] == Gap(0, len(cut), "truncated")
+    assert told(cut + record(10, True))[-1] == "<urn:10>"
+
+
+@pytest.mark.parametrize("compressed", [True, False])
+def test_a_record_quoted_by_a_damaged_payload_is_not_taken_for_a_real_one(compressed):
+    # The payload is corrupted on purpose, ahead of the archive that it holds.
+    outer = holding(b"download: " + record(7, compressed), 1).replace(b"download", b"DOWNLOAD")
+    assert told(record(0, False) + outer + record(2, False)) == ["<urn:0>", "bad_digest", "<urn:2>"]
+
+
+def test_later_records_survive_a_cut_after_which_the_length_fits_by_chance():
+    later = record(2, False) + record(3, False)
+    assert told(holding(bytes(5000), 1)[: -len(later)] + later) == ["bad_digest", "<urn:2>", "<urn:3>"]
+
+
 def test_gaps_are_logged_and_large_files_are_streamed_alike(spark, tmp_path):
     folder = tmp_path / "100% archives"
     warc.write_archives(frame(spark, PAGES, [(n, "u", f"page {n}") for n in range(20)]), str(folder), NOON)
