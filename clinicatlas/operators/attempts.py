@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicatlas.operators.sequences import first_rows
+from clinicatlas.operators.sequences import first_distinct_rows, first_rows
 from clinicatlas.schemas import UNIT
 
 # A collector gives up after this many tries at one thing.
@@ -26,10 +26,10 @@ _ATTEMPT_ORDER = ("attempt", "attempt_id")
 def used_tries(
     tries: DataFrame, keys: Sequence[str], order: Sequence[str], stops: Column, max_tries: int = MAX_TRIES
 ) -> DataFrame:
-    """Each key's tries up to the first that ``stops`` it, ``max_tries`` at most, numbered in ``try_no``."""
+    """Each key's distinct tries up to the first that ``stops`` it, ``max_tries`` at most, numbered in ``try_no``."""
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        first_rows(tries, keys, order, max_tries, "try_no")
+        first_distinct_rows(tries, keys, order, max_tries, "try_no")
         .withColumn("_stops_before", F.count_if(stops).over(before))
         .where("_stops_before = 0")
         .drop("_stops_before")
@@ -126,7 +126,7 @@ def outcome_windows(attempts: DataFrame, length: str = "1 hour", slide: str = "1
 
 
 def used_detail_tries(details: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
-    """The tries of each visit up to the first page that could be read in full."""
+    """The tries of each visit up to the first page that could be read in full. Pages may repeat."""
     return used_tries(details, VISIT, _PAGE_ORDER, F.isnull("reason"), max_tries)
 
 

@@ -119,13 +119,16 @@ def check_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT)
     return once_each(pages.select(*PAGE_COLUMNS, "reason"))
 
 
-def read_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT, *keep: str) -> DataFrame:
-    """``check_details`` plus ``keep`` and ``PAGE_FIELDS``. Fields that come after a page's failure stay null."""
+def parse_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT, *keep: str) -> DataFrame:
+    """``read_details`` for every delivery of a page, for callers that drop the repeats in a shuffle of their own."""
     pages = _with_sections(_with_reason(detail_pages, layout, contacts=True, content=True), layout)
     card = "parts.above.card"
-    return once_each(
-        pages.select(*PAGE_COLUMNS, "reason", *keep, *_contacts(card, layout), _social_media(card), *layout.sections)
-    )
+    return pages.select(*PAGE_COLUMNS, "reason", *keep, *_contacts(card, layout), _social_media(card), *layout.sections)
+
+
+def read_details(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT, *keep: str) -> DataFrame:
+    """``check_details`` plus ``keep`` and ``PAGE_FIELDS``. Fields that come after a page's failure stay null."""
+    return once_each(parse_details(detail_pages, layout, *keep))
 
 
 def contacts(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
@@ -165,11 +168,8 @@ def misdirected(detail_pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -
     ``contains_asked`` marks those that are explained by a link whose name contains the one asked for.
     """
     pages = with_parts(detail_pages, first(layout.above_map, first(layout.hospital_name, TEXT)))
-    named = pages.select(
-        "page_id", "search_page_id", *UNIT, strip(
-            "hospital_name"
-        ).alias("asked_name"), F.col("parts").alias("shown_name")
-    )
+    names = strip("hospital_name").alias("asked_name"), F.col("parts").alias("shown_name")
+    named = pages.select("page_id", "search_page_id", *UNIT, *names)
     others = named.where(letters_and_digits("asked_name") != letters_and_digits("shown_name"))
     return once_each(others).withColumn("contains_asked", F.contains("shown_name", "asked_name"))
 

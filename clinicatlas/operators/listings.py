@@ -26,6 +26,11 @@ def read_listings(search_pages: DataFrame, layout: SearchLayout = SEARCH_LAYOUT)
     or is null. ``locations`` is the array as written, ``entry_count`` its length if it is valid
     JSON, and ``records`` holds its hospitals if there is no ``reason``.
     """
+    return once_each(parse_listings(search_pages, layout))
+
+
+def parse_listings(search_pages: DataFrame, layout: SearchLayout = SEARCH_LAYOUT) -> DataFrame:
+    """``read_listings`` for every delivery of a page, for callers that drop the repeats in a shuffle of their own."""
     parts = record(panel=first(layout.panel, TEXT), has_list=first(layout.results_list, PRESENT, False))
     array_text = F.regexp_extract("html", f"(?U){layout.locations_pattern}", 1)
     unreadable = """CASE WHEN parts IS NULL THEN 'no_html'
@@ -33,7 +38,7 @@ def read_listings(search_pages: DataFrame, layout: SearchLayout = SEARCH_LAYOUT)
                          WHEN locations = '' THEN 'no_locations'
                          WHEN entry_count IS NULL THEN 'bad_json' END"""
     reason = F.coalesce(F.expr(unreadable), F.when(~entries_usable("entries"), "bad_entry"))
-    pages = (
+    return (
         spread_if_small(searches(search_pages))
         .withColumn("locations", array_text)
         .withColumns({"parts": lift("html", parts), "plain": plain_form("locations")})
@@ -53,7 +58,6 @@ def read_listings(search_pages: DataFrame, layout: SearchLayout = SEARCH_LAYOUT)
             F.when(F.isnull("reason"), entries_to_records("entries")).alias("records"),
         )
     )
-    return once_each(pages)
 
 
 def _outcome(panel: Column, layout: SearchLayout) -> Column:

@@ -26,6 +26,20 @@ def first_rows(
     return rows.withColumn(number, F.row_number().over(in_order)).where(f"{number} <= {count}")
 
 
+def first_distinct_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, number: str
+) -> DataFrame:
+    """``first_rows`` where rows that tie in ``order`` are copies, and count once, without a shuffle of their own.
+
+    Each task sends on just its copies of at most ``count`` rows of a key.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    # Of equal rows, only the first has their rank as its number.
+    repeat = F.row_number().over(in_order) > F.rank().over(in_order)
+    numbered = rows.withColumns({number: F.dense_rank().over(in_order), "_repeat": repeat})
+    return numbered.where(f"{number} <= {count} AND NOT _repeat").drop("_repeat")
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest ``order``, nulls lowest."""
     return first_rows(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")

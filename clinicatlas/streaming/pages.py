@@ -1,16 +1,17 @@
 """Tables kept up to date from the streams of captured pages."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicatlas.concurrency import together
 from clinicatlas.functions.times import utc_day
 from clinicatlas.operators import archive
 from clinicatlas.operators.attempts import MAX_TRIES
-from clinicatlas.operators.details import PAGE_FIELDS, read_details
+from clinicatlas.operators.details import PAGE_FIELDS, parse_details
 from clinicatlas.operators.enrichment import enrich
 from clinicatlas.operators.flat import flatten
-from clinicatlas.operators.listings import listed_records, read_listings, searches, unreadable_listings
+from clinicatlas.operators.listings import listed_records, parse_listings, read_listings, searches, unreadable_listings
+from clinicatlas.operators.sequences import first_distinct_rows
 from clinicatlas.schemas import FIELDS, PLACE, UNIT
 from clinicatlas.sources.scratch import cached, output_folder
 from clinicatlas.sources.stored import KeyedTable
@@ -60,11 +61,8 @@ def stream_daily_archive(
 
 def _first_tries(pages: DataFrame) -> DataFrame:
     """Once each: the results pages, and those tries at their links that can count whatever else arrives."""
-    tries = Window.partitionBy("search_page_id", "detail.link_no").orderBy("detail.attempt", "detail.page_id")
-    # Of equal rows, only the first has their rank as its number.
-    repeat = F.row_number().over(tries) > F.rank().over(tries)
-    numbered = pages.withColumns({"try_no": F.dense_rank().over(tries), "repeat": repeat})
-    return numbered.where(f"try_no <= {MAX_TRIES} AND NOT repeat").select(pages.columns)
+    visit, order = ["search_page_id", "detail.link_no"], ["detail.attempt", "detail.page_id"]
+    return first_distinct_rows(pages, visit, order, MAX_TRIES, "try_no").drop("try_no")
 
 
 def _flat_rows(pages: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def stream_enriched_facilities(
     folder = f"{output_folder(spark, output_dir)}/enriched"
     search_pages = stream_table(spark, data_dir, "search_pages", files_per_batch)
     detail_pages = stream_table(spark, data_dir, "detail_pages", files_per_batch)
-    listings, details = read_listings(search_pages), read_details(detail_pages)
+    listings, details = parse_listings(search_pages), parse_details(detail_pages)
     detail = F.struct("page_id", "link_no", "hospital_name", "attempt", "reason", *PAGE_FIELDS)
     parsed = listings.select(
         F.col("page_id").alias("search_page_id"), F.struct(*UNIT, "records").alias("listing")

@@ -6,11 +6,12 @@ from functools import partial
 import pytest
 
 from clinicatlas import plans
-from clinicatlas.operators import sequences
+from clinicatlas.operators import attempts, details, sequences
 from clinicatlas.operators.joins import KeySet
 from clinicatlas.sources import stores
 from clinicatlas.sources.stored import VersionedTable
-from tests.helpers import JOBS, assert_matches_statement, final_plan, settings
+from clinicatlas.sources.tables import read_table
+from tests.helpers import JOBS, assert_matches_statement, final_plan, settings, tuples
 
 # Makes a small table look like a large one: many splits, and too large to broadcast.
 AT_SCALE = {"spark.sql.files.minPartitionNum": "64", "spark.sql.files.openCostInBytes": "0"}
@@ -30,10 +31,18 @@ def test_html_is_never_shuffled(spark, tiny_dir, capsys, name):
     assert "page_id" in columns and "html" not in columns
 
 
+def test_tries_lose_their_repeats_in_one_shuffle_and_are_cut_down_before_it(spark, tiny_dir):
+    pages = read_table(spark, tiny_dir, "detail_pages")
+    with settings(spark, AT_SCALE):
+        used = attempts.used_detail_tries(details.parse_details(pages.union(pages)))
+        assert re.findall("Exchange|4, Partial", final_plan(used)) == ["Exchange", "4, Partial"]
+    expected = attempts.used_detail_tries(details.read_details(pages))
+    assert tuples(used, "page_id", "try_no") == tuples(expected, "page_id", "try_no")
+
+
 @pytest.mark.parametrize(
-    ("name", "parses"), [
-        ("detail_visit_resolution", 1), ("orphan_detail_pages", 1), ("detail_contacts", 1), ("detail_gaps", 2)
-    ]
+    ("name", "parses"),
+    [("detail_visit_resolution", 1), ("orphan_detail_pages", 1), ("detail_contacts", 1), ("detail_gaps", 2)],
 )
 def test_each_page_is_parsed_at_most_once(spark, tiny_dir, name, parses):
     assert final_plan(JOBS[name](spark, tiny_dir)).count("ArrowEvalPython") == parses
