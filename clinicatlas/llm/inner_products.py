@@ -5,8 +5,9 @@ its k-th best score (Teflioudi et al., "LEMP", 2015). Until then, a pair is scor
 score: the partial sum over the leading singular directions, plus the Cauchy-Schwarz bound of the rest (Li et al.,
 "FEXIPRO", 2017). The rotation serves the bounds alone; scores come from the original components.
 
-The same holds across the cluster. Vectors are cut into blocks by length, all queries meet the longest block first, and
-each goes on only to the blocks that can still beat what it found. A task holds one block and one slice of queries.
+The same holds across the cluster. Vectors are cut into blocks by length, which are searched in a few growing waves,
+longest first. In each wave a query goes only to the blocks that can still beat what it has found, and the search ends
+when no query does. A task holds one block and one slice of queries.
 """
 
 import json
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -27,6 +28,10 @@ from clinicatlas.sources.scratch import stage
 
 # About this many components make a block of vectors, or a slice of queries.
 BLOCK_COMPONENTS = 2**20
+# Neighbouring blocks form at most this many tiers, whose greatest lengths are sent to every task.
+_MAX_TIERS = 4096
+# Each wave ends at this many times as many tiers as were searched before it.
+_WAVE_GROWTH = 16
 # The partial sum covers the directions that hold this share of the vectors' energy.
 _HEAD_ENERGY = 0.8
 # Bounds are widened by this share of the product of the lengths, which far exceeds any rounding error.
@@ -148,6 +153,26 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     return stage(first_rows(finite, ["id"], ["vector"], 1, "number").drop("number"))
 
 
+def _waves(blocked: DataFrame, blocks: int) -> Iterator[Column]:
+    """For each wave an array of its tiers, each with its ``first`` and ``last`` block and its ``longest`` vector."""
+    tiers = blocked.groupBy(F.expr(f"block div {math.ceil(blocks / _MAX_TIERS)} AS tier"))
+    tiers = tiers.agg(F.min("block").alias("first"), F.max("block").alias("last"), F.max("length").alias("longest"))
+    tiers = [tier.asDict() for tier in sorted(tiers.drop("tier").collect())]
+    start, stop = 0, 1
+    while start < len(tiers):
+        yield F.from_json(F.lit(json.dumps(tiers[start:stop])), "array<struct<first:int,last:int,longest:double>>")
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _visits(queries: DataFrame, best: DataFrame, k: int, tiers: Column) -> DataFrame:
+    """Each query with the ``floor`` that its ``best`` rows set, once for every ``block`` that may reach that floor."""
+    floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "double(score) AS floor")
+    queries = queries.join(floors, "id", "left").fillna(-math.inf, ["floor"])
+    promising = F.filter(tiers, lambda tier: tier.longest * F.col("length") * (1 + _SLACK) >= F.col("floor"))
+    blocks = F.explode(F.sequence("first", "last"))
+    return queries.select("*", F.inline(promising)).select(*queries.columns, blocks.alias("block"))
+
+
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
@@ -180,7 +205,6 @@ def top_inner_products(
 
     by_length = vectors.repartitionByRange(ranges, F.desc("length"), "id")
     blocked = stage(by_length.withColumn("block", F.spark_partition_id()))
-    blocks = sorted(blocked.groupBy("block").agg(F.max("length").alias("longest")).collect())
 
     def search_tile(block_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
         if not len(query_rows) or not len(block_rows):
@@ -195,19 +219,12 @@ def top_inner_products(
         left, right = (spread(rows, "block", "slice").groupBy("block", "slice") for rows in (block_rows, visits))
         return left.cogroup(right).applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {number}")
 
-    first = blocks[0].block if blocks else 0
-    visits = queries.withColumns({"floor": F.lit(-math.inf), "block": F.lit(first)})
-    found = search(blocked.where(F.col("block") == first), visits)
-    if blocks[1:]:
-        found = stage(found)
-        floor = F.when(F.count("*") == k, F.min("score").cast("double"))
-        floors = found.groupBy(F.col("query_id").alias("id")).agg(floor.alias("floor"))
-        visits = queries.join(floors, "id", "left").fillna(-math.inf, ["floor"])
-        later = F.from_json(
-            F.lit(json.dumps([block.asDict() for block in blocks[1:]])), "array<struct<block:int,longest:double>>"
-        )
-        promising = F.filter(later, lambda block: block.longest * F.col("length") * (1 + _SLACK) >= F.col("floor"))
-        visits = visits.withColumn("block", F.explode(promising["block"]))
-        found = found.union(search(blocked.where(F.col("block") > first), visits))
-    ranked = first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    best = queries.limit(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", f"{number}(0) AS score")
+    for tiers in _waves(blocked, ranges):
+        visits = _visits(queries, best, k, tiers)
+        first, last = visits.agg(F.min("block"), F.max("block")).first()
+        if first is None:
+            break
+        found = search(blocked.where(F.col("block").between(first, last)), visits).union(best.drop("rank"))
+        best = stage(first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank").select(best.columns))
+    return best

@@ -26,17 +26,37 @@ def test_whole_table_equals_its_statement(spark, corpus_dir):
     assert sorted(found) == sorted(statement_rows("nearest_embeddings", corpus_dir))
 
 
-def test_many_blocks_ties_and_a_common_vector_equal_brute_force(spark):
+@pytest.mark.parametrize(("block_components", "max_tiers"), [(500, 4096), (500, 3), (200, 4096)])
+def test_many_blocks_ties_and_a_common_vector_equal_brute_force(spark, monkeypatch, block_components, max_tiers):
+    monkeypatch.setattr(inner_products, "_MAX_TIERS", max_tiers)
     random = np.random.default_rng(1)
     matrix = random.integers(-3, 4, (900, 6)) * random.choice([1, 1, 5, 40], (900, 1))
     matrix[::3], matrix[10] = [9, 9, -9, 0, 1, 2], 0
     vectors = list(enumerate(matrix.tolist(), -450))
     found = top_inner_products(
-        frame(spark, INTEGERS, vectors[::5]), frame(spark, INTEGERS, vectors), 5, block_components=500
+        frame(spark, INTEGERS, vectors[::5]), frame(spark, INTEGERS, vectors), 5, block_components=block_components
     )
     assert sorted(tuples(found)) == brute_force(vectors[::5], vectors, 5)
 
 
+def test_waves_cover_any_number_of_blocks_with_a_bounded_number_of_tiers(spark):
+    blocked = spark.range(10**6).selectExpr("int(id) AS block", "double(-id) AS length")
+    waves = spark.range(1).select(*inner_products._waves(blocked, 10**6)).first()
+    tiers = [tier for wave in waves for tier in wave]
+    assert len(waves) == 4 and len(tiers) <= inner_products._MAX_TIERS
+    assert [tier.first for tier in tiers] + [10**6] == [0] + [tier.last + 1 for tier in tiers]
+
+
+def test_the_search_ends_before_vectors_that_are_too_short_to_win(spark, monkeypatch):
+    waves, visits = [], inner_products._visits
+    monkeypatch.setattr(inner_products, "_visits", lambda *given: waves.append(visits(*given)) or waves[-1])
+    vectors = [(n, [1000 - n if n < 3 else 1, 1]) for n in range(400)]
+    rows = frame(spark, INTEGERS, vectors)
+    found = top_inner_products(rows.where("vec_id >= 398"), rows, 3, block_components=20)
+    assert sorted(tuples(found)) == brute_force(vectors[398:], vectors, 3)
+    assert [wave.count() for wave in waves] == [2, 0]
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [0.5, -2.0]), (2, [1.5]), (3, []), (4, [-1.0, 0.25, 8.0])]
     unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (None, [1.0]), (2, [7.0]), usable[0]]
