@@ -5,14 +5,15 @@ import io
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import dropwhile, takewhile
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,7 +29,7 @@ from clinicatlas.llm.warc_records import (
     gzip_member,
     salvage,
 )
-from clinicatlas.operators.joins import lookup
+from clinicatlas.operators.joins import lookup, spread
 from clinicatlas.operators.sequences import latest_rows, look_back
 from clinicatlas.sources import files
 from clinicatlas.sources.scratch import stage
@@ -38,7 +39,12 @@ log = logging.getLogger(__name__)
 
 # Spark hands a file up to this size to its task in one piece. The task streams a larger one itself.
 INLINE_BYTES = 64 * 2**20
+# Files are written so much smaller than that, so that they can be read back from any store that Spark reads.
+FILE_BYTES = 48 * 2**20
+# A file above this size is shared among tasks. Crawlers usually close theirs at about half of it.
+SPLIT_BYTES = 2 * 2**30
 
+_BUNDLE_BYTES = 2 * 2**20
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_URI = re.compile(r"[\s\x00-\x1f\x7f]")
@@ -63,6 +69,8 @@ _ENTRIES = pa.schema(
         "payload": pa.binary(),
     }
 )
+# A task reads what starts from ``entry`` to before ``stop``. What comes next in the file starts at ``exit``.
+_STRETCHES = pa.schema({"uri": pa.string(), **dict.fromkeys(["length", "entry", "stop", "exit"], pa.int64())})
 
 
 def _target_uri(page: dict) -> str:
@@ -119,36 +127,57 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return responses.unionByName(revisits, allowMissingColumns=True).drop("content")
 
 
+def _bundles(records: Iterable[bytes], max_bytes: int) -> Iterator[bytearray]:
+    """Join records into runs of at most ``max_bytes``. A larger record is a run of its own."""
+    bundle = bytearray()
+    for record in records:
+        if bundle and len(bundle) + len(record) > max_bytes:
+            yield bundle
+            bundle = bytearray()
+        bundle += record
+    if bundle:
+        yield bundle
+
+
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime, *, min_revisit_bytes: int = 0, gzip_level: int | None = 4
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    *,
+    min_revisit_bytes: int = 0,
+    gzip_level: int | None = 4,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Write one record per row (``page_id``, ``url``, ``html``) into the new ``folder``, one file per task.
+    """Write one record per row (``page_id``, ``url``, ``html``) into the new ``folder``.
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads of at least ``min_revisit_bytes``, the row
     with the largest id, then url, is the response, with nulls lowest; all others, its own repeats too, are revisits of
     it. Blanks and controls in a url are percent-encoded, and a missing url becomes ``urn:page:<id>``. Other columns are
-    ignored. Each record is a gzip member of its own, or plain if ``gzip_level`` is None.
+    ignored, and no rows give no records. Each record is a gzip member of its own, or plain if ``gzip_level`` is None.
+    A page is never cut, so a file can exceed ``file_bytes`` if it has a record above that size or above two megabytes.
 
     Spark's text writer writes the files, so every storage works and a lost task leaves nothing behind. It ends each
     value with a separator, which here supplies the bytes that every record ends with anyway.
     """
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     suffix, ending = (".warc", BLANK_LINE) if gzip_level is None else (".warc.gz", b"\0")
+    bundle_bytes = min(file_bytes, _BUNDLE_BYTES)
 
-    def encode(page: dict) -> dict:
+    def encode(page: dict) -> bytes:
         record = _page_record(page, date)
-        if gzip_level is not None:
-            record = gzip_member(record, gzip_level)
-            # A member ends with the highest byte of its size. From 16 MiB on, an empty member has to supply the zero.
-            record += b"" if record.endswith(ending) else gzip_member(b"", gzip_level)
-        return {"value": record.removesuffix(ending)}
+        if gzip_level is None:
+            return record
+        member = gzip_member(record, gzip_level)
+        # A member ends with the highest byte of its size. From 16 MiB on, an empty member has to supply the zero.
+        return member if member.endswith(ending) else member + gzip_member(b"", gzip_level)
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"value": pa.binary()})
-        return in_batches(map(encode, rows_in(batches)), schema, lambda row: len(row["value"]))
+        for bundle in _bundles(map(encode, rows_in(batches)), bundle_bytes):
+            yield pa.record_batch({"value": pa.array([bundle.removesuffix(ending)], pa.binary())})
 
-    records = _plan_records(pages, min_revisit_bytes).mapInArrow(encode_all, "value binary")
-    records.selectExpr("string(value)").write.text(folder, compression="none", lineSep=ending.decode())
+    bundles = _plan_records(pages, min_revisit_bytes).mapInArrow(encode_all, "value binary")
+    writer = bundles.selectExpr("string(value)").write.option("maxRecordsPerFile", file_bytes // bundle_bytes)
+    writer.text(folder, compression="none", lineSep=ending.decode())
     for name in files.children(pages.sparkSession, folder):
         if name.endswith(".txt"):
             files.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
@@ -167,21 +196,64 @@ def _entry(found: Record | Gap) -> dict:
 
 
 def _open(file: dict) -> BinaryIO:
-    if file["content"] is not None:
+    if file.get("content") is not None:
         return io.BytesIO(file["content"])
     system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file["uri"]))
     return io.BufferedReader(system.open_input_file(path), 2**22)
 
 
+def _with_exits(stretches: DataFrame, max_member_bytes: int, *, guess: bool) -> DataFrame:
+    """Read through each stretch to its ``exit``. A ``guess`` first moves the ``entry`` to the next intact record."""
+
+    def follow(stretch: dict) -> dict:
+        length = stretch["length"]
+        with _open(stretch) as stream:
+            findings = salvage(stream, length, max_member_bytes, stretch["entry"])
+            starts = (found.start for found in dropwhile(lambda found: guess and isinstance(found, Gap), findings))
+            entry = position = next(starts, length)
+            while position < stretch["stop"]:
+                position = next(starts, length)
+        return stretch | {"entry": entry, "exit": position}
+
+    def follow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(map(follow, rows_in(batches)), _STRETCHES, lambda stretch: len(stretch["uri"]))
+
+    return spread(stretches, "uri", "stop").mapInArrow(follow_all, from_arrow_schema(_STRETCHES))
+
+
+def _stretches(archives: DataFrame, split_bytes: int, max_member_bytes: int) -> DataFrame:
+    """Cut files into stretches, each with the ``entry`` at which a reader from the file's start would come into it.
+
+    That is nearly always the stretch's first intact record, but not if damage lies before it or a payload only quotes
+    it. So each guess is held against the exit of the stretch before, and stretches are read again until all agree.
+    """
+    cut = archives.selectExpr("uri", "length", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS entry")
+    cut = cut.withColumn("stop", F.least("length", F.col("entry") + split_bytes))
+    stretches = stage(_with_exits(cut, max_member_bytes, guess=True))
+    while True:
+        checked = stretches.withColumn("reached", F.lag("exit", 1, 0).over(Window.partitionBy("uri").orderBy("stop")))
+        wrong = checked.where("entry != reached").selectExpr("uri", "length", "reached AS entry", "stop")
+        if wrong.isEmpty():
+            return spread(stretches.where("entry < stop").drop("exit"), "uri", "stop")
+        right = checked.where("entry = reached").drop("reached")
+        stretches = stage(right.union(_with_exits(wrong, max_member_bytes, guess=False)))
+
+
 def scan_archives(
-    spark: SparkSession, path: str, *, inline_bytes: int = INLINE_BYTES, max_member_bytes: int = MAX_MEMBER_BYTES
+    spark: SparkSession,
+    path: str,
+    *,
+    inline_bytes: int = INLINE_BYTES,
+    split_bytes: int = SPLIT_BYTES,
+    max_member_bytes: int = MAX_MEMBER_BYTES,
 ) -> DataFrame:
     """One row per intact record and per damaged gap of the ``.warc`` and ``.warc.gz`` files below ``path``.
 
     Each row has its ``file`` and its bytes there, from ``start`` to before ``end``. A gap names the failed check in
     ``damage``. A record has its header's ``record_type``, ``record_id``, ``refers_to``, ``date``, ``url`` and
     ``page_id``, its ``payload`` without HTTP headers (null for a revisit) and that payload's SHA-1 in base32. No files,
-    or empty ones, give no rows. Files above ``inline_bytes`` must lie where PyArrow can read them.
+    or empty ones, give no rows. Files above ``inline_bytes`` must lie where PyArrow can read them. Those also above
+    ``split_bytes`` are shared among tasks, which takes a second pass over them and gives the same rows.
     """
     options = {
         "recursiveFileLookup": "true",
@@ -191,19 +263,23 @@ def scan_archives(
         "fs.file.impl.disable.cache": "true",
     }
     found = spark.read.format("binaryFile").options(**options).load(path)
-    found = found.selectExpr("_metadata.file_path AS uri", "length", "content")
-    large = found.where(F.col("length") > inline_bytes).withColumn("content", F.lit(None).cast("binary"))
+    found = found.selectExpr("_metadata.file_path AS uri", "length", "0L AS entry", "length AS stop", "content")
+    streamed = found.where(F.col("length") > inline_bytes).drop("content")
+    if not (huge := streamed.where(F.col("length") > split_bytes)).isEmpty():
+        streamed = streamed.where(F.col("length") <= split_bytes).union(_stretches(huge, split_bytes, max_member_bytes))
+    pieces = found.where(F.col("length") <= inline_bytes).unionByName(streamed, allowMissingColumns=True)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for file in rows_in(batches):
             with _open(file) as stream:
-                for item in salvage(stream, file["length"], max_member_bytes):
+                findings = salvage(stream, file["length"], max_member_bytes, file["entry"])
+                for item in takewhile(lambda item: item.start < file["stop"], findings):
                     yield {"file": file["uri"], **_entry(item)}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return in_batches(entries(batches), _ENTRIES, lambda entry: len(entry.get("payload", b"")))
 
-    scanned = found.where(F.col("length") <= inline_bytes).union(large).mapInArrow(scan, from_arrow_schema(_ENTRIES))
+    scanned = pieces.mapInArrow(scan, from_arrow_schema(_ENTRIES))
     return scanned.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 

@@ -175,8 +175,7 @@ def _member_at(stream: BinaryIO, start: int, size: int, max_bytes: int) -> tuple
     return [*records, Gap(start, end, reason)] if reason else records, end
 
 
-def _findings(stream: BinaryIO, size: int, max_member_bytes: int) -> Iterator[Record | Gap]:
-    position = 0
+def _findings(stream: BinaryIO, position: int, size: int, max_member_bytes: int) -> Iterator[Record | Gap]:
     while position < size:
         stream.seek(position)
         if stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC:
@@ -201,11 +200,13 @@ def _with_gaps_joined(findings: Iterable[Record | Gap]) -> Iterator[Record | Gap
         yield gap
 
 
-def salvage(stream: BinaryIO, size: int, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
-    """The intact records of a file, plain or compressed, and the gaps between them.
+def salvage(
+    stream: BinaryIO, size: int, max_member_bytes: int = MAX_MEMBER_BYTES, start: int = 0
+) -> Iterator[Record | Gap]:
+    """The intact records of a file from the byte ``start`` on, plain or compressed, and the gaps between them.
 
     After a failed check, reading goes on at the next gzip member or version line that begins an intact record. A member
     of several records is searched in the same way, and gives those before the fault if it is damaged itself. If any of
     it is lost, its bytes are a gap as well.
     """
-    return _with_gaps_joined(_findings(stream, size, max_member_bytes))
+    return _with_gaps_joined(_findings(stream, start, size, max_member_bytes))

@@ -146,6 +146,31 @@ def test_gaps_are_logged_and_large_files_are_streamed_alike(spark, tmp_path):
     assert_same_rows(rows_of(streamed), rows_of(warc.scan_archives(spark, str(folder))))
 
 
+def test_a_task_rolls_over_to_a_new_file_before_one_grows_too_large(spark, tmp_path):
+    pages = [(n, "u", random.Random(n).randbytes(150_000).hex()) for n in range(100)]
+    folder, limit = tmp_path / "rolled", 4 * 2**20
+    warc.write_archives(frame(spark, PAGES, pages), str(folder), NOON, gzip_level=None, file_bytes=limit)
+    assert limit / 2 < max(path.stat().st_size for path in folder.glob("*.warc")) <= limit
+    found = warc.scan_archives(spark, str(folder)).selectExpr("page_id", "url", "string(payload)")
+    assert_same_rows(rows_of(found), pages)
+
+
+def test_files_that_are_shared_among_tasks_give_the_same_records_and_gaps(spark, tmp_path):
+    # The damage is made up. Cuts between tasks also fall into it, and into an archive that a payload quotes.
+    draw = random.Random(1)
+    for name in ("a.warc", "b.warc.gz"):
+        parts = [record(number, draw.random() < 0.5) for number in range(30)]
+        parts += [holding(b"".join(parts[:10]), 30), gzip_member(record(31, False) * 3, 0), draw.randbytes(2500)]
+        parts += [parts[0][:-20], record(32, False).replace(b"payload", b"PAYLOAD")]
+        draw.shuffle(parts)
+        (tmp_path / name).write_bytes(b"junk" + b"".join(parts) + record(33, True)[:-9])
+    (tmp_path / "small.warc").write_bytes(record(34, True))
+
+    whole = rows_of(warc.scan_archives(spark, str(tmp_path)))
+    assert sum(row["damage"] is None for row in whole) == 69
+    assert_same_rows(rows_of(warc.scan_archives(spark, str(tmp_path), inline_bytes=0, split_bytes=900)), whole)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(frame(spark, PAGES, []), str(tmp_path / "none"), NOON)
     assert warc.scan_archives(spark, str(tmp_path / "none")).isEmpty()
