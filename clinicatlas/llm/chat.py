@@ -155,15 +155,28 @@ class PartVisitor:
 def _joined_texts(parts: Column) -> Column:
     """Merge neighbouring texts, which might spell a control string between them."""
 
-    def add(done: Column, part: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = content_part("text", text=F.concat_ws("", last["text"], part["text"]))
-        merged = F.array_append(F.slice(done, 1, F.size(done) - 1), joined)
-        return F.when(last.isNotNull() & _is_text(last) & _is_text(part), merged).otherwise(F.array_append(done, part))
+    def is_text_at(place: Column) -> Column:
+        return place.between(0, F.size(parts) - 1) & _is_text(F.get(parts, place))
 
-    fields = ",".join(f"{name}:{ddl}" for name, ddl in PART_FIELDS.items())
-    none = F.array().cast(f"array<struct<{fields}>>")
-    return F.aggregate(F.coalesce(parts, none), none, add)
+    def run_ends(step: int) -> Column:
+        places = F.transform(parts, lambda _, place: place)
+        return F.filter(places, lambda place: ~(is_text_at(place) & is_text_at(place + step)))
+
+    def joined(first: Column, last: Column) -> Column:
+        texts = F.transform(F.sequence(first, last), lambda place: parts[place]["text"])
+        return F.when(first == last, parts[first]).otherwise(content_part("text", text=F.array_join(texts, "")))
+
+    return F.zip_with(run_ends(-1), run_ends(1), joined)
+
+
+def _running_totals(numbers: Column) -> Column:
+    """Each number plus all before it, in rounds that double their reach (Hillis and Steele, 1986)."""
+
+    def add_earlier(totals: Column, number: Column) -> Column:
+        reach = F.pow(2, number).cast("int")
+        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers)))), numbers, add_earlier)
 
 
 def _all_fields(turns: DataFrame) -> Column:
@@ -174,7 +187,7 @@ def _all_fields(turns: DataFrame) -> Column:
         values = {name: part[name] if name in given else F.lit(None) for name in PART_FIELDS}
         return F.struct(*(values[name].cast(ddl).alias(name) for name, ddl in PART_FIELDS.items()))
 
-    return F.transform("parts", complete)
+    return F.coalesce(F.transform("parts", complete), F.array())
 
 
 def format_conversations(
@@ -193,15 +206,17 @@ def format_conversations(
     points from 0.
 
     Every row is a turn, repeated ones too. Turns go by number, null last, and ties by role and parts. A null role,
-    text or list of parts is empty. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
+    text or list of parts is empty. Rows without a ``conv_id`` are one conversation. No text or list of parts is cut,
+    however long. Other columns are ignored, and an empty input gives no rows.
     """
     turns = turns.select(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),
         "turn",
         valid_text("role").alias("role"),
-        _joined_texts(_all_fields(turns)).alias("parts"),
+        _all_fields(turns).alias("parts"),
     )
+    turns = turns.withColumn("parts", _joined_texts(F.col("parts")))
     turns = look_back(turns, ["conv_id"], ["unnumbered", "turn", "role", "parts"], counts={"place": F.lit(True)})
 
     opening, closing = visitor.template.markers(F.col("role"))
@@ -215,9 +230,9 @@ def format_conversations(
         F.count("*").alias("n_turns"),
         F.flatten(F.sort_array(F.collect_list(F.struct("place", pieces.alias("pieces"))))["pieces"]).alias("pieces"),
     )
-    starts = "aggregate(pieces, array(0), (starts, p) -> array_append(starts, element_at(starts, -1) + length(p.text)))"
-    place = "struct(p.type, p.uri, p.tokens, p.loss, start, start + length(p.text) AS end)"
-    placed = sections.withColumn("placed", F.expr(f"zip_with(pieces, {starts}, (p, start) -> {place})"))
+    sections = sections.withColumn("ends", _running_totals(F.expr("transform(pieces, p -> length(p.text))")))
+    place = "struct(p.type, p.uri, p.tokens, p.loss, reached - length(p.text) AS start, reached AS end)"
+    placed = sections.withColumn("placed", F.expr(f"zip_with(pieces, ends, (p, reached) -> {place})"))
     return placed.selectExpr(
         "conv_id",
         "section",

@@ -89,6 +89,16 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     assert row["attachment_tokens"] == 1082
 
 
+def test_a_turn_of_very_many_parts_keeps_them_all_in_place(spark):
+    frames = 20_000
+    parts = [part for n in range(frames) for part in ({"text": "<"}, {"text": "s>"}, {"type": "image", "uri": str(n)})]
+    turns = frame(spark, f"conv_id bigint, turn int, role string, parts {PARTS}", [(1, 0, "assistant", parts)])
+    (row,) = rows_of(format_conversations(turns))
+    assert row["text"] == "<s>[ANSWER]" + r"<\s>[IMG]" * frames + "</s>"
+    assert row["loss_spans"] == [{"start": 11 + 9 * n, "end": 15 + 9 * n} for n in range(frames)]
+    assert [(a["uri"], a["start"]) for a in row["attachments"]] == [(str(n), 15 + 9 * n) for n in range(frames)]
+
+
 def test_a_visitor_can_be_adapted_to_another_model(spark):
     class FixedImages(PartVisitor):
         def visit_image(self, part):
