@@ -51,6 +51,16 @@ class DigestIndex:
         """The rows whose ``digest`` the index lacks, partitioned like its buckets."""
         return texts.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", "left_anti")
 
+    def compact_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """The same index at another ``path``, in one file per bucket, and in more ``buckets`` if it has outgrown them.
+
+        Every load adds a file to each bucket, so this pays after many loads. This index stays as it is, and a copy
+        that stopped halfway is completed by calling again.
+        """
+        compact = DigestIndex(self.spark, path, buckets or self.buckets)
+        compact.unseen(self.read()).write.insertInto(compact._table)
+        return compact
+
     def add(self, docs: DataFrame) -> DataFrame:
         """Append the new texts of a load, and return a verdict for each of its rows.
 
@@ -59,7 +69,8 @@ class DigestIndex:
         stays, the ``group_size`` in this load, ``kept``, ``text_sha256`` and ``document_key``.
 
         Of repeated rows exactly one is kept. A load may be repeated, also after it stopped halfway: it adds only what
-        is missing and gets the same verdicts. Other columns are ignored, and an empty load changes nothing.
+        is missing and gets the same verdicts. Null and empty texts are equal, and a text of any length is hashed whole.
+        Other columns are ignored, and an empty load changes nothing.
         """
         docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
         place = F.struct(document_key().alias("key"), F.monotonically_increasing_id().alias("row"))

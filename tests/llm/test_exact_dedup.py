@@ -32,6 +32,19 @@ def test_later_loads_are_merged_with_the_stored_index_without_shuffling_it(spark
         DigestIndex(spark, path, buckets=4)
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_file_per_bucket_and_gives_the_same_verdicts(spark, tmp_path, buckets):
+    docs = spark.range(90).selectExpr("id AS doc_id", "string(id) AS text")
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for load in range(3):
+        index.add(docs.where(f"doc_id % 3 = {load}"))
+    for _ in range(2):
+        compact = index.compact_to(str(tmp_path / "compact"), buckets)
+        assert len(compact.read().inputFiles()) == (buckets or 2) < len(index.read().inputFiles())
+    later = docs.selectExpr("doc_id + 100 AS doc_id", "text")
+    assert_same_rows(rows_of(compact.add(later).select(*VERDICT)), [(n + 100, n, 1, False) for n in range(90)])
+
+
 def test_odd_rows(spark, tmp_path):
     docs, index = odd_documents(spark), DigestIndex(spark, str(tmp_path))
     copies = [(1, 1, 2, True), (2, 1, 2, False), (4, 4, 2, True), (None, 4, 2, False)]
