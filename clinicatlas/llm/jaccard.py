@@ -59,7 +59,7 @@ def jaccard_join(
 
     A null text, or one without words, has no shingles and no links, and is kept. Repeated rows are copies of one
     another and get the same result. Rows that share an id but not a text are separate documents. A null id comes after
-    all others. Other columns are ignored, and an empty input gives no rows.
+    all others. A text of any length counts whole. Other columns are ignored, and an empty input gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")

@@ -81,7 +81,8 @@ def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
     ``score`` is the expected share of ``lang_pred`` among the words with a letter; a tie goes to the first language by
     name. ``lang_spans`` lists the runs of words with the same most likely language: ``lang``, ``first_word`` from 0,
     and ``words``. A null text, a text without a letter, and any text under a model that learned nothing are ``und``
-    with the score 0. Rows are labelled where they are scanned, each on its own, so repeated rows agree.
+    with the score 0. Rows are labelled where they are scanned, each on its own, so repeated rows agree. Columns that
+    bear one of the three names are replaced, all others stay, and an empty input gives no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_VERDICT))

@@ -107,7 +107,8 @@ def mix(
     ``seed``, ``doc_id`` and ``source``, so reruns and retried tasks agree, and so do rows that are equal in these,
     nulls included. A source's own ``seed`` in ``rates`` goes before the given one. Texts are not looked at. A source
     that ``rates`` lacks is left out. Documents are not shuffled if the rates weigh at most ``broadcast_bytes``; beyond
-    that, adaptive execution splits a large source.
+    that, adaptive execution splits a large source. A column named like ``number`` is replaced, and an empty input gives
+    no rows.
     """
     own_seed = F.coalesce("seed", F.lit(seed)) if "seed" in rates.columns else F.lit(seed)
     rows = docs.select("doc_id", "source", whole_row(docs.drop(number) if number else docs).alias("row"))

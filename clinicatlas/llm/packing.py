@@ -45,7 +45,8 @@ def cut_documents(
     A piece has the columns in ``carry``, its ``start`` among the ``doc_tokens`` of its document, its ``length``, and
     its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is a
     document, repeated ones too. The tokenizer file is read by the caller's process, by default from the folder
-    ``TOKENIZER_DIR``. The string of a special token in a text becomes that token, unless ``specials_as_text``.
+    ``TOKENIZER_DIR``. The string of a special token in a text becomes that token, unless ``specials_as_text``. A text
+    of any length is tokenized whole. Other columns are ignored, and an empty input gives no pieces.
     """
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
     by_word = splits_into_words(definition)
@@ -129,6 +130,7 @@ def pack(pieces: DataFrame, window: int = WINDOW, seed: int = 0) -> DataFrame:
 
     Pieces of the same length are dealt out in the order of a seeded hash of their columns, so reruns agree; repeated
     rows each get a place. No pieces give no rows. A length that is null, below 1 or above ``window`` is refused.
+    Columns that bear one of the two new names are replaced, and all others stay.
     """
     columns = [row_hash(pieces, seed).alias("draw"), whole_row(pieces, "sequence_id", "offset").alias("row")]
     staged = stage_bulk(pieces.select(F.monotonically_increasing_id().alias("piece"), "length", *columns))

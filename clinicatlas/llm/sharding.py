@@ -96,7 +96,8 @@ def shuffle_into_shards(
     The row counts of the shards are at most one apart, so with fewer rows than shards the last ones stay empty. The
     order depends on the rows' content, the ``seed`` and the ``bucket_bytes``, and not on how the input is partitioned.
     Null, empty and repeated rows get a slot like any other. ``size`` is a row's weight in bytes, by default
-    ``record_bytes``. The input is read twice and must give the same rows both times.
+    ``record_bytes``. A row above ``bucket_bytes`` stays whole. Columns named ``shard`` or ``slot`` are replaced, all
+    others stay, and an empty input gives no rows. The input is read twice and must give the same rows both times.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

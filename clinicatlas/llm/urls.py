@@ -110,7 +110,8 @@ def judge_urls(rows: DataFrame, rules: Sequence[Rule], blocklist: Blocklist) ->
 
     The longest fitting rule decides, and of equally long ones a blocking one. Where no rule fits, a listed URL is
     blocked and any other allowed. A URL that is null or lacks ``://`` has an empty host and path, and is allowed.
-    Every row is judged, repeated ones too.
+    Every row is judged by its whole URL, repeated ones too. Columns that bear one of the five names are replaced, all
+    others stay, and an empty input gives no rows.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict is allow or block.")

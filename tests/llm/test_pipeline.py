@@ -1,9 +1,32 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from clinicatlas.llm import jobs
 from clinicatlas.sources.scratch import stage
-from tests.helpers import frame, load, rows_of, tuples
+from tests.helpers import assert_same_rows, frame, load, rows_of, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, documents, with_clashing_columns
 
+# Names of columns that the stages' operators add or return.
+RESULT_NAMES = """lang_pred score lang_spans verdict document kept keep_id document_key component_id copy seed weight
+target start length ids offset sequence_id carried number""".split()
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_decides_on_odd_rows_alike_whatever_other_columns_they_have(spark, tiny_dir, name):
+    function, docs = dict(corpus_pipeline.STAGES)[name], frame(spark, DOCUMENTS, ODD_DOCUMENTS)
+    crowded = with_clashing_columns(docs).withColumns({column: F.lit(column) for column in RESULT_NAMES})
+    plain, found = function(spark, docs, tiny_dir), stage(function(spark, crowded, tiny_dir))
+    assert_same_rows(rows_of(found.select(plain.columns)), rows_of(plain))
+    if name != "packing":
+        assert found.dtypes == crowded.dtypes and set(tuples(found, *RESULT_NAMES)) == {tuple(RESULT_NAMES)}
+
+
+@pytest.mark.parametrize(("name", "rows"), list(zip(dict(corpus_pipeline.STAGES), [0, 1, 1, 3, 3])))
+def test_a_stage_takes_repeated_rows_of_nothing_but_nulls(spark, tiny_dir, name, rows):
+    docs = frame(spark, DOCUMENTS, [(None, None, None, None)] * 3)
+    assert len(rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_dir))) == rows
+
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tiny_dir):
     given = [(row["doc_id"] + 100, row["text"], row["lang"], row["source"]) for row in load(tiny_dir, "documents")]
