@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clinicatlas import streaming
+from clinicatlas.operators.joins import shuffle_partitions
 from clinicatlas.sources.stored import VersionedTable
 from clinicatlas.streaming.runner import KeyHistory
 from tests.helpers import (
@@ -74,7 +75,7 @@ HISTORIES = {
     "stream_enriched_facilities": "pages",
     "stream_collector_sessions": "slots",
 }
-DAYS, KEYS_PER_DAY = 7, 20
+DAYS, KEYS_PER_DAY = 30, 20
 
 
 def deliver_day(inbox: Path, day: int) -> str:
@@ -103,10 +104,10 @@ def history_reads(request, spark, tmp_path_factory):
 
     def counting_scan(table: VersionedTable, folders: list[str]):
         paths = [path for folder in folders for path in Path(folder).rglob("*.parquet")]
-        opened[Path(table.path).name].append(sum(pq.read_metadata(path).num_rows for path in paths))
+        opened[Path(table.path).name].append([pq.read_metadata(path).num_rows for path in paths])
         return scan(table, folders)
 
-    def run(name: str) -> list[int]:
+    def run(name: str) -> list[list[int]]:
         options = {"output_dir": str(root / name), "files_per_batch": 1}
         if name in STATEMENTS:
             assert_matches_statement(spark, name, data_dir, **options)
@@ -120,10 +121,11 @@ def history_reads(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", HISTORIES)
-def test_a_batch_opens_only_the_history_that_it_touches(history_reads, name):
+def test_a_batch_opens_only_the_history_that_it_touches(spark, history_reads, name):
     rows_per_day = KEYS_PER_DAY * (2 if name == "stream_enriched_facilities" else 1)
     reads = history_reads[name].result()
-    assert len(reads) >= DAYS and max(reads) < 3 * rows_per_day
+    assert len(reads) >= DAYS and max(map(sum, reads)) < 3 * rows_per_day
+    assert max(map(len, reads)) <= 3 * shuffle_partitions(spark.range(0))
 
 
 def test_history_survives_a_clock_that_goes_back(spark, tmp_path):
