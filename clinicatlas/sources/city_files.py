@@ -1,5 +1,14 @@
 """One CSV file per accepted search, headed State, City and the 14 fields, for people who work by city."""
 
+import csv
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,17 +22,30 @@ _INDEX = "search_page_id bigint, start_no int, run_id bigint, country string, ex
 # A page's rows are those that this start of the run wrote for it.
 _EDITION = ["search_page_id", "start_no"]
 _NAME_CHARACTERS = 150
+_WRITE_OPTIONS = csv_format.WRITE_OPTIONS | {"header": "false"}
+# The folders over which a version's files are spread, so that tasks seldom write to the same one at once.
+_SHARDS = 256
+_FILES_PER_TASK = 5000
+# A task hands its rows back to Spark whenever it holds this many, or this much text.
+_BATCH_ROWS = 2000
+_BATCH_CHARACTERS = 8 * 2**20
+_LONGEST_STRING = 2**31 - 1
 
 
 class CityFiles:
     """The files below ``<root>/city_files``, and the table ``index`` there, which finds them by export name.
 
-    A file lies in a folder named after its export and its page, so equal names and slashes do no harm.
+    A file's path names its export and its page, so equal names and slashes do no harm.
     It holds what one results page listed, and is written anew only if that page's rows were.
+
+    The files are many and small. On a local or mounted file system, tasks therefore open them by path, and
+    no folder of them is listed. Any other store is reached through Spark's own writer and reader, which
+    need a folder for each file and a list of them all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root = spark, root
+        self._mount = files.mounted_path(spark, root)
         self._files = VersionedFolder(spark, f"{root}/city_files")
         self._index = SnapshotTable(spark, f"{root}/city_files/index", schema=StructType.fromDDL(_INDEX))
 
@@ -46,11 +68,28 @@ class CityFiles:
         """Write the files of some pages, and return each ``search_page_id`` with its ``file_path``."""
         readable = F.right(F.regexp_replace("export_name", "[^A-Za-z0-9_]+", "-"), F.lit(_NAME_CHARACTERS))
         named = pages.select("search_page_id", F.concat_ws(".", readable, "search_page_id").alias("export"))
-        heads = named.select("export", F.lit(0).alias("pos"), *(F.lit(text).alias(n) for n, text in HEADERS.items()))
-        lines = heads.union(flat_rows.join(named, "search_page_id").select(heads.columns))
-        folder = self._files.folder(self._files.next_version())
-        writer = lines.repartition("export").sortWithinPartitions("export", "pos").drop("pos").write
-        writer.options(**csv_format.WRITE_OPTIONS | {"header": "false"}).partitionBy("export").csv(folder)
+        heads = named.select("*", F.lit(0).alias("pos"), *(F.lit(text).alias(n) for n, text in HEADERS.items()))
+        rows = heads.union(flat_rows.join(named, "search_page_id").select(heads.columns))
+        rows = rows.withColumn("shard", F.pmod(F.xxhash64("export"), F.lit(_SHARDS)))
+        rows = rows.repartition("export").sortWithinPartitions("shard", "export", "pos")
+        write = self._write_mounted if self._mount else self._write_remote
+        return write(rows, self._files.next_version())
+
+    def _write_mounted(self, rows: DataFrame, version: int) -> DataFrame:
+        folder = self._files.folder(version).removeprefix(f"{self._root}/")
+        lines = rows.select(
+            "search_page_id",
+            F.concat(F.lit(f"{folder}/shard="), "shard", F.lit("/export="), "export", F.lit(".csv")).alias("file_path"),
+            F.to_csv(F.struct(*HEADERS), _WRITE_OPTIONS).alias("line"),
+        )
+        written = stage(lines.mapInArrow(partial(_write_files, self._mount), "search_page_id bigint, file_path string"))
+        self._files.mark(version)
+        return written
+
+    def _write_remote(self, rows: DataFrame, version: int) -> DataFrame:
+        folder = self._files.folder(version)
+        writer = rows.select("shard", "export", *HEADERS).write
+        writer.options(**_WRITE_OPTIONS).partitionBy("shard", "export").csv(folder)
 
         found = self._spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
         path = files.path_below(self._spark, self._root)
@@ -59,6 +98,17 @@ class CityFiles:
 
     def read(self) -> DataFrame:
         """One row per record of the current files, with the header as ``row_no`` 0 and no null among the ``cells``."""
+        rows = self._read_mounted() if self._mount else self._read_remote()
+        return rows.select("search_page_id", "row_no", "run_id", "country", "export_name", "file_path", "cells")
+
+    def _read_mounted(self) -> DataFrame:
+        index = self.index()
+        tasks = max(self._spark.sparkContext.defaultParallelism, index.count() // _FILES_PER_TASK)
+        return index.repartition(tasks, "file_path").mapInArrow(
+            partial(_read_files, self._mount), f"{_INDEX}, row_no int, cells array<string>"
+        )
+
+    def _read_remote(self) -> DataFrame:
         versions = self.index().select(F.substring_index("file_path", "/", 2)).distinct().collect()
         lines = self._spark.read.options(**csv_format.QUOTING, lineSep="\n", recursiveFileLookup=True).csv(
             [f"{self._root}/{version}" for (version,) in versions], ", ".join(f"{name} string" for name in HEADERS)
@@ -70,5 +120,50 @@ class CityFiles:
             F.array(*(F.coalesce(name, F.lit("")) for name in HEADERS)).alias("cells"),
         )
         row_no = F.row_number().over(Window.partitionBy("file_path").orderBy("number")) - 1
-        rows = numbered.withColumn("row_no", row_no).join(self.index(), "file_path")
-        return rows.select("search_page_id", "row_no", "run_id", "country", "export_name", "file_path", "cells")
+        return numbered.withColumn("row_no", row_no).join(self.index(), "file_path")
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write lines that come file by file, and yield each file's page and path.
+
+    A file gets its name only once it is whole, so a task that stops or runs twice does no harm.
+    """
+    lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+    draft_name = f".draft-{uuid.uuid4().hex}"
+    written = []
+    for (page_id, file_path), own in groupby(lines, itemgetter(0, 1)):
+        path = Path(root, file_path)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        draft = path.with_name(draft_name)
+        with open(draft, "x", encoding="utf-8", newline="") as file:
+            file.writelines(f"{line}\n" for _, _, line in own)
+        draft.replace(path)
+        written.append({"search_page_id": page_id, "file_path": file_path})
+        if len(written) == _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(written)
+            written = []
+    if written:
+        yield pa.RecordBatch.from_pylist(written)
+
+
+def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat each row of the index for the records of its file, with their ``row_no`` and ``cells``."""
+    csv.field_size_limit(_LONGEST_STRING)
+    for entries in batches:
+        records, characters = [], 0
+        for entry, file_path in enumerate(entries["file_path"].to_pylist()):
+            with open(Path(root, file_path), encoding="utf-8", newline="") as file:
+                for row_no, cells in enumerate(csv.reader(file)):
+                    records.append((entry, row_no, cells))
+                    characters += sum(map(len, cells))
+                    if len(records) == _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
+                        yield _with_entries(records, entries)
+                        records, characters = [], 0
+        if records:
+            yield _with_entries(records, entries)
+
+
+def _with_entries(records: list[tuple], entries: pa.RecordBatch) -> pa.RecordBatch:
+    entry, row_no, cells = zip(*records)
+    read = [pa.array(row_no, pa.int32()), pa.array(cells, pa.list_(entries["file_path"].type))]
+    return pa.record_batch([*entries.take(pa.array(entry)).columns, *read], [*entries.schema.names, "row_no", "cells"])
