Number the pairs of radius_search where they are found

Symptom: radius_search shuffled about five times its input, and more as towns got denser.
Evidence: On 0.025 GB, 100 of 123 shuffled MB were the 4.2 million result pairs, moved only to be numbered, because a centre's pairs came from up to eight cells.
Fix: Keep each centre in one wider cell and send the facilities to it; split a crowded cell by its centres, so numbering reuses the join's partitions. Repeated centre ids and hot centres keep the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 527 -> 342 s, shuffle 1.57 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 235 -> 75 MB; at 6 GB of input CPU 1319 -> 1202 s, shuffle 9.20 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 151 MB; with hot keys, at 1 GB of input CPU 459 -> 386 s, shuffle 1.57 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 235 -> 75 MB.

@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicatlas.functions.geo import AXES, chord, miles_between, unit_vector
+from clinicatlas.functions.geo import AXES, EARTH_MILES, chord, miles_between, unit_vector
 from clinicatlas.operators.joins import measure_join, shuffle_partitions, tiled_join
 from clinicatlas.operators.sequences import is_hot
 
@@ -22,6 +22,10 @@ _AXIS_BITS = 20
 _SMALLEST_EDGE = 2 / (2**_AXIS_BITS - 1)
 # Room for floating-point error, on the unit sphere.
 _SLACK = 1e-12
+# The columns that name the centres of a cell, or a pile of them, which meet their points in one task.
+STRIP = ("cell", "strip")
+# If so few centres can fill a partition with their pairs, copying the points to each pile of them does not pay.
+_FEW_CENTRES = 100
 
 
 @dataclass(frozen=True)
@@ -69,13 +73,23 @@ def pairs_within(centres: DataFrame, points: DataFrame, miles: float) -> tuple[D
 
     Both sides have ``lat`` and ``lng``, which the result drops; their other columns must differ.
     Also tells, from the counts of the cells, whether some centre may be a hot key among the pairs.
+
+    Points go to the centres' cells, so the result is partitioned by the added columns ``STRIP``, which all pairs
+    of a centre share. They are missing if a few centres meet a mass of points, which is then split, not copied.
     """
-    grid = Grid.for_radius(miles)
-    around = centres.withColumns(unit_vector()).withColumn("cell", F.explode(grid.cells_near(miles)))
-    around = around.drop(*AXES).withColumnsRenamed({"lat": "centre_lat", "lng": "centre_lng"})
-    placed = points.withColumns(unit_vector()).withColumn("cell", grid.cell()).drop(*AXES)
+    # Cells of twice the least size take about three copies of a point instead of six or seven.
+    grid = Grid(2 * Grid.for_radius(miles).edge)
+    placed = centres.withColumns(unit_vector()).withColumn("cell", grid.cell())
+    placed = placed.drop(*AXES).withColumnsRenamed({"lat": "centre_lat", "lng": "centre_lng"})
+    around = points.withColumns(unit_vector()).withColumn("cell", F.explode(grid.cells_near(miles))).drop(*AXES)
     coordinates = ("centre_lat", "centre_lng", "lat", "lng")
-    sizes = measure_join(around, placed, ["cell"])
-    pairs = tiled_join(around, placed, ["cell"], sizes=sizes).withColumn("miles", miles_between(*coordinates))
-    hot = is_hot(sizes.most_partners, sizes.rows, shuffle_partitions(pairs))
-    return pairs.where(F.col("miles") <= miles).drop("cell", *coordinates), hot
+    sizes, partitions = measure_join(placed, around, ["cell"]), shuffle_partitions(placed)
+    if is_hot(sizes.most_partners, sizes.rows, _FEW_CENTRES * partitions):
+        pairs = tiled_join(placed, around, ["cell"], sizes=sizes).drop("cell")
+    else:
+        pairs = tiled_join(placed, around, ["cell"], sizes=sizes, strip="strip")
+    # The latitudes alone rule out most of a cell. The margin covers rounding in the distance.
+    in_band = F.expr("abs(lat - centre_lat)") <= 1.001 * math.degrees(miles / EARTH_MILES) + _SLACK
+    pairs = pairs.where(in_band).withColumn("miles", miles_between(*coordinates))
+    hot = is_hot(sizes.most_partners, sizes.rows, partitions)
+    return pairs.where(F.col("miles") <= miles).drop(*coordinates), hot

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicatlas.sources.scratch import stage
@@ -15,6 +15,14 @@ BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 # How many rows of each side of a many-to-many join meet in one tile.
 TILE_ROWS = 1000
+# Strips differ in size. Several strips per task and several tasks per shuffle partition even that out.
+_STRIPS_PER_TASK = 4
+_TASKS_PER_PARTITION = 3
+# A key with up to this many pairs is not worth cutting into strips.
+_SMALL_KEY_PAIRS = 20_000
+# A join in strips takes further tasks if each would get more pairs, or more left rows, than this.
+_PAIRS_PER_TASK = 2_000_000
+_LEFT_ROWS_PER_TASK = 100_000
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -102,34 +110,49 @@ class JoinSizes(NamedTuple):
 
     rows: int
     most_partners: int
+    left_rows: int
     # The keys that need more than one tile, if there are any.
     crowded: DataFrame | None
+    # How many rows each key has on the ``_left`` and on the ``_right``.
+    counts: DataFrame
 
 
 def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> JoinSizes:
     """Size up a join from the counts of its keys, without running it."""
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
-    met, is_crowded = counts.where("_left > 0 AND _right > 0"), f"greatest(_left, _right) > {tile_rows}"
-    *sizes, any_crowded = met.selectExpr("sum(_left * _right)", "max(_right)", f"bool_or({is_crowded})").first()
+    is_crowded = f"least(_left, _right) > 0 AND greatest(_left, _right) > {tile_rows}"
+    totals = ("sum(_left * _right)", "max(_right) FILTER (WHERE _left > 0)", "sum(_left)")
+    *sizes, any_crowded = counts.selectExpr(*totals, f"bool_or({is_crowded})").first()
     piles = (f"int(ceil(_{side} / {tile_rows})) AS _{side}_piles" for side in ("left", "right"))
-    crowded = stage(met.where(is_crowded).selectExpr(*keys, *piles)) if any_crowded else None
-    return JoinSizes(*(size or 0 for size in sizes), crowded)
+    crowded = counts.where(is_crowded).selectExpr(*keys, *piles) if any_crowded else None
+    return JoinSizes(*(size or 0 for size in sizes), crowded, counts)
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS, sizes: JoinSizes | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int = TILE_ROWS,
+    sizes: JoinSizes | None = None,
+    strip: str | None = None,
 ) -> DataFrame:
     """An inner join for keys that have many rows on both sides.
 
     Such a key is small going in and large coming out, which adaptive execution cannot see. Its rows
     are dealt into piles of about ``tile_rows``, and each pair of a left and a right pile is joined
     as a key of its own. The result is that of the plain join. The ``sizes`` are measured unless given.
+
+    If ``strip`` names a new column, only the left rows are dealt out, and it holds their pile. All partners of
+    a left row then lie in one task, so a window that includes ``keys`` and ``strip`` needs no shuffle.
     """
-    crowded = (sizes or measure_join(left, right, keys, tile_rows)).crowded
-    if crowded is None:
+    sizes = sizes or measure_join(left, right, keys, tile_rows)
+    if strip:
+        return _join_in_strips(left, right, keys, tile_rows, sizes, strip)
+    if sizes.crowded is None:
         return left.join(right, list(keys))
 
+    crowded = stage(sizes.crowded)
     tile = [*keys, "_left_pile", "_right_pile"]
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -141,3 +164,23 @@ def tiled_join(
         return spread(piled, *tile)
 
     return deal(left, "left", "right").join(deal(right, "right", "left"), tile).drop("_left_pile", "_right_pile")
+
+
+def _join_in_strips(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, sizes: JoinSizes, strip: str
+) -> DataFrame:
+    """Deal the left rows of a large key into piles, and give each pile all the key's right rows."""
+    least_tasks = _TASKS_PER_PARTITION * shuffle_partitions(left)
+    tasks = max(least_tasks, sizes.rows // _PAIRS_PER_TASK, sizes.left_rows // _LEFT_ROWS_PER_TASK)
+    strip_pairs = max(sizes.rows // (least_tasks * _STRIPS_PER_TASK), _SMALL_KEY_PAIRS)
+    needed = f"int(least(ceil(greatest(_left / {tile_rows}, _left * _right / {strip_pairs})), _left)) AS _strips"
+    crowded = stage(sizes.counts.selectExpr(*keys, needed).where("_strips > 1"))
+
+    def deal(rows: DataFrame, number: Column) -> DataFrame:
+        piled = rows.join(crowded, list(keys), "left").select(*rows.columns, number.alias(strip))
+        return piled.repartition(tasks, *keys, strip)
+
+    piles = deal(left, F.pmod(F.hash(*left.columns), F.expr("coalesce(_strips, 1)")))
+    copies = deal(right, F.expr("explode(sequence(0, coalesce(_strips, 1) - 1))"))
+    # A hash table of a task's few left rows takes less memory than sorting both sides.
+    return piles.hint("shuffle_hash").join(copies, [*keys, strip])

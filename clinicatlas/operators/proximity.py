@@ -8,7 +8,7 @@ from clinicatlas.functions.text import folded_place, strip
 from clinicatlas.operators import work_list as work
 from clinicatlas.operators.attempts import NOT_FOUND
 from clinicatlas.operators.facilities import current_records, distinct_records
-from clinicatlas.operators.grid import Grid, pairs_within
+from clinicatlas.operators.grid import STRIP, Grid, pairs_within
 from clinicatlas.operators.joins import lookup
 from clinicatlas.operators.point_tree import CROWD, PointTree
 from clinicatlas.operators.sequences import first_rows, number_rows
@@ -63,7 +63,10 @@ def facilities_within(centres: DataFrame, records: DataFrame, miles: float = SEA
     """All facilities within ``miles`` of each postal area, numbered from the nearest."""
     facilities = stage(mapped_facilities(records, "name"))
     pairs, hot = pairs_within(mapped_centres(centres).select("centre_id", "lat", "lng"), facilities, miles)
-    return number_rows(pairs, ["centre_id"], ["miles", "record_id"], "result_no", hot)
+    # Pairs are numbered in the task that found them. A repeated id may lie in several strips, and needs a shuffle.
+    in_one_strip = "strip" in pairs.columns and centres.groupBy("centre_id").count().where("count > 1").isEmpty()
+    keys = ["centre_id", *STRIP] if in_one_strip else ["centre_id"]
+    return number_rows(pairs, keys, ["miles", "record_id"], "result_no", hot).drop(*STRIP)
 
 
 def nearest_to_centres(centres: DataFrame, records: DataFrame, count: int = 3) -> DataFrame:

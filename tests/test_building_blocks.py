@@ -59,6 +59,16 @@ def test_tiled_join_equals_a_plain_join_and_spreads_a_hot_key(spark):
     assert max(per_task.values()) < 0.5 * per_task.total()
 
 
+def test_a_join_in_strips_spreads_a_hot_key_but_keeps_the_partners_of_a_row_together(spark):
+    left = spark.range(400).selectExpr("if(id < 300, 0, nullif(id % 11, 1)) AS key", "id AS a")
+    right = spark.range(300).selectExpr("if(id < 200, 0, nullif(id % 9, 1)) AS key", "id AS b")
+    joined = tiled_join(left, right, ["key"], tile_rows=40, strip="strip")
+    assert tuples(joined.drop("strip")) == tuples(left.join(right, "key"))
+    placed = tuples(joined.select("a", F.spark_partition_id().alias("task")))
+    assert len(set(placed)) == len({a for a, _ in placed})
+    assert max(Counter(task for _, task in placed).values()) < 0.5 * len(placed)
+
+
 def test_first_rows_are_picked_before_the_shuffle(spark):
     rows = first_rows(spark.range(1000).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")], 2, "n")
     assert tuples(rows) == [(0, 996, 2), (0, 998, 1), (1, 997, 2), (1, 999, 1)]

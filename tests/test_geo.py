@@ -55,6 +55,46 @@ def test_radius_search_at_any_radius(spark, miles):
     assert_same_rows(tuples(found, "centre_id", "record_id", "result_no"), expected)
 
 
+def odd_centres(spark, rows):
+    return table(spark, "place_centres", [dict(zip(("centre_id", "latitude", "longitude"), row)) for row in rows])
+
+
+def odd_records(spark):
+    """Four facilities on the map, one of them repeated and one without a name, and one that is not on it."""
+    rows = [(1, "Oak", "10.01"), (1, "Oak", "10.01"), (2, None, "10.03"), (3, "", "50.02"), (4, "Elm", "50.04")]
+    records = [{"record_id": n, "name": name, "latitude": lat, "longitude": "10"} for n, name, lat in rows]
+    return table(spark, "facility_records", [*records, {"record_id": 5, "name": "Ash"}])
+
+
+@pytest.mark.parametrize(
+    ("centres", "expected"),
+    [
+        ([(None, 10, 10), (7, None, 10), (8, 0, 0)], {None: [1, 2]}),
+        ([(7, 10, 10), (7, 10, 10)], {7: [1, 1, 2, 2]}),
+        ([(7, 10, 10), (7, 50, 10), (8, 50, 10)], {7: [1, 3, 2, 4], 8: [3, 4]}),
+        ([(None, 10, 10), (None, 50, 10)], {None: [1, 3, 2, 4]}),
+        ([], {}),
+    ],
+)
+def test_radius_search_numbers_all_rows_of_a_repeated_or_null_id_together(spark, centres, expected):
+    found = proximity.facilities_within(odd_centres(spark, centres), odd_records(spark))
+    numbered = [(centre, *nearby) for centre, records in expected.items() for nearby in enumerate(records, 1)]
+    assert found.columns == ["centre_id", "record_id", "name", "miles", "result_no"]
+    assert_same_rows(tuples(found, "centre_id", "result_no", "record_id"), numbered)
+
+
+@pytest.mark.parametrize(("centres", "facilities"), [(400, 500), (30, 5000), (2, 5000)])
+def test_radius_search_in_one_crowded_town(spark, centres, facilities):
+    town = (40 + np.random.default_rng(3).random((centres + facilities, 2)) / 10).round(9)
+    found = proximity.facilities_within(centres_at(spark, town[:centres]), records_at(spark, town[centres:]))
+    assert found.columns == ["centre_id", "record_id", "name", "miles", "result_no"]
+    rows = found.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    ranked = rows.pivot(index="centre_id", columns="result_no", values="record_id")
+    assert np.array_equal(ranked, np.argsort(miles_apart(town[:centres], town[centres:]), kind="stable"))
+    if centres == 400:
+        assert rows["task"].value_counts().max() < len(rows) / 3
+
+
 @pytest.mark.parametrize(("facilities", "count"), [(2500, 3), (2500, 40), (2, 3)])
 def test_nearest_at_any_distance(spark, facilities, count):
     centres = np.vstack([CENTRES, [(-45.0, 0.0), (-90.0, 0.0)]])

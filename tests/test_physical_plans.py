@@ -78,3 +78,9 @@ def test_captured_html_is_moved_at_most_once(spark, tiny_dir, monkeypatch, capsy
 def test_the_radius_join_is_not_run_just_to_measure_it(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(sequences, "has_hot_key", lambda *_: pytest.fail("The pairs were computed twice."))
     assert_matches_statement(spark, "radius_search", tiny_dir)
+
+
+def test_pairs_within_the_radius_are_numbered_without_a_shuffle(spark, tiny_dir, capsys):
+    with settings(spark, NO_BROADCAST):
+        columns = shuffled_columns(plans.radius_search(spark, tiny_dir), capsys)
+    assert "cell" in columns and "miles" not in columns
