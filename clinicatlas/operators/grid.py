Send each search of nearest_facilities only to the cells it needs

Symptom: nearest_facilities shuffled about four times its input.
Evidence: On 0.025 GB, 46,519 centres became 279,114 shuffled rows for a first bound and 250,509 for the search, as each visited every level of the tree; 708,695 candidates were shuffled for their names, and 182,451 cell boxes to keep 1,802.
Fix: Find each point's and centre's deepest crowded cell from plain counts and work from there: bound the search in that cell, start in the cell that encloses the bound, and move only searches that still descend. Points carry name and position, so candidates are ranked before they move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 419 -> 543 s, shuffle 1.17 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.44 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 187 -> 157 MB; at 6 GB of input CPU 1325 -> 960 s, shuffle 7.16 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 2.57 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 806 -> 646 MB; with hot keys, at 1 GB of input CPU 517 -> 494 s, shuffle 1.17 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.44 GB, longest task 39 -> 5 s, peak JVM execution memory of a task 187 -> 157 MB.

@@ -67,6 +67,12 @@ class Grid:
         ends = [(f"greatest({axis} - {reach!r}D, -1D)", f"least({axis} + {reach!r}D, 1D)") for axis in AXES]
         return F.array_distinct(F.array(*(self.cell(0, corner) for corner in product(*ends))))
 
+    def encloses(self, level: int, reach: str) -> Column:
+        """Whether a point's cell of ``level`` holds all within ``reach``, an expression for a straight distance."""
+        low = tuple(f"greatest({axis} - ({reach}) - {_SLACK!r}D, -1D)" for axis in AXES)
+        high = tuple(f"least({axis} + ({reach}) + {_SLACK!r}D, 1D)" for axis in AXES)
+        return self.cell(level, low) == self.cell(level, high)
+
 
 def pairs_within(centres: DataFrame, points: DataFrame, miles: float) -> tuple[DataFrame, bool]:
     """Every centre with every point at most ``miles`` away, and their distance in ``miles``.

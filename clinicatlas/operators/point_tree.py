@@ -3,11 +3,12 @@
 Crowded grid cells are summed up, level by level, into rows with a bounding box and totals. A query
 joins its probes down these levels. A cell that lies wholly inside or outside a probe's reach is
 settled by that one row, and only the cells on the rim are opened. A city with a third of all
-points thus costs a distant probe a few rows per level.
+points thus costs a distant probe a few rows per level. A search for the nearest points skips the
+levels above the cell that encloses its reach.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,112 +24,136 @@ CROWD = 24
 _ENDS = {"low": "min", "high": "max"}
 _BOX = [f"{axis}_{end}" for axis in AXES for end in _ENDS]
 # The squared distances from a probe to the nearest and to the farthest point of a box.
-# Without a box they are 0 and null.
 _NEAR = " + ".join(f"pow(greatest({axis}_low - {axis}, {axis} - {axis}_high, 0D), 2)" for axis in AXES)
 _FAR = " + ".join(f"pow(greatest({axis} - {axis}_low, {axis}_high - {axis}), 2)" for axis in AXES)
 # A little room, so that no point at the same distance as the last one needed is lost to rounding.
-_IN_REACH = f"{_NEAR} <= reach * (1 + 1e-7) + 1e-24"
+_REACH = "reach * (1 + 1e-7) + 1e-24"
 
 
 class PointTree:
     """Points with the columns x, y and z, and ``totals``: further columns and how to aggregate each.
 
-    Equal points should be merged beforehand. Probes need x, y and z too.
+    Equal points should be merged beforehand. Probes need x, y and z too. The columns to ``keep`` are
+    not aggregated; they come back with the nearest points.
     """
 
     def __init__(
-        self, points: DataFrame, grid: Grid, totals: Mapping[str, Callable[[str], Column]], crowd: int = CROWD
+        self,
+        points: DataFrame,
+        grid: Grid,
+        totals: Mapping[str, Callable[[str], Column]],
+        crowd: int = CROWD,
+        keep: Sequence[str] = (),
     ):
-        self._points, self._grid, self._totals, self._crowd = points.select(*AXES, *totals), grid, list(totals), crowd
-        cells = self._paths(grid.deepest_level).groupBy("level", "parent", "cell")
+        self._grid, self._totals, self._crowd, self._keep = grid, list(totals), crowd, list(keep)
+        points = points.select(*AXES, *totals, *keep)
+        # Most cells hold a single point, so all are just counted, and only crowded ones get a box and totals.
+        counts = self._paths(points, grid.deepest_level).groupBy("level", "cell").count()
+        self._crowded_ids = stage(counts.where(f"count > {crowd}").drop("count"))
+        self._depth = self._crowded_ids.selectExpr("nvl(max(level) + 1, 0)").first()[0]
+        housed = stage(self._with_home(points))
+        cells = self._paths(housed, self._depth + 1).where("level < home").groupBy("level", "parent", "cell")
         summed = cells.agg(
             F.count("*").alias("points"),
             *(F.expr(f"{extreme}({axis}) AS {axis}_{end}") for axis in AXES for end, extreme in _ENDS.items()),
             *(total(name).alias(name) for name, total in totals.items()),
         )
-        self._crowded = stage(summed.where(f"points > {crowd}"))
-        self._depth = self._crowded.selectExpr("nvl(max(level) + 1, 0)").first()[0]
-        self._children = self._crowded.unionByName(self._loose_points())
+        self._crowded = stage(summed)
+        self._loose = self._loose_points(housed)
+        self._children = self._crowded.drop("level", "cell").unionByName(self._loose.drop(*keep))
 
-    def _paths(self, levels: int) -> DataFrame:
+    def _paths(self, points: DataFrame, levels: int) -> DataFrame:
         """Each point once per level, with its cell there (``parent``) and its ``cell`` one level down."""
         path = [self._grid.cell(level) for level in range(min(levels, self._grid.deepest_level) + 1)]
         # Below the deepest level there is no cell; the complement of an id is never an id.
         path.append(F.bitwise_not(self._grid.cell(1)))
         steps = ", ".join(f"{level}, path[{level}], path[{level + 1}]" for level in range(levels))
-        return self._points.withColumn("path", F.array(*path)).selectExpr(
-            *self._points.columns, f"stack({levels}, {steps}) AS (level, parent, cell)"
+        return points.withColumn("path", F.array(*path)).selectExpr(
+            *points.columns, f"stack({levels}, {steps}) AS (level, parent, cell)"
         )
 
-    def _loose_points(self) -> DataFrame:
+    def _with_home(self, rows: DataFrame) -> DataFrame:
+        """Add ``home``: the level of the deepest crowded cell around each row, or 0 if there is none."""
+        housed = rows.withColumn("home", F.lit(0))
+        # One join per level, so that Spark can choose by each level's size whether to shuffle the rows.
+        for level in range(self._depth):
+            crowded = self._crowded_ids.where(f"level = {level}")
+            met = housed.withColumn("cell", self._grid.cell(level + 1)).join(crowded, "cell", "left")
+            housed = met.selectExpr(*rows.columns, "nvl(level + 1, home) AS home")
+        return housed
+
+    def _own_cell(self, level: Column) -> Column:
+        return F.get(F.array(*(self._grid.cell(each) for each in range(self._depth + 1))), level)
+
+    def _loose_points(self, housed: DataFrame) -> DataFrame:
         """Each point as a box of its own, under the deepest cell around it that is crowded or of level 0."""
-        loose = self._paths(self._depth + 1)
-        if self._depth:
-            crowded = self._crowded.selectExpr("cell", "true AS is_crowded")
-            loose = (
-                loose.join(crowded, "cell", "left_anti")
-                .join(crowded.withColumnRenamed("cell", "parent"), "parent", "left")
-                .where("level = 0 OR is_crowded")
-            )
         box = [f"{name[0]} AS {name}" for name in _BOX]
-        return loose.selectExpr("level", "parent", "cell", "1L AS points", *box, *self._totals)
+        loose = housed.withColumn("parent", self._own_cell(F.col("home")))
+        return loose.selectExpr("parent", "1L AS points", *box, *self._totals, *self._keep)
 
-    def _opened(self, probes: DataFrame, miles: float, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _opened(self, starts: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Each probe with the cells that it opens, as ``parent``.
 
-        Those are the cells of level 0 within ``miles``, and the crowded cells in opened ones that
-        ``choose`` lets through. It must also let rows without a box through: those are opened already.
+        Those are its ``starts``, each a ``parent`` of some ``level``, and the crowded cells in opened ones that
+        ``choose`` lets through, given their squared distances ``near`` and ``far``. A pass moves only the
+        probes that have a cell open on its level.
         """
-        top = probes.withColumn("parent", F.explode(self._grid.cells_near(miles)))
-        if not self._depth:
-            return top
-        inner = self._crowded.select("parent", "cell", *_BOX)
-        # A newly opened cell leads to the crowded cells in it, and to itself so that it is kept.
-        steps = inner.unionByName(inner.selectExpr("cell AS parent", "cell"), allowMissingColumns=True)
-        steps = steps.withColumnRenamed("parent", "origin")
-        met = top.join(inner, "parent")
-        for _ in range(self._depth):
-            below = choose(met).selectExpr(
-                *probes.columns, "nvl(cell, parent) AS parent", "x_low IS NOT NULL AS is_new"
-            )
-            met = below.join(steps, F.expr("is_new AND parent = origin"), "left")
-        return top.unionByName(below.drop("is_new"))
+        columns = starts.drop("level", "parent").columns
+        opened, below = starts.drop("level"), starts.drop("level").limit(0)
+        for level in range(self._depth):
+            current = starts.where(f"level = {level}").drop("level").unionByName(below)
+            met = current.join(self._crowded.where(f"level = {level}").select("parent", "cell", *_BOX), "parent")
+            cells = met.selectExpr(*columns, "cell AS parent", f"{_NEAR} AS near", f"{_FAR} AS far")
+            below = stage(choose(cells).drop("near", "far"))
+            opened = opened.unionByName(below)
+        return opened
 
     def within(self, probes: DataFrame, miles: float) -> DataFrame:
         """Each probe with the totals of groups of points that together are exactly those within ``miles``."""
         limit = f"{chord(miles) ** 2!r}D"
-        on_rim = f"x_low IS NULL OR ({_NEAR} <= {limit} AND {_FAR} > {limit})"
         if self._depth > 1:
             probes = spread(probes, *probes.columns)
-        met = self._opened(probes, miles, lambda cells: cells.where(on_rim)).join(self._children, "parent")
-        return met.where(f"{_FAR} <= {limit}").select(*probes.columns, *self._totals)
+        starts = probes.select("*", F.lit(0).alias("level"), F.explode(self._grid.cells_near(miles)).alias("parent"))
+        opened = self._opened(starts, lambda cells: cells.where(f"near <= {limit} AND far > {limit}"))
+        return opened.join(self._children, "parent").where(f"{_FAR} <= {limit}").select(*probes.columns, *self._totals)
 
     def nearest(self, probes: DataFrame, key: str, count: int, miles: float = math.inf) -> DataFrame:
         """For each probe, a few points within ``miles`` among which are its ``count`` nearest and their ties.
 
-        ``key`` identifies a probe. The result has the points' totals and their distance in ``miles``.
+        ``key`` identifies a probe. The result has the points' totals, kept columns and distance in ``miles``.
         """
         if not 0 < count <= self._crowd + 1:
             raise ValueError(f"This tree can find from 1 to {self._crowd + 1} nearest points, not {count}.")
         # A crowded cell holds enough points, so nothing beyond the far end of any of them matters.
-        tighter = F.least("reach", F.min(F.expr(_FAR)).over(Window.partitionBy(key)))
+        tighter = F.least("reach", F.min("far").over(Window.partitionBy(key)))
 
         def choose(cells: DataFrame) -> DataFrame:
-            return cells.where(_IN_REACH).withColumn("reach", tighter).where(_IN_REACH)
+            in_reach = f"near <= {_REACH}"
+            return spread(cells.where(in_reach), key).withColumn("reach", tighter).where(in_reach)
 
-        reaching = spread(stage(self._with_first_reach(spread(probes, key), count, miles)), key)
-        met = self._opened(reaching, miles, choose).join(self._children.where("points = 1"), "parent")
+        starts = stage(self._starts(self._with_first_reach(probes, count, miles), miles))
+        met = self._opened(starts, choose).join(self._loose, "parent")
         distance = chord_to_miles(F.sqrt(F.expr(_FAR))).alias("miles")
-        return met.where(_IN_REACH).select(*probes.columns, *self._totals, distance)
+        return met.where(f"{_NEAR} <= {_REACH}").select(*probes.columns, *self._totals, *self._keep, distance)
 
     def _with_first_reach(self, probes: DataFrame, count: int, miles: float) -> DataFrame:
-        """Add a squared distance that surely holds ``count`` points, judged by the probe's own cells.
+        """Add ``home``, and a squared distance that surely holds ``count`` points, judged by the probe's cell there.
 
         Points are dealt into ``count`` suits, and the nearest of each suit are that many different ones.
         """
-        own_cells = F.array(*(self._grid.cell(level) for level in range(self._depth + 1)))
-        met = probes.withColumn("parent", F.explode(own_cells)).join(self._children, "parent", "left")
+        housed = self._with_home(probes)
+        met = housed.withColumn("parent", self._own_cell(F.col("home"))).join(self._children, "parent", "left")
         met = met.withColumns({"far": F.expr(_FAR), "suit": F.pmod(F.hash("x_low", *self._totals), count)})
         limit = f"{chord(miles) ** 2!r}D"
         per_suit = [f"least(min(if(points > 1 OR suit = {suit}, far, NULL)), {limit})" for suit in range(count)]
-        return met.groupBy(*probes.columns).agg(F.expr(f"greatest({', '.join(per_suit)}, 0D) AS reach"))
+        return met.groupBy(*housed.columns).agg(F.expr(f"greatest({', '.join(per_suit)}, 0D) AS reach"))
+
+    def _starts(self, reaching: DataFrame, miles: float) -> DataFrame:
+        """Where each probe begins: in the deepest crowded cell that encloses its reach, or else on level 0."""
+        level = F.lit(0)
+        for each in range(1, self._depth + 1):
+            enclosed = (F.col("home") >= each) & self._grid.encloses(each, f"sqrt({_REACH})")
+            level = F.when(enclosed, each).otherwise(level)
+        cells = F.when(F.col("level") > 0, F.array(self._own_cell(F.col("level"))))
+        cells = cells.otherwise(self._grid.cells_near(miles))
+        return reaching.withColumn("level", level).withColumn("parent", F.explode(cells)).drop("home")

@@ -73,16 +73,12 @@ def nearest_to_centres(centres: DataFrame, records: DataFrame, count: int = 3) -
     """The ``count`` nearest facilities of each postal area at any distance; ties go to the smaller id."""
     # Of the facilities at one point, only the first few can ever be among the nearest.
     eligible = first_rows(mapped_facilities(records, "name"), ["lat", "lng"], ["record_id"], count, "_rank")
-    facilities = stage(eligible.drop("_rank"))
-    points = facilities.withColumns(unit_vector())
-    tree = PointTree(points, Grid.whole_earth(), {"record_id": F.min}, crowd=max(CROWD, count))
+    points = stage(eligible.drop("_rank")).where("record_id IS NOT NULL").withColumns(unit_vector())
+    tree = PointTree(points, Grid.whole_earth(), {"record_id": F.min}, max(CROWD, count), keep=("name", "lat", "lng"))
     probes = mapped_centres(centres).withColumns(unit_vector())
     probes = probes.selectExpr("centre_id", "lat AS centre_lat", "lng AS centre_lng", *AXES)
-    candidates = (
-        tree.nearest(probes, "centre_id", count)
-        .join(facilities, "record_id")
-        .withColumn("miles", miles_between("centre_lat", "centre_lng", "lat", "lng"))
-    )
+    miles = miles_between("centre_lat", "centre_lng", "lat", "lng")
+    candidates = tree.nearest(probes, "centre_id", count).withColumn("miles", miles)
     ranked = first_rows(candidates, ["centre_id"], ["miles", "record_id"], count, "nearness")
     return ranked.select("centre_id", "nearness", "record_id", "name", "miles")
 

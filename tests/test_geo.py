@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from clinicatlas.operators import density, duplicates, proximity, similar_names
+from clinicatlas.operators.point_tree import PointTree
 from tests.helpers import assert_same_rows, frame, table, tuples
 from tests.plain import edit_distance, miles_apart
 
@@ -104,6 +105,38 @@ def test_nearest_at_any_distance(spark, facilities, count):
     assert_same_rows(tuples(found, "centre_id", "nearness", "record_id"), expected)
 
 
+@pytest.mark.parametrize(
+    ("centres", "expected"),
+    [
+        ([(None, 10, 10), (7, None, 10), (8, 0, 0)], {None: [1, 2, 3]}),
+        ([(7, 10, 10), (7, 10, 10)], {7: [1, 2, 3]}),
+        ([(7, 10, 10), (7, 50, 10), (8, 50, 10)], {7: [1, 3, 2], 8: [3, 4, 2]}),
+        ([], {}),
+    ],
+)
+def test_nearest_ranks_all_rows_of_a_repeated_or_null_id_together(spark, centres, expected):
+    found = proximity.nearest_to_centres(odd_centres(spark, centres), odd_records(spark))
+    names = {1: "Oak", 2: None, 3: "", 4: "Elm"}
+    ranked = [(centre, rank, n, names[n]) for centre, records in expected.items() for rank, n in enumerate(records, 1)]
+    assert_same_rows(tuples(found, "centre_id", "nearness", "record_id", "name"), ranked)
+
+
+def test_a_facility_without_an_id_is_never_among_the_nearest(spark):
+    rows = [{"record_id": n, "name": str(n), "latitude": "10", "longitude": "10"} for n in (None, 1)]
+    found = proximity.nearest_to_centres(odd_centres(spark, [(7, 11, 11)]), table(spark, "facility_records", rows))
+    assert tuples(found, "nearness", "record_id") == [(1, 1)]
+
+
+def test_a_search_inside_a_town_does_not_open_the_cells_around_the_town(spark, monkeypatch):
+    town, opened, descend = (40 + np.random.default_rng(6).random((3300, 2)) / 20).round(9), [], PointTree._opened
+    monkeypatch.setattr(PointTree, "_opened", lambda *arguments: opened.append(descend(*arguments)) or opened[-1])
+    found = proximity.nearest_to_centres(centres_at(spark, town[:300]), records_at(spark, town[300:]))
+    ranked = np.argsort(miles_apart(town[:300], town[300:]), kind="stable")[:, :3].tolist()
+    expected = [(centre, *nearby) for centre, records in enumerate(ranked) for nearby in enumerate(records, 1)]
+    assert_same_rows(tuples(found, "centre_id", "nearness", "record_id"), expected)
+    assert opened[0].count() < 4 * 300
+
+
 def test_counts_and_least_distances_within_the_radius(spark):
     work_list = table(spark, "work_list", [{"city": str(n), "data": "not found"} for n in range(len(CENTRES))])
     found = proximity.doubtful_rows(work_list, centres_at(spark, CENTRES), records_at(spark, FACILITIES), miles=0.7)

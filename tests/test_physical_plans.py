@@ -84,3 +84,9 @@ def test_pairs_within_the_radius_are_numbered_without_a_shuffle(spark, tiny_dir,
     with settings(spark, NO_BROADCAST):
         columns = shuffled_columns(plans.radius_search(spark, tiny_dir), capsys)
     assert "cell" in columns and "miles" not in columns
+
+
+def test_candidates_for_the_nearest_are_ranked_before_they_are_shuffled(spark, tiny_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(plans.nearest_facilities(spark, tiny_dir))
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"parent", "centre_id"} and "3, Partial" in plan
