@@ -39,13 +39,23 @@ def tally_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def current_contacts(records: DataFrame) -> DataFrame:
-    """Per facility: its current contact fields, and when and how often it was seen. Works on streams too."""
-    current = F.max_by(F.struct("record_id", *CONTACT_FIELDS), F.struct(*RECENCY)).alias("current")
-    narrow = distinct_records(records.select(*FACILITY, *RECENCY, *CONTACT_FIELDS))
+    """Per facility: its current contact fields, and when and how often it was seen. Works on streams too.
+
+    Rows with the same ``record_id`` are copies, which can change nothing but the count. So only ids and facilities
+    are shuffled to drop repeats, and each task sends the contact fields of a facility just once.
+    """
+    deliveries = records.select(*FACILITY, F.struct(*RECENCY, *CONTACT_FIELDS).alias("record"))
+    counted = distinct_records(records.select("record_id", *FACILITY)).select(*FACILITY, F.lit(True).alias("counted"))
     return (
-        narrow.groupBy(*FACILITY)
-        .agg(current, *_seen(), F.count("*").alias("sightings"))
-        .select("current.*", *FACILITY, "first_seen", "last_seen", "sightings")
+        deliveries.unionByName(counted, allowMissingColumns=True)
+        .groupBy(*FACILITY)
+        .agg(
+            F.max("record").alias("current"),
+            F.min("record.saved_at").alias("first_seen"),
+            F.count("counted").alias("sightings"),
+        )
+        .where("sightings > 0")
+        .selectExpr("current.*", *FACILITY, "first_seen", "current.saved_at AS last_seen", "sightings")
         .select("record_id", *FACILITY, *CONTACT_FIELDS, "first_seen", "last_seen", "sightings")
     )
 

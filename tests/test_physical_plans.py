@@ -6,11 +6,11 @@ from functools import partial
 import pytest
 
 from clinicatlas import plans
-from clinicatlas.operators import attempts, details, sequences
+from clinicatlas.operators import attempts, details, facilities, sequences
 from clinicatlas.operators.joins import KeySet
 from clinicatlas.sources import stores
 from clinicatlas.sources.stored import VersionedTable
-from clinicatlas.sources.tables import read_table
+from clinicatlas.sources.tables import read_table, stream_table
 from tests.helpers import JOBS, assert_matches_statement, final_plan, settings, tuples
 
 # Makes a small table look like a large one: many splits, and too large to broadcast.
@@ -90,3 +90,11 @@ def test_candidates_for_the_nearest_are_ranked_before_they_are_shuffled(spark, t
     with settings(spark, NO_BROADCAST):
         plan = final_plan(plans.nearest_facilities(spark, tiny_dir))
     assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"parent", "centre_id"} and "3, Partial" in plan
+
+
+def test_contact_fields_are_not_shuffled_to_drop_repeats(spark, tiny_dir, capsys):
+    current = facilities.current_contacts(stream_table(spark, tiny_dir, "facility_records"))
+    current.explain("formatted")
+    by_id = r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(record_id"
+    (columns,) = re.findall(by_id, capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", columns) == ["record_id", "name", "address"]

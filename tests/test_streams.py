@@ -69,6 +69,29 @@ def test_stream_resumes_to_the_batch_result(interrupted_streams, name):
     interrupted_streams[name].result()
 
 
+def test_facilities_with_nulls_ties_and_late_repeats(spark, tmp_path):
+    def deliver_and_run(*rows: tuple) -> list[tuple]:
+        records = [dict(zip(("record_id", "name", "address", "saved_at", "practice"), row)) for row in rows]
+        found = streaming.stream_facility_master(spark, deliver(tmp_path / "in", facility_records=records), tmp_path)
+        return tuples(found, "record_id", "name", "address", "practice", "first_seen", "last_seen", "sightings")
+
+    early, middle, late = (at(days=day) for day in range(3))
+    repeated = (1, "Oak", None, middle, "general")
+    assert deliver_and_run() == []
+    deliver_and_run(repeated, repeated, (3, "Oak", None, late, None), (4, "Oak", "", late, ""), (5, None, None, None))
+    assert deliver_and_run(
+        repeated,
+        (2, "Oak", None, late, "mobile"),
+        (6, "Oak", None, early, "feline"),
+        (7, "Oak", "", None, "feline"),
+        (4, "A known id under a new name", "", late, ""),
+    ) == [
+        (3, "Oak", None, None, early, late, 4),
+        (4, "Oak", "", "", late, late, 2),
+        (5, None, None, None, None, None, 1),
+    ]
+
+
 # The tables in which streams keep what they need of earlier batches.
 HISTORIES = {
     "stream_work_status": "attempts",
