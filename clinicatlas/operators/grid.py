Keep radius_search from shuffling all pairs for one large cluster

Symptom: A handful of centres beside one large cluster of facilities made radius_search shuffle the pairs of all centres.
Evidence: The fallback looked only at the fullest cell. With a fifth of the facilities in one town and few centres there, Spark's event log showed 114 MB of shuffle.
Fix: Fall back only if a centre is hot, or if the centre of an average pair has too many facilities to copy.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 527 -> 342 s, shuffle 1.57 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 235 -> 75 MB; at 6 GB of input CPU 1319 -> 1202 s, shuffle 9.20 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 151 MB; with hot keys, at 1 GB of input CPU 459 -> 386 s, shuffle 1.57 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 235 -> 75 MB.

@@ -81,7 +81,7 @@ def pairs_within(centres: DataFrame, points: DataFrame, miles: float) -> tuple[D
     Also tells, from the counts of the cells, whether some centre may be a hot key among the pairs.
 
     Points go to the centres' cells, so the result is partitioned by the added columns ``STRIP``, which all pairs
-    of a centre share. They are missing if a few centres meet a mass of points, which is then split, not copied.
+    of a centre share. They are missing if a few centres have many of the pairs; their points are then split up too.
     """
     # Cells of twice the least size take about three copies of a point instead of six or seven.
     grid = Grid(2 * Grid.for_radius(miles).edge)
@@ -90,12 +90,12 @@ def pairs_within(centres: DataFrame, points: DataFrame, miles: float) -> tuple[D
     around = points.withColumns(unit_vector()).withColumn("cell", F.explode(grid.cells_near(miles))).drop(*AXES)
     coordinates = ("centre_lat", "centre_lng", "lat", "lng")
     sizes, partitions = measure_join(placed, around, ["cell"]), shuffle_partitions(placed)
-    if is_hot(sizes.most_partners, sizes.rows, _FEW_CENTRES * partitions):
+    hot = is_hot(sizes.most_partners, sizes.rows, partitions)
+    if hot or is_hot(sizes.usual_partners, sizes.rows, _FEW_CENTRES * partitions):
         pairs = tiled_join(placed, around, ["cell"], sizes=sizes).drop("cell")
     else:
         pairs = tiled_join(placed, around, ["cell"], sizes=sizes, strip="strip")
     # The latitudes alone rule out most of a cell. The margin covers rounding in the distance.
     in_band = F.expr("abs(lat - centre_lat)") <= 1.001 * math.degrees(miles / EARTH_MILES) + _SLACK
     pairs = pairs.where(in_band).withColumn("miles", miles_between(*coordinates))
-    hot = is_hot(sizes.most_partners, sizes.rows, partitions)
     return pairs.where(F.col("miles") <= miles).drop(*coordinates), hot

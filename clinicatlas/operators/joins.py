@@ -110,6 +110,8 @@ class JoinSizes(NamedTuple):
 
     rows: int
     most_partners: int
+    # The partners of a pair's left row, on average over all pairs.
+    usual_partners: int
     left_rows: int
     # The keys that need more than one tile, if there are any.
     crowded: DataFrame | None
@@ -122,7 +124,8 @@ def measure_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_ro
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
     is_crowded = f"least(_left, _right) > 0 AND greatest(_left, _right) > {tile_rows}"
-    totals = ("sum(_left * _right)", "max(_right) FILTER (WHERE _left > 0)", "sum(_left)")
+    usual = "bigint(try_divide(sum(double(_right) * _left * _right), sum(_left * _right)))"
+    totals = ("sum(_left * _right)", "max(_right) FILTER (WHERE _left > 0)", usual, "sum(_left)")
     *sizes, any_crowded = counts.selectExpr(*totals, f"bool_or({is_crowded})").first()
     piles = (f"int(ceil(_{side} / {tile_rows})) AS _{side}_piles" for side in ("left", "right"))
     crowded = counts.where(is_crowded).selectExpr(*keys, *piles) if any_crowded else None

@@ -9,7 +9,7 @@ import pytest
 
 from clinicatlas.operators import density, duplicates, proximity, similar_names
 from clinicatlas.operators.point_tree import PointTree
-from tests.helpers import assert_same_rows, frame, table, tuples
+from tests.helpers import assert_same_rows, final_plan, frame, table, tuples
 from tests.plain import edit_distance, miles_apart
 
 
@@ -96,6 +96,13 @@ def test_radius_search_in_one_crowded_town(spark, centres, facilities):
         assert rows["task"].value_counts().max() < len(rows) / 3
 
 
+def test_one_centre_beside_many_facilities_does_not_make_all_pairs_move(spark):
+    centres = centres_at(spark, [(40, 40), *[(10, 10)] * 500])
+    found = proximity.facilities_within(centres, records_at(spark, [(40, 40)] * 5000 + [(10, 10)] * 100))
+    assert "hashpartitioning(centre_id" not in final_plan(found)
+    assert tuples(found.groupBy("centre_id").max("result_no")) == [(0, 5000), *((n, 100) for n in range(1, 501))]
+
+
 @pytest.mark.parametrize(("facilities", "count"), [(2500, 3), (2500, 40), (2, 3)])
 def test_nearest_at_any_distance(spark, facilities, count):
     centres = np.vstack([CENTRES, [(-45.0, 0.0), (-90.0, 0.0)]])
